@@ -1,0 +1,24 @@
+"""The keyed tables that more than one job opens."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from booktally import schemas
+from booktally.storage.keyed import KeyedTable
+
+
+def position_history(spark: SparkSession, path: str) -> KeyedTable:
+    """All position rows, replaced a whole simulation day at a time."""
+    return KeyedTable(spark, path, schemas.POSITIONS, ["simulation", "trade_date"])
+
+
+def stored_mapping(spark: SparkSession, path: str) -> KeyedTable:
+    """The mapping from symbols to industry codes."""
+    return KeyedTable(spark, path, schemas.INDUSTRY, ["symbol"])
+
+
+def quarantine(spark: SparkSession, path: str) -> KeyedTable:
+    """The position files whose current version can't be loaded, with the reason and the text."""
+    schema = f"{schemas.POSITION_FILES}, reason string"
+    return KeyedTable(spark, path, schema, ["folder", "filename"])
