@@ -19,6 +19,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table has any ``column=value`` folder yet."""
+    return any("=" in name for name in children(spark, path))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _resolve(spark, path)

@@ -10,18 +10,15 @@ none is trimmed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import finite
-
 # Possessive quantifiers keep matching linear, and off the JVM's stack, on very long fields.
 _PREAMBLE = r"\A\x{FEFF}?(?:\r?\n)*+"
-_QUOTED = r'"(?:[^"\n]++|"")*+"'
-_WHOLE_QUOTED_FIELD = rf"(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)"
-_FIELD_AND_COMMA = rf'({_QUOTED}|[^",]*+),'
+_IN_QUOTES = r'(?:[^"\n]++|"")*+'
+_WHOLE_QUOTED_FIELD = rf'"(?<![^,\n]"){_IN_QUOTES}"(?=,|\r?\n|\z)'
+_FIELD_AND_COMMA = rf'(?:"({_IN_QUOTES})"|([^",]*+)),'
+_QUOTE_OR_MORE_COMMAS_THAN_FIRST_LINE = r'"|\A(,*+)\n[,\n]*?\1,'
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -30,51 +27,49 @@ def defect(text: Column) -> Column:
 
     It is malformed if a line has an unclosed or stray quote, or more fields than the header.
     """
-    body = F.regexp_replace(text, _PREAMBLE, "")
-    separators = F.regexp_replace(
-        F.regexp_replace(body, _WHOLE_QUOTED_FIELD, ""), r'[^",\n]++', ""
-    )
-    one_comma_too_many = F.concat(F.substring_index(separators, "\n", 1), F.lit(","))
+    unquoted = F.regexp_replace(F.regexp_replace(text, _PREAMBLE, ""), _WHOLE_QUOTED_FIELD, "")
+    punctuation = F.regexp_replace(unquoted, r'[^",\n]++', "")
     return (
         F.when(text.isNull(), "unreadable")
-        .when(body == "", "empty")
-        .when(separators.contains('"') | separators.contains(one_comma_too_many), "malformed")
+        .when(text.rlike(rf"{_PREAMBLE}\z"), "empty")
+        .when(punctuation.rlike(_QUOTE_OR_MORE_COMMAS_THAN_FIRST_LINE), "malformed")
     )
 
 
 def lines(text: Column) -> Column:
     """The non-empty lines of a text, the header first."""
-    return F.array_remove(F.split(F.regexp_replace(text, _PREAMBLE, ""), r"\r?\n"), "")
+    body = F.replace(F.regexp_replace(text, _PREAMBLE, ""), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(body, "\n"), "")
 
 
-def fields(line: Column) -> Column:
-    """The fields of a well-formed line, without their quotes."""
-    wrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(wrapped, _unquote)).otherwise(F.split(line, ","))
+def data_lines(all_lines: Column | str) -> Column:
+    """The lines after the header."""
+    return F.slice(all_lines, 2, F.array_size(all_lines))
 
 
-def field(name: Column | str) -> Column:
-    """The first of a row's ``fields`` that its ``header`` calls ``name``; null if none or empty."""
-    place = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("fields", place - 1), F.lit(""))
+def fields(line: Column) -> Column:
+    """The fields of a well-formed line, without their quotes. An empty one may follow the last."""
+    # No field holds a line break, so that can separate them once the quotes are gone.
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), _FIELD_AND_COMMA, "$1$2\n")
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def column_names() -> Column:
-    """The distinct, non-empty names in a row's ``header``."""
-    return F.array_remove(F.array_distinct("header"), "")
+def column_names(header: Column | str) -> Column:
+    """The distinct, non-empty names among a header's fields."""
+    return F.array_remove(F.array_distinct(header), "")
 
 
-def other_fields(known: Iterable[str]) -> Column:
-    """A map of the row's non-empty fields under any name but the ``known`` ones."""
-    names = F.array_except(column_names(), F.lit(list(known)))
-    by_name = F.map_from_arrays(names, F.transform(names, field))
-    return F.map_filter(by_name, lambda _, value: value.isNotNull())
+def column_index(header: Column | str, name: Column | str) -> Column:
+    """Where a name first stands among a header's fields, from 0; -1 if nowhere."""
+    return F.array_position(header, name).cast("int") - 1
 
 
-def number(text: Column) -> Column:
-    """A finite decimal literal as a double. Anything else, such as ``NaN`` or ``1d``, is null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def field(line_fields: Column | str, index: Column | str) -> Column:
+    """The field at a ``column_index``; null if it is absent or empty."""
+    return F.nullif(F.get(line_fields, index), F.lit(""))
 
 
-def _unquote(wrapped: Column) -> Column:
-    return F.replace(F.regexp_replace(wrapped, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+def number(text: Column) -> Column:
+    """A decimal literal as a double. What else a cast accepts, such as ``NaN`` or ``1d``, is null."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

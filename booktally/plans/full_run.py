@@ -38,6 +38,7 @@ def run_analysis(
     simulations: DataFrame,
     output: str,
     compare: DataFrame | None = None,
+    comparison_output: str | None = None,
     year: int | None = None,
     all_years: bool = False,
     documents: bool = True,
@@ -46,9 +47,9 @@ def run_analysis(
     """Load, analyse and report on the simulations, and return how each of them fared.
 
     If ``compare`` holds lists, they are compared over the whole history, and also over one
-    ``year`` or ``all_years``, into ``<output>/comparison``. A simulation with nothing to analyse
-    gets the status ``no_data`` and doesn't stop the others. Every step replaces its own output, so
-    running again, also after a stop, gives the same result.
+    ``year`` or ``all_years``, by default into ``<output>/comparison``. A simulation with nothing to
+    analyse gets the status ``no_data`` and doesn't stop the others. Every step replaces its own
+    output, so running again, also after a stop, gives the same result.
     """
     spark = inputs.spark
     load = combine_position_files(inputs, simulations, output, file_format)
@@ -61,7 +62,7 @@ def run_analysis(
                 "simulation", none.alias("comparisons_run"), none.alias("comparisons_won")
             )
         periods = Periods(whole_history=True, year=year, all_years=all_years)
-        location = f"{output}/comparison"
+        location = comparison_output or f"{output}/comparison"
         run = compare_periods(compare, output, location, periods)
         report_comparisons(spark, location, f"{location}/report", periods, documents)
         return _comparison_record(run.store.standings(WHOLE_HISTORY))

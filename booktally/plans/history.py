@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import nan_to_null, total
+from booktally.functions.numbers import total
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
 from booktally.sources.inputs import Inputs
 from booktally.storage import tables
 
 
-def store_history(positions: DataFrame, history: str) -> None:
-    """Make the positions the whole stored history at ``history``."""
-    tables.position_history(positions.sparkSession, history).replace(positions)
-
-
 def merge_files(inputs: Inputs, simulations: DataFrame, history: str) -> DataFrame:
     """Replace or insert a whole simulation day for each sound file, and describe every day after.
 
-    Only the new days are written, in one all-or-nothing step. Merging the same files again, also
-    after a stop, leaves the same table.
+    A history that doesn't exist yet starts as a copy of the position table, if there is one. From
+    then on only the new days are written, in one all-or-nothing step. Merging the same files again,
+    also after a stop, leaves the same table.
     """
     table = tables.position_history(inputs.spark, history)
+    if not table.exists() and "positions" in inputs.locations:
+        table.replace(inputs.positions)
     intake = Intake(inputs.position_files, simulations)
     before = table.read()
     extras = F.col("extras")
@@ -39,7 +37,7 @@ def _describe_days(before: DataFrame, after: DataFrame, delivered: DataFrame) ->
     new = after.groupBy(DAY).agg(
         F.count("*").alias("new_rows"),
         F.count_distinct("rsymbol").alias("symbols"),
-        total(nan_to_null("pl")).alias("total_pnl"),
+        total("pl").alias("total_pnl"),
     )
     change = (
         F.when(F.col("has_file").isNull(), "kept")

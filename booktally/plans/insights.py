@@ -15,7 +15,7 @@ from booktally.reports.comparison_facts import (
     comparison_insights,
 )
 from booktally.reports.layout import PIECE_ORDER
-from booktally.scaling.execution import concurrently
+from booktally.scaling.execution import concurrently, materialize_all
 from booktally.scope import Periods
 from booktally.storage.comparisons import COMPARISON_SCHEMAS, ComparisonStore
 from booktally.storage.documents import read_documents, write_documents
@@ -50,6 +50,8 @@ def report_comparisons(
         log.warning("Going on without the missing comparison table %s.", store.table(name).path)
     results = store.load(periods)
     insights = comparison_insights(results)
+    if documents:
+        insights = ComparisonInsights(*materialize_all(*insights))
 
     def write(name: str, rows: DataFrame) -> None:
         schema = rows.drop("period").schema.toDDL()

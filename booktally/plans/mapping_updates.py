@@ -32,18 +32,16 @@ def load_revisions(inputs: Inputs, output: str) -> MappingLoad:
     return MappingLoad(inputs.taxonomy.classify(lines), skipped.read())
 
 
-def store_mapping(industry: DataFrame, mapping: str) -> None:
-    """Make the rows the whole stored mapping at ``mapping``."""
-    tables.stored_mapping(industry.sparkSession, mapping).replace(industry)
-
-
 def merge_revisions(inputs: Inputs, mapping: str) -> MappingLoad:
     """Replace each revised symbol's stored rows by its latest revision, or insert that.
 
-    The merged mapping takes the place of the stored one, and is returned with each row's
-    ``change_type``. Merging the same files again leaves it the same.
+    A stored mapping that doesn't exist yet starts as a copy of the industry table, if there is one.
+    The merged mapping takes its place, and is returned with each row's ``change_type``. Merging the
+    same files again leaves it the same.
     """
     table = tables.stored_mapping(inputs.spark, mapping)
+    if not table.exists() and "industry" in inputs.locations:
+        table.replace(inputs.industry)
     before = table.read()
     load = load_revisions(inputs, mapping)
     known = before.select("symbol", F.lit("updated").alias("change_type")).distinct()

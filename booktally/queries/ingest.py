@@ -69,9 +69,8 @@ def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered files into a stored copy of the history, and describe every day."""
-    inputs, location = Inputs(spark, data_dir), work_folder(spark, "history")
-    history.store_history(inputs.positions, location)
-    return history.merge_files(inputs, inputs.simulations, location)
+    inputs = Inputs(spark, data_dir)
+    return history.merge_files(inputs, inputs.simulations, work_folder(spark, "history"))
 
 
 def industry_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,5 @@ def load_industry_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_industry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered revisions into a stored copy of the mapping; the latest one wins."""
-    inputs, location = Inputs(spark, data_dir), work_folder(spark, "mapping")
-    mapping_updates.store_mapping(inputs.industry, location)
-    merged = mapping_updates.merge_revisions(inputs, location)
+    merged = mapping_updates.merge_revisions(Inputs(spark, data_dir), work_folder(spark, "mapping"))
     return merged.rows.drop("sector_code", "bizsector_code")

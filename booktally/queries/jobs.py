@@ -11,9 +11,14 @@ from booktally.operators.matrices import MATRIX_METRICS
 from booktally.operators.risk import RISK_METRICS
 from booktally.plans import analyze, combine, compare, full_run, insights, refresh, report
 from booktally.queries.comparison import year_of_period
-from booktally.reports.comparison_facts import comparison_insights, comparison_results
-from booktally.reports.simulation_facts import simulation_facts
-from booktally.scaling.execution import concurrently, materialize, work_folder
+from booktally.reports.comparison_facts import (
+    ComparisonInsights,
+    ComparisonResults,
+    comparison_insights,
+    comparison_results,
+)
+from booktally.reports.simulation_facts import SimulationFacts, simulation_facts
+from booktally.scaling.execution import concurrently, materialize, materialize_all, work_folder
 from booktally.scope import Periods
 from booktally.sources.inputs import Inputs
 from booktally.storage.comparisons import ComparisonStore
@@ -93,6 +98,7 @@ def simulation_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
         attribution.totals_of_groups(days),
         attribution.group_summary(days),
     )
+    facts = SimulationFacts(*materialize_all(*facts))
     report.write_simulation_documents(facts, output)
     return report.read_simulation_documents(facts.executive_summary, output)
 
@@ -108,7 +114,9 @@ def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
         attribution.group_performance(periods.split(days), ["period"]),
         periods,
     )
-    insights.write_comparison_documents(results, comparison_insights(results), output)
+    results = ComparisonResults(*materialize_all(*results))
+    found = ComparisonInsights(*materialize_all(*comparison_insights(results)))
+    insights.write_comparison_documents(results, found, output)
     return insights.read_comparison_documents(spark, output)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ class ComparisonResults(NamedTuple):
 
 
 class ComparisonInsights(NamedTuple):
-    """The report tables, each keyed by comparison and period and already computed."""
+    """The report tables, each keyed by comparison and period."""
 
     strategy_selection: DataFrame
     composite_scores: DataFrame
@@ -52,11 +51,11 @@ def comparison_results(
     def by_totals() -> tuple[DataFrame, DataFrame]:
         standings = comparison.standings(comparisons, period_totals, with_data=totals)
         correlations = correlation.member_correlations(Alignment(standings, period_totals))
-        return standings, materialize(correlations)
+        return standings, correlations
 
     def by_groups() -> DataFrame:
         groups = matrices.member_groups(comparisons, performance, with_data=totals)
-        return materialize(matrices.filled_cells(groups))
+        return matrices.filled_cells(groups)
 
     (standings, correlations), cells = concurrently(totals.sparkSession, by_totals, by_groups)
     return ComparisonResults(standings, correlations, cells)
@@ -67,7 +66,7 @@ def comparison_insights(results: ComparisonResults) -> ComparisonInsights:
     standings, correlations, cells = results
     pnl_spreads = matrices.pnl_spreads(cells).withColumn("metric", F.lit("total_pnl"))
     sharpe_spreads = matrices.sharpe_spreads(cells).withColumn("metric", F.lit("sharpe_ratio"))
-    insights = ComparisonInsights(
+    return ComparisonInsights(
         strategy_selection=leaders.strategy_selection(standings),
         composite_scores=leaders.composite_scores(standings),
         pairwise_differences=comparison.pairwise_differences(standings.dropna(subset="total_pnl")),
@@ -76,5 +75,3 @@ def comparison_insights(results: ComparisonResults) -> ComparisonInsights:
         group_spreads=pnl_spreads.unionByName(sharpe_spreads),
         sharpe_extremes=matrices.sharpe_extremes(cells),
     )
-    computing = (partial(materialize, rows) for rows in insights)
-    return ComparisonInsights(*concurrently(standings.sparkSession, *computing))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from booktally.scaling.joins import lookup_join
+
 # A list of names, a table with a ``simulation`` column, or None for all simulations.
 Selection = Sequence[str] | DataFrame | None
 
@@ -21,7 +23,9 @@ def only(rows: DataFrame, simulations: Selection) -> DataFrame:
     if simulations is None:
         return rows
     if isinstance(simulations, DataFrame):
-        return rows.join(simulations.select("simulation"), "simulation", "left_semi")
+        chosen = simulations.select("simulation")
+        spread_by = [name for name in ("simulation", "trade_date", "rsymbol") if name in rows.columns]
+        return lookup_join(rows, chosen, ["simulation"], "left_semi", spread_by=spread_by)
     return rows.where(F.col("simulation").isin(names(simulations)))
 
 

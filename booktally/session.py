@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and short lists are gathered for thousands of keys per task; don't sort for that.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job runs a few hundred small plans; the default cache would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

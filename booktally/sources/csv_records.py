@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,37 @@ from booktally.functions import csv_text
 
 
 def split_texts(files: DataFrame) -> DataFrame:
-    """Replace each well-formed ``csv_text`` by its ``header`` fields and its ``data_lines``."""
-    others = [name for name in files.columns if name != "csv_text"]
-    return files.withColumn("_lines", csv_text.lines(F.col("csv_text"))).select(
-        *others,
-        csv_text.fields(F.get("_lines", 0)).alias("header"),
-        F.slice("_lines", 2, F.array_size("_lines")).alias("data_lines"),
+    """Replace each well-formed ``csv_text`` by its ``lines`` and the fields of its ``header``."""
+    return (
+        files.withColumn("lines", csv_text.lines(F.col("csv_text")))
+        .withColumn("header", csv_text.fields(F.get("lines", 0)))
+        .drop("csv_text")
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """A row per data line: the file's columns, ``header``, ``line_no`` from 1, and ``fields``."""
+def records(
+    files: DataFrame, headers: Mapping[str, str], ignored: Sequence[str] = ()
+) -> DataFrame:
+    """A row per data line, with the file's own columns and the ``line_no`` from 1.
+
+    ``headers`` gives the header name of each text column to make. The non-empty fields under any
+    other name, unless it is ``ignored``, go into the map ``extras``. Names are looked up once per
+    file, not once per line.
+    """
+    own = [name for name in files.columns if name != "csv_text"]
+    indexes = {name: csv_text.column_index("header", header) for name, header in headers.items()}
+    others = F.array_except(csv_text.column_names("header"), F.lit([*headers.values(), *ignored]))
+    other_indexes = F.transform(others, lambda name: csv_text.column_index("header", name))
+    extras = F.transform_values("extras", lambda _, index: csv_text.field("fields", index))
     return (
         split_texts(files)
-        .select("*", F.posexplode("data_lines").alias("_index", "_line"))
-        .withColumns({"line_no": F.col("_index") + 1, "fields": csv_text.fields(F.col("_line"))})
-        .drop("data_lines", "_index", "_line")
+        .withColumns({**indexes, "extras": F.map_from_arrays(others, other_indexes)})
+        .select("*", F.posexplode(csv_text.data_lines("lines")).alias("line_index", "line"))
+        .withColumn("fields", csv_text.fields(F.col("line")))
+        .select(
+            *own,
+            (F.col("line_index") + 1).alias("line_no"),
+            *(csv_text.field("fields", name).alias(name) for name in headers),
+            F.map_filter(extras, lambda _, value: value.isNotNull()).alias("extras"),
+        )
     )

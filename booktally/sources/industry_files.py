@@ -22,8 +22,7 @@ def skipped_files(files: DataFrame) -> DataFrame:
 def mapping_lines(files: DataFrame) -> DataFrame:
     """A row per data line of the well-formed files. Codes stay text, leading zeros included."""
     well_formed = files.where(csv_text.defect(F.col("csv_text")).isNull())
-    columns = [csv_text.field(header).alias(name) for name, header in HEADERS.items()]
-    return records(well_formed).select("file_id", "modified_at", "line_no", *columns)
+    return records(well_formed, HEADERS).select("file_id", "modified_at", "line_no", *HEADERS)
 
 
 def latest_revisions(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from booktally.functions import csv_text
 from booktally.functions.filenames import file_date, file_prefix
+from booktally.functions.numbers import finite
 from booktally.scaling.joins import fan_out_join
 from booktally.sources.csv_records import records, split_texts
 
@@ -80,16 +81,13 @@ def assign_owners(files: DataFrame, simulations: DataFrame) -> DataFrame:
 def position_lines(sound_files: DataFrame) -> DataFrame:
     """A typed row per data line, beside the file's columns. Columns bind by header name.
 
-    What is absent, empty or no number is null. Unexpected columns go into the map ``extras``.
+    What is absent, empty or no finite number is null. Unexpected columns go into the map ``extras``.
     """
-    numbers = {
-        name: csv_text.number(csv_text.field(header)) for name, header in NUMBER_HEADERS.items()
-    }
-    extras = csv_text.other_fields([*EXPECTED_HEADERS, *_OVERRULED_HEADERS])
+    headers = {"rsymbol": SYMBOL_HEADER, **NUMBER_HEADERS}
     return (
-        records(sound_files)
-        .withColumns({"rsymbol": csv_text.field(SYMBOL_HEADER), **numbers, "extras": extras})
-        .drop("header", "fields")
+        records(sound_files, headers, ignored=_OVERRULED_HEADERS)
+        .withColumns({name: csv_text.number(F.col(name)) for name in NUMBER_HEADERS})
+        .withColumns({name: finite(name) for name in NUMBER_HEADERS})
     )
 
 
@@ -97,19 +95,19 @@ def column_drift(sound_files: DataFrame) -> DataFrame:
     """Per folder and column name: the files that have or lack it, and the cells filled or null."""
     files = split_texts(sound_files.select("folder", "csv_text"))
     folders = files.groupBy("folder").agg(
-        F.count("*").alias("files"), F.sum(F.array_size("data_lines")).alias("lines")
+        F.count("*").alias("files"), F.sum(F.array_size("lines") - 1).alias("data_lines")
     )
-    index = F.col("place").cast("int") - 1
-    filled = F.array_size(F.filter("table", lambda fields: F.get(fields, index) != ""))
+    names = F.array_union(csv_text.column_names("header"), F.lit(EXPECTED_HEADERS))
+    filled = F.filter("table", lambda fields: csv_text.field(fields, "index").isNotNull())
     columns = (
-        files.withColumn("table", F.transform("data_lines", csv_text.fields))
-        .withColumn(
-            "column_name",
-            F.explode(F.array_union(csv_text.column_names(), F.lit(EXPECTED_HEADERS))),
-        )
-        .withColumn("place", F.array_position("header", F.col("column_name")))
+        files.withColumn("table", F.transform(csv_text.data_lines("lines"), csv_text.fields))
+        .withColumn("column_name", F.explode(names))
+        .withColumn("index", csv_text.column_index("header", F.col("column_name")))
         .groupBy("folder", "column_name")
-        .agg(F.count_if(index >= 0).alias("files_with"), F.sum(filled).alias("filled_cells"))
+        .agg(
+            F.count_if(F.col("index") >= 0).alias("files_with"),
+            F.sum(F.array_size(filled)).alias("filled_cells"),
+        )
     )
     return columns.join(folders, "folder").select(
         "folder",
@@ -118,5 +116,5 @@ def column_drift(sound_files: DataFrame) -> DataFrame:
         "files_with",
         (F.col("files") - F.col("files_with")).alias("files_without"),
         "filled_cells",
-        (F.col("lines") - F.col("filled_cells")).alias("null_cells"),
+        (F.col("data_lines") - F.col("filled_cells")).alias("null_cells"),
     )

@@ -130,7 +130,7 @@ class ResultTable(SimulationTable):
     """A simulation table with at most a row per day and group, so each folder is one small file."""
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return spread(rows, self.partition_column)
+        return spread(rows, "simulation")
 
 
 class PeriodTable(FolderTable[Periods | None]):
@@ -150,8 +150,7 @@ class PeriodTable(FolderTable[Periods | None]):
 
     def _scan(self, schema: str | StructType) -> DataFrame:
         """People edit these small CSV files, so their columns are bound by header, not by place."""
-        folders = filesystem.children(self.spark, self.path)
-        if self.file_format != "csv" or not any(name.startswith("period=") for name in folders):
+        if self.file_format != "csv" or not filesystem.has_partitions(self.spark, self.path):
             return super()._scan(schema)
         header = self.spark.read.csv(self.path, header=True).columns
         text = super()._scan(StructType([StructField(name, StringType()) for name in header]))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from booktally.operators import attribution
 from booktally.operators.taxonomy import LEVELS
-from booktally.scaling.execution import concurrently, materialize
-from booktally.scope import Selection, only
+from booktally.scaling.execution import concurrently, materialize, spread
+from booktally.scope import Selection
 from booktally.storage.folders import ResultTable, SimulationTable
 from booktally.storage.keyed import KeyedTable
 
@@ -85,11 +85,11 @@ class ResultStore:
         tables = {"daily_total_pnl": attribution.totals_of_groups(days)}
         for level in LEVELS:
             at_level = days.where(F.col("group_level") == level)
-            for name, rows in (
-                (f"{level}_daily_pnl", attribution.with_running_pnl(at_level)),
-                (f"{level}_summary", attribution.group_summary(at_level)),
-            ):
-                tables[name] = rows.withColumnRenamed("group_label", level)
+            # One shuffle by simulation serves both the running totals and the write.
+            daily = attribution.with_running_pnl(spread(at_level, "simulation"))
+            summary = attribution.group_summary(at_level)
+            tables[f"{level}_daily_pnl"] = daily.withColumnRenamed("group_label", level)
+            tables[f"{level}_summary"] = summary.withColumnRenamed("group_label", level)
         writes = [partial(self.table(name).replace, tables[name], simulations) for name in tables]
         self.mark(simulations, finished=False)
         concurrently(self.spark, *writes)
@@ -97,15 +97,21 @@ class ResultStore:
 
     def mark(self, simulations: DataFrame, finished: bool) -> None:
         """Record that the simulations' results are whole, or are about to change."""
-        self.progress.upsert(simulations.select("simulation", F.lit(finished).alias("finished")))
+        marks = simulations.select("simulation", F.lit(finished).alias("finished"))
+        others = self.progress.read().join(marks, "simulation", "left_anti")
+        self.progress.replace(others.unionByName(marks))
 
     def finished(self) -> DataFrame:
         """The simulations whose stored results are whole."""
         return self.progress.read().where("finished").select("simulation")
 
     def read(self, name: str, simulations: Selection = None) -> DataFrame:
-        """The finished simulations' rows of a result table."""
-        return only(self.table(name).read(simulations), self.finished())
+        """The rows of a result table, without those of half-written simulations."""
+        if not self.progress.exists():
+            raise FileNotFoundError(f"No analysis is stored under {self.root}.")
+        rows = self.table(name).read(simulations)
+        unfinished = self.progress.read().where(~F.col("finished"))
+        return rows if unfinished.isEmpty() else rows.join(unfinished, "simulation", "left_anti")
 
     def daily_totals(self, simulations: Selection = None) -> DataFrame:
         """The stored daily totals."""

@@ -6,8 +6,10 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from booktally.queries import with_terms
 from booktally.sources.inputs import TABLES
 
 
@@ -55,3 +57,15 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+def data_files(folder: Path) -> dict[str, bytes]:
+    """The contents of the data files below a folder, by path."""
+    found = (path for path in folder.rglob("part-*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
+
+
+def select(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of SQL that may use the shared terms, such as ``day_totals``."""
+    with database(data_dir) as connection:
+        return connection.sql(with_terms(sql)).df()
