@@ -27,12 +27,12 @@ FORMATS = ("parquet", "csv")
 MAX_ROWS_PER_FILE = 2_000_000
 
 # Options under which any text comes back unchanged, and empty text stays apart from null.
-_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 }
 _READ_OPTIONS = {
-    "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff"}
+    "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\0no value\0"}
 }
 
 Scope = TypeVar("Scope")

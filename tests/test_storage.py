@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,10 +16,10 @@ from tests.datasets import AWKWARD_NAMES, BOM
 
 NOTES = "simulation string, note string, amount double"
 TROUBLE = st.sampled_from(['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", BOM, "null"])
-TEXTS = st.lists(TROUBLE | st.characters(exclude_categories=["Cs", "Cn"]), max_size=6).map("".join)
+TEXTS = st.lists(TROUBLE | st.characters(exclude_categories=["Cs"]), max_size=6).map("".join)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(
     st.lists(
         st.tuples(
