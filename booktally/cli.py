@@ -21,7 +21,7 @@ from booktally.plans import (
 from booktally.scope import Periods, only
 from booktally.session import build_session
 from booktally.sources.inputs import TABLES, Inputs, comparison_lists, simulation_list
-from booktally.storage.folders import FORMATS
+from booktally.storage.simulations import LAYOUTS
 
 
 class Commands:
@@ -47,29 +47,27 @@ class Commands:
             comparison_output=self._comparison,
             year=self._options.year,
             all_years=self._options.all_years,
-            file_format=self._options.format,
+            layout=self._options.layout,
         )
 
     def combine(self) -> DataFrame:
         """load position files and tag them with their industry"""
         return combine.combine_position_files(
-            self._inputs, self._simulations(), self._output, self._options.format
+            self._inputs, self._simulations(), self._output, self._options.layout
         ).profile
 
     def analyze(self) -> DataFrame:
         """attribute P&L: of --positions if given, else of the combined positions"""
-        how = {"overwrite": not self._options.resume, "file_format": self._options.format}
+        how = {"overwrite": not self._options.resume, "layout": self._options.layout}
         if self._options.positions:
             combine.combine_position_history(
-                self._inputs, self._output, self._names, self._options.format
+                self._inputs, self._output, self._names, self._options.layout
             )
         return analyze.analyze_combined(self._spark, self._output, self._names, **how).inventory()
 
     def report(self) -> DataFrame:
         """write each simulation's report tables and documents"""
-        return report.report_simulations(
-            self._spark, self._output, self._names, file_format=self._options.format
-        ).executive_summary
+        return report.report_simulations(self._spark, self._output, self._names).executive_summary
 
     def compare(self) -> DataFrame:
         """compare the named simulations, or each list in --comparisons"""
@@ -101,12 +99,14 @@ class Commands:
 
     def _simulations(self) -> DataFrame:
         if self._names and "simulations" not in self._inputs.locations:
-            options = self._options
-            return simulation_list(self._spark, self._names, options.folder, options.fallback_prefix)
+            folder, fallback_prefix = self._options.folder, self._options.fallback_prefix
+            return simulation_list(self._spark, self._names, folder, fallback_prefix)
         return only(self._inputs.simulations, self._names)
 
     def _lists(self) -> DataFrame:
-        return comparison_lists(self._spark, self._names) if self._names else self._inputs.comparisons
+        if self._names:
+            return comparison_lists(self._spark, self._names)
+        return self._inputs.comparisons
 
     def _periods(self) -> Periods:
         return Periods.chosen(self._options.year, self._options.all_years)
@@ -129,7 +129,7 @@ def parser() -> argparse.ArgumentParser:
     add("names", nargs="*", help="simulations, split by spaces or commas; default: all")
     add("--output", required=True, help="where the results are stored")
     add("--comparison-output", help="default: <output>/comparison")
-    add("--format", choices=FORMATS, default="parquet", help="of new per-simulation tables")
+    add("--layout", choices=["auto", *LAYOUTS], default="auto", help="of new per-simulation tables")
     add("--tables", help="a folder that holds the input tables as <table>.parquet")
     for table in TABLES:
         add(f"--{table.replace('_', '-')}", metavar="LOCATION", help=f"the {table} input")

@@ -71,5 +71,5 @@ def field(line_fields: Column | str, index: Column | str) -> Column:
 
 
 def number(text: Column) -> Column:
-    """A decimal literal as a double. What else a cast accepts, such as ``NaN`` or ``1d``, is null."""
+    """A decimal literal as a double. Anything else, even ``NaN`` or ``1d``, is null."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -39,7 +39,7 @@ def with_figures(entries: DataFrame, figures: DataFrame, how: str = "inner") ->
 
 
 def skipped_entries(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
-    """The listed simulations that take no part: ``no_results``, or ``too_few_members`` to compare."""
+    """The listed simulations that take no part, for ``no_results`` or ``too_few_members``."""
     known = _names(with_data).withColumn("has_results", F.lit(True))
     entries = with_figures(listed_once(comparisons), known, "left")
     sizes = entries.groupBy("comparison_id").agg(F.count("has_results").alias("usable"))

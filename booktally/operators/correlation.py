@@ -64,8 +64,9 @@ def group_correlation(group_pnl: DataFrame) -> DataFrame:
     Each *pair* uses the dates that both groups have, without filling zeros. A task works on one
     date-by-group matrix at a time, which saves joining every day's groups with one another.
     """
-    days = spread(group_pnl.select(*GROUP, "trade_date", "total_pnl"), *LEVEL)
-    return days.groupBy(LEVEL).applyInPandas(
+    days = group_pnl.select(*GROUP, F.unix_date("trade_date").alias("day"), "total_pnl")
+    matrices = spread(days, *LEVEL).groupBy(LEVEL)
+    return matrices.applyInPandas(
         _correlate_groups,
         "simulation string, group_level string, group_a string, group_b string, "
         "shared_days bigint, correlation double",
@@ -73,17 +74,21 @@ def group_correlation(group_pnl: DataFrame) -> DataFrame:
 
 
 def _correlate_groups(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-    matrix = days.pivot(index="trade_date", columns="group_label", values="total_pnl")
+    matrix = days.pivot(index="day", columns="group_label", values="total_pnl")
     pnl, labels = matrix.to_numpy(), matrix.columns.to_numpy()
-    shared_days, correlations = zip(*(_correlate_with(column, pnl) for column in pnl.T))
+    shared_days, correlation = np.zeros((2, len(labels), len(labels)))
+    for own in range(len(labels)):
+        row, column = np.s_[own, own:], np.s_[own:, own]
+        shared_days[row], correlation[row] = _correlate_with(pnl[:, own], pnl[:, own:])
+        shared_days[column], correlation[column] = shared_days[row], correlation[row]
     return pd.DataFrame(
         {
             "simulation": key[0],
             "group_level": key[1],
             "group_a": np.repeat(labels, len(labels)),
             "group_b": np.tile(labels, len(labels)),
-            "shared_days": np.concatenate(shared_days),
-            "correlation": np.concatenate(correlations),
+            "shared_days": shared_days.ravel().astype(int),
+            "correlation": correlation.ravel(),
         }
     )
 

@@ -134,7 +134,7 @@ def composite_scores(standings: DataFrame, weights: Mapping[str, float] | None =
 
 
 def leaderboard(metrics: DataFrame) -> DataFrame:
-    """Rank all simulations on each of the ``CRITERIA``. Undefined values come last; ties by name."""
+    """Rank all simulations on each of the ``CRITERIA``. Nulls come last; ties go by name."""
     merits = materialize(
         metrics.select(
             "simulation", "total_pnl", *(merit(CRITERIA[name]).alias(name) for name in CRITERIA)

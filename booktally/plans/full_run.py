@@ -14,23 +14,13 @@ from booktally.plans.compare import compare_periods
 from booktally.plans.insights import report_comparisons
 from booktally.plans.report import report_simulations
 from booktally.scaling.execution import concurrently, materialize
-from booktally.scope import WHOLE_HISTORY, Periods, only
+from booktally.scope import WHOLE_HISTORY, Periods
 from booktally.sources.inputs import Inputs
-from booktally.storage.keyed import KeyedTable
+from booktally.storage.simulations import store_report
 
-STATUS_SCHEMA = (
-    "simulation string, status string, files_loaded bigint, files_rejected bigint, "
-    "position_rows bigint, trading_days bigint, total_pnl double, sharpe_ratio double, "
-    "max_drawdown double, comparisons_run bigint, comparisons_won bigint"
-)
-_COUNTS = [
-    "files_loaded",
-    "files_rejected",
-    "position_rows",
-    "trading_days",
-    "comparisons_run",
-    "comparisons_won",
-]
+_LOAD_COUNTS = ["files_loaded", "files_rejected", "position_rows", "trading_days"]
+_FIGURES = ["total_pnl", "sharpe_ratio", "max_drawdown"]
+_COMPARISON_COUNTS = ["comparisons_run", "comparisons_won"]
 
 
 def run_analysis(
@@ -42,7 +32,7 @@ def run_analysis(
     year: int | None = None,
     all_years: bool = False,
     documents: bool = True,
-    file_format: str = "parquet",
+    layout: str = "auto",
 ) -> DataFrame:
     """Load, analyse and report on the simulations, and return how each of them fared.
 
@@ -52,15 +42,13 @@ def run_analysis(
     output, so running again, also after a stop, gives the same result.
     """
     spark = inputs.spark
-    load = combine_position_files(inputs, simulations, output, file_format)
-    store = analyze_combined(spark, output, simulations, file_format=file_format)
+    load = combine_position_files(inputs, simulations, output, layout)
+    store = analyze_combined(spark, output, simulations, layout=layout)
 
     def compare_and_count() -> DataFrame:
         if compare is None:
-            none = F.lit(0).cast("long")
-            return simulations.select(
-                "simulation", none.alias("comparisons_run"), none.alias("comparisons_won")
-            )
+            zeros = (F.lit(0).cast("long").alias(name) for name in _COMPARISON_COUNTS)
+            return simulations.select("simulation", *zeros)
         periods = Periods(whole_history=True, year=year, all_years=all_years)
         location = comparison_output or f"{output}/comparison"
         run = compare_periods(compare, output, location, periods)
@@ -71,17 +59,17 @@ def run_analysis(
         spark,
         compare_and_count,
         lambda: materialize(risk.risk_metrics(store.daily_totals(simulations))),
-        partial(report_simulations, spark, output, simulations, documents, file_format),
+        partial(report_simulations, spark, output, simulations, documents),
     )
-    status = KeyedTable(spark, f"{output}/run_status", STATUS_SCHEMA, ["simulation"])
-    status.upsert(
+    status = (
         simulations.join(load.file_counts, "simulation", "left")
         .join(metrics, "simulation", "left")
         .join(record, "simulation", "left")
-        .fillna(0, _COUNTS)
+        .fillna(0, [*_LOAD_COUNTS, *_COMPARISON_COUNTS])
         .withColumn("status", F.when(F.col("trading_days") > 0, "ok").otherwise("no_data"))
+        .select("simulation", "status", *_LOAD_COUNTS, *_FIGURES, *_COMPARISON_COUNTS)
     )
-    return only(status.read(), simulations)
+    return store_report(f"{output}/run_status", status, simulations)
 
 
 def _comparison_record(standings: DataFrame) -> DataFrame:

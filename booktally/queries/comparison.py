@@ -50,7 +50,8 @@ def pairwise_pnl_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and the worst member on each of the five risk metrics."""
     ends = ["best_simulation", "best_value", "worst_simulation", "worst_value"]
-    return leaders.risk_leaders(_standings(spark, data_dir)).select("comparison_id", "metric", *ends)
+    found = leaders.risk_leaders(_standings(spark, data_dir))
+    return found.select("comparison_id", "metric", *ends)
 
 
 def composite_strategy_score(spark: SparkSession, data_dir: str) -> DataFrame:

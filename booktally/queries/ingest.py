@@ -10,7 +10,6 @@ from booktally.plans.intake import quarantine_files
 from booktally.scaling.execution import materialize, work_folder
 from booktally.sources import position_files
 from booktally.sources.inputs import Inputs
-from booktally.storage.results import ResultStore
 
 
 def resolve_simulation_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +37,10 @@ def file_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every simulation's files into combined CSV, and return the rows as stored."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "combine")
-    combine.combine_position_files(inputs, inputs.simulations, output)
+    stored = combine.combine_position_files(inputs, inputs.simulations, output).combined
     extras = F.transform(
         F.map_entries("extras"), lambda extra: F.concat_ws("=", extra["key"], extra["value"])
     )
-    stored = ResultStore(spark, output).combined()
     return stored.select(
         "simulation",
         "trade_date",

@@ -37,7 +37,7 @@ def simulation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, results = Inputs(spark, data_dir), work_folder(spark, "report")
     concurrently(
         spark,
-        partial(combine.combine_position_history, inputs, results, file_format="parquet"),
+        partial(combine.combine_position_history, inputs, results, layout="auto"),
         partial(analyze.analyze_positions, inputs, results),
     )
     return report.report_simulations(spark, results, documents=False).executive_summary
@@ -58,8 +58,8 @@ def compare_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_one_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Compare each list for one year, and return that year's matrices as stored."""
-    cells = _compared(spark, data_dir, year=year).cells()
-    return cells.select("comparison_id", "group_level", "group_label", "simulation", *MATRIX_METRICS)
+    cell = ["comparison_id", "group_level", "group_label", "simulation"]
+    return _compared(spark, data_dir, year=year).cells().select(*cell, *MATRIX_METRICS)
 
 
 def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:

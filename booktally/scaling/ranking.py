@@ -23,8 +23,7 @@ def numbered(
         .sortWithinPartitions(*group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_rows")
     offsets = (
         sliced.groupBy(*group, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))

@@ -6,9 +6,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from booktally.frames import local_frame
 from booktally.scaling.joins import lookup_join
 
 # A list of names, a table with a ``simulation`` column, or None for all simulations.
@@ -24,11 +25,18 @@ def only(rows: DataFrame, simulations: Selection) -> DataFrame:
         return rows
     if isinstance(simulations, DataFrame):
         chosen = simulations.select("simulation")
-        spread_by = [name for name in ("simulation", "trade_date", "rsymbol") if name in rows.columns]
-        return lookup_join(rows, chosen, ["simulation"], "left_semi", spread_by=spread_by)
+        keys = [name for name in ("simulation", "trade_date", "rsymbol") if name in rows.columns]
+        return lookup_join(rows, chosen, ["simulation"], "left_semi", spread_by=keys)
     return rows.where(F.col("simulation").isin(names(simulations)))
 
 
+def as_table(spark: SparkSession, simulations: Sequence[str] | DataFrame) -> DataFrame:
+    """The chosen simulations as a table with a row for each."""
+    if isinstance(simulations, DataFrame):
+        return simulations.select("simulation").distinct()
+    return local_frame(spark, zip(names(simulations)), "simulation string")
+
+
 def names(simulations: Sequence[str]) -> list[str]:
     """The distinct names in order. A bare string is one name, not a list of letters."""
     return [simulations] if isinstance(simulations, str) else list(dict.fromkeys(simulations))

@@ -81,7 +81,7 @@ def assign_owners(files: DataFrame, simulations: DataFrame) -> DataFrame:
 def position_lines(sound_files: DataFrame) -> DataFrame:
     """A typed row per data line, beside the file's columns. Columns bind by header name.
 
-    What is absent, empty or no finite number is null. Unexpected columns go into the map ``extras``.
+    What is absent, empty or no finite number is null. Other columns go into the map ``extras``.
     """
     headers = {"rsymbol": SYMBOL_HEADER, **NUMBER_HEADERS}
     return (

@@ -11,8 +11,13 @@ from booktally.operators import attribution
 from booktally.operators.taxonomy import LEVELS
 from booktally.scaling.execution import concurrently, materialize, spread
 from booktally.scope import Selection
-from booktally.storage.folders import ResultTable, SimulationTable
 from booktally.storage.keyed import KeyedTable
+from booktally.storage.simulations import (
+    PackedTable,
+    SimulationFolders,
+    choose_layout,
+    simulation_table,
+)
 
 # ``extras`` holds the unexpected columns of a position file as a JSON object.
 COMBINED_SCHEMA = (
@@ -46,27 +51,28 @@ class ResultStore:
     and a restarted analysis knows which ones to redo.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, layout: str = "auto"):
         self.spark = spark
         self.root = root
-        self.file_format = file_format
+        self.layout = layout
         self.progress = KeyedTable(
             spark, f"{root}/progress", "simulation string, finished boolean", ["simulation"]
         )
 
-    def table(self, name: str) -> ResultTable:
-        """One of the result tables, finished or not."""
+    def table(self, name: str, layout: str = "parquet") -> SimulationFolders | PackedTable:
+        """One of the result tables, finished or not. The layout counts only if it is new."""
         location = f"{self.root}/{name}"
-        return ResultTable(self.spark, location, RESULT_SCHEMAS[name], self.file_format)
+        return simulation_table(self.spark, location, RESULT_SCHEMAS[name], layout, bounded=True)
 
-    def replace_combined(self, enriched: DataFrame, simulations: Selection) -> None:
+    def replace_combined(self, enriched: DataFrame, simulations: DataFrame) -> None:
         """Store positions with their mapping columns, from files or from the history."""
         has = enriched.columns
         optional = {
             "note": F.col("note") if "note" in has else F.lit(None).cast("string"),
             "extras": F.to_json("extras") if "extras" in has else F.lit("{}"),
         }
-        self._combined().replace(enriched.withColumns(optional), simulations)
+        table = self._combined(choose_layout(self.layout, simulations))
+        table.replace(enriched.withColumns(optional), simulations)
 
     def combined(self, simulations: Selection = None) -> DataFrame:
         """The stored combined positions, with ``extras`` as a map."""
@@ -90,7 +96,11 @@ class ResultStore:
             summary = attribution.group_summary(at_level)
             tables[f"{level}_daily_pnl"] = daily.withColumnRenamed("group_label", level)
             tables[f"{level}_summary"] = summary.withColumnRenamed("group_label", level)
-        writes = [partial(self.table(name).replace, tables[name], simulations) for name in tables]
+        layout = choose_layout(self.layout, simulations)
+        writes = [
+            partial(self.table(name, layout).replace, rows, simulations)
+            for name, rows in tables.items()
+        ]
         self.mark(simulations, finished=False)
         concurrently(self.spark, *writes)
         self.mark(simulations, finished=True)
@@ -140,9 +150,9 @@ class ResultStore:
             .agg(F.count("*").alias("stored_rows"), F.sum("total_pnl").alias("total_pnl"))
         )
 
-    def _combined(self) -> SimulationTable:
+    def _combined(self, layout: str = "parquet") -> SimulationFolders | PackedTable:
         location = f"{self.root}/combined_positions"
-        return SimulationTable(self.spark, location, COMBINED_SCHEMA, self.file_format)
+        return simulation_table(self.spark, location, COMBINED_SCHEMA, layout)
 
     def _both_levels(self, kind: str, simulations: Selection) -> DataFrame:
         def at_level(level: str) -> DataFrame:

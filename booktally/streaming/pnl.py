@@ -43,8 +43,7 @@ class DailyGroupPnl(StreamJob):
                 F.sum("weight").alias("position_rows"),
             )
         )
-        with cached(sums) as increments:
-            accumulate(self.days, increments, batch_id)
+        accumulate(self.days, sums, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("pnl_pct", attribution.pnl_pct())
@@ -65,9 +64,9 @@ class _FromDailyTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(attribution.daily_totals(batch, self.industry)) as increments:
-            accumulate(self.totals, increments, batch_id)
-            self.revise(increments.select(DAY), batch_id)
+        with cached(attribution.daily_totals(batch, self.industry)) as sums:
+            accumulate(self.totals, sums, batch, batch_id)
+            self.revise(sums.select(DAY), batch_id)
 
     @abstractmethod
     def revise(self, changed_days: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,9 @@ from booktally.session import build_session
 from booktally.sources.inputs import Inputs
 from tests import datasets
 
+# Thousands of tiny jobs never repay the time that the JVM's optimising compiler takes.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the time that the optimising compiler takes.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

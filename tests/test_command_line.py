@@ -51,7 +51,7 @@ def output(spark, tmp_path_factory) -> Path:
         "--industry": root,
         "--folder": "{simulation}/pos",
         "--fallback-prefix": "BOOK",
-        "--format": "csv",
+        "--layout": "csv",
         "--output": root / "out",
     }
     arguments = [f"{name}={value}" for name, value in options.items()]
@@ -111,7 +111,7 @@ def test_html_is_well_formed_and_shows_names_as_written(output):
 
 
 def test_a_single_step_can_be_run_on_stored_results(output, tmp_path, capsys):
-    names = [NAMES["alt"], "base"]
-    cli.main(["compare", *names, "--year=2023", f"--output={output}", f"--comparison-output={tmp_path}"])
+    locations = [f"--output={output}", f"--comparison-output={tmp_path}"]
+    cli.main(["compare", NAMES["alt"], "base", "--year=2023", *locations])
     assert "-20.0" in capsys.readouterr().out
     assert [path.name for path in (tmp_path / "totals.csv").glob("period=*")] == ["period=2023"]

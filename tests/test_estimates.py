@@ -48,7 +48,8 @@ def pnl() -> pd.DataFrame:
         series |= {f"loner {n}": noise(days) * (n + 1)}
     series |= {f"copy {n}": common for n in range(4)}
     series |= {"mirror": -common, "constant": np.full(days, 0.1)}
-    series |= {"one day": [3.0] + [np.nan] * (days - 1), "gaps": np.where(common > 2, np.nan, common)}
+    series |= {"one day": [3.0] + [np.nan] * (days - 1)}
+    series |= {"gaps": np.where(common > 2, np.nan, common)}
     return pd.DataFrame(series, [day("2023-11-01") + dt.timedelta(n) for n in range(days)])
 
 
@@ -138,7 +139,8 @@ class TestLinks:
         books |= {"half": set(range(100, 110)), "whole": set(range(100, 120)), "alone": {999}}
         held = [(name, str(symbol)) for name, symbols in books.items() for symbol in symbols]
         odd = [*held[:9], ("empty", None), ("empty too", None), ("alone", None)]
-        found = rows(similar_books(local_frame(spark, held + odd, "simulation string, rsymbol string")))
+        positions = local_frame(spark, held + odd, "simulation string, rsymbol string")
+        found = rows(similar_books(positions))
         overlaps = (
             (a, b, len(books[a] & books[b]), len(books[a] & books[b]) / len(books[a] | books[b]))
             for a, b in itertools.combinations(sorted(books), 2)
@@ -220,7 +222,10 @@ class TestFactors:
 
 class TestStyles:
     def test_every_profile_is_nearest_to_its_own_style(self, spark, awkward):
-        gross = select(awkward, "SELECT simulation, sector, sum(abs(exposure)) AS gross FROM matched GROUP BY ALL")
+        gross = select(
+            awkward,
+            "SELECT simulation, sector, sum(abs(exposure)) AS gross FROM matched GROUP BY ALL",
+        )
         shares = gross.pivot(index="simulation", columns="sector", values="gross").fillna(0)
         shares = shares.div(shares.sum(axis=1), axis=0).dropna()
         found = estimates.simulation_style_clusters(spark, awkward).toPandas()
@@ -259,8 +264,9 @@ class TestRegimes:
         days = select(
             awkward,
             """SELECT simulation, trade_date, turbulence, coalesce(sum(pl), 0) AS pnl FROM clean
-            JOIN (SELECT trade_date, ln(nullif(sum(abs(pl)), 0) / nullif(sum(abs(mark * quantity)), 0))
-                AS turbulence FROM clean GROUP BY ALL) USING (trade_date)
+            JOIN (SELECT trade_date,
+                ln(nullif(sum(abs(pl)), 0) / nullif(sum(abs(mark * quantity)), 0)) AS turbulence
+                FROM clean GROUP BY ALL) USING (trade_date)
             WHERE turbulence IS NOT NULL GROUP BY ALL""",
         )
         highs = np.unique(found.turbulence_high)

@@ -6,6 +6,7 @@ import csv
 import json
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,7 +15,6 @@ from booktally.plans import analyze, combine, compare, history, insights, mappin
 from booktally.plans.refresh import refresh_results
 from booktally.plans.report import report_simulations
 from booktally.sources.inputs import Inputs, comparison_lists, simulation_list
-from booktally.storage.folders import ResultTable
 from booktally.storage.results import ResultStore
 from tests.comparing import assert_same_rows, data_files, rows
 from tests.datasets import EXAMPLE, HEADER, day, deliveries, evening, file_name, write_tables
@@ -45,7 +45,7 @@ def delivered(spark, tmp_path_factory) -> Inputs:
 def analysed(example_inputs, tmp_path_factory) -> Path:
     root = tmp_path_factory.mktemp("analysed")
     combine.combine_position_history(example_inputs, str(root))
-    analyze.analyze_positions(example_inputs, str(root), file_format="csv")
+    analyze.analyze_positions(example_inputs, str(root), layout="csv")
     return root
 
 
@@ -69,14 +69,15 @@ def files_of(root: Path, folder: str) -> dict[str, bytes]:
 
 def stop_while_writing(monkeypatch, table_name: str) -> None:
     """Make the run die at one result table, after others have been replaced."""
-    replace = ResultTable.replace
+    open_table = ResultStore.table
 
-    def replace_or_stop(table, *arguments):
-        if table_name in table.path:
-            raise InterruptedError
-        replace(table, *arguments)
+    def table(store, name, *layout):
+        opened = open_table(store, name, *layout)
+        if name == table_name:
+            opened.replace = Mock(side_effect=InterruptedError)
+        return opened
 
-    monkeypatch.setattr(ResultTable, "replace", replace_or_stop)
+    monkeypatch.setattr(ResultStore, "table", table)
 
 
 def test_combining_reports_the_load_and_releases_repaired_files(spark, delivered, tmp_path):
@@ -125,7 +126,7 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
 ):
     root = copy(analysed, tmp_path / "results")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_while_writing(patch, "bizsector_daily")
+        stop_while_writing(patch, "bizsector_daily_pnl")
         refresh_results(delivered, delivered.simulations, root)
     refresh_results(delivered, delivered.simulations, root)
     again = refresh_results(delivered, delivered.simulations, root)
@@ -138,6 +139,18 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
     assert files_of(tmp_path / "results", "book=alt") == files_of(analysed, "book=alt")
 
 
+def test_packed_results_are_refreshed_in_the_same_way(spark, delivered, tmp_path):
+    store = analyze.analyze_positions(delivered, str(tmp_path), layout="packed")
+    before = data_files(tmp_path)
+    changes = refresh_results(delivered, delivered.simulations, str(tmp_path))
+    assert_same_rows(
+        rows(changes.where("change_type != 'same'"), "old_pnl", "new_pnl", "cumulative_pnl"),
+        [(-10, -25, -35), (70, None, -35), (None, 7, -58)],
+    )
+    assert set(rows(store.inventory(), "simulation", "total_pnl")) == {("base", -58), ("alt", 40)}
+    assert before.items() <= data_files(tmp_path).items()
+
+
 def test_merging_files_again_leaves_the_same_history(spark, delivered, tmp_path):
     def merge() -> list[tuple]:
         history.merge_files(delivered, delivered.simulations, str(tmp_path))
@@ -162,7 +175,7 @@ def test_merging_revisions_again_leaves_the_same_mapping(spark, delivered, tmp_p
 def test_a_report_goes_on_without_bizsector_results(spark, analysed, tmp_path):
     facts = report_simulations(spark, copy(analysed, tmp_path, "bizsector_*"), ["base"])
     for table in ("group_performance", "group_highlights", "latest_exposure"):
-        stored = spark.read.parquet(str(tmp_path / "report" / f"{table}.parquet"))
+        stored = spark.read.parquet(str(tmp_path / "report" / table / "*"))
         assert set(rows(stored, "simulation", "group_level")) == {("base", "sector")}
     assert rows(facts.executive_summary, "total_pnl", "best_day") == [(25, day("2024-01-02"))]
     [document] = files_of(tmp_path, "format=markdown").values()

@@ -74,15 +74,15 @@ def test_adaptive_execution_can_split_what_salting_cannot(spark, skewed, configu
         }
     )
     lookup = spark.range(200).groupBy((F.col("id") % 100).alias("key")).count()
-    joined = lookup_join(skewed, lookup, ["key"], spread_by=["key"]).groupBy("key", "id").sum("count")
-    joined.collect()
-    assert "skew=true" in plan(joined)
+    sums = lookup_join(skewed, lookup, ["key"], spread_by=["key"]).groupBy("key", "id").sum("count")
+    sums.collect()
+    assert "skew=true" in plan(sums)
 
 
 def test_numbering_in_slices_equals_a_window(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     order = [F.desc(F.hash("id") % 10), F.col("id")]
-    by_window = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+    by_window = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy(order)))
     assert_same_rows(rows(numbered(skewed, ["key"], order, "n")), rows(by_window))
 
 

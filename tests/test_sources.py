@@ -61,7 +61,8 @@ def test_every_short_text_is_read_as_by_hand(spark):
     expected = [read_by_hand(text) for text in texts]
 
     assert dict(rows(judged, "id", "defect")) == {n: found[0] for n, found in enumerate(expected)}
-    lines = rows(records(judged.where("defect IS NULL"), {"a": "a"}), "id", "line_no", "a", "extras")
+    well_formed = judged.where("defect IS NULL")
+    lines = rows(records(well_formed, {"a": "a"}), "id", "line_no", "a", "extras")
     assert {(n, line_no): (a, dict(extras)) for n, line_no, a, extras in lines} == {
         (n, line_no): (line.pop("a", None), line)
         for n, (_, data_lines) in enumerate(expected)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
 from booktally.scope import EACH_YEAR, Periods
-from booktally.storage.folders import PeriodTable, SimulationTable
+from booktally.storage.folders import PeriodTable
 from booktally.storage.keyed import KeyedTable
+from booktally.storage.simulations import LAYOUTS, MAX_FOLDERS, choose_layout, simulation_table
 from tests.comparing import assert_same_rows, data_files, rows
 from tests.datasets import AWKWARD_NAMES, BOM
 
@@ -31,33 +32,45 @@ TEXTS = st.lists(TROUBLE | st.characters(exclude_categories=["Cs"]), max_size=6)
     )
 )
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path_factory, written):
-    table = SimulationTable(spark, str(tmp_path_factory.mktemp("csv") / "notes"), NOTES, "csv")
+    table = simulation_table(spark, str(tmp_path_factory.mktemp("csv") / "notes"), NOTES, "csv")
     table.replace(local_frame(spark, written, NOTES), None)
     assert sorted(map(repr, rows(table.read()))) == sorted(map(repr, written))
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_a_run_replaces_its_own_simulations_even_by_nothing(spark, tmp_path, file_format):
-    table = SimulationTable(spark, str(tmp_path / "notes"), NOTES, file_format)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_run_replaces_its_own_simulations_even_by_nothing(spark, tmp_path, layout):
+    table = simulation_table(spark, str(tmp_path / "notes"), NOTES, layout)
     table.replace(local_frame(spark, [(name, "old", 1.0) for name in "aAbc"], NOTES), None)
-    untouched = data_files(tmp_path / f"notes.{file_format}" / "book=c")
+    replaced = ("book=a/", "book=b/")
+    untouched = {
+        path: content
+        for path, content in data_files(tmp_path).items()
+        if not any(folder in path for folder in replaced)
+    }
 
     table.replace(local_frame(spark, [("a", "new", 2.0)], NOTES), ["a", "b"])
 
-    reopened = SimulationTable(spark, str(tmp_path / "notes"), NOTES)
+    reopened = simulation_table(spark, str(tmp_path / "notes"), NOTES)
     assert dict(rows(reopened.read(), "simulation", "note")) == {"a": "new", "A": "old", "c": "old"}
-    assert untouched and data_files(tmp_path / f"notes.{file_format}" / "book=c") == untouched
+    assert untouched and untouched.items() <= data_files(tmp_path).items()
+
+
+def test_very_many_simulations_are_packed_unless_a_layout_is_given(spark):
+    assert choose_layout("auto", spark.range(MAX_FOLDERS)) == "parquet"
+    assert choose_layout("auto", spark.range(MAX_FOLDERS + 1)) == "packed"
+    assert choose_layout("csv", spark.range(MAX_FOLDERS + 1)) == "csv"
 
 
 def test_reading_named_simulations_opens_only_their_folders(spark, tmp_path):
-    table = SimulationTable(spark, str(tmp_path / "notes"), NOTES)
+    table = simulation_table(spark, str(tmp_path / "notes"), NOTES)
     table.replace(local_frame(spark, [(name, "", 1.0) for name in AWKWARD_NAMES], NOTES), None)
     folders = [path.name.lower() for path in (tmp_path / "notes.parquet").glob("book=*")]
     # Made-up damage: this would fail any read that opens the folder.
     (tmp_path / "notes.parquet" / "book=a" / "part-1.parquet").write_text("not Parquet")
 
     assert len(set(folders)) == len(AWKWARD_NAMES)
-    assert_same_rows(rows(table.read(AWKWARD_NAMES[1:]), "simulation"), list(zip(AWKWARD_NAMES[1:])))
+    others = AWKWARD_NAMES[1:]
+    assert_same_rows(rows(table.read(others), "simulation"), list(zip(others)))
 
 
 def test_a_run_replaces_its_own_periods(spark, tmp_path):
