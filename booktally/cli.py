@@ -51,19 +51,22 @@ class Commands:
         )
 
     def combine(self) -> DataFrame:
-        """load position files and tag them with their industry"""
-        return combine.combine_position_files(
-            self._inputs, self._simulations(), self._output, self._options.layout
-        ).profile
+        """tag the position files, or --positions if given, with their industry"""
+        inputs, layout = self._inputs, self._options.layout
+        if self._options.positions:
+            store = combine.combine_position_history(inputs, self._output, self._names, layout)
+            return store.combined(self._names)
+        load = combine.combine_position_files(inputs, self._simulations(), self._output, layout)
+        return load.profile
 
     def analyze(self) -> DataFrame:
-        """attribute P&L: of --positions if given, else of the combined positions"""
+        """attribute the P&L of the combined positions, or of --positions if given"""
         how = {"overwrite": not self._options.resume, "layout": self._options.layout}
         if self._options.positions:
-            combine.combine_position_history(
-                self._inputs, self._output, self._names, self._options.layout
-            )
-        return analyze.analyze_combined(self._spark, self._output, self._names, **how).inventory()
+            store = analyze.analyze_positions(self._inputs, self._output, self._names, **how)
+        else:
+            store = analyze.analyze_combined(self._spark, self._output, self._names, **how)
+        return store.read("sector_summary", self._names)
 
     def report(self) -> DataFrame:
         """write each simulation's report tables and documents"""

@@ -28,7 +28,7 @@ def year_month(day: Column | str) -> Column:
 
 def week_end() -> Column:
     """The Sunday that ends the trade date's Monday-to-Sunday week."""
-    return F.date_add("trade_date", 6 - F.weekday("trade_date")).alias("week_end")
+    return F.date_add("trade_date", 6 - F.weekday("trade_date"))
 
 
 def by_date(*series: str) -> WindowSpec:

@@ -19,10 +19,14 @@ from booktally.operators.risk import risk_metrics
 from booktally.scaling.components import connected_components
 from booktally.scaling.execution import materialize, ship_with_tasks
 from booktally.scaling.joins import lookup_join
+from booktally.scaling.ranking import first_rows
 from booktally.scaling.tiles import tiles
 
 ship_with_tasks(__name__)
 
+# The longest top list that Spark cuts before the shuffle.
+_HEAD_SIZE = 1000
+
 
 def clusters(
     daily_totals: DataFrame, threshold: float = STRONG_CORRELATION, block_size: int = BLOCK_SIZE
@@ -107,15 +111,14 @@ class _Links:
     def dropped(self, clustered: DataFrame) -> DataFrame:
         """The simulations that going down the list, best first, doesn't keep.
 
-        Clusters don't affect one another, so each that fits a task is settled there. In a larger
-        one, whoever beats all its neighbours is certain to be kept and they to be dropped; taking
-        those out breaks the cluster up, until its pieces fit.
+        Clusters don't affect one another, so each that fits a task is settled there. From a larger
+        one, the neighbours of those certain to be kept are dropped, until its pieces fit.
         """
         fits_task = F.col("cluster_size") <= 2 * self.block_size
         dropped = self._dropped_in_task(clustered.where(fits_task))
         while not clustered.where(~fits_task).isEmpty():
             large = clustered.where(~fits_task)
-            beaten = materialize(self._neighbours_of_local_leaders(large))
+            beaten = materialize(self._neighbours_of_the_certain(large))
             clustered = self.with_clusters(large.join(beaten, "simulation", "left_anti"))
             settled = self._dropped_in_task(clustered.where(fits_task))
             dropped = materialize(dropped.union(beaten).union(settled))
@@ -131,11 +134,22 @@ class _Links:
             .withColumnRenamed("node", "simulation")
         )
 
-    def _neighbours_of_local_leaders(self, rows: DataFrame) -> DataFrame:
-        best = self.best_neighbours(rows.withColumn("eligible", F.lit(True)))
-        leads = F.struct("priority", "simulation") < F.col("best")
-        marked = materialize(rows.join(best, "simulation").withColumn("eligible", leads))
-        return self.best_neighbours(marked.drop("best")).select("simulation")
+    def _neighbours_of_the_certain(self, rows: DataFrame) -> DataFrame:
+        """Certain is whoever beats all its neighbours, or is kept at the head of the list.
+
+        The first settles most of an ordinary cluster at once. The second guarantees headway along
+        a chain whose Sharpe ratio falls from link to link.
+        """
+        order = ["priority", "simulation"]
+        head = first_rows(rows, ["cluster_name"], order, min(_HEAD_SIZE, self.block_size), "place")
+        kept_in_head = head.join(self._dropped_in_task(head), "simulation", "left_anti")
+        certain = (F.struct(*order) < F.col("best")) | F.col("place").isNotNull()
+        marked = materialize(
+            rows.join(self.best_neighbours(rows.withColumn("eligible", F.lit(True))), "simulation")
+            .join(kept_in_head.select("simulation", "place"), "simulation", "left")
+            .select(*rows.columns, certain.alias("eligible"))
+        )
+        return self.best_neighbours(marked).select("simulation")
 
     def _dropped_in_task(self, rows: DataFrame) -> DataFrame:
         threshold = self.threshold

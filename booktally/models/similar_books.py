@@ -11,8 +11,7 @@ from booktally.scaling.execution import materialize
 from booktally.scaling.joins import fan_out_join, lookup_join
 from booktally.scaling.tiles import ordered_pairs
 
-# Books meet in a band only if this many minimum hashes agree, which unrelated ones seldom do.
-HASHES_PER_BAND = 4
+_MIN_HASHES_PER_BAND = 4
 
 
 def similar_books(
@@ -36,7 +35,8 @@ def similar_books(
     kinds = materialize(
         lookup_join(symbols, examples, ["simulation"], spread_by=["rsymbol"]).drop("simulation")
     )
-    similar = materialize(_verified(_candidates(kinds, threshold, miss_rate), kinds, threshold))
+    candidates = _candidates(kinds, books.count(), threshold, miss_rate)
+    similar = materialize(_verified(candidates, kinds, threshold))
 
     def members(side: str) -> DataFrame:
         return books.select(F.col("kind").alias(side), F.col("simulation").alias(f"{side}_book"))
@@ -59,10 +59,15 @@ def similar_books(
     )
 
 
-def _candidates(kinds: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Pairs of kinds that share a bucket and whose sizes allow the similarity."""
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    minima = [F.min(F.xxhash64("rsymbol", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
+def _candidates(kinds: DataFrame, books: int, threshold: float, miss_rate: float) -> DataFrame:
+    """Pairs of kinds whose minimum hashes agree in some band, and whose sizes allow the similarity.
+
+    Unrelated books agree on perhaps one hash in ten. A band therefore gets one more hash for every
+    tenfold of books, which keeps a book's chance partners per band from growing with their number.
+    """
+    hashes = max(_MIN_HASHES_PER_BAND, math.ceil(math.log10(max(books, 1))))
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes)))
+    minima = [F.min(F.xxhash64("rsymbol", "band", F.lit(number))) for number in range(hashes)]
     buckets = materialize(
         kinds.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("kind", "size", "band")

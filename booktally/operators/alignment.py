@@ -32,8 +32,7 @@ class Alignment:
         """Align the given lists on daily totals that cover the whole history."""
         period_totals = materialize(period_totals)
         traded = period_totals.select("simulation", "period").distinct()
-        present = comparison.with_figures(comparison.members(comparisons, period_totals), traded)
-        return cls(materialize(present), period_totals)
+        return cls(comparison.member_figures(comparisons, traded), period_totals)
 
     def common_dates(self) -> DataFrame:
         """The dates on which every member that is present in the period has a total."""

@@ -20,10 +20,14 @@ GROUP = [*LEVEL, "group_label"]
 ROLLING_DAYS = (7, 30)
 
 
+def total_pnl() -> Column:
+    """Aggregate: the P&L of weighted rows."""
+    return total(weighted("pl")).alias("total_pnl")
+
+
 def daily_totals(positions: DataFrame, industry: DataFrame) -> DataFrame:
     """Each simulation's ``total_pnl`` per date, over the positions that the mapping covers."""
-    matched = match_symbols(positions, industry)
-    return matched.groupBy(DAY).agg(total(weighted("pl")).alias("total_pnl"))
+    return match_symbols(positions, industry).groupBy(DAY).agg(total_pnl())
 
 
 def totals_of_groups(group_days: DataFrame) -> DataFrame:
@@ -32,30 +36,34 @@ def totals_of_groups(group_days: DataFrame) -> DataFrame:
     return sectors.groupBy(DAY).agg(F.sum("total_pnl").alias("total_pnl"))
 
 
-def group_pnl(
-    positions: DataFrame, mapping: IndustryMapping, keep_unmatched: bool = False
-) -> DataFrame:
-    """Each group's ``total_pnl`` per date. Unmatched positions, if kept, have a null label."""
-    tagged = by_level(mapping.tag(positions, keep_unmatched=keep_unmatched))
-    return tagged.groupBy(*GROUP, "trade_date").agg(total(weighted("pl")).alias("total_pnl"))
+def group_pnl(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
+    """Each group's ``total_pnl`` per date."""
+    return mapping.aggregate_by_group(positions, ["trade_date"], [total_pnl()])
+
+
+def group_pnl_with_unmatched(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
+    """The same with the unmatched positions as well, under a null label at each level."""
+    tagged = by_level(mapping.tag(positions, keep_unmatched=True))
+    return tagged.groupBy(*GROUP, "trade_date").agg(total_pnl())
 
 
 def sector_pnl(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
     """Each ``sector``'s ``total_pnl`` per simulation and date."""
-    tagged = mapping.tag(positions, ["sector"])
-    return tagged.groupBy(*DAY, "sector").agg(total(weighted("pl")).alias("total_pnl"))
+    return mapping.tag(positions, ["sector"]).groupBy(*DAY, "sector").agg(total_pnl())
 
 
 def group_days(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
     """Each group's P&L, size, symbol count, mean prices and net exposure per date."""
-    return _add_up_symbols(mapping.tag_groups(_symbol_days(positions)))
+    days = mapping.aggregate_by_group(_symbol_days(positions), ["trade_date"], _day_measures())
+    return days.withColumn("pnl_pct", pnl_pct())
 
 
 def group_days_of_enriched(enriched: DataFrame) -> DataFrame:
     """The same from positions that were joined to the mapping before."""
     grouped = by_level(enriched.where(F.col("sector").isNotNull()))
-    symbol_days = _symbol_days(grouped, "group_level", "group_label")
-    return _add_up_symbols(symbol_days.withColumn("weight", F.lit(1)))
+    symbol_days = _symbol_days(grouped, "group_level", "group_label").withColumn("weight", F.lit(1))
+    days = symbol_days.groupBy(*GROUP, "trade_date").agg(*_day_measures())
+    return days.withColumn("pnl_pct", pnl_pct())
 
 
 def pnl_pct() -> Column:
@@ -162,19 +170,17 @@ def _symbol_days(positions: DataFrame, *more_keys: str) -> DataFrame:
     )
 
 
-def _add_up_symbols(symbol_days: DataFrame) -> DataFrame:
+def _day_measures() -> list[Column]:
+    """A group's figures for a day, from its weighted ``_symbol_days``."""
+
     def mean(price: str) -> Column:
         return F.try_divide(F.sum(weighted(f"{price}_sum")), F.sum(weighted(f"{price}s")))
 
-    return (
-        symbol_days.groupBy(*GROUP, "trade_date")
-        .agg(
-            total(weighted("pl")).alias("total_pnl"),
-            total(weighted("quantity")).alias("quantity"),
-            F.count("*").alias("symbol_count"),
-            mean("mark").alias("avg_mark"),
-            mean("cmark").alias("avg_cmark"),
-            total(weighted("exposure")).alias("total_exposure"),
-        )
-        .withColumn("pnl_pct", pnl_pct())
-    )
+    return [
+        total_pnl(),
+        total(weighted("quantity")).alias("quantity"),
+        F.count("*").alias("symbol_count"),
+        mean("mark").alias("avg_mark"),
+        mean("cmark").alias("avg_cmark"),
+        total(weighted("exposure")).alias("total_exposure"),
+    ]

@@ -27,8 +27,11 @@ def listed_once(comparisons: DataFrame) -> DataFrame:
 
 
 def members(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
-    """The listed simulations that occur in ``with_data``, in the lists that have two or more."""
-    usable = with_figures(listed_once(comparisons), _names(with_data), "left_semi")
+    """The listed simulations that have data, in the lists that have two or more of those.
+
+    ``with_data`` has a row, or a few, for each simulation with data anywhere in its history.
+    """
+    usable = with_figures(listed_once(comparisons), with_data.select("simulation"), "left_semi")
     enough = usable.groupBy("comparison_id").count().where(F.col("count") >= 2)
     return lookup_join(usable, enough, ["comparison_id"], "left_semi", spread_by=["simulation"])
 
@@ -38,9 +41,15 @@ def with_figures(entries: DataFrame, figures: DataFrame, how: str = "inner") ->
     return lookup_join(entries, figures, ["simulation"], how, spread_by=["comparison_id"])
 
 
+def member_figures(comparisons: DataFrame, figures: DataFrame) -> DataFrame:
+    """The members with their rows of ``figures``, whose periods must cover the whole history."""
+    figures = materialize(figures)
+    return materialize(with_figures(members(comparisons, figures), figures))
+
+
 def skipped_entries(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
     """The listed simulations that take no part, for ``no_results`` or ``too_few_members``."""
-    known = _names(with_data).withColumn("has_results", F.lit(True))
+    known = with_data.select("simulation", F.lit(True).alias("has_results")).distinct()
     entries = with_figures(listed_once(comparisons), known, "left")
     sizes = entries.groupBy("comparison_id").agg(F.count("has_results").alias("usable"))
     reason = F.when(F.col("has_results").isNull(), "no_results").when(
@@ -53,17 +62,9 @@ def skipped_entries(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
     )
 
 
-def standings(
-    comparisons: DataFrame, period_totals: DataFrame, with_data: DataFrame | None = None
-) -> DataFrame:
-    """A row per comparison, period and member that traded in it, with its P&L and risk metrics.
-
-    Membership goes by the whole history. If ``period_totals`` covers only a part of it, pass the
-    simulations that have any data as ``with_data``.
-    """
-    metrics = materialize(risk_metrics(period_totals, ["period"]))
-    taking_part = members(comparisons, metrics if with_data is None else with_data)
-    return materialize(with_figures(taking_part, metrics))
+def standings(comparisons: DataFrame, period_totals: DataFrame) -> DataFrame:
+    """A row per comparison, period and member that traded in it, with its P&L and risk metrics."""
+    return member_figures(comparisons, risk_metrics(period_totals, ["period"]))
 
 
 def baseline_differences(standings: DataFrame) -> DataFrame:
@@ -118,7 +119,3 @@ def against_baseline(entries: DataFrame) -> DataFrame:
         .where(F.col("simulation") != F.col("baseline"))
         .select("comparison_id", "simulation", "baseline")
     )
-
-
-def _names(rows: DataFrame) -> DataFrame:
-    return rows.select("simulation").distinct()

@@ -7,6 +7,7 @@ is listed very often cannot multiply the work.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -74,9 +75,31 @@ class IndustryMapping:
         labels = [self.taxonomy.label(level).alias(level) for level in levels]
         return match_symbols(rows, self.industry, labels, keep_unmatched)
 
-    def tag_groups(self, rows: DataFrame) -> DataFrame:
-        """The matched rows, weighted, once for each ``group_level`` and ``group_label``."""
-        return match_symbols(rows, by_level(self.classified()), ["group_level", "group_label"])
+    def aggregate_by_group(
+        self, rows: DataFrame, by: Sequence[Column | str], measures: Sequence[Column]
+    ) -> DataFrame:
+        """The ``measures`` of the matched rows per simulation, group of either level, and ``by``.
+
+        A row enters each of its groups once, with a ``weight``. Until the rows are aggregated, a
+        number stands in for the level and the label, which hashes and shuffles much faster.
+        """
+        groups = [
+            {"group_level": level, "group_label": label}
+            for level in LEVELS
+            for label in self.taxonomy.groups(level)
+        ]
+        known = F.from_json(
+            F.lit(json.dumps(groups)), "array<struct<group_level:string,group_label:string>>"
+        )
+        place = F.array_position(known, F.struct("group_level", "group_label")).cast("int")
+        figures = (
+            match_symbols(rows, by_level(self.classified()), [place.alias("group_no")])
+            .groupBy("simulation", "group_no", *by)
+            .agg(*measures)
+        )
+        return figures.withColumn("group", F.element_at(known, F.col("group_no"))).select(
+            "simulation", "group.*", *figures.drop("simulation", "group_no").columns
+        )
 
 
 def _join_on_symbol(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from booktally.functions.dates import week_end
-from booktally.functions.numbers import total
-from booktally.operators.attribution import DAY, GROUP, LEVEL
+from booktally.operators.attribution import DAY, GROUP, LEVEL, total_pnl
+from booktally.operators.mapping import IndustryMapping
 
 
 def trading_calendar(rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def gains_and_losses(daily_totals: DataFrame) -> DataFrame:
     )
 
 
-def weekly_grid(group_rows: DataFrame) -> DataFrame:
+def weekly_grid(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
     """Each group's ``total_pnl`` per week, with 0 for the empty weeks in its simulation's span.
 
     Every week with rows also emits the empty weeks after it, and a group's first such week those
@@ -47,9 +47,7 @@ def weekly_grid(group_rows: DataFrame) -> DataFrame:
     simulation = Window.partitionBy("simulation")
     group = Window.partitionBy(GROUP).orderBy("traded")
     traded = F.col("traded")
-    weeks = group_rows.groupBy(*GROUP, week_end().alias("traded")).agg(
-        total("total_pnl").alias("total_pnl")
-    )
+    weeks = mapping.aggregate_by_group(positions, [week_end().alias("traded")], [total_pnl()])
     spans = weeks.withColumns(
         {"first": F.min(traded).over(simulation), "last": F.max(traded).over(simulation)}
     ).withColumns(

@@ -9,6 +9,7 @@ from booktally.functions import csv_text
 from booktally.operators.attribution import DAY
 from booktally.scaling.execution import materialize
 from booktally.scaling.joins import fan_out_join
+from booktally.scope import Selection, only
 from booktally.sources import position_files
 from booktally.sources.position_files import FILE_KEY
 from booktally.storage import tables
@@ -28,12 +29,18 @@ class Intake:
         """The simulation days that have a sound file, be it only a header."""
         return position_files.sound(self.owners).select(DAY)
 
-    def positions(self) -> DataFrame:
+    def fingerprints(self) -> DataFrame:
+        """For each simulation with sound files, a hash ``files_applied`` of their versions."""
+        version = F.xxhash64(*FILE_KEY, "file_id", "modified_at")
+        by_owner = position_files.sound(self.owners).groupBy("simulation")
+        return by_owner.agg(F.bit_xor(version).alias("files_applied"))
+
+    def positions(self, simulations: Selection = None) -> DataFrame:
         """The data lines of the sound files, once for each owner."""
-        owners = position_files.sound(self.owners).select("simulation", *FILE_KEY)
+        owned = only(position_files.sound(self.owners), simulations).select("simulation", *FILE_KEY)
         texts = self.files.select(*FILE_KEY, "trade_date", "modified_at", "csv_text")
         return position_files.position_lines(
-            fan_out_join(owners, texts, FILE_KEY, spread_by=["simulation"])
+            fan_out_join(owned, texts, FILE_KEY, spread_by=["simulation"])
         )
 
     def file_counts(self) -> DataFrame:

@@ -12,6 +12,7 @@ from booktally.operators import attribution
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
 from booktally.scaling.execution import concurrently, materialize
+from booktally.scaling.joins import lookup_join
 from booktally.scope import only
 from booktally.sources.inputs import Inputs
 from booktally.storage.results import ResultStore
@@ -23,26 +24,34 @@ RESTATED_ABOVE = 0.005
 def refresh_results(inputs: Inputs, simulations: DataFrame, results: str) -> DataFrame:
     """Apply each sound file to the results under ``results``, and return what that changed.
 
-    A file replaces its simulation's whole day, and one with only a header removes the day. The
-    other days come from the stored daily rows, so the position history is read only for a
-    simulation whose stored results are missing or half written. Simulations without a sound file
-    are not touched.
+    A file replaces its simulation's whole day, and one with only a header removes the day. Stored
+    combined positions, if there are any, change along with the results. A simulation is touched
+    only if it has sound files, and they aren't those that its last refresh applied.
     """
     store = ResultStore(inputs.spark, results)
-    intake, old_totals, stored_days = concurrently(
+    intake, old_totals = concurrently(
         inputs.spark,
         partial(Intake, inputs.position_files, simulations),
         lambda: materialize(store.daily_totals()),
-        store.group_days,
     )
-    touched = materialize(intake.days().select("simulation").distinct())
-    new_days = attribution.group_days(intake.positions(), inputs.mapping)
-    old_days = only(stored_days, touched).select(new_days.columns)
-    unfinished = materialize(touched.join(store.finished(), "simulation", "left_anti"))
-    if not unfinished.isEmpty():
-        old_days = old_days.unionByName(_recomputed_days(inputs, store, unfinished))
-    kept_days = old_days.join(intake.days(), DAY, "left_anti")
-    store.replace_results(kept_days.unionByName(new_days), touched)
+    touched = materialize(
+        intake.fingerprints().join(store.finished(), ["simulation", "files_applied"], "left_anti")
+    )
+    if touched.isEmpty():
+        return daily_changes(old_totals, old_totals)
+
+    def with_new_days(old: DataFrame, new: DataFrame, spread_by: str) -> DataFrame:
+        kept = lookup_join(old, intake.days(), DAY, "left_anti", spread_by=[spread_by])
+        return kept.unionByName(new, allowMissingColumns=True)
+
+    delivered = intake.positions(touched)
+    if store.has_combined():
+        enriched = inputs.mapping.enrich(delivered)
+        combined = materialize(with_new_days(store.combined(touched), enriched, "rsymbol"))
+        store.replace_combined(combined, touched)
+    new_days = attribution.group_days(delivered, inputs.mapping)
+    old_days = _group_days_so_far(inputs, store, touched).select(new_days.columns)
+    store.replace_results(with_new_days(old_days, new_days, "group_label"), touched)
     return daily_changes(old_totals, store.daily_totals())
 
 
@@ -63,8 +72,14 @@ def daily_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
     )
 
 
-def _recomputed_days(inputs: Inputs, store: ResultStore, simulations: DataFrame) -> DataFrame:
-    """Daily rows from the position table if there is one, else from the combined positions."""
-    if "positions" in inputs.locations:
-        return attribution.group_days(only(inputs.positions, simulations), inputs.mapping)
-    return attribution.group_days_of_enriched(store.combined(simulations))
+def _group_days_so_far(inputs: Inputs, store: ResultStore, simulations: DataFrame) -> DataFrame:
+    """The stored daily rows. Positions are read only where those are missing or half written."""
+    stored = store.group_days(simulations)
+    unfinished = simulations.join(store.finished(), "simulation", "left_anti")
+    if unfinished.isEmpty():
+        return stored
+    if store.has_combined():
+        recomputed = attribution.group_days_of_enriched(store.combined(unfinished))
+    else:
+        recomputed = attribution.group_days(only(inputs.positions, unfinished), inputs.mapping)
+    return stored.unionByName(recomputed, allowMissingColumns=True)

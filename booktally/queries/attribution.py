@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from booktally.functions.dates import trade_month, trade_year
 from booktally.operators import attribution, correlation, exposure, symbols, timeseries
 from booktally.operators.attribution import GROUP
-from booktally.operators.mapping import by_level, match_symbols, weighted
+from booktally.operators.mapping import match_symbols
 from booktally.sources.inputs import Inputs
 
 _SUMMARY = [
@@ -66,7 +66,8 @@ def group_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each simulation's best, worst, highest-Sharpe, steadiest and most volatile group."""
-    days = _group_pnl(spark, data_dir, keep_unmatched=True)
+    inputs = Inputs(spark, data_dir)
+    days = attribution.group_pnl_with_unmatched(inputs.positions, inputs.mapping)
     return attribution.group_highlights(attribution.group_performance(days))
 
 
@@ -90,8 +91,7 @@ def group_pnl_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_pnl_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free week-by-group grid of P&L that a heatmap shows."""
     inputs = Inputs(spark, data_dir)
-    tagged = by_level(inputs.mapping.tag(inputs.positions))
-    return timeseries.weekly_grid(tagged.withColumn("total_pnl", weighted("pl")))
+    return timeseries.weekly_grid(inputs.positions, inputs.mapping)
 
 
 def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +136,15 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each simulation's latest gross exposure is spread over its groups."""
     inputs = Inputs(spark, data_dir)
     latest = inputs.mapping.tag(exposure.latest_positions(inputs.positions), keep_unmatched=True)
-    return exposure.concentration(exposure.group_exposure(latest))
+    return exposure.concentration(latest)
 
 
 def exposure_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net, absolute net and gross exposure per group and day."""
     inputs = Inputs(spark, data_dir)
-    return exposure.group_exposure(inputs.mapping.tag(inputs.positions))
+    return exposure.exposure_series(inputs.positions, inputs.mapping)
 
 
-def _group_pnl(spark: SparkSession, data_dir: str, keep_unmatched: bool = False) -> DataFrame:
+def _group_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return attribution.group_pnl(inputs.positions, inputs.mapping, keep_unmatched)
+    return attribution.group_pnl(inputs.positions, inputs.mapping)

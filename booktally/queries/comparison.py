@@ -191,7 +191,7 @@ def _member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     days = WHOLE_HISTORY.split(attribution.group_pnl(inputs.positions, inputs.mapping))
     performance = attribution.group_performance(days, ["period"])
-    return matrices.member_groups(inputs.comparisons, performance)
+    return comparison.member_figures(inputs.comparisons, matrices.groups_by_label(performance))
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

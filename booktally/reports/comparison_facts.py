@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from booktally.operators import comparison, correlation, leaders, matrices
 from booktally.operators.alignment import Alignment
-from booktally.scaling.execution import concurrently
+from booktally.operators.risk import risk_metrics
+from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import Periods
 
 
@@ -47,15 +48,17 @@ def comparison_results(
     ``performance`` is that of the groups in each of the periods.
     """
     period_totals = periods.split(totals)
+    members = materialize(comparison.members(comparisons, totals.select("simulation").distinct()))
+
+    def of_members(figures: DataFrame) -> DataFrame:
+        return materialize(comparison.with_figures(members, figures))
 
     def by_totals() -> tuple[DataFrame, DataFrame]:
-        standings = comparison.standings(comparisons, period_totals, with_data=totals)
-        correlations = correlation.member_correlations(Alignment(standings, period_totals))
-        return standings, correlations
+        standings = of_members(risk_metrics(period_totals, ["period"]))
+        return standings, correlation.member_correlations(Alignment(standings, period_totals))
 
     def by_groups() -> DataFrame:
-        groups = matrices.member_groups(comparisons, performance, with_data=totals)
-        return matrices.filled_cells(groups)
+        return matrices.filled_cells(of_members(matrices.groups_by_label(performance)))
 
     (standings, correlations), cells = concurrently(totals.sparkSession, by_totals, by_groups)
     return ComparisonResults(standings, correlations, cells)

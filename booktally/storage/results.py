@@ -36,6 +36,8 @@ _SUMMARY_SCHEMA = (
     "avg_symbol_count double, avg_exposure double, pnl_std double, sharpe_ratio double, "
     "win_days bigint, win_rate double"
 )
+# ``files_applied`` stands for the files of a simulation's last refresh; an analysis clears it.
+_PROGRESS_SCHEMA = "simulation string, finished boolean, files_applied bigint"
 RESULT_SCHEMAS = {
     **{f"{level}_daily_pnl": _DAILY_SCHEMA.format(level=level) for level in LEVELS},
     **{f"{level}_summary": _SUMMARY_SCHEMA.format(level=level) for level in LEVELS},
@@ -55,9 +57,7 @@ class ResultStore:
         self.spark = spark
         self.root = root
         self.layout = layout
-        self.progress = KeyedTable(
-            spark, f"{root}/progress", "simulation string, finished boolean", ["simulation"]
-        )
+        self.progress = KeyedTable(spark, f"{root}/progress", _PROGRESS_SCHEMA, ["simulation"])
 
     def table(self, name: str, layout: str = "parquet") -> SimulationFolders | PackedTable:
         """One of the result tables, finished or not. The layout counts only if it is new."""
@@ -74,13 +74,16 @@ class ResultStore:
         table = self._combined(choose_layout(self.layout, simulations))
         table.replace(enriched.withColumns(optional), simulations)
 
+    def has_combined(self) -> bool:
+        """Whether any combined positions are stored."""
+        return self._combined().exists()
+
     def combined(self, simulations: Selection = None) -> DataFrame:
         """The stored combined positions, with ``extras`` as a map."""
-        table = self._combined()
-        if not table.exists():
+        if not self.has_combined():
             raise FileNotFoundError(f"No combined positions are stored under {self.root}.")
         extras = F.from_json("extras", "map<string,string>")
-        return table.read(simulations).withColumn("extras", extras)
+        return self._combined().read(simulations).withColumn("extras", extras)
 
     def replace_results(self, group_days: DataFrame, simulations: DataFrame) -> None:
         """Derive all five tables from the groups' daily rows and store them for the simulations.
@@ -107,13 +110,13 @@ class ResultStore:
 
     def mark(self, simulations: DataFrame, finished: bool) -> None:
         """Record that the simulations' results are whole, or are about to change."""
-        marks = simulations.select("simulation", F.lit(finished).alias("finished"))
+        marks = simulations.withColumn("finished", F.lit(finished))
         others = self.progress.read().join(marks, "simulation", "left_anti")
-        self.progress.replace(others.unionByName(marks))
+        self.progress.replace(others.unionByName(marks, allowMissingColumns=True))
 
     def finished(self) -> DataFrame:
-        """The simulations whose stored results are whole."""
-        return self.progress.read().where("finished").select("simulation")
+        """The simulations whose stored results are whole, with their ``files_applied``."""
+        return self.progress.read().where("finished").drop("finished")
 
     def read(self, name: str, simulations: Selection = None) -> DataFrame:
         """The rows of a result table, without those of half-written simulations."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from booktally.functions.numbers import exposure, total
 from booktally.operators import attribution, comparison, risk
 from booktally.operators.attribution import DAY, GROUP
-from booktally.operators.mapping import IndustryMapping, by_level, weighted
+from booktally.operators.mapping import IndustryMapping, weighted
 from booktally.scaling.execution import cached
 from booktally.scaling.joins import fan_out_join
 from booktally.scope import only
@@ -34,15 +34,12 @@ class DailyGroupPnl(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            by_level(self.mapping.tag(batch))
-            .groupBy(self.days.key)
-            .agg(
-                total(weighted("pl")).alias("total_pnl"),
-                total(weighted(exposure())).alias("total_exposure"),
-                F.sum("weight").alias("position_rows"),
-            )
-        )
+        measures = [
+            attribution.total_pnl(),
+            total(weighted(exposure())).alias("total_exposure"),
+            F.sum("weight").alias("position_rows"),
+        ]
+        sums = self.mapping.aggregate_by_group(batch, ["trade_date"], measures)
         accumulate(self.days, sums, batch, batch_id)
 
     def result(self) -> DataFrame:

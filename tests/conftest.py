@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -73,3 +74,16 @@ def configure(spark):
 def nothing_fits_broadcast(configure) -> None:
     """Makes every join take the way that it takes on very large tables."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(scope="class")
+def side_by_side(request):
+    """Starts a check for every selected ``name`` of a test class, a few at a time.
+
+    These checks mostly wait for one tiny Spark job after another, which leaves the cores idle.
+    """
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield lambda check: {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -11,6 +11,7 @@ from unittest.mock import Mock
 import pytest
 
 from booktally.operators import attribution
+from booktally.operators.quality import IDENTITY
 from booktally.plans import analyze, combine, compare, history, insights, mapping_updates
 from booktally.plans.refresh import refresh_results
 from booktally.plans.report import report_simulations
@@ -121,21 +122,27 @@ def test_a_stopped_analysis_resumes_without_redoing_or_doubling(
     assert data_files(tmp_path) == finished
 
 
+@pytest.mark.parametrize("without", [[], ["combined_positions.*"]])
 def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
-    spark, delivered, analysed, tmp_path, monkeypatch
+    spark, delivered, analysed, tmp_path, monkeypatch, without
 ):
-    root = copy(analysed, tmp_path / "results")
+    root = copy(analysed, tmp_path / "results", *without)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_while_writing(patch, "bizsector_daily_pnl")
         refresh_results(delivered, delivered.simulations, root)
     refresh_results(delivered, delivered.simulations, root)
+    refreshed = data_files(tmp_path / "results")
     again = refresh_results(delivered, delivered.simulations, root)
 
     history.merge_files(delivered, delivered.simulations, str(tmp_path / "history"))
     merged = Inputs(spark, positions=str(tmp_path / "history")).positions
     recomputed = attribution.with_running_pnl(attribution.group_days(merged, delivered.mapping))
-    assert_same_rows(rows(ResultStore(spark, root).group_days()), rows(recomputed))
+    store = ResultStore(spark, root)
+    assert_same_rows(rows(store.group_days()), rows(recomputed))
+    if not without:
+        assert_same_rows(rows(store.combined(), *IDENTITY), rows(merged, *IDENTITY))
     assert set(rows(again, "change_type")) == {("same",)}
+    assert data_files(tmp_path / "results") == refreshed
     assert files_of(tmp_path / "results", "book=alt") == files_of(analysed, "book=alt")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -30,9 +31,19 @@ WITH_SQL = sorted(
 )
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(name))
+def check(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(name))
+
+
+class TestOnAwkwardRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(spark, awkward, side_by_side):
+        return side_by_side(partial(check, spark, awkward))
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query_matches_its_sql(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
@@ -47,13 +58,13 @@ def test_query_matches_its_sql(spark, awkward, name):
     ],
 )
 def test_salted_joins_give_the_same_result(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(name))
+    check(spark, awkward, name)
 
 
 @pytest.mark.parametrize("name", ["stream_late_arrivals", "weekly_pnl_grid", "monthly_pnl"])
 def test_the_session_time_zone_does_not_matter(spark, awkward, configure, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, expected_sql(name))
+    check(spark, awkward, name)
 
 
 @pytest.mark.parametrize(

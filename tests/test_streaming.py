@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,22 +53,33 @@ def stopping_after(job: StreamJob, last_batch: int) -> StreamJob:
     return job
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_replay_give_the_batch_answer(spark, awkward, tmp_path, name):
+def check_with_a_stop(spark, data_dir: str, folder: Path, name: str) -> None:
     job_class, static_inputs = JOBS[name]
-    inputs = Inputs(spark, awkward)
-    arguments = [spark, str(tmp_path / "job"), *(getattr(inputs, each) for each in static_inputs)]
+    inputs, landing = Inputs(spark, data_dir), folder / f"{name}-landing"
+    arguments = [spark, str(folder / name), *(getattr(inputs, each) for each in static_inputs)]
     table, open_stream = (
         ("position_files", delivery_stream)
         if job_class is FileIngest
         else ("positions", position_stream)
     )
-    land_shuffled(Path(inputs.location(table)), tmp_path / "landing", pieces=3)
-    stream = open_stream(spark, str(tmp_path / "landing"), files_per_batch=1)
+    land_shuffled(Path(inputs.location(table)), landing, pieces=3)
+    stream = open_stream(spark, str(landing), files_per_batch=1)
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         stopping_after(job_class(*arguments), last_batch=1).catch_up(stream)
-    assert_matches_sql(job_class(*arguments).catch_up(stream), awkward, expected_sql(name))
+    assert_matches_sql(job_class(*arguments).catch_up(stream), data_dir, expected_sql(name))
+
+
+class TestShuffledBatchesAndAReplay:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(spark, awkward, tmp_path_factory, side_by_side):
+        folder = tmp_path_factory.mktemp("streams")
+        return side_by_side(partial(check_with_a_stop, spark, awkward, folder))
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_they_give_the_batch_answer(self, checks, name):
+        checks[name].result()
 
 
 def test_reading_everything_twice_keeps_no_more_rows(spark, example, tmp_path):
