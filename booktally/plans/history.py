@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booktally import schemas
 from booktally.functions.numbers import total
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
 from booktally.sources.inputs import Inputs
-from booktally.storage import tables
+from booktally.storage.keyed import KeyedTable
 
 
 def merge_files(inputs: Inputs, simulations: DataFrame, history: str) -> DataFrame:
@@ -19,7 +20,7 @@ def merge_files(inputs: Inputs, simulations: DataFrame, history: str) -> DataFra
     then on only the new days are written, in one all-or-nothing step. Merging the same files again,
     also after a stop, leaves the same table.
     """
-    table = tables.position_history(inputs.spark, history)
+    table = KeyedTable(inputs.spark, history, schemas.POSITIONS, key=DAY)
     if not table.exists() and "positions" in inputs.locations:
         table.replace(inputs.positions)
     intake = Intake(inputs.position_files, simulations)

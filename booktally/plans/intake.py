@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booktally import schemas
 from booktally.functions import csv_text
 from booktally.operators.attribution import DAY
 from booktally.scaling.execution import materialize
@@ -12,7 +13,7 @@ from booktally.scaling.joins import fan_out_join
 from booktally.scope import Selection, only
 from booktally.sources import position_files
 from booktally.sources.position_files import FILE_KEY
-from booktally.storage import tables
+from booktally.storage.keyed import KeyedTable
 
 
 class Intake:
@@ -58,7 +59,8 @@ def quarantine_files(files: DataFrame, location: str, version: int | None = None
 
     A file leaves the quarantine again once a sound version of it is current.
     """
-    quarantine = tables.quarantine(files.sparkSession, location)
+    schema = f"{schemas.POSITION_FILES}, reason string"
+    quarantine = KeyedTable(files.sparkSession, location, schema, key=FILE_KEY)
     judged_again = quarantine.read(before=version).join(files, FILE_KEY, "left_semi")
     quarantine.upsert(position_files.rejected(files), version, keys=judged_again)
     return quarantine.read()

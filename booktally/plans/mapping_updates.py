@@ -12,7 +12,6 @@ from booktally.scaling.execution import materialize
 from booktally.scaling.joins import lookup_join
 from booktally.sources import industry_files
 from booktally.sources.inputs import Inputs
-from booktally.storage import tables
 from booktally.storage.keyed import KeyedTable
 
 
@@ -39,7 +38,7 @@ def merge_revisions(inputs: Inputs, mapping: str) -> MappingLoad:
     The merged mapping takes its place, and is returned with each row's ``change_type``. Merging the
     same files again leaves it the same.
     """
-    table = tables.stored_mapping(inputs.spark, mapping)
+    table = KeyedTable(inputs.spark, mapping, schemas.INDUSTRY, key=["symbol"])
     if not table.exists() and "industry" in inputs.locations:
         table.replace(inputs.industry)
     before = table.read()

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from booktally.scaling.execution import spread
+
 LOOKUP_SALTS = 16
 FAN_OUT_SALTS = 1024
 
@@ -57,7 +59,7 @@ def fan_out_join(
         return details.join(F.broadcast(entries), list(on))
     salted = entries.withColumn("_salt", _salt(spread_by, FAN_OUT_SALTS))
     copies = details.join(salted.select(*on, "_salt").distinct(), list(on))
-    return copies.join(salted, [*on, "_salt"]).drop("_salt")
+    return spread(copies, *on, "_salt").join(salted, [*on, "_salt"]).drop("_salt")
 
 
 def _salt(columns: Sequence[str], salts: int) -> Column:

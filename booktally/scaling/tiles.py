@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from booktally.scaling.execution import spread
 from booktally.scaling.joins import lookup_join
 
 PAIR_BLOCK_SIZE = 256
@@ -45,9 +46,10 @@ def ordered_pairs(
         own = [F.col(name).alias(name + suffix) for name in rows.columns if name not in group]
         return placed.select(*group, F.col(block_a).alias("_a"), F.col(block_b).alias("_b"), *own)
 
+    tile = [*group, "_a", "_b"]
     return (
-        side("_a", "block", "other_block")
-        .join(side("_b", "other_block", "block"), [*group, "_a", "_b"])
+        spread(side("_a", "block", "other_block"), *tile)
+        .join(side("_b", "other_block", "block"), tile)
         .where(F.col(f"{order}_a") < F.col(f"{order}_b"))
         .drop("_a", "_b")
     )

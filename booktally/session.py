@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job runs a few hundred small plans; the default cache would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, listing a table starts a task for each of its folders.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

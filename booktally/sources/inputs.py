@@ -16,7 +16,7 @@ from booktally.scope import names
 from booktally.sources import industry_files
 from booktally.sources.folders import scan_files
 from booktally.sources.position_files import NUMBER_HEADERS
-from booktally.storage import tables
+from booktally.storage.keyed import KeyedTable
 
 TABLES = (
     "positions",
@@ -60,7 +60,7 @@ class Inputs:
         """The position rows loaded so far."""
         if self._is_parquet("positions"):
             return clean_positions(self._parquet("positions", schemas.POSITIONS))
-        return clean_positions(self._stored("positions", tables.position_history))
+        return clean_positions(KeyedTable.open(self.spark, self.location("positions")).read())
 
     @cached_property
     def position_files(self) -> DataFrame:
@@ -80,7 +80,7 @@ class Inputs:
             return read_mapping_file(self.spark, location)
         if filesystem.exists(self.spark, inside):
             return read_mapping_file(self.spark, inside)
-        return self._stored("industry", tables.stored_mapping)
+        return KeyedTable.open(self.spark, location).read()
 
     @cached_property
     def industry_files(self) -> DataFrame:
@@ -117,12 +117,6 @@ class Inputs:
     def _parquet(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table))
 
-    def _stored(self, table: str, open_table) -> DataFrame:
-        stored = open_table(self.spark, self.location(table))
-        if not stored.exists():
-            raise FileNotFoundError(f"Found no {table} table at {stored.path}.")
-        return stored.read()
-
 
 def clean_positions(positions: DataFrame) -> DataFrame:
     """Positions with null in place of NaN, which is how every operator expects them."""

@@ -54,6 +54,16 @@ class KeyedTable:
         self.sort_by = list(sort_by)
         self.compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the columns and the key that its files record."""
+        writes = _current_writes(spark, path)
+        if not writes:
+            raise FileNotFoundError(f"There is no keyed table at {path}.")
+        fields = spark.read.parquet(writes[-1].path).schema
+        key = [field.name for field in fields if field.metadata.get("key")]
+        return cls(spark, path, fields.toDDL(), key)
+
     def exists(self, before: int | None = None) -> bool:
         """Whether any write, or any with a version below ``before``, is complete."""
         return bool(self._current(before))
@@ -81,7 +91,10 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self._next_version() if version is None else version
-        self._write(rows.select(self.columns), version, "snapshot")
+        columns = [
+            F.col(name).alias(name, metadata={"key": name in self.key}) for name in self.columns
+        ]
+        self._write(rows.select(columns), version, "snapshot")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, keys: DataFrame | None = None
@@ -112,7 +125,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that a retention job may delete: no read, and no replayed batch, needs them."""
         needed = self._current(before=self._next_version() - 1)
-        return [write.path for write in self._listed() if needed and write < needed[-1]]
+        attempts = _attempted_writes(self.spark, self.path)
+        return [write.path for write in attempts if needed and write < needed[-1]]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if self.sort_by:
@@ -125,24 +139,25 @@ class KeyedTable:
         writes = self._current()
         return writes[0].version + 1 if writes else 0
 
-    def _listed(self) -> list[_Write]:
-        """Every attempted write, the newest first."""
-        found = map(_FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.path))
-        writes = (
-            _Write(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}")
-            for name in found
-            if name
-        )
-        return sorted(writes, reverse=True)
-
     def _current(self, before: int | None = None) -> list[_Write]:
-        """One complete write per version, from the newest back to the last snapshot."""
-        current = []
-        for write in self._listed():
-            is_older = before is None or write.version < before
-            if is_older and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
-                current.append(write)
-                before = write.version
-                if write.is_snapshot:
-                    break
-        return current
+        return _current_writes(self.spark, self.path, before)
+
+
+def _attempted_writes(spark: SparkSession, path: str) -> list[_Write]:
+    """Every write that was begun, the newest first."""
+    found = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.children(spark, path)))
+    writes = (_Write(int(name[1]), name[2] == "snapshot", f"{path}/{name[0]}") for name in found)
+    return sorted(writes, reverse=True)
+
+
+def _current_writes(spark: SparkSession, path: str, before: int | None = None) -> list[_Write]:
+    """One complete write per version, from the newest back to the last snapshot."""
+    current = []
+    for write in _attempted_writes(spark, path):
+        is_older = before is None or write.version < before
+        if is_older and filesystem.exists(spark, f"{write.path}/_SUCCESS"):
+            current.append(write)
+            before = write.version
+            if write.is_snapshot:
+                break
+    return current

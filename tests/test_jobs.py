@@ -127,6 +127,7 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
     spark, delivered, analysed, tmp_path, monkeypatch, without
 ):
     root = copy(analysed, tmp_path / "results", *without)
+    of_alt = files_of(tmp_path / "results", "book=alt")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_while_writing(patch, "bizsector_daily_pnl")
         refresh_results(delivered, delivered.simulations, root)
@@ -143,7 +144,7 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
         assert_same_rows(rows(store.combined(), *IDENTITY), rows(merged, *IDENTITY))
     assert set(rows(again, "change_type")) == {("same",)}
     assert data_files(tmp_path / "results") == refreshed
-    assert files_of(tmp_path / "results", "book=alt") == files_of(analysed, "book=alt")
+    assert files_of(tmp_path / "results", "book=alt") == of_alt
 
 
 def test_packed_results_are_refreshed_in_the_same_way(spark, delivered, tmp_path):

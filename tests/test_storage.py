@@ -105,6 +105,7 @@ class TestKeyedTable:
         self.table.upsert(self.frame(("a", 4), ("d", 5), ("d", 5)), keys=self.frame(("b", 0)))
         assert self.stored() == [("a", 4), ("c", 3), ("d", 5), ("d", 5)]
         assert earlier.count() == 4
+        assert sorted(rows(KeyedTable.open(self.spark, self.table.path).read())) == self.stored()
 
     def test_a_version_written_twice_counts_once(self):
         for version in (0, 0, 1, 1):

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from booktally.queries import expected_sql
 from booktally.sources.folders import watch_files
 from booktally.sources.inputs import Inputs
-from booktally.storage import tables
+from booktally.storage.keyed import KeyedTable
 from booktally.streaming.files import FileIngest
 from booktally.streaming.job import StreamJob, delivery_stream, position_stream
 from booktally.streaming.pnl import BaselineGap, DailyGroupPnl, DrawdownMonitor
@@ -97,13 +97,13 @@ def test_the_newest_version_of_a_file_counts_whenever_it_arrives(spark, tmp_path
     texts = [f"{HEADER}\nX,1,1,1,1", f"{HEADER}\nX,1,1,1,2", None, f"{HEADER}\nX,1,1,1,4"]
     oldest, good, unreadable, repaired = deliveries(*(("pos", name, text) for text in texts))
     job = FileIngest(spark, str(tmp_path / "job"))
-    quarantine = tables.quarantine(spark, f"{job.folder}/rejected_files")
     (tmp_path / "landing").mkdir()
 
     def deliver(delivery: tuple) -> tuple[list, list]:
         path = tmp_path / "landing" / f"{delivery[0]}.parquet"
         pq.write_table(arrow_table("position_files", [delivery]), path)
         job.catch_up(delivery_stream(spark, str(path.parent)))
+        quarantine = KeyedTable.open(spark, f"{job.folder}/rejected_files")
         return rows(job.rows.read(), "pl"), rows(quarantine.read(), "reason")
 
     assert deliver(good) == ([(2,)], [])
