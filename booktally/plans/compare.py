@@ -13,10 +13,12 @@ from booktally.reports.comparison_facts import comparison_results
 from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import ALL_TIME, Periods
 from booktally.storage.comparisons import ComparisonStore
-from booktally.storage.documents import read_documents, write_documents
+from booktally.storage.documents import Documents
 from booktally.storage.keyed import KeyedTable
 from booktally.storage.results import ResultStore
 
+_MATRIX_FOLDERS = "period string, group_level string, metric string, comparison_id bigint"
+
 
 class ComparisonRun(NamedTuple):
     """Where a run's tables are, and the list entries that took no part, each with a reason."""
@@ -72,15 +74,15 @@ def compare_periods(
 
 def export_matrices(cells: DataFrame, output: str) -> None:
     """Write a file ``{group: {simulation: value}}`` per comparison, period, level and metric."""
-    documents = matrices.nested(cells).withColumn("text", F.to_json("matrix"))
-    write_documents(documents, output, ["period", "group_level", "metric", "comparison_id"])
+    texts = matrices.nested(cells).withColumn("text", F.to_json("matrix"))
+    Documents(cells.sparkSession, output, _MATRIX_FOLDERS).replace(texts)
 
 
 def read_exported_matrices(spark: SparkSession, location: str) -> DataFrame:
     """The cells of the exported JSON files."""
-    folders = "period string, group_level string, metric string, comparison_id bigint"
+    documents = Documents(spark, location, _MATRIX_FOLDERS).read()
     matrix = F.from_json("document", "map<string,map<string,double>>")
-    return matrices.flattened(read_documents(spark, location, folders).withColumn("matrix", matrix))
+    return matrices.flattened(documents.withColumn("matrix", matrix))
 
 
 def _group_performance(source: ResultStore, listed: DataFrame, periods: Periods) -> DataFrame:

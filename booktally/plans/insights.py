@@ -7,6 +7,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from booktally.reports.comparison_document import comparison_documents
 from booktally.reports.comparison_facts import (
@@ -18,7 +19,7 @@ from booktally.reports.layout import PIECE_ORDER
 from booktally.scaling.execution import concurrently, materialize_all
 from booktally.scope import Periods
 from booktally.storage.comparisons import COMPARISON_SCHEMAS, ComparisonStore
-from booktally.storage.documents import read_documents, write_documents
+from booktally.storage.documents import Documents
 from booktally.storage.folders import PeriodTable
 
 log = logging.getLogger(__name__)
@@ -60,21 +61,21 @@ def report_comparisons(
     tables = {**insights._asdict(), "top_divergences": insights.top_divergences}
     writes = [partial(write, name, rows) for name, rows in tables.items()]
     if documents:
-        writes.append(partial(write_comparison_documents, results, insights, f"{output}/documents"))
+        location = f"{output}/documents"
+        writes.append(partial(write_comparison_documents, results, insights, location, periods))
     concurrently(spark, *writes)
     return InsightsRun(insights, missing)
 
 
 def write_comparison_documents(
-    results: ComparisonResults, insights: ComparisonInsights, output: str
-) -> None:
-    """Write each report to ``<output>/format=<format>/period=<period>/comparison_id=<number>``."""
-    pieces = comparison_documents(results, insights)
-    write_documents(pieces, output, ["format", "period", "comparison_id"], PIECE_ORDER)
-
-
-def read_comparison_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The stored reports: ``comparison_id``, ``period``, ``format`` and ``document``."""
+    results: ComparisonResults,
+    insights: ComparisonInsights,
+    output: str,
+    periods: Periods | None = None,
+) -> Documents:
+    """Replace the periods' reports in ``<output>/format=../period=../comparison_id=..``."""
     folders = "format string, period string, comparison_id bigint"
-    documents = read_documents(spark, location, folders)
-    return documents.select("comparison_id", "period", "format", "document")
+    documents = Documents(results.standings.sparkSession, output, folders)
+    earlier = None if periods is None else documents.read().where(periods.covers(F.col("period")))
+    documents.replace(comparison_documents(results, insights), PIECE_ORDER, earlier)
+    return documents

@@ -61,6 +61,7 @@ def quarantine_files(files: DataFrame, location: str, version: int | None = None
     """
     schema = f"{schemas.POSITION_FILES}, reason string"
     quarantine = KeyedTable(files.sparkSession, location, schema, key=FILE_KEY)
+    rejected = position_files.rejected(files).withColumn("csv_text", F.col("rejected_text"))
     judged_again = quarantine.read(before=version).join(files, FILE_KEY, "left_semi")
-    quarantine.upsert(position_files.rejected(files), version, keys=judged_again)
+    quarantine.upsert(rejected, version, keys=judged_again)
     return quarantine.read()

@@ -116,8 +116,8 @@ def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
     )
     results = ComparisonResults(*materialize_all(*results))
     found = ComparisonInsights(*materialize_all(*comparison_insights(results)))
-    insights.write_comparison_documents(results, found, output)
-    return insights.read_comparison_documents(spark, output)
+    documents = insights.write_comparison_documents(results, found, output)
+    return documents.read().select("comparison_id", "period", "format", "document")
 
 
 def _compared(

@@ -31,23 +31,25 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     """The current version of each file, judged. It counts even if an older one was better.
 
     Adds ``versions`` (how often it was delivered), the ``prefix`` and ``trade_date`` in its name,
-    and the ``reason`` why it can't be loaded, which is null for a sound file.
+    and the ``reason`` why it can't be loaded, which is null for a sound file. ``rejected_text``
+    repeats the text of the others; a caller that needs only that has no sound text shuffled.
     """
-    newest = [
-        F.max_by(name, version_order()).alias(name)
-        for name in ("file_id", "modified_at", "csv_text")
-    ]
-    filename = F.col("filename")
+    filename, text = F.col("filename"), F.col("csv_text")
     reason = (
         F.when(F.col("prefix").isNull(), "bad_name")
         .when(F.col("trade_date").isNull(), "bad_date")
-        .otherwise(csv_text.defect(F.col("csv_text")))
+        .otherwise(csv_text.defect(text))
     )
+    newest = [
+        F.max_by(name, version_order()).alias(name)
+        for name in ("file_id", "modified_at", "csv_text", "reason", "rejected_text")
+    ]
     return (
-        deliveries.groupBy(FILE_KEY)
-        .agg(*newest, F.count("*").alias("versions"))
-        .withColumns({"prefix": file_prefix(filename), "trade_date": file_date(filename)})
+        deliveries.withColumns({"prefix": file_prefix(filename), "trade_date": file_date(filename)})
         .withColumn("reason", reason)
+        .withColumn("rejected_text", F.when(F.col("reason").isNotNull(), text))
+        .groupBy(*FILE_KEY, "prefix", "trade_date")
+        .agg(*newest, F.count("*").alias("versions"))
     )
 
 
@@ -67,7 +69,7 @@ def assign_owners(files: DataFrame, simulations: DataFrame) -> DataFrame:
     A simulation owns the files in its ``folder`` that have its name as their prefix. Only if there
     are none does it own those with its ``fallback_prefix``, which ``used_fallback`` tells.
     """
-    named = files.where(F.col("prefix").isNotNull()).drop("csv_text")
+    named = files.where(F.col("prefix").isNotNull()).drop("csv_text", "rejected_text")
     own_prefixes = named.select("folder", F.col("prefix").alias("simulation"), "prefix").distinct()
     claims = simulations.join(own_prefixes, ["folder", "simulation"], "left").select(
         "simulation",

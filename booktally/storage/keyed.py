@@ -26,7 +26,21 @@ _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
 class _Write(NamedTuple):
     version: int
     is_snapshot: bool
-    path: str
+    folder: str
+
+    @property
+    def rows(self) -> str:
+        return f"{self.folder}/rows"
+
+    @property
+    def keys(self) -> str:
+        """The changed keys lie apart from the rows, so that Spark can see how few they are."""
+        return f"{self.folder}/keys"
+
+    @property
+    def marker(self) -> str:
+        """The file that appears when the last part of the write is complete."""
+        return f"{self.rows if self.is_snapshot else self.keys}/_SUCCESS"
 
 
 class KeyedTable:
@@ -60,7 +74,7 @@ class KeyedTable:
         writes = _current_writes(spark, path)
         if not writes:
             raise FileNotFoundError(f"There is no keyed table at {path}.")
-        fields = spark.read.parquet(writes[-1].path).schema
+        fields = spark.read.parquet(writes[-1].rows).schema
         key = [field.name for field in fields if field.metadata.get("key")]
         return cls(spark, path, fields.toDDL(), key)
 
@@ -74,16 +88,14 @@ class KeyedTable:
         if not writes:
             return local_frame(self.spark, [], self.schema)
         *later, first = writes
-        snapshot = self.spark.read.schema(self.schema).parquet(first.path)
+        snapshot = self.spark.read.schema(self.schema).parquet(first.rows)
         if not later:
             return snapshot
-        changes = self.spark.read.schema(
-            f"{self.schema}, _version bigint, _key_only boolean"
-        ).parquet(*(write.path for write in later))
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        changed = changes.where(F.col("_key_only").isNull()).join(
-            newest, [*self.key, "_version"], "left_semi"
-        )
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        keys = reader.parquet(*(write.keys for write in later))
+        newest = keys.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        changes = reader.parquet(*(write.rows for write in later))
+        changed = changes.join(newest, [*self.key, "_version"], "left_semi")
         # With a shuffle of its own on both sides, adaptive execution can split a hot key.
         kept = snapshot.join(newest.hint("rebalance"), self.key, "left_anti")
         return kept.select(self.columns).unionByName(changed.select(self.columns))
@@ -94,7 +106,7 @@ class KeyedTable:
         columns = [
             F.col(name).alias(name, metadata={"key": name in self.key}) for name in self.columns
         ]
-        self._write(rows.select(columns), version, "snapshot")
+        _save(rows.select(columns), self._begin(version, is_snapshot=True).rows, self.sort_by)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, keys: DataFrame | None = None
@@ -108,11 +120,13 @@ class KeyedTable:
         if not earlier:
             self.replace(rows, version)
             return
-        changes = rows.select(self.columns)
+        write = self._begin(version, is_snapshot=False)
+        stamp = F.lit(version).cast("long").alias("_version")
+        _save(rows.select(*self.columns, stamp), write.rows, self.sort_by)
+        changed = self.spark.read.schema(self.schema).parquet(write.rows).select(self.key)
         if keys is not None:
-            mentions = keys.select(*self.key, F.lit(True).alias("_key_only"))
-            changes = changes.unionByName(mentions, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("long")), version, "changes")
+            changed = changed.union(keys.select(self.key))
+        _save(changed.distinct().select("*", stamp), write.keys)
         if len(earlier) >= self.compact_after:
             self.compact()
 
@@ -126,14 +140,11 @@ class KeyedTable:
         """Folders that a retention job may delete: no read, and no replayed batch, needs them."""
         needed = self._current(before=self._next_version() - 1)
         attempts = _attempted_writes(self.spark, self.path)
-        return [write.path for write in attempts if needed and write < needed[-1]]
+        return [write.folder for write in attempts if needed and write < needed[-1]]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        )
+    def _begin(self, version: int, is_snapshot: bool) -> _Write:
+        name = f"{version:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
+        return _Write(version, is_snapshot, f"{self.path}/{name}")
 
     def _next_version(self) -> int:
         writes = self._current()
@@ -143,6 +154,11 @@ class KeyedTable:
         return _current_writes(self.spark, self.path, before)
 
 
+def _save(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
+    in_order = rows.sortWithinPartitions(*sort_by) if sort_by else rows
+    in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
 def _attempted_writes(spark: SparkSession, path: str) -> list[_Write]:
     """Every write that was begun, the newest first."""
     found = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.children(spark, path)))
@@ -155,7 +171,7 @@ def _current_writes(spark: SparkSession, path: str, before: int | None = None) -
     current = []
     for write in _attempted_writes(spark, path):
         is_older = before is None or write.version < before
-        if is_older and filesystem.exists(spark, f"{write.path}/_SUCCESS"):
+        if is_older and filesystem.exists(spark, write.marker):
             current.append(write)
             before = write.version
             if write.is_snapshot:

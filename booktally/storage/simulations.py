@@ -79,9 +79,7 @@ class PackedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.path = path
-        self.keyed = KeyedTable(
-            spark, path, schema, ["simulation"], sort_by=["simulation"], compact_after=4
-        )
+        self.keyed = KeyedTable(spark, path, schema, ["simulation"], sort_by=["simulation"])
 
     def exists(self) -> bool:
         """Whether the table was ever written."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from booktally import cli
+from booktally.storage.keyed import KeyedTable
 from tests.comparing import data_files
 from tests.datasets import EXAMPLE, HEADER, file_name
 
@@ -65,7 +66,7 @@ def document(output: Path, pattern: str) -> str:
 
 
 def test_a_simulation_without_files_does_not_stop_the_others(spark, output):
-    status = spark.read.parquet(str(output / "run_status" / "*"))
+    status = KeyedTable.open(spark, str(output / "run_status")).read()
     assert {row.simulation: (row.status, row.comparisons_won) for row in status.collect()} == {
         "base": ("ok", 0),
         NAMES["alt"]: ("ok", 1),

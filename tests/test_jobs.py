@@ -16,6 +16,7 @@ from booktally.plans import analyze, combine, compare, history, insights, mappin
 from booktally.plans.refresh import refresh_results
 from booktally.plans.report import report_simulations
 from booktally.sources.inputs import Inputs, comparison_lists, simulation_list
+from booktally.storage.keyed import KeyedTable
 from booktally.storage.results import ResultStore
 from tests.comparing import assert_same_rows, data_files, rows
 from tests.datasets import EXAMPLE, HEADER, day, deliveries, evening, file_name, write_tables
@@ -183,7 +184,7 @@ def test_merging_revisions_again_leaves_the_same_mapping(spark, delivered, tmp_p
 def test_a_report_goes_on_without_bizsector_results(spark, analysed, tmp_path):
     facts = report_simulations(spark, copy(analysed, tmp_path, "bizsector_*"), ["base"])
     for table in ("group_performance", "group_highlights", "latest_exposure"):
-        stored = spark.read.parquet(str(tmp_path / "report" / table / "*"))
+        stored = KeyedTable.open(spark, str(tmp_path / "report" / table)).read()
         assert set(rows(stored, "simulation", "group_level")) == {("base", "sector")}
     assert rows(facts.executive_summary, "total_pnl", "best_day") == [(25, day("2024-01-02"))]
     [document] = files_of(tmp_path, "format=markdown").values()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
 from booktally.scope import EACH_YEAR, Periods
+from booktally.storage.documents import Documents
 from booktally.storage.folders import PeriodTable
 from booktally.storage.keyed import KeyedTable
 from booktally.storage.simulations import LAYOUTS, MAX_FOLDERS, choose_layout, simulation_table
@@ -86,6 +87,15 @@ def test_a_run_replaces_its_own_periods(spark, tmp_path):
     assert write(EACH_YEAR, ("2023", 3)) == {"all": 1, "2023": 3}
 
 
+def test_documents_keep_their_order_and_stale_ones_are_withdrawn(spark, tmp_path):
+    documents = Documents(spark, str(tmp_path), "name bigint")
+    pieces = spark.range(3000).selectExpr("id % 3 AS name", "-id AS place", "string(id) AS text")
+    documents.replace(pieces, ["place"])
+    documents.replace(pieces.where("text = '0'"), earlier=documents.read().where("name < 2"))
+    kept = "".join(f"{number}\n" for number in range(2999, 0, -3))
+    assert dict(rows(documents.read())) == {0: "0\n", 2: kept}
+
+
 class TestKeyedTable:
     @pytest.fixture(autouse=True)
     def open_table(self, spark, tmp_path):
