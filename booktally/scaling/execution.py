@@ -15,6 +15,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from booktally import filesystem
+from booktally.scaling.sizes import fair_partitions
 
 Result = TypeVar("Result")
 
@@ -56,7 +57,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a block of work; lost blocks are recomputed."""
-    rows.persist()
+    rows = rows.coalesce(fair_partitions(rows)).persist()
     try:
         rows.count()
         yield rows
@@ -65,13 +66,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all shuffle partitions, for work that costs more than its bytes suggest.
+    """Hash the rows over all cores or more, for work that costs more than its bytes suggest.
 
     Adaptive execution would merge small partitions, and then fit models or open files one by one.
     Each key's rows must be few enough for one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(fair_partitions(rows), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

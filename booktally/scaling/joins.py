@@ -12,17 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktally.scaling.execution import spread
+from booktally.scaling.sizes import fits_broadcast
 
 LOOKUP_SALTS = 16
 FAN_OUT_SALTS = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, going by their files, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -17,6 +17,7 @@ from booktally.scaling.components import connected_components
 from booktally.scaling.execution import concurrently, materialize, work_folder
 from booktally.scaling.joins import fan_out_join, lookup_join
 from booktally.scaling.ranking import numbered
+from booktally.scaling.sizes import fair_partitions
 from booktally.scaling.tiles import ordered_pairs, tiles
 from booktally.scope import Periods
 from booktally.sources.inputs import Inputs
@@ -79,6 +80,12 @@ def test_adaptive_execution_can_split_what_salting_cannot(spark, skewed, configu
     assert "skew=true" in plan(sums)
 
 
+def test_partitions_follow_the_size_of_the_input(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 5000})
+    assert fair_partitions(spark.range(10)) == spark.sparkContext.defaultParallelism
+    assert fair_partitions(spark.range(10**12).groupBy().count()) == 5000
+
+
 def test_numbering_in_slices_equals_a_window(skewed, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     order = [F.desc(F.hash("id") % 10), F.col("id")]
