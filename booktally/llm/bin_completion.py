@@ -15,6 +15,8 @@ import numpy as np
 Filling = tuple[tuple[int, int], ...]
 Packing = list[tuple[Filling, int]]
 
+_LENGTHS_PER_STEP = 64
+
 
 def bin_count(packing: Packing) -> int:
     """How many bins the packing uses."""
@@ -78,6 +80,10 @@ class _Search:
             levels.append(self._branches())
         return self.incumbent
 
+    def _spend(self, lengths_visited: int) -> None:
+        """Charge work by its size, so that the steps bound the time at any depth of the search."""
+        self.steps_left -= 1 + lengths_visited // _LENGTHS_PER_STEP
+
     def _take(self, filling: Filling, bins: int) -> None:
         for length, each in filling:
             self.left[length] -= each * bins
@@ -86,7 +92,7 @@ class _Search:
     def _finish_by_best_fit(self) -> None:
         """Make the path the incumbent if, with the rest packed by best fit, it needs fewer bins."""
         rest = {length: count for length, count in enumerate(self.left) if count}
-        self.steps_left -= len(rest)
+        self._spend(len(rest) * _LENGTHS_PER_STEP)
         packing = self.path + best_fit_decreasing(rest, self.capacity)
         if bin_count(packing) < self.incumbent_bins:
             self.incumbent, self.incumbent_bins = packing, bin_count(packing)
@@ -107,7 +113,7 @@ class _Search:
         Each is tried in as many bins as its items suffice for, then in one, which loses no packing.
         """
         lengths = [length for length, count in enumerate(self.left) if count]
-        self.steps_left -= 1 + len(lengths) // 8
+        self._spend(2 * self.capacity)
         least_waste = self._least_waste()
         if not lengths or least_waste > self._spare_waste():
             return
@@ -133,6 +139,7 @@ class _Search:
         self, stock: list[int], sums: list[int], missing: int, waste: int, chosen: Filling = ()
     ) -> Iterator[Filling]:
         """Undominated ways to add items of ``missing`` in all, shorter than the chosen ones."""
+        self._spend(missing)
         if not missing:
             if not _dominated(chosen, stock, waste, 1):
                 yield chosen
@@ -143,7 +150,7 @@ class _Search:
             for each in range(min(stock[length], missing // length), 0, -1):
                 rest, grown = missing - each * length, (*chosen, (length, each))
                 if sums[length - 1] >> rest & 1:
-                    self.steps_left -= len(grown)
+                    self._spend(sum(count for _, count in grown) * (waste + _LENGTHS_PER_STEP))
                     if not _dominated(grown, stock, waste, length):
                         yield from self._completions(stock, sums, rest, waste, grown)
 

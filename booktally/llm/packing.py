@@ -71,7 +71,7 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, *, search_steps: int = 500_000
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, *, search_steps: int = 200_000
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
