@@ -67,7 +67,7 @@ def remove_repeated_runs(
 def find_repeats(
     documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Matches of up to ``min_lines`` lines that together cover all later copies of runs.
+    """Short matches that together cover all later copies of runs.
 
     Returns the ``document`` (its ``id`` and ``text_hash``), the match's ``first_line`` and
     ``last_line`` (from 0), and as ``source`` the document and line where it first occurred.
@@ -95,15 +95,16 @@ def find_repeats(
 
 def select_fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The lines that are the minimum of a window, each with the runs that it extends to."""
-    reach = range(1 - min_lines, min_lines)
+    # A match of two lines is what shows that the blank lines between them lie inside a run.
+    reach = max(min_lines - 1, 1)
     runs = [
-        _Run(first, last, min_lines, min_words)
-        for first in range(1 - min_lines, 1)
-        for last in range(min_lines + first)
+        _Run(first, last, reach, min_lines, min_words)
+        for first in range(-reach, 1)
+        for last in range(first + reach + 1)
     ]
 
     def surroundings(_: Column, place: Column) -> Column:
-        return F.array(*(F.get("lines", place + step) for step in reach))
+        return F.array(*(F.get("lines", place + step) for step in range(-reach, reach + 1)))
 
     return (
         documents.select(_document().alias("document"), _hashed_lines(min_words).alias("lines"))
@@ -126,16 +127,17 @@ class _Run:
 
     first: int
     last: int
+    middle: int
     min_lines: int
     min_words: int
 
     def line(self, step: int) -> Column:
-        return F.col("around")[step + self.min_lines - 1]
+        return F.col("around")[self.middle + step]
 
     def is_long(self) -> Column:
         """Whether the run lies within its document and is worth deleting."""
         words = self._words(self.first, self.last)
-        full = self.last - self.first + 1 == self.min_lines
+        full = self.last - self.first + 1 >= self.min_lines
         return words.isNotNull() if full else words >= self.min_words
 
     def is_window(self) -> Column:
