@@ -1,9 +1,10 @@
 """Splitting a corpus into shards of near-equal bytes that keep related documents together.
 
 This is the balanced label propagation of Ugander and Backstrom (2013). Equal texts are contracted
-into one node, the nodes are dealt out evenly, and then in each sweep Spark joins every linked node
-to its neighbours' shards. Nodes ask to move where most of their links lead. The requests are summed
-into a table of bounded size, and granted as far as every shard stays within its capacity.
+into one node, and the nodes with links are dealt out evenly. In each sweep Spark joins them to
+their neighbours' shards, and they ask to move where most of their links lead. The requests are
+summed into a table of bounded size, and granted as far as every shard stays within its capacity.
+Nodes without links come last and level the shards.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def shard_documents(
     links: DataFrame | None = None,
     carry: Sequence[str] = (),
     slack: float = 0.005,
-    max_sweeps: int = 5,
+    max_sweeps: int = 6,
 ) -> DataFrame:
     """Give each row a ``shard`` and a ``slot`` in it, gapless from 0.
 
@@ -40,7 +41,7 @@ def shard_documents(
     it is ``shared_line_links``. Links with a null, an unknown id or no positive weight are ignored.
 
     Equal texts share a shard and stand side by side, unless they outweigh one; then they fill as
-    few as they can. No move takes a shard further than ``slack`` of the mean size from that mean.
+    few as they can. No move takes a shard over the mean size by more than the share ``slack``.
     Ties go to the lower shard. A null text is an empty one, every row is placed even if it is
     repeated or its id is null, and no rows give no rows.
     """
@@ -56,11 +57,8 @@ def shard_documents(
     )
     mean = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     rows = _split_oversized(rows, mean)
-    nodes, edges = materialize_all(
-        rows.groupBy("node").agg(F.sum("size").alias("bytes")), _edges(rows, links)
-    )
-    nodes = _propagate(materialize(_deal(nodes, shards, mean)), edges, shards, slack, max_sweeps)
-    placed = salted_lookup(rows, nodes.select("node", "shard"), ["node"], spread_by=["doc_id"])
+    homes = _place_nodes(rows, materialize(_edges(rows, links)), shards, mean, slack, max_sweeps)
+    placed = salted_lookup(rows, homes, ["node"], spread_by=["doc_id"])
     results = {
         "doc_id": F.col("doc_id"),
         "size": F.col("size"),
@@ -137,62 +135,86 @@ def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _deal(nodes: DataFrame, shards: int, mean: float) -> DataFrame:
-    """An even start: heavy nodes go to the emptiest shard, and the others fill up in hash order."""
+def _place_nodes(
+    rows: DataFrame, edges: DataFrame, shards: int, mean: float, slack: float, max_sweeps: int
+) -> DataFrame:
+    """Each ``node`` and its ``shard``."""
+    standings = edges.groupBy("node").agg(
+        (F.count("*") + F.pmod("node", F.lit(2**20)) / 2**20).alias("standing")
+    )
+    nodes = materialize(
+        rows.groupBy("node").agg(F.sum("size").alias("bytes")).join(standings, "node", "left")
+    )
     is_heavy = F.col("bytes") > mean / _HEAVY_NODES_PER_SHARD
-    loads, heavy = [0] * shards, []
-    for size, node in sorted(nodes.where(is_heavy).select("bytes", "node").collect(), reverse=True):
+    is_linked = F.col("standing").isNotNull()
+    light = nodes.where(~is_heavy)
+    amounts = dict(light.groupBy(is_linked).agg(F.sum("bytes")).collect())
+    linked_bytes, free_bytes = amounts.get(True, 0), amounts.get(False, 0)
+
+    heavy, loads = _deal_heavy(nodes.where(is_heavy), shards)
+    dealt = materialize(heavy.union(_fill(light.where(is_linked), linked_bytes, loads)))
+    dealt_bytes = dict(dealt.groupBy("shard").agg(F.sum("bytes")).collect())
+    loads = [dealt_bytes.get(shard, 0) for shard in range(shards)]
+    # The nodes without links will make up for this much unevenness.
+    margin = slack * mean + free_bytes / shards / 2
+    linked, loads = _propagate(dealt.where(is_linked), edges, loads, margin, max_sweeps)
+    free = _fill(light.where(~is_linked), free_bytes, loads)
+    return dealt.where(~is_linked).unionByName(linked).unionByName(free).select("node", "shard")
+
+
+def _deal_heavy(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    """Give each node, heaviest first, to the emptiest shard. Their weight bounds their number."""
+    loads, placed = [0] * shards, []
+    for node in sorted(nodes.collect(), key=lambda node: (-node.bytes, node.node)):
         shard = loads.index(min(loads))
-        loads[shard] += size
-        heavy.append((node, size, shard))
+        loads[shard] += node.bytes
+        placed.append((*node, shard))
+    return local_frame(nodes.sparkSession, placed, f"{nodes.schema.toDDL()}, shard int"), loads
 
-    gaps = [max(mean - load, 0) for load in loads]
-    filled = (mean * shards - sum(loads)) / (sum(gaps) or 1)
-    borders = F.lit([end * filled for end in accumulate(gaps)][:-1]).cast("array<double>")
+
+def _fill(nodes: DataFrame, amount: int, loads: list[int]) -> DataFrame:
+    """Pour nodes of ``amount`` bytes, in hash order, into the shards so as to level their loads."""
+    lowest_first = enumerate(accumulate(sorted(loads)), 1)
+    level = min((amount + held) / count for count, held in lowest_first)
+    ends = list(accumulate(max(level - load, 0.0) for load in loads))
     middle = F.col("before") + F.col("bytes") / 2
-    light = with_total_before(nodes.where(~is_heavy), ["node"], "bytes", "before").select(
-        "node", "bytes", F.size(F.filter(borders, lambda border: border <= middle)).alias("shard")
-    )
-    return light.union(local_frame(nodes.sparkSession, heavy, "node long, bytes long, shard int"))
+    shard = F.size(F.filter(F.lit(ends[:-1]).cast("array<double>"), lambda end: end <= middle))
+    in_order = with_total_before(nodes, ["node"], "bytes", "before")
+    return in_order.select(*nodes.columns, shard.alias("shard"))
 
 
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, shards: int, slack: float, max_sweeps: int
-) -> DataFrame:
-    """Move linked nodes until none can or the sweeps are used up; the others aren't touched."""
-    dealt = dict(nodes.groupBy("shard").agg(F.sum("bytes")).collect())
-    loads = [dealt.get(shard, 0) for shard in range(shards)]
-    mean = sum(loads) / shards
-    standings = edges.groupBy("node").agg(
-        (F.count("*") + F.pmod("node", F.lit(2**20)) / 2**20).alias("standing")
-    )
-    linked = nodes.join(standings, "node")
+    linked: DataFrame, edges: DataFrame, loads: list[int], margin: float, max_sweeps: int
+) -> tuple[DataFrame, list[int]]:
+    """Move nodes, keeping the loads within ``margin`` of their mean, until none can move."""
+    mean, lots = sum(loads) / len(loads), max(_MAX_REQUEST_ROWS // len(loads) ** 2, 1)
+    idle_sweeps = 0
     for sweep in range(max_sweeps):
-        wishes = materialize(_wishes(linked, edges, max(_MAX_REQUEST_ROWS // shards**2, 1), sweep))
+        wishes = materialize(_wishes(linked, edges, lots, sweep))
         requests = wishes.where(F.col("target").isNotNull()).groupBy(*_REQUEST)
         requests = requests.agg(F.sum("bytes").alias("bytes"), F.sum("gain").alias("gain"))
-        granted, loads = grant_moves(
-            requests.collect(), loads, mean * (1 - slack), mean * (1 + slack)
-        )
+        granted, loads = grant_moves(requests.collect(), loads, mean - margin, mean + margin)
+        idle_sweeps = 0 if granted else idle_sweeps + 1
+        if idle_sweeps == 2:
+            break
         quotas = local_frame(
-            nodes.sparkSession,
+            linked.sparkSession,
             [(*request[: len(_REQUEST)], request.target) for request in granted],
             "shard int, target int, gain_level int, lot int, new_shard int",
         )
         linked = wishes.join(F.broadcast(quotas), _REQUEST, "left").select(
             "node", "bytes", F.coalesce("new_shard", "shard").alias("shard"), "standing"
         )
-        if not granted:
-            break
-    return nodes.join(standings, "node", "left_anti").union(linked.drop("standing"))
+    return linked, loads
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, lots: int, sweep: int) -> DataFrame:
     """Each node with the ``target`` shard that would cut fewer of its links, if there is one.
 
-    Neighbours that followed each other would swap shards for ever, so a node only goes where it
-    has a neighbour of higher standing: with more links or, at a tie, a higher hash. Requests are
-    grouped by their gain and into ``lots``, so that a quota can grant some of them.
+    Neighbours that followed each other would swap shards for ever, so they take turns: in even
+    sweeps a node may only go where it has a neighbour of higher standing (more links, then a higher
+    hash), and in odd ones only where it has none. Requests are grouped by their gain and into
+    ``lots``, so that a quota can grant some of them.
     """
     homes = nodes.selectExpr("node AS neighbour", "shard AS home", "standing AS host")
     pulls = (
@@ -201,7 +223,7 @@ def _wishes(nodes: DataFrame, edges: DataFrame, lots: int, sweep: int) -> DataFr
         .agg(F.sum("weight").alias("pull"), F.max("host").alias("host"))
     )
     at_home = F.col("home") == F.col("shard")
-    inviting = ~at_home & (F.col("host") > F.col("standing"))
+    inviting = ~at_home & ((F.col("host") > F.col("standing")) == (sweep % 2 == 0))
     gain = F.col("best.pull") - F.col("held")
     return (
         nodes.join(pulls, "node")
