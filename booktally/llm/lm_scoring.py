@@ -28,7 +28,8 @@ from booktally.scaling.execution import materialize
 
 _WAVE_GROWTH = 8
 _MAX_SHARDS = _WAVE_GROWTH**6
-_MAX_EPOCHS = 8
+# The first shard is passed over until the network has seen this many tokens, or this often.
+_SETTLING_TOKENS, _MAX_EPOCHS = 3_000_000, 16
 _TOKENS_PER_BATCH = 2048
 
 
@@ -61,7 +62,7 @@ def train_language_model(
     learning_rate: float = 0.02,
     tokenizer_path: str | None = None,
 ) -> LanguageModel:
-    """Learn from all of every text, in one pass; a corpus under one shard is passed over again.
+    """Learn from all of every text, in one pass, with about ``shard_tokens`` tokens to a task.
 
     The result depends on the rows, not on their order or partitioning. Repeated rows count each
     time, a null text is just the end of a text, and no rows give a model with uniform odds.
@@ -84,7 +85,7 @@ def train_language_model(
             _descend,
             start=share(spark, network),
             id_type=id_type,
-            epochs=min(-(-shard_tokens // tokens), _MAX_EPOCHS),
+            epochs=1 if first else min(math.ceil(_SETTLING_TOKENS * shards / tokens), _MAX_EPOCHS),
             expected_tokens=tokens / shards,
             learning_rate=learning_rate / (2 if first else 1),
         )
