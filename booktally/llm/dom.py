@@ -12,8 +12,8 @@ _NOT_TEXT = set(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
 )
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = HEADINGS | set(
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = _HEADINGS | set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -104,8 +104,8 @@ class _TreeBuilder(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HEADINGS:
-            self._close(HEADINGS, set())
+        if tag in _HEADINGS:
+            self._close(_HEADINGS, set())
         else:
             self._close({tag}, set() if tag in BLOCKS or tag in _NOT_TEXT else BLOCKS)
 

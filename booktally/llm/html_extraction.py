@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from booktally.llm.batches import with_text_results
-from booktally.llm.dom import BLOCKS, HEADINGS, Element, parse
+from booktally.llm.dom import BLOCKS, Element, parse
 
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
@@ -153,8 +153,8 @@ class Densities:
 
     def article_parts(self) -> list[Element]:
         """The subtrees that make up the article, in page order."""
-        containers = (element for element in self._counts if element.tag in _CONTAINERS)
-        heart = max(containers, key=self.density_sum.get)
+        candidates = filter(self._holds_text, self._counts)
+        heart = max(candidates, key=self.density_sum.get, default=self._body)
         threshold = min(self.density[element] for element in heart.ancestors())
         article = self._widened(heart, threshold)
         if self._counts[article].is_link_list():
@@ -186,6 +186,17 @@ class Densities:
         purity = own.characters / max(own.link_characters, 1) * tags / max(own.links, 1)
         return own.characters / tags * math.log(max(purity, 1), base)
 
+    def _holds_text(self, element: Element) -> bool:
+        """Whether it is a container whose sum comes from its text rather than from page regions."""
+        if element.tag not in _CONTAINERS:
+            return False
+        of_regions = sum(
+            self.density[child]
+            for child in element.children()
+            if child.tag in _CONTAINERS and any(inner.tag in BLOCKS for inner in child.children())
+        )
+        return 2 * of_regions < self.density_sum[element]
+
     def _widened(self, heart: Element, threshold: float) -> Element:
         """The heart with the title, sections and paragraphs that stand right beside it."""
         for element in heart.ancestors():

@@ -27,7 +27,8 @@ def labelled_example(text: str, random: Random) -> tuple[str, list[Span]]:
         if random.random() < 0.5:
             mentions += [first, *random.choices(echoes, k=random.choice([0, 1, 1, 2, 3, 6]))]
         else:
-            decoys = random.choices(echoes, k=random.choice([1, 1, 2, 3, 6]))
+            # Long runs of decoys teach that repetition alone proves nothing.
+            decoys = random.choices(echoes, k=random.choice([1, 1, 1, 2, 2, 3, 6, 40]))
             mentions += [(lead, mention, None) for lead, mention, _ in decoys]
     random.shuffle(mentions)
 

@@ -26,7 +26,7 @@ from booktally.llm.words import Words
 from booktally.scaling.execution import materialize, spread
 
 _EVIDENCE = "array<struct<example_id: long, similarity: double, toxic_share: double>>"
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6)
 # Keeps the vote of an identical example finite.
 _LEAST_DISTANCE = 0.1
 # Standard deviations by which a term's toxic share must be shown to exceed the minimum.
