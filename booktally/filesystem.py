@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +33,33 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a whole URI, which means the same to libraries other than Spark."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make this the content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application made and no longer needs."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application just made removed when the application ends."""
     system, location = _resolve(spark, own_folder)

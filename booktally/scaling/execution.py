@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from booktally import filesystem
@@ -23,16 +24,21 @@ Result = TypeVar("Result")
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out. It then gets a temporary folder, which is
+    removed with everything in it when the application ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="booktally-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{(shared or _local_folder(context)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_folder(context: SparkContext) -> str:
+    folder = f"file:{tempfile.mkdtemp(prefix='booktally-')}"
+    filesystem.remove_at_exit(SparkSession(context), folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

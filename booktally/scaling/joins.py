@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktally.scaling.execution import spread
-from booktally.scaling.sizes import fits_broadcast
+from booktally.scaling.sizes import fits_broadcast, never_broadcast
 
 LOOKUP_SALTS = 16
 FAN_OUT_SALTS = 1024
@@ -38,7 +38,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", _salt(spread_by, LOOKUP_SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(
@@ -47,13 +47,14 @@ def fan_out_join(
     """Give each entry all the detail rows of its key, such as a list entry its simulation's days.
 
     A key that many entries name makes a huge output from little input, which adaptive execution
-    cannot see coming. So a key's entries are salted by ``spread_by``, and its details are copied
-    to just the salts in use: once for an ordinary key, up to ``FAN_OUT_SALTS`` times for a hot one.
+    cannot see coming. So a key's entries are always spread over tasks by ``spread_by``, however few
+    they are. Details too large to broadcast are copied to just the salts in use: once for an
+    ordinary key, up to ``FAN_OUT_SALTS`` times for a hot one.
     """
-    if fits_broadcast(entries):
-        return details.join(F.broadcast(entries), list(on))
+    if fits_broadcast(details):
+        return F.broadcast(details).join(spread(entries, *on, *spread_by), list(on))
     salted = entries.withColumn("_salt", _salt(spread_by, FAN_OUT_SALTS))
-    copies = details.join(salted.select(*on, "_salt").distinct(), list(on))
+    copies = never_broadcast(details).join(salted.select(*on, "_salt").distinct(), list(on))
     return spread(copies, *on, "_salt").join(salted, [*on, "_salt"]).drop("_salt")
 
 

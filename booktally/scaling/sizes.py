@@ -1,22 +1,82 @@
-"""Decisions that go by how large a table is, as Spark's plan statistics tell it without a job."""
+"""Decisions that go by how large a table is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 _INPUT_BYTES_PER_PARTITION = 8 * 2**20
+_MOST_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+# Tables whose files are this many times below the broadcast limit aren't worth measuring.
+_NEGLIGIBLE = 1024
+
+# How many times larger than their files the measured tables are, by location and size.
+_expansions: dict[tuple[str, int], float] = {}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, going by their files, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the rows, once decoded, are within the session's broadcast limit.
+
+    Spark's own estimate goes by compressed files, which can be a thousandth of their content. So
+    where that estimate passes, the content of those small files is measured, once per table.
+    """
+    estimate, limit = _plan(rows).stats().sizeInBytes(), _broadcast_limit(rows)
+    if estimate > limit or estimate * _NEGLIGIBLE <= limit:
+        return estimate <= limit
+    return estimate * max(_expansion(rows.sparkSession, scan) for scan in _scans(rows)) <= limit
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that only look small enough by their files."""
+    looks_small = _plan(rows).stats().sizeInBytes() <= _broadcast_limit(rows)
+    return rows.hint("merge") if looks_small else rows
 
 
 def fair_partitions(rows: DataFrame) -> int:
-    """A partition per core, and more for larger inputs, up to the session's shuffle partitions."""
+    """A partition per core, and more for larger inputs.
+
+    The count passes the session's shuffle partitions only where those would grow too large.
+    """
     spark = rows.sparkSession
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(scans.apply(place).stats().sizeInBytes() for place in range(scans.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_PARTITION)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = [scan.stats().sizeInBytes() for scan in _scans(rows)]
+    wanted = max(spark.sparkContext.defaultParallelism, sum(sizes) // _INPUT_BYTES_PER_PARTITION)
+    needed = sum(size for size in sizes if size < unknown) // _MOST_INPUT_BYTES_PER_PARTITION
+    return max(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), needed)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _scans(rows: DataFrame) -> list:
+    leaves = _plan(rows).collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _expansion(spark: SparkSession, scan) -> float:
+    """A table's decoded size over its size on disk; 1 for one that isn't read from files."""
+    if scan.nodeName() != "LogicalRelation":
+        return 1.0
+    table = DataFrame(spark._jsparkSession.baseRelationToDataFrame(scan.relation()), spark)
+    files, size = scan.relation().inputFiles(), scan.stats().sizeInBytes()
+    key = (files[0] if len(files) else "", size)
+    if key not in _expansions:
+        widths = table.select(sum(map(_decoded_bytes, table.schema)).alias("bytes"))
+        decoded = widths.coalesce(1).agg(F.sum("bytes")).first()[0] or 0
+        _expansions[key] = max(decoded / max(size, 1), 1.0)
+    return _expansions[key]
+
+
+def _decoded_bytes(field: StructField) -> Column:
+    value = F.struct("*")[field.name]
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long")
