@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import islice, pairwise
+import re
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from booktally.llm.arrays import bounds_of
-
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_BYTES = 2**21
 _REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 64
-_WORDS_PER_CALL = 512
+_SHORT_WORD_BYTES = 64
+# How a byte-level BPE tokenizer splits a text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SEPARATOR = "\uffff"
 # First UTF-8 bytes of the white space beyond ASCII, for characters of two and of three bytes.
 _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
@@ -39,7 +42,10 @@ class SubwordEncoder:
         if settings["normalizer"] or not splits_at_spaces or splitter["add_prefix_space"]:
             raise ValueError(f"{file} is not a plain byte-level BPE vocabulary.")
         self.vocabulary_size = Tokenizer.from_str(self._definition).get_vocab_size()
-        self._tokenizer: Tokenizer | None = None
+        special = (re.escape(token["content"].encode()) for token in settings["added_tokens"])
+        self._not_plain = re.compile(b"|".join([rb"[\xc9-\xff]", *special]))
+        self._ranks = _merge_ranks(settings["model"])
+        self._engines: tuple[Tokenizer, Encoding] | None = None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,23 +64,48 @@ class SubwordEncoder:
             # The words that came first are mostly the frequent ones.
             self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS * 3 // 4))
         packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
-                packed[place] = ids
-                if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self._remembered[words[place]] = ids
+        unknown = {words[place]: place for place, ids in enumerate(packed) if ids is None}
+        for word, ids in self._tokenize(unknown):
+            packed[unknown[word]] = ids
+            if len(word) <= _SHORT_WORD_BYTES:
+                self._remembered[word] = ids
         return packed
 
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        content = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * bounds_of(np.bincount(encoding.word_ids, minlength=len(words)))
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+    def _tokenize(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its packed ids.
+
+        Short words in Latin script go through ``tiktoken``, which applies the same merges in a
+        third of the time. On other scripts the two libraries' Unicode tables may differ.
+        """
+        if not self._engines:
+            separator = {_SEPARATOR: self.vocabulary_size}
+            settings = {"mergeable_ranks": self._ranks, "special_tokens": separator}
+            quick = Encoding("words", pat_str=_SPLIT_PATTERN, **settings)
+            self._engines = Tokenizer.from_str(self._definition), quick
+        (tokenizer, quick), plain = self._engines, []
+        for word in words:
+            if len(word) > _SHORT_WORD_BYTES or self._not_plain.search(word):
+                ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                yield word, np.array(ids, "<u4").tobytes()
+            else:
+                plain.append(word)
+        joined = _SEPARATOR.encode().join([*plain, b""]).decode()
+        ids = quick.encode_to_numpy(joined, allowed_special="all").astype("<u4")
+        content, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.vocabulary_size)).tolist()
+        yield from zip(plain, [content[last + 4 : end] for last, end in zip([-4, *ends], ends)])
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    """The id of every single byte and of every merge's result, which must also be its priority."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    stand_ins = count(0x100)
+    byte_of = {byte if byte in visible else next(stand_ins): byte for byte in range(0x100)}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)):
+        raise ValueError("The ids of a byte-level BPE vocabulary must follow its merges.")
+    tokens = [*map(chr, byte_of), *merged]
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
