@@ -1,10 +1,18 @@
-"""Arithmetic on money amounts. A missing value is null, never NaN, and no division can fail."""
+"""Arithmetic on money amounts. A missing value is null, never NaN, and no division can fail.
+
+Decimal amounts are inexact as doubles, so 0.1 + 0.2 - 0.3 leaves 5e-17, which would count as a gain
+or be divided by. Sums and differences here are exactly 0 where they are only such noise: vanishingly
+small *against their own terms*. A small amount on its own is kept.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+# The share of its terms' size below which a result is rounding noise.
+NOISE = 1e-12
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -21,9 +29,30 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the sum, and 0 when there is nothing to sum."""
-    return F.coalesce(F.sum(value), F.lit(0.0))
+def without_noise(amount: Column, size: Column | str) -> Column:
+    """The amount, or 0 if it is only what rounding leaves of terms of this total ``size``."""
+    return F.when(F.abs(amount) < NOISE * as_column(size), 0.0).otherwise(amount)
+
+
+def total(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum; exactly 0 when the terms cancel out or there is nothing to sum."""
+    parts = [F.sum(value), F.sum(F.abs(value))]
+    net, size = (part if window is None else part.over(window) for part in parts)
+    return F.coalesce(without_noise(net, size), F.lit(0.0))
+
+
+def array_total(values: Column | str) -> Column:
+    """The ``total`` of an array without nulls."""
+
+    def add(sums: Column, value: Column) -> Column:
+        return F.array(sums[0] + value, sums[1] + F.abs(value))
+
+    return F.aggregate(values, F.lit([0.0, 0.0]), add, lambda sums: without_noise(sums[0], sums[1]))
+
+
+def difference(amount: Column | str, other: Column | str) -> Column:
+    """``amount`` less ``other``; exactly 0 when only rounding tells them apart."""
+    return without_noise(as_column(amount) - as_column(other), F.abs(amount) + F.abs(other))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -42,6 +71,12 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, 6)
 
 
+def significant(value: Column | str) -> Column:
+    """The same at about 12 significant digits, where amounts of any size must stay apart."""
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(finite(value)))) - 40)
+    return F.coalesce(F.rint(F.try_divide(value, unit)) * unit, as_column(value))
+
+
 def exposure() -> Column:
     """The signed market value of a position row."""
     return F.col("mark") * F.col("quantity")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import as_column, comparable
+from booktally.functions.numbers import as_column, comparable, difference
 
 TRADING_DAYS_PER_YEAR = 252
 CORRELATION_DECIMALS = 9
@@ -16,12 +16,12 @@ CORRELATION_DECIMALS = 9
 def deviation(values: Column | str, window: WindowSpec | None = None) -> Column:
     """Aggregate: the sample standard deviation; null for one value, exactly 0 for equal ones.
 
-    Merging partial variances can leave 1e-17 where there is no variation, and a ratio built on
-    that would be enormous. Comparing the extremes is exact.
+    Rounding can leave 1e-17 where there is no variation, and a ratio built on that would be
+    enormous. So values count as equal unless their extremes really differ.
     """
     parts = [F.count(values), F.min(values), F.max(values), F.stddev_samp(values)]
     count, low, high, spread = (part if window is None else part.over(window) for part in parts)
-    return F.when(low < high, spread).when(count > 1, 0.0)
+    return F.when((low < high) & (difference(high, low) > 0), spread).when(count > 1, 0.0)
 
 
 def sharpe_ratio(mean: Column | str, volatility: Column | str) -> Column:

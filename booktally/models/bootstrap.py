@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booktally.functions.numbers import NOISE
 from booktally.functions.statistics import deviation, sharpe_ratio
 from booktally.scaling.execution import ship_with_tasks, spread
 
@@ -47,5 +48,5 @@ def sharpe_intervals(
 
 def _resampled_ratios(pnl: np.ndarray, seed: int, resamples: int) -> np.ndarray:
     draws = np.random.default_rng(seed % 2**64).choice(pnl, (resamples, len(pnl)))
-    varies = draws.min(1) < draws.max(1)
+    varies = np.ptp(draws, axis=1) > NOISE * np.abs(pnl).max()
     return np.divide(draws.mean(1), draws.std(1, ddof=1), out=np.zeros(resamples), where=varies)

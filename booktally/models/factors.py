@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import nan_to_null, total
+from booktally.functions.numbers import NOISE, nan_to_null, total
 from booktally.operators.attribution import daily_totals
 from booktally.operators.mapping import IndustryMapping, weighted
 from booktally.scaling.execution import ship_with_tasks, spread
@@ -92,7 +92,8 @@ def _principal_factor(days: pd.DataFrame) -> pd.DataFrame:
     matrix = days.pivot(index="trade_date", columns="sector", values="total_pnl").fillna(0.0)
     # Shifting by the first day changes no covariance, and makes a constant series exactly 0.
     pnl = (matrix - matrix.iloc[0]).to_numpy()
-    if not pnl.any() or not np.isfinite(pnl).all():
+    varies = np.abs(pnl) > NOISE * np.abs(matrix.to_numpy())
+    if not varies.any() or not np.isfinite(pnl).all():
         return pd.DataFrame()
     covariance = np.atleast_2d(np.cov(pnl, rowvar=False))
     variances, vectors = np.linalg.eigh(covariance)

@@ -15,8 +15,9 @@ from booktally.operators.mapping import IndustryMapping
 from booktally.operators.taxonomy import OTHER
 from booktally.scaling.execution import materialize
 
-# A price that moves by more than this share in a day is taken for a mistyped mark.
-MAX_MOVE = 0.2
+# Moves count almost in full up to about this share of the price, and ever less beyond it (Cauchy
+# weights). So a mistyped mark has next to no say, and no row needs to be thrown out.
+MOVE_SCALE = 0.2
 
 _PARTS_PER_MILLION = 1_000_000
 
@@ -53,7 +54,8 @@ def infer_sectors(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
 def _daily_moves(positions: DataFrame) -> DataFrame:
     priced = (F.col("mark") > 0) & (F.col("cmark") > 0)
     change = F.try_divide("mark", "cmark") - 1
-    move = F.when(priced & (F.abs(change) <= MAX_MOVE), F.rint(change * _PARTS_PER_MILLION))
+    damped = F.nanvl(change / (1 + (change / MOVE_SCALE) ** 2), F.lit(0.0))
+    move = F.when(priced, F.rint(damped * _PARTS_PER_MILLION))
     return (
         positions.where(F.col("rsymbol").isNotNull())
         .groupBy("rsymbol", "trade_date")

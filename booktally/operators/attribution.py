@@ -33,7 +33,7 @@ def daily_totals(positions: DataFrame, industry: DataFrame) -> DataFrame:
 def totals_of_groups(group_days: DataFrame) -> DataFrame:
     """The same daily totals from the daily P&L of the groups."""
     sectors = group_days.where(F.col("group_level") == "sector")
-    return sectors.groupBy(DAY).agg(F.sum("total_pnl").alias("total_pnl"))
+    return sectors.groupBy(DAY).agg(total("total_pnl").alias("total_pnl"))
 
 
 def group_pnl(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
@@ -53,14 +53,19 @@ def sector_pnl(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
 
 
 def group_days(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
-    """Each group's P&L, size, symbol count, mean prices and net exposure per date."""
-    days = mapping.aggregate_by_group(_symbol_days(positions), ["trade_date"], _day_measures())
+    """Each group's P&L, size, symbol count, mean prices and net exposure per date.
+
+    Few rows share a symbol and a day, so nothing is gained by aggregating before the shuffle. One
+    shuffle by simulation and day serves the aggregates by symbol and by group alike.
+    """
+    symbol_days = _symbol_days(positions.repartition(*DAY))
+    days = mapping.aggregate_by_group(symbol_days, ["trade_date"], _day_measures())
     return days.withColumn("pnl_pct", pnl_pct())
 
 
 def group_days_of_enriched(enriched: DataFrame) -> DataFrame:
     """The same from positions that were joined to the mapping before."""
-    grouped = by_level(enriched.where(F.col("sector").isNotNull()))
+    grouped = by_level(enriched.where(F.col("sector").isNotNull()).repartition(*DAY))
     symbol_days = _symbol_days(grouped, "group_level", "group_label").withColumn("weight", F.lit(1))
     days = symbol_days.groupBy(*GROUP, "trade_date").agg(*_day_measures())
     return days.withColumn("pnl_pct", pnl_pct())
@@ -90,7 +95,7 @@ def group_performance(
         days.groupBy(*GROUP, *by)
         .agg(
             F.count("*").alias("trading_days"),
-            F.sum("total_pnl").alias("total_pnl"),
+            total("total_pnl").alias("total_pnl"),
             *more,
             deviation("total_pnl").alias("pnl_std"),
             F.count_if(F.col("total_pnl") > 0).alias("win_days"),
@@ -146,7 +151,7 @@ def group_highlights(performance: DataFrame) -> DataFrame:
         .agg(
             highest(label, pnl, label).alias("best_group"),
             F.max(pnl).alias("best_pnl"),
-            percent(F.max(pnl), F.sum("total_pnl")).alias("best_share_pct"),
+            percent(F.max(pnl), total("total_pnl")).alias("best_share_pct"),
             lowest(label, pnl, label).alias("worst_group"),
             F.min(pnl).alias("worst_pnl"),
             highest(label, sharpe, label).alias("top_sharpe_group"),
@@ -160,9 +165,9 @@ def group_highlights(performance: DataFrame) -> DataFrame:
 def _symbol_days(positions: DataFrame, *more_keys: str) -> DataFrame:
     """A symbol's lots of one day as one row, which turns the distinct count into a plain one."""
     return positions.groupBy(*DAY, "rsymbol", *more_keys).agg(
-        F.sum("pl").alias("pl"),
-        F.sum("quantity").alias("quantity"),
-        F.sum(exposure()).alias("exposure"),
+        total("pl").alias("pl"),
+        total("quantity").alias("quantity"),
+        total(exposure()).alias("exposure"),
         F.sum("mark").alias("mark_sum"),
         F.count("mark").alias("marks"),
         F.sum("cmark").alias("cmark_sum"),

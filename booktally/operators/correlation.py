@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import nan_to_null
+from booktally.functions.numbers import NOISE, nan_to_null
 from booktally.functions.statistics import CORRELATION_DECIMALS, correlation_strength, dot_product
 from booktally.operators.alignment import Alignment
 from booktally.operators.attribution import GROUP, LEVEL
@@ -107,4 +107,5 @@ def _correlate_with(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np
 def _centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Each column less its mean on the shared rows, 0 elsewhere; exactly 0 if it is constant."""
     shifted = np.where(shared, values - values.min(0, where=shared, initial=np.inf), 0)
-    return np.where(shared, shifted - shifted.sum(0) / shared.sum(0), 0)
+    varies = shifted.max(0, initial=0) >= NOISE * np.abs(values).max(0, where=shared, initial=0)
+    return np.where(shared & varies, shifted - shifted.sum(0) / shared.sum(0), 0)

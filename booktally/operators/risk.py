@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from booktally.functions.dates import by_date, last_days, so_far
-from booktally.functions.numbers import percent, percent_or_zero
+from booktally.functions.numbers import percent, percent_or_zero, total, without_noise
 from booktally.functions.statistics import deviation, highest, lowest, sharpe_ratio
 from booktally.operators.attribution import DAY
 
@@ -25,16 +25,21 @@ def drawdown_series(daily_totals: DataFrame, by: Sequence[str] = ()) -> DataFram
     is of the peak, sign included, and 0 at a zero peak. ``by`` adds keys that restart the series.
     """
     history = so_far("simulation", *by)
+    moved = F.sum(F.abs("total_pnl")).over(history)
+    fall = without_noise(F.col("cumulative_pnl") - F.col("running_max"), "_moved")
     return (
-        daily_totals.withColumn("cumulative_pnl", F.sum("total_pnl").over(history))
+        daily_totals.withColumns({"cumulative_pnl": total("total_pnl", history), "_moved": moved})
         .withColumn("running_max", F.max("cumulative_pnl").over(history))
-        .withColumn("drawdown", F.col("cumulative_pnl") - F.col("running_max"))
+        .withColumn("drawdown", fall)
         .withColumn("drawdown_pct", percent_or_zero("drawdown", "running_max"))
+        .drop("_moved")
     )
 
 
-def risk_metrics(daily_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each simulation's ``trading_days``, ``total_pnl`` and the five ``RISK_METRICS``."""
+def risk_metrics(
+    daily_totals: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Each simulation's ``trading_days``, ``total_pnl``, the ``RISK_METRICS`` and ``more``."""
     pnl = F.col("total_pnl")
     volatility = deviation(pnl)
     return (
@@ -42,12 +47,13 @@ def risk_metrics(daily_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy("simulation", *by)
         .agg(
             F.count("*").alias("trading_days"),
-            F.sum(pnl).alias("total_pnl"),
+            total(pnl).alias("total_pnl"),
             F.avg(pnl).alias("avg_daily_return"),
             volatility.alias("volatility"),
             sharpe_ratio(F.avg(pnl), volatility).alias("sharpe_ratio"),
             F.min("drawdown").alias("max_drawdown"),
             percent(F.count_if(pnl > 0), F.count("*")).alias("win_rate"),
+            *more,
         )
     )
 
@@ -174,7 +180,7 @@ def sector_risk_contribution(sector_pnl: DataFrame) -> DataFrame:
         sector_pnl.repartition("simulation")
         .groupBy(DAY)
         .agg(
-            F.sum("total_pnl").alias("day_pnl"),
+            total("total_pnl").alias("day_pnl"),
             F.collect_list(F.struct("sector", "total_pnl")).alias("sectors"),
         )
         .withColumns(
