@@ -1,7 +1,8 @@
 """Families of correlated simulations, and a shortlist that holds no two correlated ones.
 
-One missed link would change these results, so every pair is tested, tile by tile. But no pair is
-ever emitted: a tile reports one row per simulation, even when a third of them are all alike.
+One missed link would change these results, so every pair of *distinct* directions is tested, once,
+tile by tile. No pair is ever emitted: a tile keeps a row of bits for each simulation that has a link
+in it, and every later question is answered from those rows without moving the directions again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booktally.functions.numbers import comparable
-from booktally.models.links import BLOCK_SIZE, STRONG_CORRELATION, directions, tile_links
+from booktally.models.links import BLOCK_SIZE, STRONG_CORRELATION, directions, tile_links, unpacked
 from booktally.operators.risk import risk_metrics
 from booktally.scaling.components import connected_components
 from booktally.scaling.execution import materialize, ship_with_tasks
@@ -36,13 +37,19 @@ def clusters(
     ``cluster_name`` is the lowest name in the cluster and ``link_count`` counts direct links.
     """
     totals = materialize(daily_totals)
-    linked = _Links(threshold, block_size).clusters(directions(totals))
+    leaders, followers = _fold_copies(directions(totals).withColumn("priority", F.lit(0.0)))
+    linked = _Links(leaders, threshold, block_size).clusters(leaders)
+    copies = F.coalesce("copies", F.lit(1))
     return (
         totals.select("simulation")
         .distinct()
-        .join(linked, "simulation", "left")
-        .withColumn("cluster_name", F.coalesce("cluster_name", "simulation"))
-        .fillna({"cluster_size": 1, "link_count": 0})
+        .join(_as_their_leaders(followers, linked), "simulation", "left")
+        .select(
+            "simulation",
+            F.coalesce("cluster_name", "leader", "simulation").alias("cluster_name"),
+            F.coalesce("cluster_size", copies).alias("cluster_size"),
+            (F.coalesce("link_count", F.lit(0)) + copies - 1).alias("link_count"),
+        )
     )
 
 
@@ -53,59 +60,96 @@ def diversified_shortlist(
 
     ``displaced_by`` names the best kept simulation that a dropped one is linked to.
     """
-    links = _Links(threshold, block_size)
     totals = materialize(daily_totals)
     ratios = materialize(
         risk_metrics(totals)
         .select("simulation", comparable("sharpe_ratio").alias("sharpe_ratio"))
         .withColumn("priority", F.coalesce(-F.col("sharpe_ratio"), F.lit(float("inf"))))
     )
-    linked = links.with_clusters(directions(totals).join(ratios, "simulation"))
+    leaders, followers = _fold_copies(directions(totals).join(ratios, "simulation"))
+    leaders = leaders.withColumn("copies", F.lit(1))
+    links = _Links(leaders, threshold, block_size)
+    linked = links.with_clusters(leaders)
     dropped = links.dropped(linked).withColumn("eligible", F.lit(False))
-    verdicts = materialize(linked.join(dropped, "simulation", "left").fillna({"eligible": True}))
-    return ratios.join(links.best_neighbours(verdicts), "simulation", "left").select(
+    verdicts = linked.join(dropped, "simulation", "left").fillna({"eligible": True})
+    # A copy gives way to whoever displaces its leader, or else to that leader.
+    rival = F.coalesce("best.simulation", F.nullif("leader", "simulation"))
+    rivals = _as_their_leaders(followers, materialize(links.best_neighbours(verdicts)))
+    return ratios.join(rivals, "simulation", "left").select(
         "simulation",
         "sharpe_ratio",
-        F.col("best").isNull().alias("shortlisted"),
-        F.col("best.simulation").alias("displaced_by"),
+        rival.isNull().alias("shortlisted"),
+        rival.alias("displaced_by"),
     )
 
 
+def _fold_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The best simulation of each distinct direction, and every simulation with that ``leader``.
+
+    Both tables tell how many ``copies`` of the direction there are.
+    """
+    kind = F.struct(*(F.xxhash64(F.lit(seed), "direction") for seed in (1, 2)))
+    rows = rows.withColumn("kind", kind)
+    kinds = materialize(
+        rows.groupBy("kind")
+        .agg(
+            F.min(F.struct("priority", "simulation", "direction")).alias("best"),
+            F.count("*").alias("copies"),
+        )
+        .select("kind", "best.*", "copies")
+    )
+    leaders = kinds.select("kind", F.col("simulation").alias("leader"), "copies")
+    everyone = rows.select("simulation", "kind")
+    return kinds.drop("kind"), lookup_join(everyone, leaders, ["kind"], spread_by=["simulation"])
+
+
+def _as_their_leaders(followers: DataFrame, findings: DataFrame) -> DataFrame:
+    of_leaders = findings.withColumnRenamed("simulation", "leader")
+    return lookup_join(followers, of_leaders, ["leader"], "left", spread_by=["simulation"])
+
+
 class _Links:
-    """Questions about the links among rows with a ``simulation`` and a ``direction``.
+    """The links among rows with a ``simulation`` and a ``direction``, and questions about them.
 
-    The better of two simulations has the lower ``priority``, then the lower name.
+    A question may be about any part of those rows. Each stands for ``copies`` simulations. The
+    better of two has the lower ``priority``, then the lower name.
     """
 
-    def __init__(self, threshold: float, block_size: int):
+    def __init__(self, rows: DataFrame, threshold: float, block_size: int):
         self.threshold = threshold
         self.block_size = block_size
+        everyone = rows.select("simulation", "direction", F.lit("").alias("all"))
+        self._adjacency = materialize(
+            tiles(everyone, ["all"], "simulation", block_size).applyInPandas(
+                lambda key, tile: _adjacency_rows(key, tile, threshold),
+                "simulation string, tile bigint, seat int, neighbours binary",
+            )
+        )
 
     def clusters(self, rows: DataFrame) -> DataFrame:
         """``cluster_name``, ``cluster_size`` and ``link_count`` of each simulation with a link."""
-        everyone = rows.select("simulation", "direction", F.lit("").alias("cluster_name"))
-        found = materialize(
-            self._by_tile(everyone, _local_clusters, "node string, parent string, links bigint")
-        )
-        edges = found.where(F.col("node") != F.col("parent")).drop("links")
+        schema = "node string, parent string, links bigint, copies bigint"
+        found = materialize(self._by_tile(rows, _local_clusters, schema))
+        edges = found.where(F.col("node") != F.col("parent")).select("node", "parent")
         members = materialize(
-            found.groupBy("node")
+            found.groupBy("node", "copies")
             .agg(F.sum("links").alias("link_count"))
             .join(connected_components(edges), "node", "left")
             .select(
                 F.col("node").alias("simulation"),
                 F.coalesce("parent", "node").alias("cluster_name"),
                 "link_count",
+                "copies",
             )
         )
-        sizes = members.groupBy("cluster_name").agg(F.count("*").alias("cluster_size"))
+        sizes = members.groupBy("cluster_name").agg(F.sum("copies").alias("cluster_size"))
         return lookup_join(members, sizes, ["cluster_name"], spread_by=["simulation"]).select(
             "simulation", "cluster_name", "cluster_size", "link_count"
         )
 
     def with_clusters(self, rows: DataFrame) -> DataFrame:
         """The rows that have a link, each with its cluster."""
-        rows = materialize(rows.select("simulation", "direction", "priority"))
+        rows = materialize(rows.select("simulation", "direction", "priority", "copies"))
         return materialize(rows.join(self.clusters(rows), "simulation"))
 
     def dropped(self, clustered: DataFrame) -> DataFrame:
@@ -158,25 +202,45 @@ class _Links:
         )
 
     def _by_tile(
-        self, rows: DataFrame, work: Callable[[pd.DataFrame, float], pd.DataFrame], schema: str
+        self, rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
     ) -> DataFrame:
-        threshold = self.threshold
-        tiled = tiles(rows, ["cluster_name"], "simulation", self.block_size)
-        return tiled.applyInPandas(lambda tile: work(tile, threshold), schema)
+        seated = rows.drop("direction").join(self._adjacency, "simulation")
+        return seated.groupBy("tile").applyInPandas(work, schema)
 
 
-def _adjacency(tile: pd.DataFrame, threshold: float) -> np.ndarray:
-    one, other, _ = tile_links(tile, threshold)
+def _linked(tile: pd.DataFrame, threshold: float) -> np.ndarray:
+    """Which rows of a tile are linked, going by their directions."""
+    one, other = tile_links(tile, np.stack(tile["direction"]), threshold)
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[one, other] = linked[other, one] = True
     return linked
 
 
-def _local_clusters(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _adjacency_rows(key: tuple, tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Each linked simulation's ``seat`` in the tile, and a bit per seat for its ``neighbours``."""
+    _, low_block, high_block = key
+    linked = _linked(tile, threshold)
+    seats = np.flatnonzero(linked.any(1))
+    return pd.DataFrame(
+        {
+            "simulation": tile["simulation"].to_numpy()[seats],
+            "tile": int(low_block) << 32 | int(high_block),
+            "seat": seats,
+            "neighbours": pd.Series(map(bytes, np.packbits(linked[seats], axis=1)), dtype=object),
+        }
+    )
+
+
+def _adjacency(tile: pd.DataFrame) -> np.ndarray:
+    """Which of the given adjacency rows are linked to one another."""
+    return unpacked(tile["neighbours"])[:, tile["seat"]].astype(bool)
+
+
+def _local_clusters(tile: pd.DataFrame) -> pd.DataFrame:
     """Each linked simulation, its number of links and the lowest name it reaches in the tile."""
     tile = tile.sort_values("simulation", ignore_index=True)
-    linked = _adjacency(tile, threshold)
-    links = linked.sum(1)
+    linked, copies = _adjacency(tile), tile["copies"].to_numpy()
+    links = np.broadcast_to(copies, linked.shape).sum(1, where=linked)
     root = np.full(len(tile), -1)
     for start in np.flatnonzero(links):
         frontier = [start] if root[start] < 0 else []
@@ -184,19 +248,20 @@ def _local_clusters(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
             root[frontier] = start
             frontier = np.flatnonzero(linked[frontier].any(0) & (root < 0))
     names = tile["simulation"].to_numpy()
-    return pd.DataFrame({"node": names, "parent": names[root], "links": links})[links > 0]
+    found = {"node": names, "parent": names[root], "links": links, "copies": copies}
+    return pd.DataFrame(found)[links > 0]
 
 
-def _best_neighbours(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _best_neighbours(tile: pd.DataFrame) -> pd.DataFrame:
     tile = tile.sort_values(["priority", "simulation"], ignore_index=True)
-    linked = _adjacency(tile, threshold) & tile["eligible"].to_numpy()
+    linked = _adjacency(tile) & tile["eligible"].to_numpy()
     best = tile.loc[linked.argmax(1), ["priority", "simulation"]]
     return best.assign(node=tile["simulation"].to_numpy())[linked.any(1)]
 
 
 def _go_down_the_list(cluster: pd.DataFrame, threshold: float) -> pd.DataFrame:
     best_first = cluster.sort_values(["priority", "simulation"], ignore_index=True)
-    linked = _adjacency(best_first.assign(block=0, other_block=0), threshold)
+    linked = _linked(best_first.assign(block=0, other_block=0), threshold)
     dropped = np.zeros(len(linked), bool)
     for place, neighbours in enumerate(linked):
         if not dropped[place]:

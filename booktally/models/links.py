@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booktally.functions.dates import in_date_order
+from booktally.functions.numbers import NOISE
+from booktally.functions.statistics import dot_product
 from booktally.operators.timeseries import trading_calendar
 from booktally.scaling.execution import materialize, ship_with_tasks
+from booktally.scaling.joins import fan_out_join
 from booktally.scaling.tiles import tiles
 
 ship_with_tasks(__name__)
@@ -25,7 +28,7 @@ STRONG_CORRELATION = 0.7
 # Simulations per block. A tile of two blocks takes some tens of megabytes.
 BLOCK_SIZE = 2048
 
-_ROUNDING_NOISE = 1e-12
+_SIGNATURE_BITS = 1024
 _BUCKET_SIZE = 512
 _MIN_BITS = 4
 
@@ -45,16 +48,16 @@ def directions(daily_totals: DataFrame) -> DataFrame:
     return materialize(series).where(F.col("direction").isNotNull())
 
 
-def tile_links(tile: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked pairs that meet in a tile, once each: two row numbers and the correlation."""
-    vectors = np.stack(tile["direction"])
+def tile_links(
+    tile: pd.DataFrame, vectors: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs that meet in a tile and whose product is over the threshold."""
     left = np.flatnonzero(tile["block"] <= tile["other_block"])
     right = np.flatnonzero(tile["block"] >= tile["other_block"])
-    products = vectors[left] @ vectors[right].T
-    linked = products > threshold + _ROUNDING_NOISE
+    linked = vectors[left] @ vectors[right].T > threshold + NOISE
     is_one_block = (tile["block"] == tile["other_block"]).all()
     rows, columns = np.nonzero(np.triu(linked, 1) if is_one_block else linked)
-    return left[rows], right[columns], np.minimum(products[rows, columns], 1)
+    return left[rows], right[columns]
 
 
 def correlated_pairs(
@@ -68,40 +71,53 @@ def correlated_pairs(
 
     Random hyperplanes hash the directions into buckets, several times over (Charikar, 2002), and
     only simulations in one bucket are compared. There are more buckets for more simulations, and
-    enough bands that a pair right at the threshold is missed with at most ``miss_rate``.
+    enough bands that a pair right at the threshold is missed with about ``miss_rate``.
+
+    Only a signature of 128 bytes goes to each bucket. The directions are fetched just for the pairs
+    whose signatures come within four standard errors of the threshold.
     """
     vectors = directions(materialize(daily_totals))
     bits = max(_MIN_BITS, math.ceil(math.log2(max(vectors.count(), 1) / _BUCKET_SIZE)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
+    parted = math.acos(threshold) / math.pi
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-((1 - parted) ** bits)))
+    most_parted = parted + 4 * math.sqrt(parted * (1 - parted) / _SIGNATURE_BITS)
 
-    @F.pandas_udf("array<bigint>")
-    def hash_directions(direction: pd.Series) -> pd.Series:
+    @F.pandas_udf("signature binary, buckets array<bigint>")
+    def hash_directions(direction: pd.Series) -> pd.DataFrame:
         stacked = np.stack(direction)
-        planes = np.random.default_rng(seed).standard_normal((stacked.shape[1], bands * bits))
-        sides = (stacked @ planes > 0).reshape(len(stacked), bands, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits))))
+        planes = (stacked.shape[1], _SIGNATURE_BITS + bands * bits)
+        sides = stacked @ np.random.default_rng(seed).standard_normal(planes) > 0
+        signatures = np.packbits(sides[:, :_SIGNATURE_BITS], axis=1)
+        buckets = sides[:, _SIGNATURE_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+        return pd.DataFrame({"signature": map(bytes, signatures), "buckets": list(buckets)})
 
     def pairs_in_bucket(tile: pd.DataFrame) -> pd.DataFrame:
-        one, other, correlation = tile_links(tile, threshold)
+        signs = unpacked(tile["signature"]).astype(np.float32) * 2 - 1
+        one, other = tile_links(tile, signs, (1 - 2 * most_parted) * _SIGNATURE_BITS)
         names = tile["simulation"].to_numpy()
-        # A pair that shares several buckets is reported by the first of them only.
-        for earlier in np.stack(tile["buckets"]).T[: tile["band"].iloc[0]]:
-            is_new = earlier[one] != earlier[other]
-            one, other, correlation = one[is_new], other[is_new], correlation[is_new]
-        return pd.DataFrame(
-            {
-                "simulation_a": np.minimum(names[one], names[other]),
-                "simulation_b": np.maximum(names[one], names[other]),
-                "correlation": correlation,
-            }
-        )
-
-    hashed = materialize(vectors.withColumn("buckets", hash_directions("direction")))
-    banded = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    return tiles(banded, ["band", "bucket"], "simulation", block_size).applyInPandas(
-        pairs_in_bucket, "simulation_a string, simulation_b string, correlation double"
+        ends = names[one], names[other]
+        return pd.DataFrame({"simulation_a": np.minimum(*ends), "simulation_b": np.maximum(*ends)})
+
+    hashed = materialize(vectors.select("simulation", hash_directions("direction").alias("hashes")))
+    banded = hashed.select(
+        "simulation", "hashes.signature", F.posexplode("hashes.buckets").alias("band", "bucket")
+    )
+    pairs = materialize(
+        tiles(banded, ["band", "bucket"], "simulation", block_size)
+        .applyInPandas(pairs_in_bucket, "simulation_a string, simulation_b string")
+        .distinct()
     )
+    for own, other in ("ab", "ba"):
+        side = vectors.toDF(f"simulation_{own}", f"direction_{own}")
+        pairs = fan_out_join(pairs, side, [f"simulation_{own}"], spread_by=[f"simulation_{other}"])
+    correlation = F.least(dot_product("direction_a", "direction_b"), F.lit(1.0))
+    measured = pairs.select("simulation_a", "simulation_b", correlation.alias("correlation"))
+    return measured.where(F.col("correlation") > threshold + NOISE)
+
+
+def unpacked(packed: pd.Series) -> np.ndarray:
+    """Equally long byte strings as the rows of a matrix of bits."""
+    return np.unpackbits(np.frombuffer(b"".join(packed), np.uint8)).reshape(len(packed), -1)
 
 
 def _directions(calendar_days: pd.Series, days: pd.Series, pnl: pd.Series) -> pd.Series:
@@ -111,7 +127,7 @@ def _directions(calendar_days: pd.Series, days: pd.Series, pnl: pd.Series) -> pd
 def _direction(calendar_days: int, days: np.ndarray, pnl: np.ndarray) -> np.ndarray | None:
     series = np.zeros(calendar_days)
     series[days] = pnl
-    if not np.isfinite(series).all() or series.min() == series.max():
+    if not np.isfinite(series).all() or np.ptp(series) <= NOISE * np.abs(series).max():
         return None
     series -= series.mean()
     return series / np.linalg.norm(series)

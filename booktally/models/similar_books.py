@@ -67,12 +67,14 @@ def _candidates(kinds: DataFrame, books: int, threshold: float, miss_rate: float
     """
     hashes = max(_MIN_HASHES_PER_BAND, math.ceil(math.log10(max(books, 1))))
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes)))
-    minima = [F.min(F.xxhash64("rsymbol", "band", F.lit(number))) for number in range(hashes)]
+    minima = [F.expr(f"min(xxhash64(symbol_hash, {seed}))") for seed in range(bands * hashes)]
+    of_band = F.slice("minima", F.col("band") * hashes + 1, hashes)
     buckets = materialize(
-        kinds.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("kind", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("band", "bucket", F.struct("size", "kind").alias("book"))
+        kinds.withColumn("symbol_hash", F.xxhash64("rsymbol"))
+        .groupBy(F.struct("size", "kind").alias("book"))
+        .agg(F.array(*minima).alias("minima"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .select("band", F.xxhash64(of_band).alias("bucket"), "book")
     )
     return materialize(
         ordered_pairs(buckets, ["band", "bucket"], "book")

@@ -11,8 +11,8 @@ from booktally.scope import ALL_TIME
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_LOG_BUCKETS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# With quantile sketches of this size, a rank is off by under one part in 4,000.
+QUANTILE_SKETCH_SIZE = 16_000
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The sketches of all tasks are merged in this many shards first, and only then into one.
 MERGE_SHARDS = 256
@@ -28,7 +28,8 @@ def distinct_symbols(positions: DataFrame, mapping: IndustryMapping) -> DataFram
     items = {"symbols": F.xxhash64("rsymbol"), "holdings": F.xxhash64("simulation", "rsymbol")}
     return (
         mapping.tag(positions, ["sector"])
-        .groupBy("sector", trade_month())
+        .withColumn("shard", _shard())
+        .groupBy("sector", trade_month(), "shard")
         .agg(
             F.sum("weight").alias("position_rows"),
             *(F.hll_sketch_agg(item, HLL_LOG_BUCKETS).alias(name) for name, item in items.items()),
@@ -47,12 +48,20 @@ def distinct_symbols(positions: DataFrame, mapping: IndustryMapping) -> DataFram
 
 def pnl_quantiles(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
     """The median and the tails of single positions' daily P&L, per group and year."""
-    estimates = F.percentile_approx("pl", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    cell = ["group_level", "group_label", "trade_year"]
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
     return (
         by_level(mapping.enrich(positions).dropna(subset=["sector", "pl"]))
-        .groupBy("group_level", "group_label", trade_year())
+        .select("group_level", "group_label", trade_year(), _shard().alias("shard"), "pl")
+        .groupBy(*cell, "shard")
         .agg(
-            F.count("*").alias("value_count"),
+            F.count("*").alias("values"),
+            F.kll_sketch_agg_double("pl", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy(cell)
+        .agg(
+            F.sum("values").alias("value_count"),
             *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
         )
     )
@@ -71,7 +80,7 @@ def most_held_symbols(positions: DataFrame, share: float = 0.001) -> DataFrame:
 
     return (
         positions.where(F.col("rsymbol").isNotNull())
-        .select(trade_year(), "rsymbol", (F.spark_partition_id() % MERGE_SHARDS).alias("shard"))
+        .select(trade_year(), "rsymbol", _shard().alias("shard"))
         .groupBy("trade_year", "shard")
         .agg(F.count("*").alias("rows"), sketch("accumulate", "rsymbol", tracked).alias("sketch"))
         .groupBy("trade_year")
@@ -85,3 +94,7 @@ def most_held_symbols(positions: DataFrame, share: float = 0.001) -> DataFrame:
             F.col("count").alias("approx_rows"),
         )
     )
+
+
+def _shard() -> Column:
+    return F.spark_partition_id() % MERGE_SHARDS

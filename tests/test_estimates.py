@@ -237,6 +237,25 @@ class TestStyles:
         assert np.allclose(found.sq_distance, distances[range(len(found)), found.style_id])
         assert (found.sq_distance <= distances.min(1) + 0.01).all()
 
+    def test_the_styles_are_at_most_twice_as_loose_as_the_best_of_many_restarts(self, spark, samples):
+        folder = str(samples / "sf0.1")
+        gross = select(
+            folder, "SELECT simulation, sector, sum(abs(exposure)) AS gross FROM matched GROUP BY ALL"
+        )
+        shares = gross.pivot(index="simulation", columns="sector", values="gross").fillna(0)
+        shares = shares.div(shares.sum(axis=1), axis=0).dropna().to_numpy()
+
+        def looseness(seed: int) -> float:
+            means = np.random.default_rng(seed).choice(shares, 6, replace=False)
+            for _ in range(30):
+                distances = ((shares[:, None] - means) ** 2).sum(2)
+                nearest = distances.argmin(1)
+                means = np.array([shares[nearest == style].mean(0) for style in set(nearest)])
+            return distances.min(1).sum()
+
+        found = estimates.simulation_style_clusters(spark, folder).toPandas()
+        assert len(found) >= 100 and found.sq_distance.sum() <= 2 * min(map(looseness, range(100)))
+
     def test_there_are_only_as_many_styles_as_distinct_profiles(self, spark, example_inputs):
         held = ["AAA.N"] * 40 + ["CCC.O", "DDD.N"]
         books = [position(f"book {n}", "2024-01-02", symbol) for n, symbol in enumerate(held)]
