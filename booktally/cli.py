@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from booktally.plans import (
     analyze,
+    charts,
     combine,
     compare,
     full_run,
@@ -56,7 +57,9 @@ class Commands:
         if self._options.positions:
             store = combine.combine_position_history(inputs, self._output, self._names, layout)
             return store.combined(self._names)
-        load = combine.combine_position_files(inputs, self._simulations(), self._output, layout)
+        load = combine.combine_position_files(
+            inputs, self._simulations(), self._output, layout, [self._comparison]
+        )
         return load.profile
 
     def analyze(self) -> DataFrame:
@@ -70,7 +73,23 @@ class Commands:
 
     def report(self) -> DataFrame:
         """write each simulation's report tables and documents"""
-        return report.report_simulations(self._spark, self._output, self._names).executive_summary
+        facts = report.report_simulations(
+            self._spark, self._output, self._names, layout=self._options.layout
+        )
+        return facts.executive_summary
+
+    def charts(self) -> DataFrame:
+        """store the series behind the charts; with --compare, those of the comparisons too"""
+        spark, output = self._spark, self._output
+        if self._options.compare:
+            charts.store_comparison_charts(spark, output, self._comparison, self._periods())
+        tables = charts.store_simulation_charts(spark, output, self._names, self._options.layout)
+        return tables["group_correlation"]
+
+    def export(self) -> DataFrame:
+        """write the combined positions as CSV, with a column for each extra one in the files"""
+        location = self._options.export_to or f"{self._output}/exported_positions"
+        return combine.export_combined(self._spark, self._output, location, self._names)
 
     def compare(self) -> DataFrame:
         """compare the named simulations, or each list in --comparisons"""
@@ -132,7 +151,8 @@ def parser() -> argparse.ArgumentParser:
     add("names", nargs="*", help="simulations, split by spaces or commas; default: all")
     add("--output", required=True, help="where the results are stored")
     add("--comparison-output", help="default: <output>/comparison")
-    add("--layout", choices=["auto", *LAYOUTS], default="auto", help="of new per-simulation tables")
+    add("--export-to", help="export: a new location; default: <output>/exported_positions")
+    add("--layout", choices=LAYOUTS, default="parquet", help="of new per-simulation tables")
     add("--tables", help="a folder that holds the input tables as <table>.parquet")
     for table in TABLES:
         add(f"--{table.replace('_', '-')}", metavar="LOCATION", help=f"the {table} input")

@@ -1,69 +1,72 @@
-"""Putting the members of a comparison on the dates that they all share."""
+"""Putting the members of a comparison on the dates that they all share.
+
+A simulation's daily totals travel as one map, which the calendar bounds. So a member is one row
+throughout, and only its dates are ever spread out, to be counted before they are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booktally.functions.dates import in_date_order, so_far
-from booktally.functions.numbers import total
-from booktally.functions.statistics import deviation
+from booktally.functions.dates import so_far
+from booktally.functions.numbers import array_total, difference
+from booktally.functions.statistics import dot_product
 from booktally.operators import comparison
 from booktally.operators.comparison import MEMBER, SCOPE
 from booktally.scaling.execution import materialize
 from booktally.scaling.joins import fan_out_join
 
+_SERIES = ["simulation", "period"]
+
+
+def pnl_by_date() -> Column:
+    """Aggregate: a series of daily totals as the map ``pnl_by_date``."""
+    days = F.collect_list(F.struct("trade_date", "total_pnl"))
+    return F.map_from_entries(days).alias("pnl_by_date")
+
 
 class Alignment:
     """The daily totals of each comparison's members, period by period.
 
     ``present`` has a row per comparison, period and member that traded in it, such as the
-    standings. Both tables are read more than once, so they should be materialized.
+    standings, and ``series`` the ``pnl_by_date`` of each simulation and period. Both tables are
+    read more than once, so they should be materialized.
     """
 
-    def __init__(self, present: DataFrame, period_totals: DataFrame):
+    def __init__(self, present: DataFrame, series: DataFrame):
         self.present = present.select(MEMBER)
-        self.member_days = fan_out_join(
-            self.present, period_totals, ["simulation", "period"], spread_by=["comparison_id"]
-        )
+        self._series = series.select(*_SERIES, "pnl_by_date")
 
     @classmethod
     def of(cls, comparisons: DataFrame, period_totals: DataFrame) -> Alignment:
         """Align the given lists on daily totals that cover the whole history."""
-        period_totals = materialize(period_totals)
-        traded = period_totals.select("simulation", "period").distinct()
-        return cls(comparison.member_figures(comparisons, traded), period_totals)
+        series = materialize(period_totals.groupBy(_SERIES).agg(pnl_by_date()))
+        traded = series.select(_SERIES)
+        present = comparison.with_figures(comparison.members(comparisons, traded), traded)
+        return cls(materialize(present), series)
 
     def common_dates(self) -> DataFrame:
         """The dates on which every member that is present in the period has a total."""
-        needed = self.present.groupBy(SCOPE).count()
-        found = self.member_days.groupBy(*SCOPE, "trade_date").count()
-        return found.join(needed, [*SCOPE, "count"], "left_semi").drop("count")
-
-    def aligned_days(self) -> DataFrame:
-        """The members' totals on the common dates."""
-        return self.member_days.join(self.common_dates(), [*SCOPE, "trade_date"], "left_semi")
+        return self._common().select(*SCOPE, F.explode("common").alias("trade_date"))
 
     def cumulative_pnl(self) -> DataFrame:
-        """Each member's running total over the common dates only."""
+        """Each member's totals on the common dates, and their running total."""
         running = F.sum("total_pnl").over(so_far(*SCOPE, "simulation"))
-        return self.aligned_days().withColumn("cumulative_pnl", running)
+        days = self._split().select(*MEMBER, F.inline("kept")).drop("is_common")
+        return days.withColumn("cumulative_pnl", running)
 
     def losses(self) -> DataFrame:
         """The days and the P&L that each member keeps and loses by being aligned."""
-        common = self.common_dates().withColumn("common_date", F.col("trade_date"))
-        is_common = F.col("common_date").isNotNull()
-        return (
-            self.member_days.join(common, [*SCOPE, "trade_date"], "left")
-            .groupBy(*SCOPE, "simulation")
-            .agg(
-                F.count("*").alias("own_days"),
-                F.count("common_date").alias("common_days"),
-                F.min("common_date").alias("first_common_date"),
-                F.max("common_date").alias("last_common_date"),
-                total(F.when(is_common, F.col("total_pnl"))).alias("aligned_pnl"),
-                total(F.when(~is_common, F.col("total_pnl"))).alias("dropped_pnl"),
-            )
+        return self._split().select(
+            *SCOPE,
+            "simulation",
+            (F.size("kept") + F.size("dropped")).cast("long").alias("own_days"),
+            F.size("kept").cast("long").alias("common_days"),
+            F.array_min("kept.trade_date").alias("first_common_date"),
+            F.array_max("kept.trade_date").alias("last_common_date"),
+            array_total("kept.total_pnl").alias("aligned_pnl"),
+            array_total("dropped.total_pnl").alias("dropped_pnl"),
         )
 
     def standardised(self) -> DataFrame:
@@ -72,18 +75,64 @@ class Alignment:
         The direction is the aligned series less its mean, scaled to length 1, so that the dot
         product of two directions is their Pearson correlation. It is null for a constant series.
         """
-        length = F.col("volatility") * F.sqrt(F.col("common_days") - 1)
-        direction = F.transform("series", lambda pnl: (pnl - F.col("mean")) / length)
+        days, length = F.col("common_days"), F.col("length")
+        varies = difference(F.array_max("pnl"), F.array_min("pnl")) > 0
+        # Exploding a single value keeps Catalyst from working it out again for every element.
+        mean = F.explode(F.array(array_total("pnl") / days))
+        norm = F.when(varies, F.sqrt(dot_product("centred", "centred"))).otherwise(0.0)
+        return (
+            self._split()
+            .select(*MEMBER, F.explode(F.array("kept.total_pnl")).alias("pnl"))
+            .withColumn("common_days", F.size("pnl").cast("long"))
+            .where(days >= 2)
+            .withColumn("mean", mean)
+            .withColumn("centred", F.transform("pnl", lambda pnl: pnl - F.col("mean")))
+            .withColumn("length", norm)
+            .select(
+                *MEMBER,
+                days,
+                (length / F.sqrt(days - 1)).alias("volatility"),
+                F.when(length > 0, F.transform("centred", lambda x: x / length)).alias("direction"),
+            )
+        )
+
+    def _with_series(self, members: DataFrame) -> DataFrame:
+        return fan_out_join(members, self._series, _SERIES, spread_by=["comparison_id"])
+
+    def _common(self) -> DataFrame:
+        """The ``common`` dates of each comparison and period, as an array."""
+        # Every member also counts under a null date, which so has the count to reach.
+        dates = F.array_append(F.map_keys("pnl_by_date"), F.lit(None).cast("date"))
+        shared = F.filter("counts", lambda day: day["count"] == F.col("members"))
         return (
-            self.aligned_days()
-            .groupBy(MEMBER)
+            self._with_series(self.present)
+            .select(*SCOPE, F.explode(dates).alias("trade_date"))
+            .groupBy(*SCOPE, "trade_date")
+            .count()
+            .groupBy(SCOPE)
             .agg(
-                F.count("*").alias("common_days"),
-                F.avg("total_pnl").alias("mean"),
-                deviation("total_pnl").alias("volatility"),
-                in_date_order("total_pnl").alias("series"),
+                F.max("count").alias("members"),
+                F.collect_list(F.struct("trade_date", "count")).alias("counts"),
+            )
+            .select(*SCOPE, F.array_compact(shared["trade_date"]).alias("common"))
+        )
+
+    def _split(self) -> DataFrame:
+        """Each member's days in order, as those it ``kept`` and those it ``dropped``."""
+
+        def describe(date: Column, pnl: Column, shared: Column) -> Column:
+            is_common = shared.isNotNull().alias("is_common")
+            return F.struct(date.alias("trade_date"), pnl.alias("total_pnl"), is_common)
+
+        days = F.map_zip_with("pnl_by_date", F.map_from_arrays("common", "common"), describe)
+        common = materialize(self._common())
+        members = fan_out_join(self.present, common, SCOPE, spread_by=["simulation"])
+        return (
+            self._with_series(members)
+            .withColumn("days", F.sort_array(F.map_values(days)))
+            .select(
+                *MEMBER,
+                F.filter("days", lambda day: day["is_common"]).alias("kept"),
+                F.filter("days", lambda day: ~day["is_common"]).alias("dropped"),
             )
-            .where(F.col("common_days") >= 2)
-            .withColumn("direction", F.when(F.col("volatility") > 0, direction))
-            .drop("mean", "series")
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import percent
+from booktally.functions.numbers import difference, percent
 from booktally.operators.risk import risk_metrics
 from booktally.scaling.execution import materialize
 from booktally.scaling.joins import lookup_join
@@ -47,19 +47,19 @@ def member_figures(comparisons: DataFrame, figures: DataFrame) -> DataFrame:
     return materialize(with_figures(members(comparisons, figures), figures))
 
 
-def skipped_entries(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
-    """The listed simulations that take no part, for ``no_results`` or ``too_few_members``."""
+def judged_entries(comparisons: DataFrame, with_data: DataFrame) -> DataFrame:
+    """Each listed simulation with the ``reason`` why it takes no part; null for a member.
+
+    The reasons are ``no_results`` and ``too_few_members``.
+    """
     known = with_data.select("simulation", F.lit(True).alias("has_results")).distinct()
     entries = with_figures(listed_once(comparisons), known, "left")
     sizes = entries.groupBy("comparison_id").agg(F.count("has_results").alias("usable"))
     reason = F.when(F.col("has_results").isNull(), "no_results").when(
         F.col("usable") < 2, "too_few_members"
     )
-    return (
-        lookup_join(entries, sizes, ["comparison_id"], spread_by=["simulation"])
-        .select("comparison_id", "simulation", "list_order", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    sized = lookup_join(entries, sizes, ["comparison_id"], spread_by=["simulation"])
+    return sized.select("comparison_id", "simulation", "list_order", reason.alias("reason"))
 
 
 def standings(comparisons: DataFrame, period_totals: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def baseline_differences(standings: DataFrame) -> DataFrame:
     is_other = F.col("simulation") != F.col("baseline")
     return (
         lookup_join(standings, baselines, SCOPE, spread_by=["simulation"])
-        .withColumn("pnl_diff", F.when(is_other, F.col("total_pnl") - F.col("baseline_pnl")))
+        .withColumn("pnl_diff", F.when(is_other, difference("total_pnl", "baseline_pnl")))
         .withColumn("pnl_pct_diff", percent("pnl_diff", F.abs("baseline_pnl")))
         .drop("baseline_pnl")
     )
@@ -99,12 +99,12 @@ def baseline_metrics(differences: DataFrame) -> DataFrame:
 
 def pairwise_differences(standings: DataFrame) -> DataFrame:
     """For every two members, how far the later one's total lies from the earlier one's."""
-    difference = F.col("total_pnl_b") - F.col("total_pnl_a")
+    gap = difference("total_pnl_b", "total_pnl_a")
     return ordered_pairs(standings.select(*MEMBER, "total_pnl"), SCOPE, "list_order").withColumns(
         {
             "pair_label": F.concat_ws(" vs ", "simulation_b", "simulation_a"),
-            "difference": difference,
-            "percentage": percent(difference, F.abs("total_pnl_a")),
+            "difference": gap,
+            "percentage": percent(gap, F.abs("total_pnl_a")),
         }
     )
 

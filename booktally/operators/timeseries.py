@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from booktally.functions.dates import week_end
+from booktally.functions.numbers import total
 from booktally.operators.attribution import DAY, GROUP, LEVEL, total_pnl
 from booktally.operators.mapping import IndustryMapping
 
@@ -39,15 +40,26 @@ def gains_and_losses(daily_totals: DataFrame) -> DataFrame:
 
 
 def weekly_grid(positions: DataFrame, mapping: IndustryMapping) -> DataFrame:
-    """Each group's ``total_pnl`` per week, with 0 for the empty weeks in its simulation's span.
+    """Each group's ``total_pnl`` per week, with 0 for the empty weeks in its simulation's span."""
+    week = week_end().alias("traded")
+    return _without_gaps(mapping.aggregate_by_group(positions, [week], [total_pnl()]))
+
+
+def weekly_grid_of_groups(group_pnl: DataFrame) -> DataFrame:
+    """The same grid from the daily P&L of the groups."""
+    weeks = group_pnl.groupBy(*GROUP, week_end().alias("traded"))
+    return _without_gaps(weeks.agg(total("total_pnl").alias("total_pnl")))
+
+
+def _without_gaps(weeks: DataFrame) -> DataFrame:
+    """Fill the grid without a join.
 
     Every week with rows also emits the empty weeks after it, and a group's first such week those
-    before it, so the grid is filled without a join.
+    before it.
     """
     simulation = Window.partitionBy("simulation")
     group = Window.partitionBy(GROUP).orderBy("traded")
     traded = F.col("traded")
-    weeks = mapping.aggregate_by_group(positions, [week_end().alias("traded")], [total_pnl()])
     spans = weeks.withColumns(
         {"first": F.min(traded).over(simulation), "last": F.max(traded).over(simulation)}
     ).withColumns(

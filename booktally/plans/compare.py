@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booktally.operators import attribution, comparison, matrices
@@ -14,10 +14,10 @@ from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import ALL_TIME, Periods
 from booktally.storage.comparisons import ComparisonStore
 from booktally.storage.documents import Documents
-from booktally.storage.keyed import KeyedTable
 from booktally.storage.results import ResultStore
+from booktally.storage.simulations import store_overview
 
-_MATRIX_FOLDERS = "period string, group_level string, metric string, comparison_id bigint"
+_MATRIX_FOLDERS = "period string, comparison_id bigint"
 
 
 class ComparisonRun(NamedTuple):
@@ -56,33 +56,46 @@ def compare_periods(
     listed = comparisons.select("simulation").distinct()
     totals, performance = concurrently(
         spark,
-        lambda: materialize(source.daily_totals(listed)),
+        partial(source.daily_totals, listed),
         partial(_group_performance, source, listed, periods),
     )
-    left_out = comparison.skipped_entries(comparisons, totals)
-    skipped = KeyedTable(
-        spark, f"{output}/skipped_entries", left_out.schema.toDDL(), ["comparison_id"]
-    )
-    compared, _ = concurrently(
+    entries = materialize(comparison.judged_entries(comparisons, totals))
+    left_out = entries.dropna(subset="reason")
+    compared, skipped = concurrently(
         spark,
-        partial(comparison_results, comparisons, totals, performance, periods),
-        partial(skipped.replace, left_out),
+        partial(comparison_results, entries, totals, performance, periods),
+        partial(store_overview, f"{output}/skipped_entries", left_out, None, "csv"),
     )
     store.replace(compared, periods)
-    return ComparisonRun(store, skipped.read())
+    return ComparisonRun(store, skipped)
 
 
 def export_matrices(cells: DataFrame, output: str) -> None:
-    """Write a file ``{group: {simulation: value}}`` per comparison, period, level and metric."""
-    texts = matrices.nested(cells).withColumn("text", F.to_json("matrix"))
-    Documents(cells.sparkSession, output, _MATRIX_FOLDERS).replace(texts)
+    """Write ``{group: {simulation: value}}`` to ``<level>_<metric>.json``, a line per group.
+
+    There is a folder for each period and comparison.
+    """
+    in_order = Window.partitionBy(*matrices.MATRIX, "metric").orderBy("group_label")
+    line = F.concat(
+        F.when(F.lag("group_label").over(in_order).isNull(), "{\n  ").otherwise("  "),
+        F.regexp_extract(F.to_json("matrix"), r"(?s)\A\{(.*)\}\z", 1),
+        F.when(F.lead("group_label").over(in_order).isNull(), "\n}").otherwise(","),
+    )
+    name = F.format_string("%s_%s.json", "group_level", "metric")
+    pieces = matrices.nested(cells).withColumns({"file_name": name, "text": line})
+    Documents(cells.sparkSession, output, _MATRIX_FOLDERS).replace(pieces, ["group_label"])
 
 
 def read_exported_matrices(spark: SparkSession, location: str) -> DataFrame:
-    """The cells of the exported JSON files."""
-    documents = Documents(spark, location, _MATRIX_FOLDERS).read()
-    matrix = F.from_json("document", "map<string,map<string,double>>")
-    return matrices.flattened(documents.withColumn("matrix", matrix))
+    """The cells of the exported JSON files, which are parsed a group at a time."""
+    group = F.concat(F.lit("{"), F.rtrim(F.col("line"), F.lit(",")), F.lit("}"))
+    columns = {
+        "group_level": F.substring_index("file_name", "_", 1),
+        "metric": F.regexp_extract("file_name", r"_(.+)\.json", 1),
+        "matrix": F.from_json(group, "map<string,map<string,double>>", {"mode": "FAILFAST"}),
+    }
+    lines = Documents(spark, location, _MATRIX_FOLDERS).read_lines()
+    return matrices.flattened(lines.where(F.col("line").contains('"')).withColumns(columns))
 
 
 def _group_performance(source: ResultStore, listed: DataFrame, periods: Periods) -> DataFrame:

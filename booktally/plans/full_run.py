@@ -1,4 +1,4 @@
-"""All five steps in one unattended run, from raw files to reports."""
+"""All steps in one unattended run, from raw files to reports."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from booktally.operators import leaders, risk
 from booktally.plans.analyze import analyze_combined
+from booktally.plans.charts import store_comparison_charts, store_simulation_charts
 from booktally.plans.combine import combine_position_files
 from booktally.plans.compare import compare_periods
 from booktally.plans.insights import report_comparisons
@@ -16,7 +17,7 @@ from booktally.plans.report import report_simulations
 from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import WHOLE_HISTORY, Periods
 from booktally.sources.inputs import Inputs
-from booktally.storage.simulations import store_report
+from booktally.storage.simulations import store_overview
 
 _LOAD_COUNTS = ["files_loaded", "files_rejected", "position_rows", "trading_days"]
 _FIGURES = ["total_pnl", "sharpe_ratio", "max_drawdown"]
@@ -32,7 +33,7 @@ def run_analysis(
     year: int | None = None,
     all_years: bool = False,
     documents: bool = True,
-    layout: str = "auto",
+    layout: str = "parquet",
 ) -> DataFrame:
     """Load, analyse and report on the simulations, and return how each of them fared.
 
@@ -42,7 +43,8 @@ def run_analysis(
     output, so running again, also after a stop, gives the same result.
     """
     spark = inputs.spark
-    load = combine_position_files(inputs, simulations, output, layout)
+    location = comparison_output or f"{output}/comparison"
+    load = combine_position_files(inputs, simulations, output, layout, [location])
     store = analyze_combined(spark, output, simulations, layout=layout)
 
     def compare_and_count() -> DataFrame:
@@ -50,16 +52,20 @@ def run_analysis(
             zeros = (F.lit(0).cast("long").alias(name) for name in _COMPARISON_COUNTS)
             return simulations.select("simulation", *zeros)
         periods = Periods(whole_history=True, year=year, all_years=all_years)
-        location = comparison_output or f"{output}/comparison"
         run = compare_periods(compare, output, location, periods)
-        report_comparisons(spark, location, f"{location}/report", periods, documents)
+        concurrently(
+            spark,
+            partial(report_comparisons, spark, location, f"{location}/report", periods, documents),
+            partial(store_comparison_charts, spark, output, location, periods),
+        )
         return _comparison_record(run.store.standings(WHOLE_HISTORY))
 
-    record, metrics, _ = concurrently(
+    record, metrics, *_ = concurrently(
         spark,
         compare_and_count,
         lambda: materialize(risk.risk_metrics(store.daily_totals(simulations))),
-        partial(report_simulations, spark, output, simulations, documents),
+        partial(report_simulations, spark, output, simulations, documents, layout),
+        partial(store_simulation_charts, spark, output, simulations, layout),
     )
     status = (
         simulations.join(load.file_counts, "simulation", "left")
@@ -69,7 +75,7 @@ def run_analysis(
         .withColumn("status", F.when(F.col("trading_days") > 0, "ok").otherwise("no_data"))
         .select("simulation", "status", *_LOAD_COUNTS, *_FIGURES, *_COMPARISON_COUNTS)
     )
-    return store_report(f"{output}/run_status", status, simulations)
+    return store_overview(f"{output}/run_status", status, simulations, layout)
 
 
 def _comparison_record(standings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from booktally.functions.numbers import total
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
 from booktally.sources.inputs import Inputs
+from booktally.sources.position_files import note_among_extras
 from booktally.storage.keyed import KeyedTable
 
 
@@ -23,11 +24,10 @@ def merge_files(inputs: Inputs, simulations: DataFrame, history: str) -> DataFra
     table = KeyedTable(inputs.spark, history, schemas.POSITIONS, key=DAY)
     if not table.exists() and "positions" in inputs.locations:
         table.replace(inputs.positions)
-    intake = Intake(inputs.position_files, simulations)
+    intake = Intake(inputs.deliveries(history), simulations)
     before = table.read()
-    extras = F.col("extras")
     rows = intake.positions().withColumns(
-        {"note": F.coalesce(extras["note"], extras["Note"]), "received_at": F.col("modified_at")}
+        {"note": note_among_extras(), "received_at": F.col("modified_at")}
     )
     table.upsert(rows, keys=intake.days())
     return _describe_days(before, table.read(), intake.days())

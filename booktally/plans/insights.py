@@ -15,7 +15,7 @@ from booktally.reports.comparison_facts import (
     ComparisonResults,
     comparison_insights,
 )
-from booktally.reports.layout import PIECE_ORDER
+from booktally.reports.layout import PIECE_ORDER, as_files
 from booktally.scaling.execution import concurrently, materialize_all
 from booktally.scope import Periods
 from booktally.storage.comparisons import COMPARISON_SCHEMAS, ComparisonStore
@@ -73,9 +73,10 @@ def write_comparison_documents(
     output: str,
     periods: Periods | None = None,
 ) -> Documents:
-    """Replace the periods' reports in ``<output>/format=../period=../comparison_id=..``."""
-    folders = "format string, period string, comparison_id bigint"
+    """Replace the periods' reports in ``<output>/period=../comparison_id=..``."""
+    folders = "period string, comparison_id bigint"
     documents = Documents(results.standings.sparkSession, output, folders)
     earlier = None if periods is None else documents.read().where(periods.covers(F.col("period")))
-    documents.replace(comparison_documents(results, insights), PIECE_ORDER, earlier)
+    pieces = as_files(comparison_documents(results, insights), "comparison_report")
+    documents.replace(pieces, PIECE_ORDER, earlier)
     return documents

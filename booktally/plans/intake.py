@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from booktally import schemas
 from booktally.functions import csv_text
+from booktally.functions.filenames import file_prefix
 from booktally.operators.attribution import DAY
 from booktally.scaling.execution import materialize
-from booktally.scaling.joins import fan_out_join
+from booktally.scaling.joins import fan_out_join, lookup_join
 from booktally.scope import Selection, only
 from booktally.sources import position_files
 from booktally.sources.position_files import FILE_KEY
@@ -17,14 +18,26 @@ from booktally.storage.keyed import KeyedTable
 
 
 class Intake:
-    """The current version of every delivered file, and the simulations that own it."""
+    """The current version of the simulations' files and of all misnamed ones, and their owners.
+
+    Versions and owners are settled by names and times. So no other simulation's file, and no
+    overwritten version, is parsed or stored.
+    """
 
     def __init__(self, deliveries: DataFrame, simulations: DataFrame):
+        versions = position_files.current_versions(deliveries)
+        owned = materialize(position_files.assign_owners(versions, simulations))
+        wanted = owned.select("file_id", F.lit(True).alias("is_owned")).distinct()
+        relevant = lookup_join(deliveries, wanted, ["file_id"], "left", spread_by=FILE_KEY).where(
+            F.col("is_owned") | file_prefix(F.col("filename")).isNull()
+        )
         data_lines = F.array_size(csv_text.lines(F.col("csv_text"))) - 1
         self.files = materialize(
-            position_files.current_files(deliveries).withColumn("line_count", data_lines)
+            position_files.current_files(relevant).withColumn("line_count", data_lines)
         )
-        self.owners = materialize(position_files.assign_owners(self.files, simulations))
+        verdicts = self.files.select(*FILE_KEY, "reason", "line_count")
+        self.owners = lookup_join(owned, verdicts, FILE_KEY, spread_by=["simulation"])
+        self._claims = owned.select("simulation", *FILE_KEY)
 
     def days(self) -> DataFrame:
         """The simulation days that have a sound file, be it only a header."""
@@ -38,8 +51,8 @@ class Intake:
 
     def positions(self, simulations: Selection = None) -> DataFrame:
         """The data lines of the sound files, once for each owner."""
-        owned = only(position_files.sound(self.owners), simulations).select("simulation", *FILE_KEY)
-        texts = self.files.select(*FILE_KEY, "trade_date", "modified_at", "csv_text")
+        owned, sound = only(self._claims, simulations), position_files.sound(self.files)
+        texts = sound.select(*FILE_KEY, "trade_date", "modified_at", "csv_text")
         return position_files.position_lines(
             fan_out_join(owned, texts, FILE_KEY, spread_by=["simulation"])
         )

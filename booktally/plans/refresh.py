@@ -11,10 +11,11 @@ from booktally.functions.dates import so_far
 from booktally.operators import attribution
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
-from booktally.scaling.execution import concurrently, materialize
+from booktally.scaling.execution import concurrently, materialize, materialize_all
 from booktally.scaling.joins import lookup_join
 from booktally.scope import only
 from booktally.sources.inputs import Inputs
+from booktally.storage.keyed import KeyedTable
 from booktally.storage.results import ResultStore
 
 # A day's total counts as restated when it moves by more than half a cent.
@@ -27,15 +28,24 @@ def refresh_results(inputs: Inputs, simulations: DataFrame, results: str) -> Dat
     A file replaces its simulation's whole day, and one with only a header removes the day. Stored
     combined positions, if there are any, change along with the results. A simulation is touched
     only if it has sound files, and they aren't those that its last refresh applied.
+
+    The daily rows that are about to change are first saved under ``<results>/before_refresh``. If a
+    refresh stops, the next one starts from those, so it loses no earlier delivery and still reports
+    the change in full.
     """
-    store = ResultStore(inputs.spark, results)
-    intake, old_totals = concurrently(
-        inputs.spark,
-        partial(Intake, inputs.position_files, simulations),
-        lambda: materialize(store.daily_totals()),
+    spark, store = inputs.spark, ResultStore(inputs.spark, results)
+    intake, stored = concurrently(
+        spark, partial(Intake, inputs.deliveries(results), simulations), store.group_days
     )
-    touched = materialize(
-        intake.fingerprints().join(store.finished(), ["simulation", "files_applied"], "left_anti")
+    saved = KeyedTable(spark, f"{results}/before_refresh", stored.schema.toDDL(), ["simulation"])
+    stopped = store.half_refreshed().select("simulation")
+    days_of_stopped = only(saved.read(), stopped)
+    old_totals, touched = materialize_all(
+        store.daily_totals().unionByName(attribution.totals_of_groups(days_of_stopped)),
+        intake.fingerprints()
+        .join(store.finished(), ["simulation", "files_applied"], "left_anti")
+        .join(stopped, "simulation", "full")
+        .fillna({"files_applied": 0}),
     )
     if touched.isEmpty():
         return daily_changes(old_totals, old_totals)
@@ -44,13 +54,26 @@ def refresh_results(inputs: Inputs, simulations: DataFrame, results: str) -> Dat
         kept = lookup_join(old, intake.days(), DAY, "left_anti", spread_by=[spread_by])
         return kept.unionByName(new, allowMissingColumns=True)
 
+    old_days = only(stored, touched).unionByName(days_of_stopped)
+    unfinished = touched.join(store.finished(), "simulation", "left_anti")
+    unanalysed = unfinished.join(stopped, "simulation", "left_anti")
+    if "positions" in inputs.locations and not store.has_combined() and not unanalysed.isEmpty():
+        recomputed = attribution.group_days(only(inputs.positions, unanalysed), inputs.mapping)
+        old_days = old_days.unionByName(recomputed, allowMissingColumns=True)
+    saved.replace(old_days)
+    store.mark(touched, finished=False)
+
     delivered = intake.positions(touched)
+    new_days = attribution.group_days(delivered, inputs.mapping)
+    old_days = saved.read().select(new_days.columns)
     if store.has_combined():
         enriched = inputs.mapping.enrich(delivered)
         combined = materialize(with_new_days(store.combined(touched), enriched, "rsymbol"))
         store.replace_combined(combined, touched)
-    new_days = attribution.group_days(delivered, inputs.mapping)
-    old_days = _group_days_so_far(inputs, store, touched).select(new_days.columns)
+        # After a stop, the combined positions may be ahead of the saved rows.
+        old_days = old_days.join(unfinished, "simulation", "left_anti").unionByName(
+            attribution.group_days_of_enriched(only(combined, unfinished))
+        )
     store.replace_results(with_new_days(old_days, new_days, "group_label"), touched)
     return daily_changes(old_totals, store.daily_totals())
 
@@ -70,16 +93,3 @@ def daily_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
         .join(new_totals.withColumnRenamed("total_pnl", "new_pnl"), DAY, "full")
         .withColumns({"change_type": change, "cumulative_pnl": running})
     )
-
-
-def _group_days_so_far(inputs: Inputs, store: ResultStore, simulations: DataFrame) -> DataFrame:
-    """The stored daily rows. Positions are read only where those are missing or half written."""
-    stored = store.group_days(simulations)
-    unfinished = simulations.join(store.finished(), "simulation", "left_anti")
-    if unfinished.isEmpty():
-        return stored
-    if store.has_combined():
-        recomputed = attribution.group_days_of_enriched(store.combined(unfinished))
-    else:
-        recomputed = attribution.group_days(only(inputs.positions, unfinished), inputs.mapping)
-    return stored.unionByName(recomputed, allowMissingColumns=True)

@@ -21,7 +21,7 @@ def skipped_comparison_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list entries that no comparison uses, such as mistyped names, each with the reason."""
     inputs = Inputs(spark, data_dir)
     with_data = materialize(_period_totals(inputs).select("simulation").distinct())
-    return comparison.skipped_entries(inputs.comparisons, with_data)
+    return comparison.judged_entries(inputs.comparisons, with_data).dropna(subset="reason")
 
 
 def comparison_years(spark: SparkSession, data_dir: str) -> DataFrame:

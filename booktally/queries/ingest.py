@@ -15,7 +15,7 @@ from booktally.sources.inputs import Inputs
 def resolve_simulation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each simulation owns, by its own prefix or else by its fallback."""
     inputs = Inputs(spark, data_dir)
-    files = position_files.current_files(inputs.position_files)
+    files = position_files.current_versions(inputs.position_files)
     return position_files.assign_owners(files, inputs.simulations).select(
         "simulation", "filename", "file_id", "versions", "trade_date", "used_fallback"
     )

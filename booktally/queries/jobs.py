@@ -17,6 +17,7 @@ from booktally.reports.comparison_facts import (
     comparison_insights,
     comparison_results,
 )
+from booktally.reports.layout import format_of_file
 from booktally.reports.simulation_facts import SimulationFacts, simulation_facts
 from booktally.scaling.execution import concurrently, materialize, materialize_all, work_folder
 from booktally.scope import Periods
@@ -37,7 +38,7 @@ def simulation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, results = Inputs(spark, data_dir), work_folder(spark, "report")
     concurrently(
         spark,
-        partial(combine.combine_position_history, inputs, results, layout="auto"),
+        partial(combine.combine_position_history, inputs, results, layout="parquet"),
         partial(analyze.analyze_positions, inputs, results),
     )
     return report.report_simulations(spark, results, documents=False).executive_summary
@@ -78,7 +79,6 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "run"),
         compare=inputs.comparisons,
         all_years=True,
-        documents=False,
     )
 
 
@@ -109,15 +109,15 @@ def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
     periods = Periods(whole_history=True, all_years=True)
     days = materialize(attribution.group_pnl(inputs.positions, inputs.mapping))
     results = comparison_results(
-        inputs.comparisons,
-        materialize(attribution.totals_of_groups(days)),
+        materialize(comparison.judged_entries(inputs.comparisons, days)),
+        attribution.totals_of_groups(days),
         attribution.group_performance(periods.split(days), ["period"]),
         periods,
     )
     results = ComparisonResults(*materialize_all(*results))
     found = ComparisonInsights(*materialize_all(*comparison_insights(results)))
     documents = insights.write_comparison_documents(results, found, output)
-    return documents.read().select("comparison_id", "period", "format", "document")
+    return documents.read().select("comparison_id", "period", format_of_file(), "document")
 
 
 def _compared(

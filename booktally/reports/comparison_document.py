@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktally.functions.text import decimal, money, percentage, plain, sentence
 from booktally.operators.comparison import SCOPE
 from booktally.operators.taxonomy import LEVELS
 from booktally.reports.comparison_facts import ComparisonInsights, ComparisonResults
-from booktally.reports.layout import Section, bullets, render, statements, table
+from booktally.reports.layout import Section, bullets, grid, render, statements, table
+from booktally.scaling.ranking import first_rows
 from booktally.scope import ALL_TIME
 
+# A report ranks this many pairs, which is all of them up to 32 members. The stored tables of
+# differences and correlations have every pair.
+TOP_PAIRS = 500
+
 
 def comparison_documents(results: ComparisonResults, insights: ComparisonInsights) -> DataFrame:
     """The pieces of the report of every comparison and period, in Markdown and in HTML."""
@@ -19,6 +24,7 @@ def comparison_documents(results: ComparisonResults, insights: ComparisonInsight
         _insights(insights),
         _recommendations(insights),
         _standings(results.standings),
+        _risk_leaders(insights.risk_leaders),
         _differences(insights.pairwise_differences),
         _correlations(results.correlations),
     ]
@@ -27,7 +33,10 @@ def comparison_documents(results: ComparisonResults, insights: ComparisonInsight
         sections += [
             _divergences(insights.top_divergences.where(at_level), level),
             _best_ratios(insights.sharpe_extremes.where(at_level), level),
-            _matrix(results.cells.where(at_level), level),
+            _matrix(results.cells.where(at_level), level, "P&L", money("total_pnl")),
+            _matrix(
+                results.cells.where(at_level), level, "Sharpe ratio", decimal("sharpe_ratio", 3)
+            ),
         ]
     period = F.when(F.col("period") == ALL_TIME, "whole history").otherwise(F.col("period"))
     title = sentence("Comparison %s, %s", "comparison_id", period)
@@ -76,6 +85,7 @@ def _recommendations(insights: ComparisonInsights) -> Section:
     widest = insights.group_spreads.where(
         (F.col("metric") == "total_pnl") & (F.col("spread_rank") == 1)
     )
+    leaders = insights.risk_leaders.where(F.col("best_value") != F.col("worst_value"))
     return bullets(
         "Recommendations",
         statements(
@@ -89,6 +99,22 @@ def _recommendations(insights: ComparisonInsights) -> Section:
                 F.col("pnl_range") > 0, sentence("Review why %s fell behind.", "worst_simulation")
             ),
         ),
+        statements(
+            leaders.where(F.col("metric") == "win_rate"),
+            sentence(
+                "For the most winning days, choose %s (%s).",
+                "best_simulation",
+                percentage("best_value"),
+            ),
+        ),
+        statements(
+            leaders.where(F.col("metric") == "max_drawdown"),
+            sentence(
+                "For the shallowest drawdown, choose %s (%s).",
+                "best_simulation",
+                money("best_value"),
+            ),
+        ),
         statements(
             balanced,
             sentence(
@@ -135,30 +161,56 @@ def _standings(standings: DataFrame) -> Section:
     )
 
 
+def _risk_leaders(leaders: DataFrame) -> Section:
+    metric = F.col("metric")
+
+    def shown(value: str) -> Column:
+        ratio = F.when(metric == "sharpe_ratio", decimal(value, 3))
+        return ratio.when(metric == "win_rate", percentage(value)).otherwise(money(value))
+
+    return table(
+        "Best and worst on each measure of risk",
+        leaders,
+        {
+            "Measure": F.replace(metric, F.lit("_"), F.lit(" ")),
+            "Best": plain("best_simulation"),
+            "Best value": shown("best_value"),
+            "Worst": plain("worst_simulation"),
+            "Worst value": shown("worst_value"),
+        },
+        ["metric"],
+    )
+
+
+def _top_pairs(pairs: DataFrame, figure: str) -> DataFrame:
+    order = [F.abs(figure).desc_nulls_last(), "list_order_a", "list_order_b"]
+    return first_rows(pairs, SCOPE, order, TOP_PAIRS, "pair_rank")
+
+
 def _differences(differences: DataFrame) -> Section:
     return table(
-        "Differences in total P&L",
-        differences,
+        "Largest differences in total P&L",
+        _top_pairs(differences, "difference"),
         {
             "Pair": plain("pair_label"),
             "Difference": money("difference"),
             "Relative": percentage("percentage"),
         },
-        ["list_order_a", "list_order_b"],
+        ["pair_rank"],
     )
 
 
 def _correlations(correlations: DataFrame) -> Section:
     return table(
-        "Correlation of daily P&L",
-        correlations,
+        "Strongest correlations of daily P&L",
+        _top_pairs(correlations, "correlation"),
         {
             "Pair": plain("pair_label"),
             "Correlation": decimal("correlation", 3),
             "Strength": plain("strength"),
             "Common days": decimal("common_days"),
         },
-        ["list_order_a", "list_order_b"],
+        ["pair_rank"],
     )
 
 
@@ -192,15 +244,13 @@ def _best_ratios(extremes: DataFrame, level: str) -> Section:
     )
 
 
-def _matrix(cells: DataFrame, level: str) -> Section:
-    return table(
-        f"All results by {level}",
-        cells,
-        {
-            level.capitalize(): plain("group_label"),
-            "Simulation": plain("simulation"),
-            "P&L": money("total_pnl"),
-            "Annualised Sharpe": decimal("sharpe_ratio", 3),
-        },
-        ["group_label", "list_order"],
+def _matrix(cells: DataFrame, level: str, metric: str, text: Column) -> Section:
+    """A line per group, with the members side by side."""
+    laid_out = cells.select(
+        *SCOPE,
+        F.col("group_label").alias("row_name"),
+        F.col("simulation").alias("column_name"),
+        F.col("list_order").alias("column_order"),
+        text.alias("text"),
     )
+    return grid(f"{metric} by {level} and simulation", laid_out, SCOPE, level.capitalize())

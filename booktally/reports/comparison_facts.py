@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booktally.operators import comparison, correlation, leaders, matrices
-from booktally.operators.alignment import Alignment
+from booktally.operators.alignment import Alignment, pnl_by_date
 from booktally.operators.risk import risk_metrics
 from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import Periods
@@ -40,22 +40,22 @@ class ComparisonInsights(NamedTuple):
 
 
 def comparison_results(
-    comparisons: DataFrame, totals: DataFrame, performance: DataFrame, periods: Periods
+    entries: DataFrame, totals: DataFrame, performance: DataFrame, periods: Periods
 ) -> ComparisonResults:
-    """Compare the lists over the periods.
+    """Compare the lists, given as their ``judged_entries``, over the periods.
 
-    ``totals`` are the daily totals of the whole history, materialized because they are read often.
-    ``performance`` is that of the groups in each of the periods.
+    ``totals`` are the daily totals of the whole history, and ``performance`` is that of the groups
+    in each of the periods. Each is read once.
     """
-    period_totals = periods.split(totals)
-    members = materialize(comparison.members(comparisons, totals.select("simulation").distinct()))
+    members = entries.where(F.col("reason").isNull()).drop("reason")
 
     def of_members(figures: DataFrame) -> DataFrame:
         return materialize(comparison.with_figures(members, figures))
 
     def by_totals() -> tuple[DataFrame, DataFrame]:
-        standings = of_members(risk_metrics(period_totals, ["period"]))
-        return standings, correlation.member_correlations(Alignment(standings, period_totals))
+        figures = materialize(risk_metrics(periods.split(totals), ["period"], [pnl_by_date()]))
+        standings = of_members(figures.drop("pnl_by_date"))
+        return standings, correlation.member_correlations(Alignment(standings, figures))
 
     def by_groups() -> DataFrame:
         return matrices.filled_cells(of_members(matrices.groups_by_label(performance)))

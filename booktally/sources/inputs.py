@@ -65,9 +65,19 @@ class Inputs:
     @cached_property
     def position_files(self) -> DataFrame:
         """Every delivery of a daily position file, with its text."""
+        return self.deliveries()
+
+    def deliveries(self, *outputs: str) -> DataFrame:
+        """The same, listed afresh.
+
+        In a tree of folders every file counts, so that a misnamed one gets reported. The exceptions
+        are mapping files, the other inputs, and the ``outputs`` that a job keeps in that tree.
+        """
         if self._is_parquet("position_files"):
             return self._parquet("position_files", schemas.POSITION_FILES)
-        return scan_files(self.spark, self.location("position_files"), "[eE][pP][oO][sS]*")
+        others = [*self.locations.values(), *outputs]
+        files = scan_files(self.spark, self.location("position_files"), except_for=others)
+        return files.where(files["filename"] != industry_files.MAPPING_FILENAME)
 
     @cached_property
     def industry(self) -> DataFrame:

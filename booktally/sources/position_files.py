@@ -27,6 +27,11 @@ def version_order() -> Column:
     return F.struct("modified_at", "file_id")
 
 
+def current_versions(deliveries: DataFrame) -> DataFrame:
+    """``current_files`` as far as names and times tell, without reading any text."""
+    return current_files(deliveries).drop("csv_text", "reason", "rejected_text")
+
+
 def current_files(deliveries: DataFrame) -> DataFrame:
     """The current version of each file, judged. It counts even if an older one was better.
 
@@ -93,6 +98,11 @@ def position_lines(sound_files: DataFrame) -> DataFrame:
     )
 
 
+def note_among_extras() -> Column:
+    """The free-text note of a loaded line, whose header files spell in either case."""
+    return F.coalesce(F.col("extras")["note"], F.col("extras")["Note"])
+
+
 def column_drift(sound_files: DataFrame) -> DataFrame:
     """Per folder and column name: the files that have or lack it, and the cells filled or null."""
     files = split_texts(sound_files.select("folder", "csv_text"))

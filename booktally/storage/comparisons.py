@@ -46,7 +46,7 @@ class ComparisonStore:
         self.root = root
 
     def table(self, name: str) -> PeriodTable:
-        """One of the tables. ``matrices`` has a line of JSON per comparison, level and metric."""
+        """One of the tables. ``matrices`` has a line of JSON per group of each matrix."""
         file_format = "json" if name == "matrices" else "csv"
         return PeriodTable(self.spark, f"{self.root}/{name}", COMPARISON_SCHEMAS[name], file_format)
 

@@ -2,7 +2,7 @@
 
 Writing uses Spark's dynamic partition overwrite: a run replaces the folders it has rows for and
 leaves all others alone. That alone would keep the old rows of a simulation or period that now has
-none, so such a folder is overwritten with one blank row, which reading skips.
+none, so such a folder is then overwritten with a file that has a header and no rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from booktally import filesystem
 from booktally.frames import local_frame
+from booktally.scaling.execution import materialize
 from booktally.scope import Periods
 
 # CSV that may hold line breaks can't be split, so one file must stay a fair task for its reader.
@@ -23,10 +24,10 @@ MAX_ROWS_PER_FILE = 2_000_000
 
 # Options under which any text comes back unchanged, and empty text stays apart from null.
 _CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 }
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\0no value\0"}
 }
 
@@ -34,7 +35,7 @@ Scope = TypeVar("Scope")
 
 
 class FolderTable(ABC, Generic[Scope]):
-    """A table whose folders are replaced one by one. Its first column is never null."""
+    """A table whose folders are replaced one by one."""
 
     partition_column: str
 
@@ -49,33 +50,43 @@ class FolderTable(ABC, Generic[Scope]):
         """Whether the table was ever written."""
         return filesystem.exists(self.spark, self.path)
 
-    def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Make ``rows`` all that is stored for ``scope``; everything else stays untouched."""
-        columns = [*self.fields.names, self.partition_column]
-        rows = self._with_partition(rows).select(columns)
-        if self.exists():
-            stored = self._stored(scope).select(self.partition_column).distinct()
-            written = rows.select(self.partition_column).distinct()
-            emptied = stored.join(written, self.partition_column, "left_anti")
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
-        self._distribute(rows).write.save(
+    def replace(self, rows: DataFrame, scope: Scope, grouped: bool = False) -> None:
+        """Make ``rows`` all that is stored for ``scope``; everything else stays untouched.
+
+        Pass ``grouped`` if each folder's rows lie together already, which saves a shuffle.
+        """
+        rows = self._with_partition(rows).select(*self.fields.names, self.partition_column)
+        options = {"mode": "overwrite", **WRITE_OPTIONS.get(self.file_format, {})}
+        old_files = materialize(self._folders_in(self._files(), scope)) if self.exists() else None
+        (rows if grouped else self._distribute(rows)).write.save(
             self.path,
             self.file_format,
-            mode="overwrite",
             partitionBy=self.partition_column,
             partitionOverwriteMode="dynamic",
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
-            **_WRITE_OPTIONS.get(self.file_format, {}),
+            **options,
         )
-
-    def _stored(self, scope: Scope) -> DataFrame:
-        """The rows in scope with their partition column; none if the table was never written."""
+        if old_files is None:
+            return
+        not_replaced = old_files.join(self._files(), old_files.columns, "left_semi")
+        no_rows = local_frame(self.spark, [], self.schema)
+        for (folder,) in not_replaced.select(self.partition_column).distinct().toLocalIterator():
+            location = f"{self.path}/{self.partition_column}={folder}"
+            no_rows.write.save(location, self.file_format, **options)
+
+    def _files(self) -> DataFrame:
+        """The ``path`` and the partition of each stored file. No file is opened."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("path", rf"/{self.partition_column}=([^/]+)/[^/]+\z", 1)
+        return files.where(folder != "").select("path", folder.alias(self.partition_column))
+
+    def _stored(self) -> DataFrame:
+        """The rows with their partition column; none if the table was never written."""
         schema = f"{self.schema}, {self.partition_column} string"
-        rows = self._scan(schema) if self.exists() else local_frame(self.spark, [], schema)
-        return self._narrow(rows.where(F.col(self.fields.names[0]).isNotNull()), scope)
+        return self._scan(schema) if self.exists() else local_frame(self.spark, [], schema)
 
     def _scan(self, schema: str | StructType) -> DataFrame:
-        options = _READ_OPTIONS.get(self.file_format, {})
+        options = READ_OPTIONS.get(self.file_format, {})
         return self.spark.read.load(self.path, self.file_format, schema, **options)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -86,8 +97,8 @@ class FolderTable(ABC, Generic[Scope]):
         return rows.hint("rebalance", self.partition_column)
 
     @abstractmethod
-    def _narrow(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        """The rows that belong to the scope."""
+    def _folders_in(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """The rows whose partition belongs to the scope."""
 
 
 class PeriodTable(FolderTable[Periods | None]):
@@ -100,9 +111,9 @@ class PeriodTable(FolderTable[Periods | None]):
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The stored rows and their ``period``. A value that doesn't fit its type is null."""
-        return self._stored(periods)
+        return self._folders_in(self._stored(), periods).dropna(subset=self.fields.names[0])
 
-    def _narrow(self, rows: DataFrame, scope: Periods | None) -> DataFrame:
+    def _folders_in(self, rows: DataFrame, scope: Periods | None) -> DataFrame:
         return rows if scope is None else rows.where(scope.covers(F.col("period")))
 
     def _scan(self, schema: str | StructType) -> DataFrame:

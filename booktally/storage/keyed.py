@@ -3,7 +3,7 @@
 Late and corrected data touches a few keys all over a long history. Rewriting partitions for that
 would cost far more than the change, and could lose rows if it stopped halfway. So each write adds
 a numbered folder, which counts only once Spark has marked it complete, and reading takes each key
-from the newest folder that has it. Nothing is ever overwritten or deleted.
+from the newest folder that has it. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -67,6 +67,7 @@ class KeyedTable:
         self.key = list(key)
         self.sort_by = list(sort_by)
         self.compact_after = compact_after
+        self._own_folders: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -102,7 +103,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        version = self._next_version() if version is None else version
+        version = self.next_version() if version is None else version
         columns = [
             F.col(name).alias(name, metadata={"key": name in self.key}) for name in self.columns
         ]
@@ -115,7 +116,7 @@ class KeyedTable:
 
         A key that is only in ``keys`` is left without rows. Changed keys must not hold nulls.
         """
-        version = self._next_version() if version is None else version
+        version = self.next_version() if version is None else version
         earlier = self._current(before=version)
         if not earlier:
             self.replace(rows, version)
@@ -138,18 +139,26 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may delete: no read, and no replayed batch, needs them."""
-        needed = self._current(before=self._next_version() - 1)
+        needed = self._current(before=self.next_version() - 1)
         attempts = _attempted_writes(self.spark, self.path)
         return [write.folder for write in attempts if needed and write < needed[-1]]
 
-    def _begin(self, version: int, is_snapshot: bool) -> _Write:
-        name = f"{version:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
-        return _Write(version, is_snapshot, f"{self.path}/{name}")
+    def retire(self) -> None:
+        """Remove the superseded folders that this very object wrote. Earlier reads then fail."""
+        for folder in self._own_folders.intersection(self.superseded()):
+            filesystem.remove(self.spark, folder)
+            self._own_folders.remove(folder)
 
-    def _next_version(self) -> int:
+    def next_version(self) -> int:
+        """The version after the last complete write."""
         writes = self._current()
         return writes[0].version + 1 if writes else 0
 
+    def _begin(self, version: int, is_snapshot: bool) -> _Write:
+        name = f"{version:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
+        self._own_folders.add(f"{self.path}/{name}")
+        return _Write(version, is_snapshot, f"{self.path}/{name}")
+
     def _current(self, before: int | None = None) -> list[_Write]:
         return _current_writes(self.spark, self.path, before)
 

@@ -11,13 +11,9 @@ from booktally.operators import attribution
 from booktally.operators.taxonomy import LEVELS
 from booktally.scaling.execution import concurrently, materialize, spread
 from booktally.scope import Selection
+from booktally.sources.position_files import note_among_extras
 from booktally.storage.keyed import KeyedTable
-from booktally.storage.simulations import (
-    PackedTable,
-    SimulationFolders,
-    choose_layout,
-    simulation_table,
-)
+from booktally.storage.simulations import PackedTable, SimulationFolders, simulation_table
 
 # ``extras`` holds the unexpected columns of a position file as a JSON object.
 COMBINED_SCHEMA = (
@@ -50,29 +46,29 @@ class ResultStore:
 
     Five tables cannot be replaced in one step, so the ``progress`` table marks a simulation as
     unfinished before they change and as finished after. Readers see finished simulations only,
-    and a restarted analysis knows which ones to redo.
+    and a restarted analysis knows which ones to redo. The ``layout`` applies to new tables only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = "auto"):
+    def __init__(self, spark: SparkSession, root: str, layout: str = "parquet"):
         self.spark = spark
         self.root = root
         self.layout = layout
         self.progress = KeyedTable(spark, f"{root}/progress", _PROGRESS_SCHEMA, ["simulation"])
+        self._all_finished: dict[int, bool] = {}
 
-    def table(self, name: str, layout: str = "parquet") -> SimulationFolders | PackedTable:
-        """One of the result tables, finished or not. The layout counts only if it is new."""
-        location = f"{self.root}/{name}"
-        return simulation_table(self.spark, location, RESULT_SCHEMAS[name], layout, bounded=True)
+    def table(self, name: str) -> SimulationFolders | PackedTable:
+        """One of the result tables, finished or not."""
+        location, schema = f"{self.root}/{name}", RESULT_SCHEMAS[name]
+        return simulation_table(self.spark, location, schema, self.layout, bounded=True)
 
     def replace_combined(self, enriched: DataFrame, simulations: DataFrame) -> None:
         """Store positions with their mapping columns, from files or from the history."""
         has = enriched.columns
         optional = {
-            "note": F.col("note") if "note" in has else F.lit(None).cast("string"),
+            "note": F.col("note") if "note" in has else note_among_extras(),
             "extras": F.to_json("extras") if "extras" in has else F.lit("{}"),
         }
-        table = self._combined(choose_layout(self.layout, simulations))
-        table.replace(enriched.withColumns(optional), simulations)
+        self._combined().replace(enriched.withColumns(optional), simulations)
 
     def has_combined(self) -> bool:
         """Whether any combined positions are stored."""
@@ -90,18 +86,16 @@ class ResultStore:
 
         The daily rows are saved aside first, so they may come from the tables being replaced.
         """
-        days = materialize(group_days)
+        # One shuffle by simulation serves the running totals and the writes of the daily tables.
+        days = materialize(attribution.with_running_pnl(spread(group_days, "simulation")))
         tables = {"daily_total_pnl": attribution.totals_of_groups(days)}
         for level in LEVELS:
             at_level = days.where(F.col("group_level") == level)
-            # One shuffle by simulation serves both the running totals and the write.
-            daily = attribution.with_running_pnl(spread(at_level, "simulation"))
             summary = attribution.group_summary(at_level)
-            tables[f"{level}_daily_pnl"] = daily.withColumnRenamed("group_label", level)
+            tables[f"{level}_daily_pnl"] = at_level.withColumnRenamed("group_label", level)
             tables[f"{level}_summary"] = summary.withColumnRenamed("group_label", level)
-        layout = choose_layout(self.layout, simulations)
         writes = [
-            partial(self.table(name, layout).replace, rows, simulations)
+            partial(self.table(name).replace, rows, simulations, name.endswith("_daily_pnl"))
             for name, rows in tables.items()
         ]
         self.mark(simulations, finished=False)
@@ -118,13 +112,22 @@ class ResultStore:
         """The simulations whose stored results are whole, with their ``files_applied``."""
         return self.progress.read().where("finished").drop("finished")
 
+    def half_refreshed(self) -> DataFrame:
+        """The simulations whose last refresh stopped before their results were whole."""
+        return self.progress.read().where("NOT finished AND files_applied IS NOT NULL")
+
     def read(self, name: str, simulations: Selection = None) -> DataFrame:
         """The rows of a result table, without those of half-written simulations."""
         if not self.progress.exists():
             raise FileNotFoundError(f"No analysis is stored under {self.root}.")
         rows = self.table(name).read(simulations)
         unfinished = self.progress.read().where(~F.col("finished"))
-        return rows if unfinished.isEmpty() else rows.join(unfinished, "simulation", "left_anti")
+        version = self.progress.next_version()
+        if version not in self._all_finished:
+            self._all_finished[version] = unfinished.isEmpty()
+        if self._all_finished[version]:
+            return rows
+        return rows.join(unfinished, "simulation", "left_anti")
 
     def daily_totals(self, simulations: Selection = None) -> DataFrame:
         """The stored daily totals."""
@@ -153,9 +156,9 @@ class ResultStore:
             .agg(F.count("*").alias("stored_rows"), F.sum("total_pnl").alias("total_pnl"))
         )
 
-    def _combined(self, layout: str = "parquet") -> SimulationFolders | PackedTable:
+    def _combined(self) -> SimulationFolders | PackedTable:
         location = f"{self.root}/combined_positions"
-        return simulation_table(self.spark, location, COMBINED_SCHEMA, layout)
+        return simulation_table(self.spark, location, COMBINED_SCHEMA, self.layout)
 
     def _both_levels(self, kind: str, simulations: Selection) -> DataFrame:
         def at_level(level: str) -> DataFrame:

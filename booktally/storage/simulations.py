@@ -1,8 +1,8 @@
 """Tables whose rows are replaced one simulation at a time, in one of three layouts.
 
-``parquet`` and ``csv`` have a folder per simulation, which any tool can read. With very many
-simulations, making and listing those folders costs more than the data in them, so ``packed`` keeps
-all simulations in a few large files. ``auto`` chooses between ``parquet`` and ``packed``.
+``parquet`` and ``csv`` have a folder per simulation, however many there are, and any tool can read
+them. ``packed`` is for those who ask for it: it keeps all simulations in a few large files, which
+are cheaper to write and to list, but which only ``KeyedTable`` reads right.
 """
 
 from __future__ import annotations
@@ -12,23 +12,13 @@ from pyspark.sql import functions as F
 
 from booktally import filesystem
 from booktally.functions.filenames import folder_name
-from booktally.scaling.execution import spread
+from booktally.scaling.execution import materialize, spread
 from booktally.scope import Selection, as_table, names, only
-from booktally.storage.folders import FolderTable
+from booktally.storage.folders import READ_OPTIONS, WRITE_OPTIONS, FolderTable
 from booktally.storage.keyed import KeyedTable
 
 LAYOUTS = ("parquet", "csv", "packed")
 
-# The most simulations for which ``auto`` makes a folder each.
-MAX_FOLDERS = 1000
-
-
-def choose_layout(layout: str, simulations: DataFrame) -> str:
-    """The layout for a new table of these simulations, with ``auto`` resolved."""
-    if layout != "auto":
-        return layout
-    return "packed" if simulations.count() > MAX_FOLDERS else "parquet"
-
 
 def simulation_table(
     spark: SparkSession, location: str, schema: str, layout: str = "parquet", bounded: bool = False
@@ -59,7 +49,8 @@ class SimulationFolders(FolderTable[Selection]):
 
     def read(self, simulations: Selection = None) -> DataFrame:
         """The stored rows with their declared types."""
-        return self._stored(simulations).select(self.fields.names)
+        narrow = only if isinstance(simulations, DataFrame) else self._folders_in
+        return narrow(self._stored(), simulations).select(self.fields.names)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_column, folder_name(F.col("simulation")))
@@ -67,9 +58,11 @@ class SimulationFolders(FolderTable[Selection]):
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return spread(rows, "simulation") if self.bounded else super()._distribute(rows)
 
-    def _narrow(self, rows: DataFrame, scope: Selection) -> DataFrame:
-        if scope is None or isinstance(scope, DataFrame):
-            return only(rows, scope)
+    def _folders_in(self, rows: DataFrame, scope: Selection) -> DataFrame:
+        if scope is None:
+            return rows
+        if isinstance(scope, DataFrame):
+            return rows.join(self._with_partition(scope), self.partition_column, "left_semi")
         folders = F.transform(F.lit(names(scope)).cast("array<string>"), folder_name)
         return rows.where(F.array_contains(folders, F.col(self.partition_column)))
 
@@ -89,8 +82,8 @@ class PackedTable:
         """The stored rows with their declared types."""
         return only(self.keyed.read(), simulations)
 
-    def replace(self, rows: DataFrame, scope: Selection) -> None:
-        """Make ``rows`` all that is stored for ``scope``; everything else stays untouched."""
+    def replace(self, rows: DataFrame, scope: Selection, grouped: bool = False) -> None:
+        """Make ``rows`` all that is stored for ``scope``. They are written as they lie."""
         if scope is not None and self.exists():
             keys = as_table(self.keyed.spark, scope)
             stored = self.keyed.read().select("simulation").distinct()
@@ -100,8 +93,30 @@ class PackedTable:
         self.keyed.replace(rows)
 
 
-def store_report(location: str, rows: DataFrame, simulations: Selection) -> DataFrame:
-    """Replace the simulations' rows in a packed report table, and return them as stored."""
-    table = PackedTable(rows.sparkSession, location, rows.schema.toDDL())
+def store_report(location: str, rows: DataFrame, simulations: Selection, layout: str) -> DataFrame:
+    """Replace the simulations' rows in a report table, and return them as stored."""
+    table = simulation_table(rows.sparkSession, location, rows.schema.toDDL(), layout, bounded=True)
     table.replace(rows, simulations)
     return table.read(simulations)
+
+
+def store_overview(
+    location: str, rows: DataFrame, simulations: Selection, layout: str
+) -> DataFrame:
+    """The same for a few rows about each simulation, which people want to see in one table.
+
+    It is plain CSV in the ``csv`` layout and plain Parquet in the others, and is rewritten whole.
+    """
+    spark, file_format = rows.sparkSession, "csv" if layout == "csv" else "parquet"
+    path = f"{location}.{file_format}"
+
+    def read() -> DataFrame:
+        return spark.read.load(path, file_format, rows.schema, **READ_OPTIONS.get(file_format, {}))
+
+    if simulations is not None and filesystem.exists(spark, path):
+        others = read().join(as_table(spark, simulations), "simulation", "left_anti")
+        rows = materialize(rows.unionByName(others))
+    rows.hint("rebalance").write.save(
+        path, file_format, "overwrite", **WRITE_OPTIONS.get(file_format, {})
+    )
+    return only(read(), simulations)

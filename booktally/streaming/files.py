@@ -11,9 +11,11 @@ from booktally.functions.numbers import total
 from booktally.plans.intake import quarantine_files
 from booktally.scaling.execution import cached, concurrently
 from booktally.sources import position_files
+from booktally.sources.folders import log_new_versions
+from booktally.sources.inputs import Inputs
 from booktally.sources.position_files import FILE_KEY, version_order
 from booktally.storage.keyed import KeyedTable
-from booktally.streaming.job import StreamJob
+from booktally.streaming.job import StreamJob, delivery_stream
 
 
 class FileIngest(StreamJob):
@@ -39,6 +41,15 @@ class FileIngest(StreamJob):
             key=FILE_KEY,
         )
 
+    def catch_up_with_folders(self, inputs: Inputs) -> DataFrame:
+        """Load the raw files that are new or have changed, even in place, since the last call.
+
+        Their versions are noted in ``<folder>/deliveries``, which is what the stream reads.
+        """
+        log = f"{self.folder}/deliveries"
+        log_new_versions(inputs.deliveries(self.folder), log)
+        return self.catch_up(delivery_stream(self.spark, log))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.versions.read(before=batch_id).select(
             *FILE_KEY, version_order().alias("stored_version")

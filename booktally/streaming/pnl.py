@@ -7,15 +7,16 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booktally.functions.numbers import exposure, total
+from booktally.functions.numbers import difference, exposure, total
 from booktally.operators import attribution, comparison, risk
 from booktally.operators.attribution import DAY, GROUP
 from booktally.operators.mapping import IndustryMapping, weighted
 from booktally.scaling.execution import cached
 from booktally.scaling.joins import fan_out_join
 from booktally.scope import only
+from booktally.storage.dated import DatedTable, spans_in
 from booktally.storage.keyed import KeyedTable
-from booktally.streaming.job import StreamJob, accumulate, on_dates_of
+from booktally.streaming.job import StreamJob, accumulate
 
 
 class DailyGroupPnl(StreamJob):
@@ -24,13 +25,12 @@ class DailyGroupPnl(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, mapping: IndustryMapping):
         super().__init__(spark, folder)
         self.mapping = mapping
-        self.days = KeyedTable(
+        self.days = DatedTable(
             spark,
             f"{folder}/daily_group_pnl",
             "simulation string, group_level string, group_label string, trade_date date, "
             "total_pnl double, total_exposure double, position_rows bigint",
-            key=[*GROUP, "trade_date"],
-            sort_by=["trade_date"],
+            self.partitions,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ class DailyGroupPnl(StreamJob):
             F.sum("weight").alias("position_rows"),
         ]
         sums = self.mapping.aggregate_by_group(batch, ["trade_date"], measures)
-        accumulate(self.days, sums, batch, batch_id)
+        accumulate(self.days, [*GROUP, "trade_date"], sums, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("pnl_pct", attribution.pnl_pct())
@@ -52,17 +52,16 @@ class _FromDailyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, industry: DataFrame):
         super().__init__(spark, folder)
         self.industry = industry
-        self.totals = KeyedTable(
+        self.totals = DatedTable(
             spark,
             f"{folder}/daily_total_pnl",
             "simulation string, trade_date date, total_pnl double",
-            key=DAY,
-            sort_by=["trade_date"],
+            self.partitions,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(attribution.daily_totals(batch, self.industry)) as sums:
-            accumulate(self.totals, sums, batch, batch_id)
+            accumulate(self.totals, DAY, sums, sums, batch_id)
             self.revise(sums.select(DAY), batch_id)
 
     @abstractmethod
@@ -102,12 +101,12 @@ class BaselineGap(_FromDailyTotals):
     ):
         super().__init__(spark, folder, industry)
         self.pairs = comparison.against_baseline(comparison.listed_once(comparisons))
-        self.gaps = KeyedTable(
+        self.gaps = DatedTable(
             spark,
             f"{folder}/baseline_gap",
             "comparison_id bigint, simulation string, trade_date date, baseline string, "
             "total_pnl double, baseline_pnl double, pnl_gap double",
-            key=["comparison_id", *DAY],
+            self.partitions,
         )
 
     def revise(self, changed_days: DataFrame, batch_id: int) -> None:
@@ -115,7 +114,10 @@ class BaselineGap(_FromDailyTotals):
             days = changed_days.withColumnRenamed("simulation", side)
             return fan_out_join(self.pairs, days, [side], spread_by=["comparison_id", "simulation"])
 
-        totals = self.totals.read().where(on_dates_of(changed_days))
+        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, ["comparison_id", *DAY], "left_anti").unionByName(new)
+
+        totals = self.totals.read(spans_in(changed_days, self.partitions))
         baselines = totals.toDF("baseline", "trade_date", "baseline_pnl")
         gaps = (
             affected_through("simulation")
@@ -123,9 +125,9 @@ class BaselineGap(_FromDailyTotals):
             .distinct()
             .join(totals, DAY)
             .join(baselines, ["baseline", "trade_date"])
-            .withColumn("pnl_gap", F.col("total_pnl") - F.col("baseline_pnl"))
+            .withColumn("pnl_gap", difference("total_pnl", "baseline_pnl"))
         )
-        self.gaps.upsert(gaps, batch_id)
+        self.gaps.merge(changed_days, batch_id, gaps, overwrite)
 
     def result(self) -> DataFrame:
         return self.gaps.read()

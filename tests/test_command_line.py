@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 from pathlib import Path
 
 import pytest
 
 from booktally import cli
-from booktally.storage.keyed import KeyedTable
-from tests.comparing import data_files
+from booktally.queries import jobs
+from tests.comparing import rows
 from tests.datasets import EXAMPLE, HEADER, file_name
 
 # A made-up name that would break a table or run as markup if it weren't escaped.
@@ -61,12 +62,12 @@ def output(spark, tmp_path_factory) -> Path:
 
 
 def document(output: Path, pattern: str) -> str:
-    [path] = output.glob(f"{pattern}/part-*")
+    [path] = output.glob(f"{pattern}/*_report.md")
     return path.read_text("utf-8")
 
 
 def test_a_simulation_without_files_does_not_stop_the_others(spark, output):
-    status = KeyedTable.open(spark, str(output / "run_status")).read()
+    status = spark.read.csv(str(output / "run_status.csv"), header=True, inferSchema=True)
     assert {row.simulation: (row.status, row.comparisons_won) for row in status.collect()} == {
         "base": ("ok", 0),
         NAMES["alt"]: ("ok", 1),
@@ -75,12 +76,29 @@ def test_a_simulation_without_files_does_not_stop_the_others(spark, output):
 
 
 def test_there_are_two_documents_per_simulation_and_per_period(output):
-    assert len(data_files(output / "report" / "documents")) == 2 * 2
-    assert len(data_files(output / "comparison" / "report" / "documents")) == 2 * 3
+    assert Counter(path.name for path in output.rglob("documents/**/*") if path.is_file()) == {
+        "analysis_report.md": 2,
+        "analysis_report.html": 2,
+        "comparison_report.md": 3,
+        "comparison_report.html": 3,
+    }
+
+
+def test_report_and_chart_tables_are_plain_csv(spark, output):
+    def of_base(table: str, *columns: str) -> list[tuple]:
+        stored = spark.read.csv(f"{output}/{table}.csv", header=True, inferSchema=True)
+        return rows(stored.where("simulation = 'base'"), *columns)
+
+    assert sorted(of_base("report/monthly_pnl", "total_pnl")) == [(-20,), (45,)]
+    assert sorted(of_base("charts/drawdown", "drawdown")) == [(-30,), (-10,), (0,), (0,)]
+    assert ("Energy", 60) in of_base("charts/weekly_pnl", "group_label", "total_pnl")
+    assert ("Energy", 1) in of_base("charts/group_correlation", "group_a", "correlation")
+    curve = of_base("comparison/charts/cumulative_pnl", "period", "cumulative_pnl")
+    assert sorted(pnl for period, pnl in curve if period == "all") == [-10, 30, 60]
 
 
 def test_a_simulation_report_has_its_facts_in_order(output):
-    lines = document(output, "report/documents/format=markdown/book=base").splitlines()
+    lines = document(output, "report/documents/book=base").splitlines()
     expected = [
         "# P&L analysis of base",
         "- Total P&L: $25.00, unmapped symbols included",
@@ -98,17 +116,39 @@ def test_a_simulation_report_has_its_facts_in_order(output):
 
 
 def test_each_year_gets_its_own_advice(output):
-    reports = "comparison/report/documents/format=markdown"
+    reports = "comparison/report/documents"
     assert "- For the most P&L, choose base." in document(output, f"{reports}/period=2024/*")
     assert r"choose \<b\>alt\|\*&." in document(output, f"{reports}/period=2023/*")
 
 
 def test_html_is_well_formed_and_shows_names_as_written(output):
-    for path, content in data_files(output).items():
-        if "format=html" in path:
-            page = Page(content.decode())
-            assert "table" in page.tags and "b" not in page.tags
-            assert "book=base" in path or any(NAMES["alt"] in text for text in page.texts)
+    for path in output.rglob("*.html"):
+        page = Page(path.read_text("utf-8"))
+        assert "table" in page.tags and "b" not in page.tags
+        assert "book=base" in path.parts or any(NAMES["alt"] in text for text in page.texts)
+
+
+def test_the_simulation_documents_query_returns_both_formats(spark, example):
+    found = rows(jobs.simulation_report_documents(spark, example), "simulation", "format", "document")
+    texts = {(simulation, kind): text for simulation, kind, text in found}
+    assert len(found) == len(texts) == 4
+    assert "- Best day: $40.00 on 2024-01-02" in texts["alt", "markdown"].splitlines()
+    assert "Best day: $70.00 on 2024-01-02" in Page(texts["base", "html"]).texts
+
+
+def test_the_comparison_documents_show_members_side_by_side_and_advise_by_objective(spark, example):
+    found = rows(jobs.comparison_report_documents(spark, example), "period", "format", "document")
+    texts = {(period, kind): text for period, kind, text in found}
+    assert len(found) == len(texts) == 6
+    for passage in (
+        "| Sector | base | alt |\n| --- | ---: | ---: |\n| Energy | -$10.00 | $40.00 |\n",
+        "- For the most winning days, choose alt (66.7%).",
+        "- For the shallowest drawdown, choose alt (-$10.00).",
+        "| volatility | alt | $25.17 | base | $44.35 |",
+        "| alt vs base | $20.00 | 100.0% |",
+    ):
+        assert passage in texts["all", "markdown"]
+    assert "<tr><th>Sector</th><th>base</th><th>alt</th></tr>" in texts["2024", "html"]
 
 
 def test_a_single_step_can_be_run_on_stored_results(output, tmp_path, capsys):

@@ -16,10 +16,19 @@ from booktally.plans import analyze, combine, compare, history, insights, mappin
 from booktally.plans.refresh import refresh_results
 from booktally.plans.report import report_simulations
 from booktally.sources.inputs import Inputs, comparison_lists, simulation_list
-from booktally.storage.keyed import KeyedTable
+from booktally.storage.comparisons import ComparisonStore
 from booktally.storage.results import ResultStore
 from tests.comparing import assert_same_rows, data_files, rows
-from tests.datasets import EXAMPLE, HEADER, day, deliveries, evening, file_name, write_tables
+from tests.datasets import (
+    EXAMPLE,
+    HEADER,
+    day,
+    deliveries,
+    evening,
+    file_name,
+    position,
+    write_tables,
+)
 
 FILES = deliveries(
     ("pos", file_name("base", "2023-12-29"), f"{HEADER},Note\nAAA.N,10,8,10,-25,fixed\n"),
@@ -73,8 +82,8 @@ def stop_while_writing(monkeypatch, table_name: str) -> None:
     """Make the run die at one result table, after others have been replaced."""
     open_table = ResultStore.table
 
-    def table(store, name, *layout):
-        opened = open_table(store, name, *layout)
+    def table(store, name):
+        opened = open_table(store, name)
         if name == table_name:
             opened.replace = Mock(side_effect=InterruptedError)
         return opened
@@ -95,6 +104,9 @@ def test_combining_reports_the_load_and_releases_repaired_files(spark, delivered
     [content] = of_base.values()
     lines = {line["rsymbol"]: line for line in csv.DictReader(content.decode().splitlines())}
     assert json.loads(lines["AAA.N"]["extras"]) == {"Note": "fixed"}
+    assert lines["AAA.N"]["note"] == "fixed"
+    exported = combine.export_combined(spark, str(output), str(tmp_path / "wide"))
+    assert dict(rows(exported, "rsymbol", "Note_")) == {"AAA.N": "fixed", "CCC.O": None, "ZZZ.N": None}
     assert lines["AAA.N"]["bizsector"] == "Oil, Gas & Consumable Fuels"
 
     repaired = deliveries(("pos", FILES[3][2], f"{HEADER}\nAAA.N,1,1,1,1"))
@@ -148,6 +160,43 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
     assert files_of(tmp_path / "results", "book=alt") == of_alt
 
 
+@pytest.mark.parametrize("without", [[], ["combined_positions.*"]])
+def test_a_stopped_refresh_loses_no_earlier_delivery(spark, analysed, tmp_path, monkeypatch, without):
+    root = copy(analysed, tmp_path / "results", *without)
+
+    def refresh(date: str, pl: int):
+        files = deliveries(("pos", file_name("base", date), f"{HEADER}\nAAA.N,1,1,1,{pl}"))
+        inputs = Inputs(spark, write_tables(tmp_path / date, **EXAMPLE, position_files=files))
+        return refresh_results(inputs, inputs.simulations, root)
+
+    refresh("2024-01-17", 1000)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_while_writing(patch, "sector_summary")
+        refresh("2024-01-18", 1)
+    changes = refresh("2024-01-18", 1).where("simulation = 'base'").orderBy("trade_date")
+    assert rows(changes, "old_pnl", "new_pnl", "change_type", "cumulative_pnl") == [
+        (-10, -10, "same", -10),
+        (-10, -10, "same", -20),
+        (70, 70, "same", 50),
+        (-30, -30, "same", 20),
+        (1000, 1000, "same", 1020),
+        (None, 1, "added", 1021),
+    ]
+
+
+def test_over_a_thousand_simulations_still_get_a_folder_each(spark, tmp_path):
+    held = [position(f"s{n}", "2024-01-02", "AAA.N", pl=1.0) for n in range(1001)]
+    inputs = Inputs(spark, write_tables(tmp_path / "in", **{**EXAMPLE, "positions": held}))
+    totals = attribution.daily_totals(inputs.positions, inputs.industry)
+    table = ResultStore(spark, str(tmp_path)).table("daily_total_pnl")
+    table.replace(totals, totals.select("simulation"))
+    of_another = files_of(tmp_path, "book=s1000")
+    table.replace(totals.where("simulation = 's1'"), ["s1"])
+    stored = rows(spark.read.parquet(table.path), "simulation", "book")
+    assert sorted(stored) == sorted((row[0], row[0]) for row in held)
+    assert files_of(tmp_path, "book=s1000") == of_another
+
+
 def test_packed_results_are_refreshed_in_the_same_way(spark, delivered, tmp_path):
     store = analyze.analyze_positions(delivered, str(tmp_path), layout="packed")
     before = data_files(tmp_path)
@@ -184,10 +233,10 @@ def test_merging_revisions_again_leaves_the_same_mapping(spark, delivered, tmp_p
 def test_a_report_goes_on_without_bizsector_results(spark, analysed, tmp_path):
     facts = report_simulations(spark, copy(analysed, tmp_path, "bizsector_*"), ["base"])
     for table in ("group_performance", "group_highlights", "latest_exposure"):
-        stored = KeyedTable.open(spark, str(tmp_path / "report" / table)).read()
+        stored = spark.read.parquet(f"{tmp_path}/report/{table}.parquet")
         assert set(rows(stored, "simulation", "group_level")) == {("base", "sector")}
     assert rows(facts.executive_summary, "total_pnl", "best_day") == [(25, day("2024-01-02"))]
-    [document] = files_of(tmp_path, "format=markdown").values()
+    document = (tmp_path / "report/documents/book=base/analysis_report.md").read_bytes()
     assert b"Performance by sector" in document and b"bizsector" not in document
 
 
@@ -219,8 +268,13 @@ def test_one_year_wins_and_leaves_other_periods_alone(example_inputs, analysed,
 
 def test_matrices_are_nested_json_with_members_in_list_order(compared):
     [content] = files_of(compared, "matrices.json").values()
-    by_name = {(m["group_level"], m["metric"]): m for m in map(json.loads, content.splitlines())}
-    assert json.dumps(by_name["sector", "total_pnl"]["matrix"]) == json.dumps(
+    groups = [
+        group
+        for line in map(json.loads, content.splitlines())
+        for group in line["matrix"].items()
+        if (line["group_level"], line["metric"]) == ("sector", "total_pnl")
+    ]
+    assert json.dumps(dict(sorted(groups))) == json.dumps(
         {
             "Energy": {"base": -10.0, "alt": 40.0},
             "Information Technology": {"base": 30.0, "alt": 0.0},
@@ -229,6 +283,17 @@ def test_matrices_are_nested_json_with_members_in_list_order(compared):
     )
 
 
+def test_each_exported_matrix_is_a_json_file_of_its_own_name(spark, compared, tmp_path):
+    compare.export_matrices(ComparisonStore(spark, str(compared)).cells(), str(tmp_path))
+    folder = tmp_path / "period=all" / "comparison_id=1"
+    assert len(list(folder.iterdir())) == 4
+    assert json.loads((folder / "sector_total_pnl.json").read_text()) == {
+        "Energy": {"base": -10.0, "alt": 40.0},
+        "Information Technology": {"base": 30.0, "alt": 0.0},
+        "Other": {"base": 0.0, "alt": 0.0},
+    }
+
+
 def test_insights_survive_missing_and_hand_edited_tables(spark, compared, tmp_path):
     stored = copy(compared, tmp_path / "stored", "risk_metrics.csv", "correlations.csv")
     edited = tmp_path / "stored" / "correlations.csv" / "period=all"

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
+from booktally.operators.attribution import group_days
 from booktally.queries import attribution, comparison, holdings, risk
 from booktally.scaling.components import connected_components
 from booktally.scaling.execution import concurrently, materialize, work_folder
 from booktally.scaling.joins import fan_out_join, lookup_join
 from booktally.scaling.ranking import numbered
-from booktally.scaling.sizes import fair_partitions
+from booktally.scaling.sizes import fair_partitions, fits_broadcast
 from booktally.scaling.tiles import ordered_pairs, tiles
 from booktally.scope import Periods
 from booktally.sources.inputs import Inputs
@@ -80,10 +81,30 @@ def test_adaptive_execution_can_split_what_salting_cannot(spark, skewed, configu
     assert "skew=true" in plan(sums)
 
 
+@pytest.mark.parametrize("simulations", [8, 4000])
+def test_a_baseline_in_very_many_lists_is_spread_under_the_default_broadcast_limit(
+    spark, simulations
+):
+    entries = materialize(spark.range(27_000).selectExpr("id AS comparison_id", "0L AS simulation"))
+    days = spark.range(0, 567 * simulations, 1, 8).selectExpr("id div 567 AS simulation", "id")
+    assert fits_broadcast(entries) and fits_broadcast(days) == (simulations == 8)
+    joined = fan_out_join(entries, days, ["simulation"], spread_by=["comparison_id"])
+    assert busiest_share(joined) < 0.2
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    names = "concat(repeat('x', 100), id div 100000) AS simulation"
+    lookup = materialize(spark.range(10**7).selectExpr(names))
+    facts = spark.range(10**9).selectExpr(names, "id")
+    assert "Broadcast" in plan(facts.join(lookup, "simulation"))
+    assert "Broadcast" not in plan(lookup_join(facts, lookup, ["simulation"], spread_by=["id"]))
+
+
 def test_partitions_follow_the_size_of_the_input(spark, configure):
     configure({"spark.sql.shuffle.partitions": 5000})
     assert fair_partitions(spark.range(10)) == spark.sparkContext.defaultParallelism
-    assert fair_partitions(spark.range(10**12).groupBy().count()) == 5000
+    assert fair_partitions(spark.range(10**11).groupBy().count()) == 5000
+    assert fair_partitions(spark.range(10**13)) > 200_000
 
 
 def test_numbering_in_slices_equals_a_window(skewed, configure):
@@ -119,9 +140,10 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     def cluster(settings: dict):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     named = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -171,3 +193,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, example, query):
 def test_one_year_is_pushed_down_to_the_scan(spark, example):
     one_year = Periods.chosen(year=2024).split(Inputs(spark, example).positions)
     assert "GreaterThanOrEqual(trade_date,2024-01-01)" in plan(one_year)
+
+
+def test_the_daily_rows_of_the_groups_take_one_shuffle_of_the_positions(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    text = plan(group_days(inputs.positions, inputs.mapping))
+    assert text.count("Exchange hashpartitioning(simulation") == 1

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from booktally import schemas
 from booktally.frames import local_frame
 from booktally.functions import csv_text
+from booktally.plans.combine import combine_position_files
+from booktally.plans.intake import Intake
 from booktally.sources import position_files
 from booktally.sources.csv_records import records
 from booktally.sources.folders import scan_files
@@ -129,6 +131,29 @@ def test_the_fallback_prefix_applies_only_when_given(spark, tree, folder, fallba
     assert rows(owned, "simulation", "prefix", "used_fallback") == owners
 
 
+def test_empty_and_misnamed_files_on_disk_are_quarantined_and_block_the_fallback(spark, tree):
+    (tree / file_name("b", "2024-01-02")).touch()
+    (tree / "Pos_b_20240103_EOD.csv").write_text(HEADER)
+    (tree / file_name("BOOK", "2024-01-04")).write_text(f"{HEADER}\nNA,1,1,1,1")
+    inputs = Inputs(spark, position_files=str(tree), industry=str(tree))
+    simulations = simulation_list(spark, ["b", "c"], fallback_prefix="BOOK")
+    # The second run finds the output of the first among the position files.
+    for _ in range(2):
+        load = combine_position_files(inputs, simulations, str(tree / "out"))
+        assert dict(rows(load.rejected_files, "filename", "reason")) == {
+            file_name("b", "2024-01-02"): "empty",
+            "Pos_b_20240103_EOD.csv": "bad_name",
+        }
+        assert rows(load.combined, "simulation") == [("c",)]
+
+
+def test_loading_one_simulation_takes_only_its_current_files(spark):
+    names = [file_name(prefix, "2024-01-02") for prefix in "aab"]
+    delivered = deliveries(*(("pos", name, HEADER) for name in names))
+    files = local_frame(spark, delivered, schemas.POSITION_FILES)
+    assert rows(Intake(files, simulation_list(spark, "a", "pos")).files, "file_id") == [(2,)]
+
+
 @pytest.mark.parametrize("name", ["", "Industry.csv"])
 def test_the_mapping_may_be_a_csv_file_or_its_folder(spark, tree, name):
     mapping = Inputs(spark, industry=str(tree / name)).mapping.classified()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
 from booktally.scope import EACH_YEAR, Periods
-from booktally.storage.documents import Documents
+from booktally.storage.documents import WITHDRAWN, Documents
 from booktally.storage.folders import PeriodTable
 from booktally.storage.keyed import KeyedTable
-from booktally.storage.simulations import LAYOUTS, MAX_FOLDERS, choose_layout, simulation_table
+from booktally.storage.simulations import LAYOUTS, simulation_table, store_overview
 from tests.comparing import assert_same_rows, data_files, rows
 from tests.datasets import AWKWARD_NAMES, BOM
 
@@ -54,12 +54,17 @@ def test_a_run_replaces_its_own_simulations_even_by_nothing(spark, tmp_path, lay
     reopened = simulation_table(spark, str(tmp_path / "notes"), NOTES)
     assert dict(rows(reopened.read(), "simulation", "note")) == {"a": "new", "A": "old", "c": "old"}
     assert untouched and untouched.items() <= data_files(tmp_path).items()
+    if layout != "packed":
+        assert spark.read.load(table.path, layout, header=True).count() == 3
 
 
-def test_very_many_simulations_are_packed_unless_a_layout_is_given(spark):
-    assert choose_layout("auto", spark.range(MAX_FOLDERS)) == "parquet"
-    assert choose_layout("auto", spark.range(MAX_FOLDERS + 1)) == "packed"
-    assert choose_layout("csv", spark.range(MAX_FOLDERS + 1)) == "csv"
+def test_an_overview_is_one_plain_table_that_keeps_other_simulations(spark, tmp_path):
+    location = str(tmp_path / "status")
+    store_overview(location, local_frame(spark, [(n, "old", 1.0) for n in "abc"], NOTES), None, "csv")
+    new = local_frame(spark, [("a", "new", 2.0)], NOTES)
+    assert rows(store_overview(location, new, ["a", "b"], "csv")) == rows(new)
+    [content] = data_files(tmp_path).values()
+    assert sorted(content.decode().split()) == ["a,new,2.0", "c,old,1.0", "simulation,note,amount"]
 
 
 def test_reading_named_simulations_opens_only_their_folders(spark, tmp_path):
@@ -88,12 +93,19 @@ def test_a_run_replaces_its_own_periods(spark, tmp_path):
 
 
 def test_documents_keep_their_order_and_stale_ones_are_withdrawn(spark, tmp_path):
-    documents = Documents(spark, str(tmp_path), "name bigint")
+    folder = tmp_path / "50% größer #1"
+    documents = Documents(spark, str(folder), "name bigint")
     pieces = spark.range(3000).selectExpr("id % 3 AS name", "-id AS place", "string(id) AS text")
+    pieces = pieces.withColumn("file_name", F.lit("list.md"))
     documents.replace(pieces, ["place"])
     documents.replace(pieces.where("text = '0'"), earlier=documents.read().where("name < 2"))
     kept = "".join(f"{number}\n" for number in range(2999, 0, -3))
-    assert dict(rows(documents.read())) == {0: "0\n", 2: kept}
+    assert dict(rows(documents.read(), "name", "document")) == {0: "0\n", 2: kept}
+    stored = {path: path.read_text() for path in folder.rglob("*") if path.is_file()}
+    assert stored == {
+        folder / f"name={name}" / "list.md": text
+        for name, text in enumerate(["0\n", f"{WITHDRAWN}\n", kept])
+    }
 
 
 class TestKeyedTable:
@@ -141,3 +153,12 @@ class TestKeyedTable:
         in_use = self.table.read().inputFiles() + self.table.read(before=4).inputFiles()
         assert len(superseded) == 4
         assert not any(folder in path for folder in superseded for path in in_use)
+
+    def test_only_its_own_superseded_folders_are_retired(self):
+        earlier_run = KeyedTable(self.spark, self.table.path, self.table.schema, ["key"])
+        for number, table in enumerate([earlier_run, self.table, self.table, self.table]):
+            table.replace(self.frame(("a", number)))
+        self.table.retire()
+        [left] = self.table.superseded()
+        assert "/0000000000-" in left
+        assert (self.stored(before=3), self.stored()) == ([("a", 2)], [("a", 3)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import random
 from functools import partial
 from pathlib import Path
@@ -10,16 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from booktally import schemas
+from booktally.frames import local_frame
 from booktally.queries import expected_sql
-from booktally.sources.folders import watch_files
 from booktally.sources.inputs import Inputs
 from booktally.storage.keyed import KeyedTable
 from booktally.streaming.files import FileIngest
 from booktally.streaming.job import StreamJob, delivery_stream, position_stream
 from booktally.streaming.pnl import BaselineGap, DailyGroupPnl, DrawdownMonitor
 from booktally.streaming.positions import Deduplication, LateArrivals, LatestExposure
-from tests.comparing import assert_matches_sql, rows
-from tests.datasets import HEADER, arrow_table, deliveries, file_name
+from tests.comparing import assert_matches_sql, data_files, rows
+from tests.datasets import HEADER, arrow_table, day, deliveries, file_name, position
 
 JOBS = {
     "stream_daily_group_pnl": (DailyGroupPnl, ["mapping"]),
@@ -112,10 +115,40 @@ def test_the_newest_version_of_a_file_counts_whenever_it_arrives(spark, tmp_path
     assert deliver(repaired) == ([(4,)], [])
 
 
-def test_raw_files_can_be_watched(spark, tmp_path):
-    folder = tmp_path / "landing" / "pos"
-    folder.mkdir(parents=True)
-    (folder / file_name("a", "2024-01-02")).write_text(f"{HEADER}\nX,1,1,1,3")
-    job = FileIngest(spark, str(tmp_path / "job"))
-    loaded = job.catch_up(watch_files(spark, str(folder.parent)))
-    assert rows(loaded, "folder", "status", "total_pnl") == [("pos", "loaded", 3)]
+def test_a_raw_file_that_is_corrected_in_place_replaces_its_old_rows(spark, tmp_path):
+    file = tmp_path / "pos" / file_name("a", "2024-01-02")
+    file.parent.mkdir()
+    job, inputs = FileIngest(spark, str(tmp_path / "job")), Inputs(spark, position_files=str(tmp_path))
+
+    def after_writing(text: str, second: int) -> list[tuple]:
+        file.write_text(text)
+        os.utime(file, (second, second))
+        return rows(job.catch_up_with_folders(inputs), "folder", "status", "total_pnl")
+
+    assert after_writing(f"{HEADER}\nX,1,1,1,3", 1) == [("pos", "loaded", 3)]
+    assert after_writing("", 2) == [("pos", "rejected", None)]
+    for _ in range(2):
+        assert after_writing(f"{HEADER}\nX,1,1,1,99", 3) == [("pos", "loaded", 99)]
+    assert spark.read.parquet(f"{job.folder}/deliveries").count() == 3
+
+
+def test_a_batch_touches_only_its_own_months_and_old_versions_make_way(
+    spark, example_inputs, tmp_path
+):
+    job = DailyGroupPnl(spark, str(tmp_path), example_inputs.mapping)
+
+    def apply(batch_id: int, date: dt.date) -> None:
+        batch = local_frame(spark, [position("a", str(date), "AAA.N", pl=1.0)], schemas.POSITIONS)
+        job.apply(batch, batch_id)
+
+    apply(0, day("2023-06-01"))
+    [(old_month, content)] = data_files(tmp_path).items()
+    # Made-up damage: a batch that opened the old month would fail.
+    (tmp_path / old_month).write_text("not Parquet")
+    for batch_id in range(1, 35):
+        apply(batch_id, day("2024-01-01") + dt.timedelta(batch_id % 3))
+    (tmp_path / old_month).write_bytes(content)
+
+    assert len(data_files(tmp_path)) == 3
+    sectors = job.result().where("group_level = 'sector'").orderBy("trade_date")
+    assert rows(sectors, "total_pnl") == [(1,), (11,), (12,), (11,)]
