@@ -1,8 +1,8 @@
 """Arithmetic on money amounts. A missing value is null, never NaN, and no division can fail.
 
 Decimal amounts are inexact as doubles, so 0.1 + 0.2 - 0.3 leaves 5e-17, which would count as a gain
-or be divided by. Sums and differences here are exactly 0 where they are only such noise: vanishingly
-small *against their own terms*. A small amount on its own is kept.
+or be divided by. Sums and differences here are exactly 0 where they are only such noise:
+vanishingly small *against their own terms*. A small amount on its own is kept.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Families of correlated simulations, and a shortlist that holds no two correlated ones.
 
 One missed link would change these results, so every pair of *distinct* directions is tested, once,
-tile by tile. No pair is ever emitted: a tile keeps a row of bits for each simulation that has a link
-in it, and every later question is answered from those rows without moving the directions again.
+tile by tile. No pair is ever emitted: a tile keeps a row of bits for each simulation that has a
+link in it, and every later question is answered from those rows without moving the directions
+again.
 """
 
 from __future__ import annotations

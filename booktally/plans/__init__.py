@@ -1,5 +1,6 @@
 """The batch jobs. Each reads from and writes to the locations it is given, and is safe to rerun.
 
 In order: ``combine``, ``analyze``, ``report``, ``compare``, ``insights`` and ``charts``;
-``full_run`` chains them. ``refresh``, ``history`` and ``mapping_updates`` keep stored tables current.
+``full_run`` chains them. ``refresh``, ``history`` and ``mapping_updates`` keep stored tables
+current.
 """

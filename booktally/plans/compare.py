@@ -88,14 +88,15 @@ def export_matrices(cells: DataFrame, output: str) -> None:
 
 def read_exported_matrices(spark: SparkSession, location: str) -> DataFrame:
     """The cells of the exported JSON files, which are parsed a group at a time."""
-    group = F.concat(F.lit("{"), F.rtrim(F.col("line"), F.lit(",")), F.lit("}"))
+    entry = F.regexp_extract("line", r'(?s)".*\}', 0)
+    group = F.concat(F.lit("{"), entry, F.lit("}"))
     columns = {
         "group_level": F.substring_index("file_name", "_", 1),
         "metric": F.regexp_extract("file_name", r"_(.+)\.json", 1),
         "matrix": F.from_json(group, "map<string,map<string,double>>", {"mode": "FAILFAST"}),
     }
     lines = Documents(spark, location, _MATRIX_FOLDERS).read_lines()
-    return matrices.flattened(lines.where(F.col("line").contains('"')).withColumns(columns))
+    return matrices.flattened(lines.withColumns(columns))
 
 
 def _group_performance(source: ResultStore, listed: DataFrame, periods: Periods) -> DataFrame:

@@ -129,7 +129,8 @@ def test_html_is_well_formed_and_shows_names_as_written(output):
 
 
 def test_the_simulation_documents_query_returns_both_formats(spark, example):
-    found = rows(jobs.simulation_report_documents(spark, example), "simulation", "format", "document")
+    documents = jobs.simulation_report_documents(spark, example)
+    found = rows(documents, "simulation", "format", "document")
     texts = {(simulation, kind): text for simulation, kind, text in found}
     assert len(found) == len(texts) == 4
     assert "- Best day: $40.00 on 2024-01-02" in texts["alt", "markdown"].splitlines()

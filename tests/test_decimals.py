@@ -45,16 +45,19 @@ def test_offsetting_lots_have_no_exposure_and_no_return(spark, folder):
         attribution.group_days(inputs.positions, inputs.mapping),
         streams.stream_daily_group_pnl(spark, folder),
     ):
-        assert rows(days.where("simulation = 'hedged'"), "total_exposure", "pnl_pct") == [(0, 0)] * 2
+        hedged = days.where("simulation = 'hedged'")
+        assert rows(hedged, "total_exposure", "pnl_pct") == [(0, 0)] * 2
 
 
 def test_earning_back_a_loss_ends_the_drawdown(spark, folder):
-    episodes = rows(risk.drawdown_episodes(spark, folder), "simulation", "recovery_date", "days_under")
-    assert episodes == [("recovers", day("2024-01-03"), 1)]
+    episodes = risk.drawdown_episodes(spark, folder)
+    found = rows(episodes, "simulation", "recovery_date", "days_under")
+    assert found == [("recovers", day("2024-01-03"), 1)]
 
 
 def test_a_day_that_cancels_out_is_neither_a_loss_nor_a_win_but_a_tiny_gain_is(spark, folder):
-    assert attribution_queries.daily_total_pnl(spark, folder).where("day_type = 'loss'").count() == 1
+    losses = attribution_queries.daily_total_pnl(spark, folder).where("day_type = 'loss'")
+    assert rows(losses, "simulation") == [("recovers",)]
     for query in (risk.simulation_risk_metrics, attribution_queries.group_win_rate):
         rates = dict(rows(query(spark, folder), "simulation", "win_rate"))
         assert (rates["flat up"], rates["flat down"], rates["tiny"]) == (0, 0, 100)
@@ -68,5 +71,5 @@ def test_equal_days_have_no_sharpe_ratio(spark, folder, query):
 def test_a_tiny_gap_is_reported_and_noise_is_not(spark, folder):
     spreads = comparison.group_pnl_spread(spark, folder)
     assert rows(spreads, "best_simulation", "largest_difference") == [("tiny", 1e-9)] * 2
-    drivers = comparison.baseline_gap_drivers(spark, folder)
-    assert rows(drivers, "simulation", "pnl_gap") == [("tiny", 1e-9)]
+    gaps = comparison.baseline_gap_drivers(spark, folder)
+    assert rows(gaps, "simulation", "pnl_gap") == [("tiny", 1e-9)]

@@ -237,10 +237,11 @@ class TestStyles:
         assert np.allclose(found.sq_distance, distances[range(len(found)), found.style_id])
         assert (found.sq_distance <= distances.min(1) + 0.01).all()
 
-    def test_the_styles_are_at_most_twice_as_loose_as_the_best_of_many_restarts(self, spark, samples):
+    def test_the_styles_are_at_most_twice_as_loose_as_the_best_of_many_tries(self, spark, samples):
         folder = str(samples / "sf0.1")
         gross = select(
-            folder, "SELECT simulation, sector, sum(abs(exposure)) AS gross FROM matched GROUP BY ALL"
+            folder,
+            "SELECT simulation, sector, sum(abs(exposure)) AS gross FROM matched GROUP BY ALL",
         )
         shares = gross.pivot(index="simulation", columns="sector", values="gross").fillna(0)
         shares = shares.div(shares.sum(axis=1), axis=0).dropna().to_numpy()

@@ -106,7 +106,8 @@ def test_combining_reports_the_load_and_releases_repaired_files(spark, delivered
     assert json.loads(lines["AAA.N"]["extras"]) == {"Note": "fixed"}
     assert lines["AAA.N"]["note"] == "fixed"
     exported = combine.export_combined(spark, str(output), str(tmp_path / "wide"))
-    assert dict(rows(exported, "rsymbol", "Note_")) == {"AAA.N": "fixed", "CCC.O": None, "ZZZ.N": None}
+    notes = dict(rows(exported, "rsymbol", "Note_"))
+    assert notes == {"AAA.N": "fixed", "CCC.O": None, "ZZZ.N": None}
     assert lines["AAA.N"]["bizsector"] == "Oil, Gas & Consumable Fuels"
 
     repaired = deliveries(("pos", FILES[3][2], f"{HEADER}\nAAA.N,1,1,1,1"))
@@ -161,7 +162,9 @@ def test_a_refresh_equals_a_full_recomputation_even_after_a_stop(
 
 
 @pytest.mark.parametrize("without", [[], ["combined_positions.*"]])
-def test_a_stopped_refresh_loses_no_earlier_delivery(spark, analysed, tmp_path, monkeypatch, without):
+def test_a_stopped_refresh_loses_no_earlier_delivery(
+    spark, analysed, tmp_path, monkeypatch, without
+):
     root = copy(analysed, tmp_path / "results", *without)
 
     def refresh(date: str, pl: int):

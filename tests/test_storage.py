@@ -60,7 +60,8 @@ def test_a_run_replaces_its_own_simulations_even_by_nothing(spark, tmp_path, lay
 
 def test_an_overview_is_one_plain_table_that_keeps_other_simulations(spark, tmp_path):
     location = str(tmp_path / "status")
-    store_overview(location, local_frame(spark, [(n, "old", 1.0) for n in "abc"], NOTES), None, "csv")
+    old = local_frame(spark, [(name, "old", 1.0) for name in "abc"], NOTES)
+    store_overview(location, old, None, "csv")
     new = local_frame(spark, [("a", "new", 2.0)], NOTES)
     assert rows(store_overview(location, new, ["a", "b"], "csv")) == rows(new)
     [content] = data_files(tmp_path).values()

@@ -118,7 +118,8 @@ def test_the_newest_version_of_a_file_counts_whenever_it_arrives(spark, tmp_path
 def test_a_raw_file_that_is_corrected_in_place_replaces_its_old_rows(spark, tmp_path):
     file = tmp_path / "pos" / file_name("a", "2024-01-02")
     file.parent.mkdir()
-    job, inputs = FileIngest(spark, str(tmp_path / "job")), Inputs(spark, position_files=str(tmp_path))
+    job = FileIngest(spark, str(tmp_path / "job"))
+    inputs = Inputs(spark, position_files=str(tmp_path))
 
     def after_writing(text: str, second: int) -> list[tuple]:
         file.write_text(text)
