@@ -1,8 +1,9 @@
 """Finding and masking personal data with a skip-chain conditional random field.
 
-Patterns find what can be verified. The field labels each word from its shape, its neighbours and the
-patterns' verdicts, and passes messages between the mentions of a name or number across the whole
-text. So a surname is found wherever it recurs after "Mr", and a phone number without its prefix.
+Patterns find what can be verified. The field labels each word from its shape, its neighbours and
+the patterns' verdicts, and passes messages between the mentions of a name or number across the
+whole text. So a surname is found wherever it recurs after "Mr", and a phone number without its
+prefix.
 """
 
 from __future__ import annotations

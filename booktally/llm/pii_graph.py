@@ -1,7 +1,7 @@
 """Texts as skip-chain graphs (Sutton and McCallum, 2004), for labelling personal data.
 
-A node is a word. *Chain* edges join neighbours, typed by what stands between them. *Skip* edges join
-each distinctive word to its previous mention in the text, at any distance: the same name, or a
+A node is a word. *Chain* edges join neighbours, typed by what stands between them. *Skip* edges
+join each distinctive word to its previous mention in the text, at any distance: the same name, or a
 number with the same last four digits. Plain lower-case words outside a pattern match are fixed to
 "no personal data", so they need no node and only appear in their neighbours' features.
 """
@@ -33,7 +33,8 @@ _GAPS = (" ", "-", ".", "@", "_", ". ", ", ", ": ", " (", ") ")
 _OTHER_GAP = len(_GAPS)
 _SAME_NAME, _SAME_NUMBER, _SAME_ENDING = range(len(_GAPS), len(_GAPS) + 3)
 
-_SHAPES, _GAP_TYPES, _CUE_TYPES, _LABELS = _NO_WORD + 1, len(_GAPS) + 1, len(CUES) + 1, len(KINDS) + 1
+_SHAPES, _GAP_TYPES = _NO_WORD + 1, len(_GAPS) + 1
+_CUE_TYPES, _LABELS = len(CUES) + 1, len(KINDS) + 1
 # The sizes of the columns of features: a pattern's verdict, then the word's shape together with the
 # word and gap before it, with those after it, and with a cue and the shape that follows.
 _FEATURE_SIZES = (
@@ -128,8 +129,8 @@ def _shapes(words: Words) -> np.ndarray:
 
 def _gaps(words: Words) -> np.ndarray:
     """The type of the gap before each word, and after the last."""
-    starts = words.ends[:-1]
-    lengths, first, second = words.starts[1:] - starts, words.points[starts], words.points[starts + 1]
+    starts, lengths = words.ends[:-1], words.starts[1:] - words.ends[:-1]
+    first, second = words.points[starts], words.points[starts + 1]
     types = np.full(len(words.starts) + 1, _OTHER_GAP)
     for number, gap in enumerate(_GAPS):
         matches = (lengths == len(gap)) & (first == ord(gap[0]))

@@ -61,10 +61,11 @@ def test_the_article_comes_back_and_nothing_else(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a &amp;lt; &#x41;&eacute;\n\tb<br>c </p><p>un<i>broken</i>", "a &lt; Aé b c\n\nunbroken"),
+        ("<p> a &amp;lt; &#x41;&eacute;\n\tb<br>c </p>", "a &lt; Aé b c"),
+        ("<p>one</p><p>un<i>broken</i>", "one\n\nunbroken"),
         ('<script>x = "</p>"</script><style>p {}</style><!-- <p>no --><p>yes', "yes"),
         ("just text, 1 < 2", "just text, 1 < 2"),
-        ("<article>see <a href=x>this</a>.<p>inner</p>after</article>", "see this.\n\ninner\n\nafter"),
+        ("<article>see <a href=x>this</a>.<p>in</p>after</article>", "see this.\n\nin\n\nafter"),
         ("</div></p><![odd]><p>stray</span></p>", "stray"),
         ("<ul><li><a href=a>only</a><li><a href=b>links</a></ul>", ""),
         ("<nav>menu</nav><footer>legal</footer>", ""),
@@ -84,7 +85,8 @@ def test_density_follows_its_formula():
     assert densities.density_sum[block] == densities.density[block.children()[0]]
 
 
-MARKUP = "<div> </div> <p> </p> <a> <li> <td> <table> <svg> <!-- <![ < > &# & x <article> <h1> </h2>"
+MARKUP = "<div> </div> <p> </p> <a> <li> <td> <table> <svg> <article> <h1> </h2>"
+MARKUP += " <!-- <![ < > &# & x"
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -102,7 +104,8 @@ def test_odd_pages_and_other_columns_are_kept(spark):
         "<div>" * 5000 + "deep": "deep",
         "<p>".join(long_article): "\n\n".join(long_article),
     }
-    given = local_frame(spark, [(None, html, "old") for html in pages] * 2, "id long, html string, text string")
+    twice = [(None, html, "old") for html in pages] * 2
+    given = local_frame(spark, twice, "page_id long, html string, text string")
     extracted = extract_main_text(with_clashing_columns(given))
     assert rows(extracted, "html", "text", "row") == [(*page, "mine") for page in pages.items()] * 2
     assert extract_main_text(given.limit(0)).collect() == []

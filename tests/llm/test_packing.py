@@ -101,7 +101,8 @@ def test_billions_of_items_are_all_packed_however_early_the_search_ends(steps):
 
 def test_sequences_give_back_every_document(spark, encode):
     random = Random(4)
-    corpus = [(n, prose(random, random.randint(1, 60))) for n in range(60)] + [(60, "a" + " a" * 62)]
+    corpus = [(n, prose(random, random.randint(1, 60))) for n in range(60)]
+    corpus.append((60, "a" + " a" * 62))
     packed = pack_pieces(cut_into_pieces(documents(spark, corpus), 64), 64)
     sequences = dict(rows(assemble_sequences(packed), "sequence_id", "token_ids"))
     restored = defaultdict(list)

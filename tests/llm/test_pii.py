@@ -26,7 +26,8 @@ PLAIN_PATTERNS = [
     (r"[0-9]([\x20-]?[0-9])+", is_card),
     (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= sum(map(str.isdigit, found)) <= 15),
 ]
-PARTS = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(", "1.2.3", "256", "007", "4111111111111111", "é"]
+PARTS = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(", "é"]
+PARTS += ["1.2.3", "256", "007", "4111111111111111"]
 
 
 def paragraphs(random: Random) -> str:
@@ -96,7 +97,8 @@ def test_the_gradient_equals_finite_differences(field):
         field.parameters[:] = parameters
         return -np.log(by_enumeration(field, graph)[1][100])
 
-    slopes = [(loss(start + step) - loss(start - step)) / 2e-5 for step in 1e-5 * np.eye(len(start))]
+    steps = 1e-5 * np.eye(len(start))
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-5 for step in steps]
     assert np.allclose(gradient, slopes, atol=2e-3)
 
 
