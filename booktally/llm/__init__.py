@@ -1,8 +1,9 @@
 """Preparing a text corpus for training a language model.
 
 ``documents`` are rows with an integer ``doc_id`` and a ``text``. Throughout, a null text is an
-empty one, whole texts are processed however long they are, and a result column replaces an input
-column of the same name. Nothing else in the library imports this package.
+empty one, whole texts are processed however long they are, an empty table gives an empty result,
+and a result column replaces an input column of the same name. Nothing else in the library imports
+this package.
 """
 
 from booktally.scaling.execution import ship_with_tasks

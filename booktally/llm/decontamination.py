@@ -62,9 +62,10 @@ def find_leaks(
     counts for little; one that the item lacks weighs 1. A text shorter than an item is one window,
     filled up with foreign shingles.
 
-    All rows and columns are kept, repeated rows too; null and empty texts have no leaks. Items
-    with the same words count once, under their smallest id, and those shorter than a shingle
-    match nothing. The corpus is read once per ``block_shingles`` shingles of the benchmark.
+    All rows and columns are kept, repeated rows too, but an earlier ``leaks`` is replaced. Texts
+    are searched whole; null and empty ones have no leaks, nor has any text if the benchmark is
+    empty. Items with the same words count once, under their smallest id, and those shorter than a
+    shingle match nothing. The corpus is read once per ``block_shingles`` shingles of the benchmark.
     """
     items = with_total_before(
         _weighted_items(benchmark, matching.shingle_words), ["item_id", "key"], "size", "before"

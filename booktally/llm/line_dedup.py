@@ -31,7 +31,11 @@ _LAST_ID = 2**63 - 1
 
 
 def remove_repeated_runs(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    *,
+    count_as: str = "removed_lines",
 ) -> DataFrame:
     """Delete each run of ``min_lines`` lines, or of ``min_words`` words, that occurred before.
 
@@ -39,11 +43,12 @@ def remove_repeated_runs(
     if they are so without surrounding blanks. Blank lines neither count nor break a run; they go
     only from inside one.
 
-    Every row and column is kept, with ``text`` rewritten and ``removed_lines`` added. A null text
-    stays null, and a text that is repeated whole becomes empty. Rows that share id and text are
-    one document and fare alike; different texts under one id are ordered by their hash.
+    Every row and column is kept, with ``text`` rewritten and the deleted lines counted in
+    ``count_as``. A null text stays null, and a text that is repeated whole becomes empty. Rows that
+    share id and text are one document and fare alike; different texts under one id are ordered by
+    their hash. No rows give no rows.
     """
-    holder = spare_name(documents)
+    holder = spare_name(documents, count_as)
     lines_of_match = F.sequence("first_line", "last_line")
     deletions = (
         find_repeats(documents, min_lines, min_words)
@@ -59,7 +64,7 @@ def remove_repeated_runs(
     return joined.withColumns(
         {
             "text": F.when(deleted.isNull(), F.col("text")).otherwise(_text_without(deleted)),
-            "removed_lines": F.coalesce(F.array_size(deleted), F.lit(0)),
+            count_as: F.coalesce(F.array_size(deleted), F.lit(0)),
         }
     ).drop(holder)
 

@@ -36,7 +36,8 @@ def near_duplicate_groups(
     Returns for every row ``doc_id``, ``text_hash``, ``fingerprint`` (a signed long) and
     ``component_id``, the smallest id in its group. Texts without words have fingerprint 0 and link
     like any other. A repeated row is repeated in the result. A null id takes part, but names no
-    group; a group of null ids only has a null ``component_id``. Other columns are ignored.
+    group; a group of null ids only has a null ``component_id``. Other columns are ignored, texts of
+    any length count whole, a tied bit is 0, and no rows give no rows.
     """
     members = _members(documents, shingle_words, max_distance, page_size)
     return with_group_values(

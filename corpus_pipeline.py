@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from booktally.llm.batches import spare_name
 from booktally.llm.decontamination import drop_contaminated
 from booktally.llm.line_dedup import remove_repeated_runs
 from booktally.llm.queries import packing_plan, read_table
@@ -28,15 +29,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` follows a text that changes. A text that was null or empty before stays.
     """
-    others = {name: f"kept_{place}" for place, name in enumerate(docs.columns) if name != "text"}
-    renamed = docs.toDF(*(others.get(name, name) for name in docs.columns))
-    cleaned = remove_repeated_runs(renamed.withColumn("doc_id", F.col(others["doc_id"])))
-    changed = F.col("removed_lines") > 0
-    if length := others.get("n_chars"):
-        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn(length, F.when(changed, new_length).otherwise(F.col(length)))
-    kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    return kept.select(renamed.columns).toDF(*docs.columns)
+    removed = spare_name(docs)
+    cleaned, changed = remove_repeated_runs(docs, count_as=removed), F.col(removed) > 0
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return cleaned.where(~changed | F.col("text").rlike(r"\S")).drop(removed)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
