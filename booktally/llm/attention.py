@@ -17,8 +17,10 @@ import numpy as np
 from booktally.llm.arrays import bounds_of, owners_of
 from booktally.llm.training import parameter_count, views
 
-# Scores are cut off here, so their exponentials stay well within single precision.
-_SCORE_LIMIT = 20.0
+# Scores are in bits, as powers of 2 are the quickest to take. They are cut off here, so that those
+# powers stay well within single precision.
+_SCORE_LIMIT = 30.0
+_NATS_PER_BIT = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ class Windows(NamedTuple):
         """
         places = self.starts[chosen, None] + np.arange(context)
         scored = (places >= self.first_scored[chosen, None]) & (places < self.ends[chosen, None])
-        places = places.clip(max=len(ids) - 1)
-        return ids[places - 1], ids[places], scored
+        places = np.minimum(places, len(ids) - 1)
+        return ids.take(places - 1).astype(np.intp), ids.take(places).astype(np.intp), scored
 
 
 class AttentionNetwork:
@@ -90,8 +92,8 @@ class AttentionNetwork:
         self._shapes = {
             "tokens": (own + classes, width),
             "positions": (architecture.context, width),
-            "query": (width, width),
-            "key": (width, width),
+            # With one head of full width, only the product of the query and key matrices matters.
+            "query_key": (width, width),
             "value": (width, width),
             "hidden": (width, hidden),
             "hidden_bias": (hidden,),
@@ -103,86 +105,105 @@ class AttentionNetwork:
         self.parameters = random.normal(0, 0.2, parameter_count(self._shapes)).astype(np.float32)
         weights = views(self.parameters, self._shapes)
         weights["output"][:] = 0
-        weights["output_bias"][:] = np.log(class_shares * classes)
+        weights["output_bias"][:] = np.log2(class_shares * classes)
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, given the inputs up to its place."""
-        odds, totals = self._forward(inputs, views(self.parameters, self._shapes))[-2:]
-        of_class = odds[np.arange(targets.size), self._classes[targets.ravel()]] / totals
+    def log_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, skipped: int = 0
+    ) -> np.ndarray:
+        """The natural logarithm of each target's probability, given the inputs up to its place.
+
+        The first ``skipped`` places of each window are only context, and have no result.
+        """
+        weights, targets = views(self.parameters, self._shapes), targets[:, skipped:]
+        mixed = self._attend(inputs, weights)[-1]
+        _, odds, priors, totals = self._predict(mixed[:, skipped:], weights)
+        classes = self._classes[targets].ravel()
+        of_class = odds[np.arange(len(odds)), classes] * priors[classes] / totals
         return np.log(of_class).reshape(targets.shape) + self._log_share_in_class[targets]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored targets."""
         weights = views(self.parameters, self._shapes)
-        rows, x, query, key, value, attention, mixed, hidden, odds, totals = self._forward(
-            inputs, weights
-        )
-        gradient = np.empty_like(self.parameters)
+        rows, x, keys, queries, attention, attended, mixed = self._attend(inputs, weights)
+        hidden, odds, priors, totals = self._predict(mixed, weights)
+        gradient = np.zeros_like(self.parameters)
         d = views(gradient, self._shapes)
 
-        importance = (scored.ravel() / scored.sum()).astype(odds.dtype)
-        d_scores = odds
-        d_scores *= (importance / totals)[:, None]
-        d_scores[np.arange(targets.size), self._classes[targets.ravel()]] -= importance
-        d["output"][:], d["output_bias"][:] = hidden.T @ d_scores, _column_sums(d_scores)
-        d_hidden = d_scores @ weights["output"].T
-        d_hidden *= hidden > 0
-        d["hidden"][:], d["hidden_bias"][:] = mixed.T @ d_hidden, _column_sums(d_hidden)
-        d_x = d_hidden @ weights["hidden"].T
-
-        d_mixed = d_x.reshape(value.shape)
-        d_affinity = (d_mixed @ value.mT) * attention
-        d_affinity -= attention * _row_sums(d_affinity)[..., None]
-        d_projected = {
-            "query": d_affinity @ key * self._scale(),
-            "key": d_affinity.mT @ query,
-            "value": attention.mT @ d_mixed,
-        }
-        for name, d_output in d_projected.items():
-            d[name][:] = x.T @ d_output.reshape(x.shape)
-            d_x += d_output.reshape(x.shape) @ weights[name].T
-
-        d["positions"][:] = d_x.reshape(value.shape).sum(axis=0)
-        for axis, column in enumerate(d_x.T):
-            d["tokens"][:, axis] = np.bincount(rows.ravel(), column, len(d["tokens"]))
+        # The scores' gradient is odds * priors * scales; the factors go to the narrower operands.
+        classes = self._classes[targets].ravel()
+        odds[np.arange(len(odds)), classes] -= totals / priors[classes]
+        scales = scored.ravel() / totals * (_NATS_PER_BIT / int(scored.sum()))
+        gates = np.repeat(scales, hidden.shape[-1]).reshape(hidden.shape)
+        gates *= hidden > 0
+        d["output_bias"][:] = scales @ odds * priors
+        odds = odds.reshape(*inputs.shape, -1)
+        d["output"][:] = _outer_sum(np.multiply(hidden, gates, out=hidden), odds) * priors
+        d_hidden = _project(odds, (weights["output"] * priors).T)
+        d_hidden *= gates
+        d["hidden"][:] = _outer_sum(mixed, d_hidden)
+        d["hidden_bias"][:] = d_hidden.sum(axis=0).sum(axis=0)
+        d_x = _project(d_hidden, weights["hidden"].T)
+
+        d["value"][:] = _outer_sum(attended, d_x)
+        d_attended = _project(d_x, weights["value"].T)
+        d_affinity = d_attended @ keys
+        d_affinity -= _spread_sums(d_affinity * attention)
+        d_affinity *= attention * _NATS_PER_BIT
+        d_queries = d_affinity @ x
+        d["query_key"][:] = _outer_sum(x, d_queries)
+        d_x += attention.mT @ d_attended
+        d_x += d_affinity.mT @ queries
+        d_x += _project(d_queries, weights["query_key"].T)
+
+        d["positions"][:] = d_x.sum(axis=0)
+        cells = np.arange(d["tokens"].size).reshape(d["tokens"].shape).take(rows, axis=0)
+        np.add.at(d["tokens"].reshape(-1), cells.ravel(), d_x.ravel())
         return gradient
 
-    def _forward(self, inputs: np.ndarray, weights: dict[str, np.ndarray]) -> tuple:
-        """All activations, ending with the classes' unnormalised odds and their totals."""
+    def _attend(self, inputs: np.ndarray, weights: dict[str, np.ndarray]) -> tuple:
+        """The activations of the attention layer, ending with its output."""
         rows = self._embedding_rows[inputs]
-        embedded = weights["tokens"].take(rows, axis=0)
-        embedded += weights["positions"]
-        x = embedded.reshape(inputs.size, -1)
-        query, key, value = (
-            (x @ matrix).reshape(embedded.shape)
-            for matrix in (weights["query"] * self._scale(), weights["key"], weights["value"])
-        )
-        attention = _exponentials(query @ key.mT)
+        x = weights["tokens"].take(rows, axis=0)
+        x += weights["positions"]
+        keys, queries = x.mT.copy(), _project(x, weights["query_key"])
+        attention = _powers(queries @ keys)
         attention *= self._visible
-        attention /= _row_sums(attention)[..., None]
-        mixed = x + (attention @ value).reshape(x.shape)
+        attention /= _spread_sums(attention)
+        attended = attention @ x
+        mixed = _project(attended, weights["value"])
+        mixed += x
+        return rows, x, keys, queries, attention, attended, mixed
+
+    @staticmethod
+    def _predict(mixed: np.ndarray, weights: dict[str, np.ndarray]) -> tuple:
+        """The hidden layer and, a row per token, class probabilities as odds * priors / totals."""
+        hidden = _project(mixed, weights["hidden"])
+        hidden += np.tile(weights["hidden_bias"], (hidden.shape[1], 1))
+        hidden.clip(0, np.inf, out=hidden)
+        priors = np.exp2(weights["output_bias"])
+        odds = _powers(_project(hidden, weights["output"])).reshape(-1, len(priors))
+        return hidden, odds, priors, odds @ priors
+
+
+def _powers(scores: np.ndarray) -> np.ndarray:
+    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
-        hidden = mixed @ weights["hidden"]
-        hidden += weights["hidden_bias"]
-        np.maximum(hidden, 0, out=hidden)
-        scores = hidden @ weights["output"]
-        scores += weights["output_bias"]
-        odds = _exponentials(scores)
-        return rows, x, query, key, value, attention, mixed, hidden, odds, _row_sums(odds)
 
-    def _scale(self) -> float:
-        return 1 / math.sqrt(self.architecture.width)
+def _spread_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in all of its places. On short rows this beats sum and broadcasting."""
+    return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every token's vector times the matrix."""
+    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:2], -1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product takes several times faster than sum."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all tokens of the outer products of their vectors."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values
+def _blocks(values: np.ndarray) -> np.ndarray:
+    """The windows in blocks small enough for BLAS to multiply without first copying them."""
+    return values.reshape(len(values) // math.gcd(len(values), 8), -1, values.shape[-1])

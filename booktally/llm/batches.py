@@ -44,12 +44,13 @@ def with_text_results(
     function: Callable[[pa.Array], dict],
     schema: str,
     *,
-    column: str = "text",
+    source: Column | None = None,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` returns by name for an array of texts.
 
-    Only the text goes to Python, and the function runs once per row however the results are used.
+    The texts are the column ``text``, or ``source``, which must not be null. Only they go to
+    Python, and the function runs once per row however the results are used.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
@@ -68,7 +69,7 @@ def with_text_results(
     call = F.arrow_udf(results, fields).asNondeterministic()
     holder = spare_name(rows, *fields.names)
     return (
-        rows.withColumn(holder, call(whole_text(column)))
+        rows.withColumn(holder, call(whole_text() if source is None else source))
         .withColumns({name: F.col(holder)[name] for name in fields.names})
         .drop(holder)
     )

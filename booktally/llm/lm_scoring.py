@@ -17,11 +17,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktally.llm.attention import Architecture, AttentionNetwork, Windows
-from booktally.llm.batches import share, small_batches, whole_text, with_text_results
+from booktally.llm.batches import share, small_batches, with_text_results
 from booktally.llm.subwords import ENCODING_BYTES, SubwordEncoder, binary_array, values_of
 from booktally.llm.training import Adam, averaged_parameters
 from booktally.scaling.execution import materialize
@@ -34,44 +34,50 @@ _TOKENS_PER_BATCH = 2048
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A trained network and the encoder of its ids. The id after the vocabulary ends a text."""
-
-    encoder: SubwordEncoder
-    network: AttentionNetwork
-
-    def score(self, texts: pa.Array) -> dict:
-        """Each text's number of subwords and the base-10 logarithm of its probability."""
-        ids, bounds = self.encoder.encode(texts, self.encoder.vocabulary_size)
-        context, stride = self.network.architecture.context, self.network.architecture.stride
-        windows = Windows.over(bounds, context, stride)
-        sums = np.zeros(len(windows.starts))
-        for chosen in _batches(np.arange(len(sums)), context):
-            inputs, targets, scored = windows.batch(ids, chosen, context)
-            logarithms = self.network.log_probabilities(inputs, targets)
-            sums[chosen] = np.einsum("ij,ij->i", logarithms, scored)
-        scores = np.bincount(windows.documents, sums) / math.log(10)
-        return {"n_subwords": np.diff(bounds), "score": scores}
+class EncodedDocuments:
+    """Documents whose ``text`` is replaced by its ``subwords``, so that it is tokenised only once.
+
+    The ids are packed into bytes. The last of them, ``end_id``, comes right after the vocabulary.
+    """
+
+    rows: DataFrame
+    end_id: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, tokenizer_path: str | None = None) -> EncodedDocuments:
+        """Encode and store every row. A null or empty text is just the end id."""
+        encoder = SubwordEncoder(tokenizer_path)
+        shared, end_id = share(documents.sparkSession, encoder), encoder.vocabulary_size
+
+        def encode(texts: pa.Array) -> dict:
+            ids, bounds = shared.value.encode(texts, end_id)
+            packed = binary_array(ids.astype(np.min_scalar_type(end_id)), bounds)
+            return {"subwords": packed.cast(pa.binary())}
+
+        rows = with_text_results(documents, encode, "subwords binary", slice_bytes=ENCODING_BYTES)
+        return cls(materialize(rows.drop("text")), end_id)
+
+    def where(self, condition: Column) -> EncodedDocuments:
+        """The documents that meet the condition."""
+        return EncodedDocuments(self.rows.where(condition), self.end_id)
 
 
 def train_language_model(
-    documents: DataFrame,
+    documents: EncodedDocuments,
     architecture: Architecture = Architecture(),
     *,
     shard_tokens: int = 4_000_000,
     learning_rate: float = 0.02,
-    tokenizer_path: str | None = None,
-) -> LanguageModel:
+) -> AttentionNetwork:
     """Learn from all of every text, in one pass, with about ``shard_tokens`` tokens to a task.
 
     The result depends on the rows, not on their order or partitioning. Repeated rows count each
-    time, a null text is just the end of a text, and no rows give a model with uniform odds.
+    time, and no rows give a model with uniform odds.
     """
-    spark = documents.sparkSession
-    encoder = SubwordEncoder(tokenizer_path)
-    id_type = np.min_scalar_type(encoder.vocabulary_size)
-    encoded = materialize(_encoded(documents, share(spark, encoder), id_type))
-    counts = _subword_counts(encoded, id_type, encoder.vocabulary_size + 1)
+    spark, id_type = documents.rows.sparkSession, np.min_scalar_type(documents.end_id)
+    # The draw decides a document's shard and its turn there.
+    encoded = documents.rows.selectExpr("xxhash64(doc_id, subwords) AS draw", "subwords AS ids")
+    counts = _subword_counts(encoded, id_type, documents.end_id + 1)
     network = AttentionNetwork(counts, architecture)
 
     tokens = int(counts.sum())
@@ -93,35 +99,39 @@ def train_language_model(
         if averaged is not None:
             network.parameters = averaged
         first = end
-    return LanguageModel(encoder, network)
+    return network
 
 
-def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``score``, the model's log10 probability of the whole text, and ``n_subwords``.
+def score_documents(documents: EncodedDocuments, network: AttentionNetwork) -> DataFrame:
+    """Replace the subwords by their number, ``n_subwords``, and their log10 probability, ``score``.
 
-    Both include the end of the text, which is all that a null or empty one has. Every row and
-    column is kept, and nothing is shuffled.
+    Both include the end of the text. Every row and all other columns are kept, and nothing is
+    shuffled.
     """
-    shared = share(documents.sparkSession, model)
-    return with_text_results(
-        documents,
-        lambda texts: shared.value.score(texts),
-        "n_subwords long, score double",
-        slice_bytes=ENCODING_BYTES,
-    )
+    shared = share(documents.rows.sparkSession, network)
+    id_type = np.min_scalar_type(documents.end_id)
 
+    def score(packed: pa.Array) -> dict:
+        ids, bounds = values_of(packed, id_type)
+        return {"n_subwords": np.diff(bounds), "score": log10_scores(shared.value, ids, bounds)}
 
-def _encoded(documents: DataFrame, encoder: Broadcast, id_type: np.dtype) -> DataFrame:
-    """Each document's ``ids``, and a ``draw`` that decides its shard and its turn there."""
+    scored = with_text_results(
+        documents.rows, score, "n_subwords long, score double", source=F.col("subwords")
+    )
+    return scored.drop("subwords")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", ENCODING_BYTES):
-            ids, bounds = encoder.value.encode(batch["text"], encoder.value.vocabulary_size)
-            packed = binary_array(ids.astype(id_type), bounds).cast(pa.binary())
-            yield pa.record_batch({"draw": batch["draw"], "ids": packed})
 
-    drawn = documents.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text().alias("text"))
-    return drawn.mapInArrow(encode, "draw long, ids binary")
+def log10_scores(network: AttentionNetwork, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The log10 probability of each document in a stream of ids, from overlapping windows."""
+    context, stride = network.architecture.context, network.architecture.stride
+    windows = Windows.over(bounds, context, stride)
+    overlaps, sums = windows.first_scored - windows.starts, np.zeros(len(windows.starts))
+    for overlap in np.unique(overlaps):
+        for chosen in _batches(np.flatnonzero(overlaps == overlap), context):
+            inputs, targets, scored = windows.batch(ids, chosen, context)
+            logarithms = network.log_probabilities(inputs, targets, overlap)
+            sums[chosen] = np.einsum("ij,ij->i", logarithms, scored[:, overlap:])
+    return np.bincount(windows.documents, sums) / math.log(10)
 
 
 def _subword_counts(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:

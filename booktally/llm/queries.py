@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from booktally.llm.decontamination import find_leaks
 from booktally.llm.html_extraction import extract_main_text
 from booktally.llm.line_dedup import remove_repeated_runs
-from booktally.llm.lm_scoring import score_documents, train_language_model
+from booktally.llm.lm_scoring import EncodedDocuments, score_documents, train_language_model
 from booktally.llm.neighbours import nearest_neighbours
 from booktally.llm.packing import cut_into_pieces, pack_pieces
 from booktally.llm.pii import find_personal_data, train_pii_model
 from booktally.llm.sharding import shard_documents
 from booktally.llm.simhash import near_duplicate_groups
+from booktally.llm.skew import salted_lookup
 from booktally.llm.toxicity import score_toxicity, train_toxicity_model
 from booktally.llm.unigram import unigram_scores
+from booktally.scaling.execution import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,11 +70,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     A seventh of the documents is ``held_out``: neither model learns from it.
     """
     documents = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", _in_fold(2, 7).alias("held_out")
+        "doc_id", "text", _in_fold(2, 7).alias("held_out"), F.xxhash64("text").alias("text_hash")
     )
-    training = documents.where(~F.col("held_out"))
-    scored = score_documents(documents, train_language_model(training))
-    return unigram_scores(scored, training).select(
+    encoded, is_training = EncodedDocuments.of(documents), ~F.col("held_out")
+    scored = score_documents(encoded, train_language_model(encoded.where(is_training)))
+    by_text = scored.select("text_hash", "n_subwords", "score").dropDuplicates(["text_hash"])
+    by_words = materialize(unigram_scores(documents, documents.where(is_training)))
+    return salted_lookup(by_words, by_text, ["text_hash"], spread_by=["doc_id"]).select(
         *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"),
         "n_subwords",
     )
@@ -142,9 +146,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

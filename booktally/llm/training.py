@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 from math import prod
 
 import numpy as np
@@ -10,8 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from booktally.llm.arrays import bounds_of
-
 Shapes = Mapping[str, tuple[int, ...]]
 
 
@@ -22,8 +21,11 @@ def parameter_count(shapes: Shapes) -> int:
 
 def views(flat: np.ndarray, shapes: Shapes) -> dict[str, np.ndarray]:
     """The named arrays inside a flat vector of parameters or of their gradients."""
-    parts = np.split(flat, bounds_of([prod(shape) for shape in shapes.values()])[1:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+    ends = accumulate(map(prod, shapes.values()))
+    return {
+        name: flat[end - prod(shape) : end].reshape(shape)
+        for (name, shape), end in zip(shapes.items(), ends)
+    }
 
 
 class Adam:
@@ -36,14 +38,19 @@ class Adam:
         self._steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
-        """Move against the gradient, by about ``rate`` per parameter at most."""
+        """Move against the gradient, by about ``rate`` per parameter. The gradient is used up."""
         self._steps += 1
         # The offset keeps the moments of unused parameters out of the slow subnormal range.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        unbiased = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._parameters -= unbiased * self._mean / (np.sqrt(self._square) + 1e-7)
+        gradient += 1e-15
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        change = np.sqrt(self._square, out=gradient)
+        change += 1e-6
+        np.divide(self._mean, change, out=change)
+        change *= rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._parameters -= change
 
 
 def averaged_parameters(

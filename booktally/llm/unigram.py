@@ -1,7 +1,8 @@
-"""An exact add-one word model: the yardstick that a language model's scores are read against.
+"""An add-one word model: the yardstick that a language model's scores are read against.
 
-The vocabulary grows with the corpus and stays in Spark. Only a bounded number of the most frequent
-words is broadcast. The other words are joined to their counts, and none of them is a hot key.
+Words travel as their 64-bit hashes. The vocabulary grows with the corpus and stays in Spark. Only a
+bounded number of the most frequent words is broadcast. The other words are joined to their counts,
+and none of them is a hot key.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from booktally.llm.arrays import bounds_of
 from booktally.llm.batches import share, small_batches, whole_text, with_text_results
 from booktally.scaling.execution import materialize
 
-# No word holds a space, so this can stand for the end of a text.
-_END = " "
-_COUNTING_BYTES = 2**23
+_SPLITTING_BYTES = 2**20
+_COUNTING_BYTES = 2**25
 _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -35,13 +36,19 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _COUNTING_BYTES):
-            words, counts = pc.value_counts(_words(batch["text"])[0]).flatten()
-            yield pa.record_batch({"token": words, "count": counts})
-            yield pa.record_batch({"token": [_END], "count": [len(batch)]})
+            hashes, counts = [], []
+            for part in small_batches([batch], "text", _SPLITTING_BYTES):
+                distinct, codes, _ = _tokens(part["text"])
+                hashes.append(distinct)
+                counts.append(np.bincount(codes, minlength=len(distinct)))
+            tokens, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+            yield pa.record_batch({"token": tokens[totals > 0], "count": totals[totals > 0]})
 
     texts = documents.select(whole_text().alias("text"))
-    partial_counts = texts.mapInArrow(count, "token string, count long")
-    return partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
+    partial_counts = texts.mapInArrow(count, "token long, count long")
+    # Tasks have summed their own counts already, so Spark need not try that before the shuffle.
+    return partial_counts.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def unigram_scores(
@@ -64,8 +71,8 @@ def unigram_scores(
     looked_up = with_text_results(
         wrapped,
         partial(_look_up, frequent=share(documents.sparkSession, frequent)),
-        "n_tokens long, known long, logarithms double, rare array<string>",
-        slice_bytes=_COUNTING_BYTES,
+        "n_tokens long, known long, logarithms double, rare array<long>",
+        slice_bytes=_SPLITTING_BYTES,
     )
     rows = materialize(looked_up.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -87,38 +94,48 @@ def unigram_scores(
     )
 
 
-def _summarise(counts: DataFrame, broadcast_words: int) -> tuple[int, int, pa.Table]:
-    """N, V, and the short tokens of the highest orders of magnitude, as far as they all fit."""
+def _summarise(counts: DataFrame, broadcast_words: int) -> tuple[int, int, tuple]:
+    """N, V, and the tokens of the highest orders of magnitude that fit, with their logarithms."""
     magnitude = F.floor(F.log2("count"))
     bands = counts.groupBy(magnitude).agg(F.sum("count"), F.count("*")).collect()
     total, distinct, lowest = 0, 0, 64
     for band, occurrences, tokens in sorted(bands, reverse=True):
         total, distinct = total + occurrences, distinct + tokens
         lowest = band if distinct <= broadcast_words else lowest
-    is_frequent = (magnitude >= lowest) & (F.octet_length("token") <= 64)
-    return total, distinct, counts.where(is_frequent | (F.col("token") == _END)).toArrow()
+    frequent = counts.where(magnitude >= lowest).toArrow().sort_by("token")
+    logarithms = np.log10(frequent["count"].to_numpy() + 1)
+    return total, distinct, (frequent["token"].to_numpy(), logarithms)
 
 
 def _look_up(texts: pa.Array, frequent: Broadcast) -> dict:
-    """Each text's sums over its frequent tokens, and its other words."""
-    tokens = frequent.value["token"].combine_chunks()
-    logarithms = np.log10(frequent.value["count"].to_numpy() + 1)
-    of_end = logarithms[pc.equal(tokens, _END).to_numpy(zero_copy_only=False)]
-    words, owners = _words(texts)
-    places = pc.index_in(words, tokens).fill_null(-1).to_numpy()
-    found = places >= 0
-    per_text = partial(np.bincount, minlength=len(texts))
+    """Each text's sums over its frequent tokens, and its other tokens."""
+    tokens, logarithms = frequent.value
+    distinct, codes, bounds = _tokens(texts)
+    in_order = np.argsort(distinct)
+    starts, ends = (np.searchsorted(tokens, distinct[in_order], side) for side in ("left", "right"))
+    of_distinct = np.zeros(len(distinct))
+    of_distinct[in_order[starts < ends]] = logarithms[starts[starts < ends]]
+    values = of_distinct[codes]
+    rare = np.flatnonzero(values == 0)
+    rare_bounds = np.searchsorted(rare, bounds)
     return {
-        "n_tokens": per_text(owners) + 1,
-        "known": per_text(owners[found]) + len(of_end),
-        "logarithms": per_text(owners[found], logarithms[places[found]]) + of_end.sum(),
-        "rare": pa.ListArray.from_arrays(bounds_of(per_text(owners[~found])), words.filter(~found)),
+        "n_tokens": np.diff(bounds),
+        "known": np.diff(bounds) - np.diff(rare_bounds),
+        "logarithms": np.add.reduceat(values, bounds[:-1]),
+        "rare": pa.ListArray.from_arrays(rare_bounds, distinct[codes[rare]]),
     }
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the text that each is from."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, each token's place among them, and the bounds by text."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = parts.flatten()
-    real = pc.not_equal(words, "")
-    return words.filter(real), parts.value_parent_indices().filter(real).to_numpy()
+    coded = parts.flatten().cast(pa.binary()).dictionary_encode()
+    # No word holds a space, so that can stand for the end of a text.
+    words = [*coded.dictionary.to_numpy(zero_copy_only=False), b" "]
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    bounds = bounds_of(parts.value_lengths().to_numpy())
+    codes = np.insert(coded.indices.to_numpy(), bounds[1:], len(words) - 1)
+    bounds += np.arange(len(bounds))
+    # White space at either end of a text leaves an empty part.
+    empty = np.flatnonzero(codes == coded.dictionary.index(b"").as_py())
+    return hashes, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds)

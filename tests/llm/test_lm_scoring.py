@@ -12,7 +12,13 @@ import pyarrow as pa
 import pytest
 
 from booktally.llm.attention import Architecture, AttentionNetwork, Windows
-from booktally.llm.lm_scoring import score_documents, train_language_model
+from booktally.llm.lm_scoring import (
+    EncodedDocuments,
+    log10_scores,
+    score_documents,
+    train_language_model,
+)
+from booktally.llm.subwords import SubwordEncoder
 from booktally.llm.unigram import unigram_scores
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -27,6 +33,10 @@ def sentences(random: Random, count: int, foods=PAIRS) -> str:
     return "".join(f" {a} {random.choice(FILLERS)} wants some {foods[a]}." for a in animals)
 
 
+def encoded(spark, corpus: list[tuple]) -> EncodedDocuments:
+    return EncodedDocuments.of(documents(spark, corpus))
+
+
 @pytest.fixture
 def network():
     small = Architecture(width=4, hidden=5, context=6, stride=4, classes=5, own_embeddings=7)
@@ -43,7 +53,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_language_model(documents(spark, training), shard_tokens=200_000)
+    return train_language_model(encoded(spark, training), shard_tokens=200_000)
 
 
 def test_gradients_equal_finite_differences(network):
@@ -56,7 +66,8 @@ def test_gradients_equal_finite_differences(network):
         network.parameters = parameters
         return -network.log_probabilities(inputs, targets)[scored].mean()
 
-    slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    steps = 1e-6 * np.eye(len(start))
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in steps]
     assert np.allclose(gradient, slopes, atol=1e-6)
 
 
@@ -77,43 +88,46 @@ def test_overlapping_windows_answer_for_each_token_once():
 
 
 def test_a_score_equals_scoring_token_by_token(model):
-    text = sentences(Random(6), 9)
-    ids = model.encoder.encode(pa.array([text]), model.encoder.vocabulary_size)[0].tolist()
+    encoder, texts = SubwordEncoder(), pa.array(["before", sentences(Random(6), 9), "after"])
+    stream, bounds = encoder.encode(texts, encoder.vocabulary_size)
+    ids = stream[bounds[1] : bounds[2]].tolist()
     expected = 0.0
     for place, target in enumerate(ids):
         start = 0 if place < 16 else (place - 4) // 12 * 12
         context = [ids[-1], *ids][start : place + 1]
         inputs = np.array([context + [0] * (16 - len(context))])
-        expected += model.network.log_probabilities(inputs, inputs * 0 + target)[0, place - start]
-    scores = model.score(pa.array(["before", text, "after"]))["score"]
+        expected += model.log_probabilities(inputs, inputs * 0 + target)[0, place - start]
+    scores = log10_scores(model, stream, bounds)
     assert scores[1] == pytest.approx(expected / math.log(10), rel=1e-5)
 
 
 def test_attention_learns_what_lies_several_words_back(spark, model):
     swapped = dict(zip(PAIRS, reversed(PAIRS.values())))
     held_out = [(0, sentences(Random(7), 200)), (1, sentences(Random(7), 200, swapped))]
-    scores = dict(rows(score_documents(documents(spark, held_out), model), "doc_id", "score"))
+    scores = dict(rows(score_documents(encoded(spark, held_out), model), "doc_id", "score"))
     guessing_the_food = -200 * math.log10(4 * 5 * 4)
     assert scores[1] < guessing_the_food < 1.2 * scores[0]
 
 
 def test_training_does_not_depend_on_row_order_or_partitions(spark, training):
+    frames = [documents(spark, training[:40]), documents(spark, training[39::-1]).coalesce(1)]
     one, other = (
-        train_language_model(frame, shard_tokens=4000).network.parameters
-        for frame in (documents(spark, training[:40]), documents(spark, training[39::-1]).coalesce(1))
+        train_language_model(EncodedDocuments.of(frame), shard_tokens=4000).parameters
+        for frame in frames
     )
     assert np.allclose(one, other, atol=1e-6)
 
 
 def test_odd_rows_are_scored_even_by_a_model_that_saw_nothing(spark):
-    given = with_clashing_columns(documents(spark, odd_rows()))
-    untrained = train_language_model(given.limit(0))
-    scored = rows(score_documents(given, untrained), "text", "n_subwords", "score")
+    frame = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "text AS original")
+    given, nothing = EncodedDocuments.of(frame), encoded(spark, [])
+    untrained = train_language_model(nothing)
+    scored = rows(score_documents(given, untrained), "original", "n_subwords", "score")
     assert len(scored) == len(odd_rows())
     for text, count, score in scored:
         assert (count == 1) == (not text)
         assert score == pytest.approx(-count * math.log10(50_258), rel=1e-4)
-    assert score_documents(given.limit(0), untrained).collect() == []
+    assert score_documents(nothing, untrained).collect() == []
 
 
 def tokens(text: str | None) -> list:
