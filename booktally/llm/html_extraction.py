@@ -1,9 +1,9 @@
 """The main text of web pages, by composite text density.
 
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
-Every element gets a density, its characters per tag, which links lower. The element whose children's
-densities have the largest sum is the heart of the article. The lowest density on its path to the
-body is the threshold that the article's other parts must reach.
+Every element gets a density, its characters per tag, which links lower. The element whose
+children's densities have the largest sum is the heart of the article. The lowest density on its
+path to the body is the threshold that the article's other parts must reach.
 
 Density can't tell an article from a long comment or cookie notice, so parts that the page itself
 declares to be such furniture are emptied first.
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from booktally.llm.batches import with_text_results
+from booktally.llm.batches import whole_text, with_text_results
 from booktally.llm.dom import BLOCKS, Element, parse
 
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
@@ -29,6 +29,7 @@ _FURNITURE_WORDS = set(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Blocks that can hold a whole article; the others only structure the text inside one.
@@ -51,7 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         pages,
         lambda pages: {"text": [main_text(html) for html in pages.to_pylist()]},
         "text string",
-        column="html",
+        source=whole_text("html"),
     )
 
 
@@ -111,7 +112,14 @@ def _empty_furniture(body: Element, counts: dict[Element, _Counts]) -> None:
         element, in_article = waiting.pop()
         attributes, own = element.attributes, counts[element]
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)} | {element.tag}
+        by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
+        words = {element.tag}.union(*by_name)
+        # "post has-comments" names an article, and "post-comments" doesn't.
+        named_article = any(
+            name & _ARTICLE_WORDS and not name & _FURNITURE_WORDS for name in by_name
+        )
+        inside = in_article or element.tag in ("article", "main")
+        inside |= named_article and "main" not in words
         hidden = (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -120,17 +128,16 @@ def _empty_furniture(body: Element, counts: dict[Element, _Counts]) -> None:
         declared = (
             element.tag == "form"
             or words & _FURNITURE_WORDS
-            or ("header" in words and not in_article)
+            or ("header" in words and not inside)
         )
         wraps_article = (
-            own.has_title
+            (own.has_title or (named_article and "comment" not in words))
             and "header" not in words
             and 3 * own.plain_characters() > counts[body].plain_characters()
         )
         if hidden or element.tag in _FURNITURE_TAGS or (declared and not wraps_article):
             element.content = []
         else:
-            inside = in_article or element.tag in ("article", "main")
             waiting += [(child, inside) for child in element.children()]
 
 

@@ -24,6 +24,9 @@ LAYOUTS = {
         {title}<div class="entry">{first}<div class="ad-slot">{note}</div>{rest}</div></div>
         <div class="sidebar">{long}</div><div class="commentList">{comments}</div></div>
         <div class="cookie-notice">{long}</div><p style="display: none">{note}</p>""",
+    "misleading": """<div class="main-header">{note}</div><div class="post">
+        <div class="post-header">{title}</div><div class="entry share-enabled">{body}</div>
+        <div class="post-comments">{comments}</div></div>""",
     "unnamed": """<div>{menu}</div><div class="a"><div class="b">{title}{body}</div>
         <div class="c"><h3>More</h3>{menu}<p>{note}</p></div><div class="d">{comments}</div></div>
         <div>{note} <a href="/">Legal</a></div>""",
