@@ -180,22 +180,26 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    usable = (
+    """A sample of the distinct labelled texts. Copies are merged by hash, before any text moves."""
+    identity = [F.col("doc_id").cast("long"), F.xxhash64("text").alias("key")]
+    marks = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") != 0).cast("long")).alias("toxic"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
     )
-    sample = bounded_sample(materialize(usable), "doc_id", max_examples)
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    return (
-        spread(texts.withColumn("key", F.xxhash64(whole_text())), "key")
+    distinct = (
+        documents.select(identity)
+        .distinct()
+        .join(marks, "doc_id")
         .groupBy("key")
-        .agg(
-            F.min("doc_id").cast("long").alias("example_id"),
-            F.max("toxic").alias("toxic"),
-            F.first(whole_text()).alias("text"),
-        )
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    )
+    sample = bounded_sample(materialize(distinct), "key", max_examples)
+    return (
+        documents.select(*identity, "text")
+        .join(F.broadcast(sample), ["doc_id", "key"])
+        .select("key", F.col("doc_id").alias("example_id"), "toxic", whole_text().alias("text"))
+        .dropDuplicates(["key"])
     )
 
 
