@@ -206,12 +206,16 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> HashLookup:
     """The terms with the most toxic examples among those whose toxic share is surely high."""
 
+    def labelled_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        hashes, owners = _terms(Words(batch["text"].to_pylist()))
+        once = np.unique(hashes + scramble(owners.view(np.uint64)), return_index=True)[1]
+        return hashes[once], batch["toxic"].to_numpy()[owners[once]]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 8 * SLICE_BYTES):
-            hashes, owners = _terms(Words(batch["text"].to_pylist()))
-            once = np.unique(hashes + scramble(owners.view(np.uint64)), return_index=True)[1]
-            terms, places = np.unique(hashes[once], return_inverse=True)
-            toxic = np.bincount(places, batch["toxic"].to_numpy()[owners[once]]).astype(np.int64)
+            hashes, labels = zip(*map(labelled_terms, small_batches([batch], "text", SLICE_BYTES)))
+            terms, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            toxic = np.bincount(places, np.concatenate(labels)).astype(np.int64)
             yield pa.record_batch(
                 {"term": terms.view(np.int64), "holders": np.bincount(places), "toxic": toxic}
             )
