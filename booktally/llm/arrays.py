@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
+CACHE_LINE = 64
+
 
 def bounds_of(lengths) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
@@ -28,6 +32,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_ranges(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start up to its end, taken eight bytes at a time."""
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+    counts = (ends - starts + 7) >> 3
+    bounds, owners = bounds_of(counts), owners_of(counts)
+    places = (starts - 8 * bounds[:-1]).take(owners) + np.arange(0, 8 * len(owners), 8)
+    left = (ends.take(owners) - places).view(np.uint64)
+    pieces = eights[places] << (64 - 8 * np.minimum(left, 8))
+    sums = bounds_of(scramble(pieces ^ scramble(left)).view(np.int64))
+    return np.diff(sums.take(bounds))
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions load them fastest."""
+    memory = np.zeros(math.prod(shape) * dtype.itemsize + CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % CACHE_LINE)
+
+
 class HashLookup:
     """Finds 64-bit hashes among sorted, distinct ``keys``, quickly when most are absent."""
 

@@ -17,14 +17,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from booktally.llm.arrays import bounds_of
+from booktally.llm.arrays import hash_ranges
 from booktally.llm.batches import share, small_batches, whole_text, with_text_results
+from booktally.llm.subwords import values_of
 from booktally.scaling.execution import materialize
 
-_SPLITTING_BYTES = 2**20
+_SPLITTING_BYTES = 2**18
 _COUNTING_BYTES = 2**25
+# The hash of no bytes, which is no word, stands for the end of a text.
+_END = 0
 _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -36,14 +38,10 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _COUNTING_BYTES):
-            hashes, counts = [], []
-            for part in small_batches([batch], "text", _SPLITTING_BYTES):
-                distinct, codes, _ = _tokens(part["text"])
-                hashes.append(distinct)
-                counts.append(np.bincount(codes, minlength=len(distinct)))
-            tokens, places = np.unique(np.concatenate(hashes), return_inverse=True)
-            totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
-            yield pa.record_batch({"token": tokens[totals > 0], "count": totals[totals > 0]})
+            parts = small_batches([batch], "text", _SPLITTING_BYTES)
+            hashes = np.concatenate([_tokens(part["text"])[0] for part in parts])
+            tokens, counts = np.unique(hashes, return_counts=True)
+            yield pa.record_batch({"token": tokens, "count": counts})
 
     texts = documents.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(count, "token long, count long")
@@ -94,48 +92,58 @@ def unigram_scores(
     )
 
 
-def _summarise(counts: DataFrame, broadcast_words: int) -> tuple[int, int, tuple]:
-    """N, V, and the tokens of the highest orders of magnitude that fit, with their logarithms."""
+def _summarise(counts: DataFrame, broadcast_words: int) -> tuple[int, int, _FrequentTokens]:
+    """N, V, and the tokens of the highest orders of magnitude that fit."""
     magnitude = F.floor(F.log2("count"))
     bands = counts.groupBy(magnitude).agg(F.sum("count"), F.count("*")).collect()
     total, distinct, lowest = 0, 0, 64
     for band, occurrences, tokens in sorted(bands, reverse=True):
         total, distinct = total + occurrences, distinct + tokens
         lowest = band if distinct <= broadcast_words else lowest
-    frequent = counts.where(magnitude >= lowest).toArrow().sort_by("token")
-    logarithms = np.log10(frequent["count"].to_numpy() + 1)
-    return total, distinct, (frequent["token"].to_numpy(), logarithms)
+    return total, distinct, _FrequentTokens(counts.where(magnitude >= lowest).toArrow())
+
+
+class _FrequentTokens:
+    """Tokens in order, with a directory of their leading bits that saves the binary search."""
+
+    def __init__(self, counts: pa.Table) -> None:
+        counts, bits = counts.sort_by("token"), len(counts).bit_length() + 1
+        self._tokens = np.append(counts["token"].to_numpy(), np.iinfo(np.int64).max)
+        self._logarithms = np.log10(np.append(counts["count"].to_numpy(), 0) + 1)
+        self._shift, self._middle = 64 - bits, 2 ** (bits - 1)
+        leads = np.arange(-self._middle, self._middle) << self._shift
+        self._directory = np.searchsorted(self._tokens, leads).astype(np.int32)
+
+    def logarithms(self, tokens: np.ndarray) -> np.ndarray:
+        """``log10(count + 1)`` of each token; 0 for one that isn't frequent."""
+        places = self._directory.take((tokens >> self._shift) + self._middle).astype(np.intp)
+        behind = np.flatnonzero(self._tokens.take(places) < tokens)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._tokens.take(places[behind]) < tokens[behind]]
+        return self._logarithms.take(places) * (self._tokens.take(places) == tokens)
 
 
 def _look_up(texts: pa.Array, frequent: Broadcast) -> dict:
     """Each text's sums over its frequent tokens, and its other tokens."""
-    tokens, logarithms = frequent.value
-    distinct, codes, bounds = _tokens(texts)
-    in_order = np.argsort(distinct)
-    starts, ends = (np.searchsorted(tokens, distinct[in_order], side) for side in ("left", "right"))
-    of_distinct = np.zeros(len(distinct))
-    of_distinct[in_order[starts < ends]] = logarithms[starts[starts < ends]]
-    values = of_distinct[codes]
+    tokens, bounds = _tokens(texts)
+    values = frequent.value.logarithms(tokens)
     rare = np.flatnonzero(values == 0)
     rare_bounds = np.searchsorted(rare, bounds)
     return {
         "n_tokens": np.diff(bounds),
         "known": np.diff(bounds) - np.diff(rare_bounds),
         "logarithms": np.add.reduceat(values, bounds[:-1]),
-        "rare": pa.ListArray.from_arrays(rare_bounds, distinct[codes[rare]]),
+        "rare": pa.ListArray.from_arrays(rare_bounds, tokens[rare]),
     }
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, each token's place among them, and the bounds by text."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = parts.flatten().cast(pa.binary()).dictionary_encode()
-    # No word holds a space, so that can stand for the end of a text.
-    words = [*coded.dictionary.to_numpy(zero_copy_only=False), b" "]
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    bounds = bounds_of(parts.value_lengths().to_numpy())
-    codes = np.insert(coded.indices.to_numpy(), bounds[1:], len(words) - 1)
-    bounds += np.arange(len(bounds))
-    # White space at either end of a text leaves an empty part.
-    empty = np.flatnonzero(codes == coded.dictionary.index(b"").as_py())
-    return hashes, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds)
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and their bounds by text."""
+    content, offsets = values_of(pc.ascii_lower(texts), np.dtype(np.uint8))
+    content = np.insert(content, offsets, ord(" "))
+    is_space = (content == ord(" ")) | ((content >= ord("\t")) & (content <= ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(is_space)).reshape(-1, 2).T + 1
+    bounds = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    tokens = np.insert(hash_ranges(content, starts, ends), bounds[1:], _END)
+    return tokens, bounds + np.arange(len(bounds))
