@@ -1,23 +1,28 @@
-"""Subword ids from a byte-level BPE vocabulary file, with each distinct word encoded once."""
+"""Subword ids from a byte-level BPE vocabulary file, with the ids of recent words remembered."""
 
 from __future__ import annotations
 
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from booktally.llm.arrays import bounds_of, ranges, scramble
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_BYTES = 2**21
-_REMEMBERED_WORDS = 400_000
 _SHORT_WORD_BYTES = 64
+_KEY_BYTES, _IDS_PER_SLOT = 16, 8
+_SLOT = np.dtype([("head", "u8"), ("tail", "u8"), ("start", "i8"), ("end", "i8")])
+_TAIL_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # How a byte-level BPE tokenizer splits a text before it merges.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SEPARATOR = "\uffff"
@@ -30,10 +35,11 @@ class SubwordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     ``path`` is a vocabulary file of the ``tokenizers`` library, by default ``byte_bpe_50k.json``
-    in the folder ``$TOKENIZER_DIR``. It is read here, so executors don't need the file.
+    in the folder ``$TOKENIZER_DIR``. It is read here, so executors don't need the file. Up to
+    ``remembered_words`` words are kept with their ids, at about 50 bytes each; no id depends on it.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, remembered_words: int = 2**20) -> None:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition = file.read_text(encoding="utf-8")
         settings = json.loads(self._definition)
@@ -42,57 +48,105 @@ class SubwordEncoder:
         if settings["normalizer"] or not splits_at_spaces or splitter["add_prefix_space"]:
             raise ValueError(f"{file} is not a plain byte-level BPE vocabulary.")
         self.vocabulary_size = Tokenizer.from_str(self._definition).get_vocab_size()
-        special = (re.escape(token["content"].encode()) for token in settings["added_tokens"])
-        self._not_plain = re.compile(b"|".join([rb"[\xc9-\xff]", *special]))
-        self._ranks = _merge_ranks(settings["model"])
-        self._engines: tuple[Tokenizer, Encoding] | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        special = (re.escape(token["content"]) for token in settings["added_tokens"])
+        self._not_plain = "|".join([r"[^\x00-\x{23f}]", *special])
+        self._ranks, self._remembered_words = _merge_ranks(settings["model"]), remembered_words
+        self._memory = self._tokenizer = self._quick_tokenizer = None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds by text."""
+        if self._memory is None:
+            self._start()
         words, word_bounds = _cut_into_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(coded.indices)
-        content, offsets = _buffers(packed)
-        bounds = offsets[word_bounds] // 4
-        return np.insert(content.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids as little-endian 32-bit numbers."""
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS * 3 // 4))
-        packed = list(map(self._remembered.get, words))
-        unknown = {words[place]: place for place, ids in enumerate(packed) if ids is None}
-        for word, ids in self._tokenize(unknown):
-            packed[unknown[word]] = ids
-            if len(word) <= _SHORT_WORD_BYTES:
-                self._remembered[word] = ids
-        return packed
-
-    def _tokenize(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its packed ids.
+        ids, bounds = self._memory.ids_of(words, self._tokenize)
+        bounds = bounds[word_bounds]
+        return np.insert(ids.astype("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _start(self) -> None:
+        """Build the parts that are too large to send to executors, or can't be sent."""
+        separator = {_SEPARATOR: self.vocabulary_size}
+        self._quick_tokenizer = Encoding(
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=separator
+        )
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._memory = _WordMemory(self._remembered_words, np.min_scalar_type(self.vocabulary_size))
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where each word's start and end among them.
 
         Short words in Latin script go through ``tiktoken``, which applies the same merges in a
         third of the time. On other scripts the two libraries' Unicode tables may differ.
         """
-        if not self._engines:
-            separator = {_SEPARATOR: self.vocabulary_size}
-            settings = {"mergeable_ranks": self._ranks, "special_tokens": separator}
-            quick = Encoding("words", pat_str=_SPLIT_PATTERN, **settings)
-            self._engines = Tokenizer.from_str(self._definition), quick
-        (tokenizer, quick), plain = self._engines, []
-        for word in words:
-            if len(word) > _SHORT_WORD_BYTES or self._not_plain.search(word):
-                ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                yield word, np.array(ids, "<u4").tobytes()
-            else:
-                plain.append(word)
-        joined = _SEPARATOR.encode().join([*plain, b""]).decode()
-        ids = quick.encode_to_numpy(joined, allowed_special="all").astype("<u4")
-        content, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.vocabulary_size)).tolist()
-        yield from zip(plain, [content[last + 4 : end] for last, end in zip([-4, *ends], ends)])
+        words = words.cast(pa.large_string())
+        other = np.array(pc.match_substring_regex(words, self._not_plain))
+        other |= pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES
+        strings = words.to_numpy(zero_copy_only=False)
+        joined = _SEPARATOR.join([*strings[~other], ""])
+        plain_ids = self._quick_tokenizer.encode_to_numpy(joined, allowed_special="all")
+        other_ids = [
+            np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+            for word in strings[other]
+        ]
+        starts, ends = np.zeros((2, len(words)), np.int64)
+        separators = np.flatnonzero(plain_ids == self.vocabulary_size)
+        starts[~other], ends[~other] = np.append(0, separators + 1)[:-1], separators
+        bounds = len(plain_ids) + bounds_of([len(ids) for ids in other_ids])
+        starts[other], ends[other] = bounds[:-1], bounds[1:]
+        return np.concatenate([plain_ids, *other_ids]), starts, ends
+
+
+class _WordMemory:
+    """The ids of words seen before, found for all the words of a batch at once.
+
+    A word's bytes and length are its key, so a hit is exact; longer words aren't remembered. A hash
+    of the key picks its one slot, which a later word may take over. Slots point into a pool of ids,
+    and when that is full, all is forgotten.
+    """
+
+    def __init__(self, slots: int, id_type: np.dtype) -> None:
+        self._slots = np.zeros(1 << max(slots.bit_length() - 1, 0), _SLOT)
+        self._pool, self._used = np.zeros(_IDS_PER_SLOT * slots, id_type), 0
+        self._masks = np.uint8(0xFF) * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)
+
+    def ids_of(self, words: pa.Array, tokenize: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that aren't empty, and their bounds. New words are tokenised once."""
+        if self._used > (_IDS_PER_SLOT - 1) * len(self._slots):
+            self._slots, self._used = np.zeros(len(self._slots), _SLOT), 0
+        heads, tails, lengths = self._keys(words)
+        places = scramble(heads + tails * _TAIL_FACTOR).view(np.int64) & (len(self._slots) - 1)
+        found = self._slots.take(places)
+        missing = np.flatnonzero((found["head"] != heads) | (found["tail"] != tails))
+
+        coded = words.take(missing).dictionary_encode()
+        ids, starts, ends = tokenize(coded.dictionary)
+        first, codes = self._append(ids), coded.indices.to_numpy()
+        new = np.empty(len(missing), _SLOT)
+        new["head"], new["tail"] = heads[missing], tails[missing]
+        new["start"], new["end"] = first + starts[codes], first + ends[codes]
+        found.put(missing, new)
+        whole = lengths[missing] < _KEY_BYTES
+        self._slots.put(places[missing[whole]], new[whole])
+        starts, ends = found["start"].copy(), found["end"].copy()
+        return self._pool.take(ranges(starts, ends)), bounds_of(ends - starts)
+
+    def _keys(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The two halves of each word's key, and the length that it holds."""
+        content, offsets = _buffers(words)
+        padded = np.append(content, np.zeros(_KEY_BYTES, np.uint8))
+        from_each_byte = np.ndarray(len(content), f"V{_KEY_BYTES}", padded, strides=(1,))
+        lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+        keys = from_each_byte[offsets[:-1]].view(np.uint8).reshape(-1, _KEY_BYTES)
+        keys &= self._masks.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return *keys.view(np.uint64).T, lengths
+
+    def _append(self, ids: np.ndarray) -> int:
+        """Put ids into the pool, which grows if they don't fit. Returns where they start."""
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[first : self._used] = ids
+        return first
 
 
 def _merge_ranks(model: dict) -> dict[bytes, int]:
