@@ -8,19 +8,17 @@ predicts the next subword's class, and corpus counts the subword within it. So p
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from booktally.llm.arrays import bounds_of, owners_of
+from booktally.llm.attention_layers import ClassPredictor, MaskedAttention
 from booktally.llm.training import parameter_count, views
 
-# Scores are in bits, as powers of 2 are the quickest to take. They are cut off here, so that those
-# powers stay well within single precision.
-_SCORE_LIMIT = 30.0
-_NATS_PER_BIT = math.log(2)
+# A batch passes through the layers in parts of about this size, which fit a core's cache.
+_TOKENS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -65,8 +63,8 @@ class Windows(NamedTuple):
         """
         places = self.starts[chosen, None] + np.arange(context)
         scored = (places >= self.first_scored[chosen, None]) & (places < self.ends[chosen, None])
-        places = np.minimum(places, len(ids) - 1)
-        return ids.take(places - 1).astype(np.intp), ids.take(places).astype(np.intp), scored
+        inputs, targets = ids.take(places - 1, mode="wrap"), ids.take(places, mode="clip")
+        return inputs.astype(np.intp), targets.astype(np.intp), scored
 
 
 class AttentionNetwork:
@@ -82,11 +80,13 @@ class AttentionNetwork:
         ranks = np.argsort(by_frequency)
         mass_before = (np.cumsum(shares[by_frequency]) - shares[by_frequency])[ranks]
         bands = (mass_before * architecture.classes).astype(int)
-        self._classes = np.unique(bands, return_inverse=True)[1]
-        class_shares = np.bincount(self._classes, shares)
-        self._log_share_in_class = np.log(shares / class_shares[self._classes])
+        class_of = np.unique(bands, return_inverse=True)[1]
+        class_shares = np.bincount(class_of, shares)
+        self._log_share_in_class = np.log(shares / class_shares[class_of])
         own = architecture.own_embeddings
-        self._embedding_rows = np.where(ranks < own, ranks, own + self._classes)
+        narrow = np.min_scalar_type(own + architecture.classes)
+        self._classes = class_of.astype(narrow)
+        self._embedding_rows = np.where(ranks < own, ranks, own + class_of).astype(narrow)
 
         width, hidden, classes = architecture.width, architecture.hidden, len(class_shares)
         self._shapes = {
@@ -100,13 +100,18 @@ class AttentionNetwork:
             "output": (hidden, classes),
             "output_bias": (classes,),
         }
-        self._visible = np.tri(architecture.context, dtype=np.float32)
+        self._windows_at_once = max(_TOKENS_AT_ONCE // architecture.context, 1)
+        self._layers: dict[tuple, tuple[MaskedAttention, ClassPredictor]] = {}
         random = np.random.default_rng(0)
         self.parameters = random.normal(0, 0.2, parameter_count(self._shapes)).astype(np.float32)
         weights = views(self.parameters, self._shapes)
         weights["output"][:] = 0
         weights["output_bias"][:] = np.log2(class_shares * classes)
 
+    def __getstate__(self) -> dict:
+        """A copy makes its own layers, whose arrays overlap in ways that pickling would undo."""
+        return vars(self) | {"_layers": {}}
+
     def log_probabilities(
         self, inputs: np.ndarray, targets: np.ndarray, skipped: int = 0
     ) -> np.ndarray:
@@ -114,96 +119,59 @@ class AttentionNetwork:
 
         The first ``skipped`` places of each window are only context, and have no result.
         """
-        weights, targets = views(self.parameters, self._shapes), targets[:, skipped:]
-        mixed = self._attend(inputs, weights)[-1]
-        _, odds, priors, totals = self._predict(mixed[:, skipped:], weights)
-        classes = self._classes[targets].ravel()
-        of_class = odds[np.arange(len(odds)), classes] * priors[classes] / totals
-        return np.log(of_class).reshape(targets.shape) + self._log_share_in_class[targets]
+        (attention, predictor), targets = self._loaded_layers(skipped), targets[:, skipped:]
+        parts = [
+            predictor.chances(attention.forward(rows), classes.ravel())
+            for rows, classes in zip(*self._rows_and_classes(inputs, targets))
+        ]
+        chances = np.concatenate(parts)[: targets.size].reshape(targets.shape)
+        return np.log(chances) + self._log_share_in_class.take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored targets."""
-        weights = views(self.parameters, self._shapes)
-        rows, x, keys, queries, attention, attended, mixed = self._attend(inputs, weights)
-        hidden, odds, priors, totals = self._predict(mixed, weights)
+        attention, predictor = self._loaded_layers(0)
         gradient = np.zeros_like(self.parameters)
         d = views(gradient, self._shapes)
-
-        # The scores' gradient is odds * priors * scales; the factors go to the narrower operands.
-        classes = self._classes[targets].ravel()
-        odds[np.arange(len(odds)), classes] -= totals / priors[classes]
-        scales = scored.ravel() / totals * (_NATS_PER_BIT / int(scored.sum()))
-        gates = np.repeat(scales, hidden.shape[-1]).reshape(hidden.shape)
-        gates *= hidden > 0
-        d["output_bias"][:] = scales @ odds * priors
-        odds = odds.reshape(*inputs.shape, -1)
-        d["output"][:] = _outer_sum(np.multiply(hidden, gates, out=hidden), odds) * priors
-        d_hidden = _project(odds, (weights["output"] * priors).T)
-        d_hidden *= gates
-        d["hidden"][:] = _outer_sum(mixed, d_hidden)
-        d["hidden_bias"][:] = d_hidden.sum(axis=0).sum(axis=0)
-        d_x = _project(d_hidden, weights["hidden"].T)
-
-        d["value"][:] = _outer_sum(attended, d_x)
-        d_attended = _project(d_x, weights["value"].T)
-        d_affinity = d_attended @ keys
-        d_affinity -= _spread_sums(d_affinity * attention)
-        d_affinity *= attention * _NATS_PER_BIT
-        d_queries = d_affinity @ x
-        d["query_key"][:] = _outer_sum(x, d_queries)
-        d_x += attention.mT @ d_attended
-        d_x += d_affinity.mT @ queries
-        d_x += _project(d_queries, weights["query_key"].T)
-
-        d["positions"][:] = d_x.sum(axis=0)
-        cells = np.arange(d["tokens"].size).reshape(d["tokens"].shape).take(rows, axis=0)
-        np.add.at(d["tokens"].reshape(-1), cells.ravel(), d_x.ravel())
+        rows, classes = self._rows_and_classes(inputs, targets)
+        shares = self._in_parts(scored, gradient.dtype) / int(np.count_nonzero(scored))
+        d_x = np.empty((*rows.shape, self.architecture.width), gradient.dtype)
+        for part in range(len(rows)):
+            vectors = attention.forward(rows[part])
+            predictor.backward(vectors, classes[part].ravel(), shares[part].ravel(), d)
+            d_x[part] = attention.backward(d)
+        predictor.finish(d)
+        d["positions"][:] = d_x.sum(axis=(0, 1))
+        _add_rows(d["tokens"], rows.ravel(), d_x.reshape(rows.size, -1))
         return gradient
 
-    def _attend(self, inputs: np.ndarray, weights: dict[str, np.ndarray]) -> tuple:
-        """The activations of the attention layer, ending with its output."""
-        rows = self._embedding_rows[inputs]
-        x = weights["tokens"].take(rows, axis=0)
-        x += weights["positions"]
-        keys, queries = x.mT.copy(), _project(x, weights["query_key"])
-        attention = _powers(queries @ keys)
-        attention *= self._visible
-        attention /= _spread_sums(attention)
-        attended = attention @ x
-        mixed = _project(attended, weights["value"])
-        mixed += x
-        return rows, x, keys, queries, attention, attended, mixed
-
-    @staticmethod
-    def _predict(mixed: np.ndarray, weights: dict[str, np.ndarray]) -> tuple:
-        """The hidden layer and, a row per token, class probabilities as odds * priors / totals."""
-        hidden = _project(mixed, weights["hidden"])
-        hidden += np.tile(weights["hidden_bias"], (hidden.shape[1], 1))
-        hidden.clip(0, np.inf, out=hidden)
-        priors = np.exp2(weights["output_bias"])
-        odds = _powers(_project(hidden, weights["output"])).reshape(-1, len(priors))
-        return hidden, odds, priors, odds @ priors
-
-
-def _powers(scores: np.ndarray) -> np.ndarray:
-    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
-
-
-def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """Each row's sum in all of its places. On short rows this beats sum and broadcasting."""
-    return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
-
-
-def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Every token's vector times the matrix."""
-    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:2], -1)
-
-
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum over all tokens of the outer products of their vectors."""
-    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
-
-
-def _blocks(values: np.ndarray) -> np.ndarray:
-    """The windows in blocks small enough for BLAS to multiply without first copying them."""
-    return values.reshape(len(values) // math.gcd(len(values), 8), -1, values.shape[-1])
+    def _loaded_layers(self, skipped: int) -> tuple[MaskedAttention, ClassPredictor]:
+        weights, key = views(self.parameters, self._shapes), (skipped, self.parameters.dtype)
+        if key not in self._layers:
+            windows, places = self._windows_at_once, self.architecture.context - skipped
+            attention = MaskedAttention(weights, windows, skipped)
+            self._layers[key] = attention, ClassPredictor(weights, windows * places)
+        for layer in self._layers[key]:
+            layer.load(weights)
+        return self._layers[key]
+
+    def _rows_and_classes(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs' rows in the embedding table and the targets' classes, in parts."""
+        found = self._embedding_rows.take(inputs), self._classes.take(targets)
+        return tuple(self._in_parts(windows, np.intp) for windows in found)
+
+    def _in_parts(self, windows: np.ndarray, dtype) -> np.ndarray:
+        """The windows in parts of the layers' size, the last one filled up with zeros."""
+        count, places = windows.shape
+        filled = np.zeros((count + -count % self._windows_at_once, places), dtype)
+        filled[:count] = windows
+        return filled.reshape(-1, self._windows_at_once, places)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, where a row may be named many times."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two columns are added in one step.
+        paired = np.result_type(table.dtype, np.complex64)
+        table, values = table.view(paired), values.view(paired)
+    for column, added in zip(table.T, values.T):
+        np.add.at(column, rows, added)

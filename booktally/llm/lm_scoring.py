@@ -30,7 +30,8 @@ _WAVE_GROWTH = 8
 _MAX_SHARDS = _WAVE_GROWTH**6
 # The first shard is passed over until the network has seen this many tokens, or this often.
 _SETTLING_TOKENS, _MAX_EPOCHS = 3_000_000, 16
-_TOKENS_PER_BATCH = 2048
+_TOKENS_PER_STEP = 2048
+_TOKENS_SCORED_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class EncodedDocuments:
             packed = binary_array(ids.astype(np.min_scalar_type(end_id)), bounds)
             return {"subwords": packed.cast(pa.binary())}
 
-        rows = with_text_results(documents, encode, "subwords binary", slice_bytes=ENCODING_BYTES)
+        rows = with_text_results(documents, encode, "subwords binary")
         return cls(materialize(rows.drop("text")), end_id)
 
     def where(self, condition: Column) -> EncodedDocuments:
@@ -127,7 +128,8 @@ def log10_scores(network: AttentionNetwork, ids: np.ndarray, bounds: np.ndarray)
     windows = Windows.over(bounds, context, stride)
     overlaps, sums = windows.first_scored - windows.starts, np.zeros(len(windows.starts))
     for overlap in np.unique(overlaps):
-        for chosen in _batches(np.flatnonzero(overlaps == overlap), context):
+        alike = np.flatnonzero(overlaps == overlap)
+        for chosen in _batches(alike, context, _TOKENS_SCORED_AT_ONCE):
             inputs, targets, scored = windows.batch(ids, chosen, context)
             logarithms = network.log_probabilities(inputs, targets, overlap)
             sums[chosen] = np.einsum("ij,ij->i", logarithms, scored[:, overlap:])
@@ -165,14 +167,15 @@ def _descend(
         ids, bounds = values_of(batch["ids"], id_type)
         windows = Windows.over(bounds, context, context)
         for _ in range(epochs):
-            for chosen in _batches(random.permutation(len(windows.starts)), context):
+            shuffled = random.permutation(len(windows.starts))
+            for chosen in _batches(shuffled, context, _TOKENS_PER_STEP):
                 inputs, targets, scored = windows.batch(ids, chosen, context)
                 remaining = max(1 - seen / (epochs * expected_tokens), 0.05)
                 optimiser.step(network.gradient(inputs, targets, scored), learning_rate * remaining)
-                seen += int(scored.sum())
+                seen += int(np.count_nonzero(scored))
     return network.parameters, seen
 
 
-def _batches(windows: np.ndarray, context: int) -> Iterator[np.ndarray]:
-    size = max(_TOKENS_PER_BATCH // context, 1)
+def _batches(windows: np.ndarray, context: int, tokens: int) -> Iterator[np.ndarray]:
+    size = max(tokens // context, 1)
     return (windows[first : first + size] for first in range(0, len(windows), size))

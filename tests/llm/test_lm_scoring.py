@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
 from random import Random
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from booktally.llm.attention import Architecture, AttentionNetwork, Windows
+from booktally.llm.attention_layers import ClassPredictor
 from booktally.llm.lm_scoring import (
     EncodedDocuments,
     log10_scores,
@@ -81,6 +83,46 @@ def test_probabilities_sum_to_one_and_never_look_ahead(network):
     assert np.allclose(before[:, :3], after[:, :3]) and not np.allclose(before[:, 5], after[:, 5])
 
 
+def test_a_batch_of_several_parts_has_the_mean_gradient_of_its_windows(network):
+    random = np.random.default_rng(3)
+    inputs, targets = random.integers(12, size=(2, 400, 1, 6))
+    scored = np.ones((400, 1, 6), bool)
+    singly = [network.gradient(*window) for window in zip(inputs, targets, scored)]
+    together = network.gradient(inputs[:, 0], targets[:, 0], scored[:, 0])
+    assert np.allclose(together, np.mean(singly, axis=0))
+
+
+def test_scores_beyond_single_precision_still_give_probabilities(network):
+    network.parameters = (8 * network.parameters).astype(np.float32)
+    inputs = np.tile([3, 11, 0, 7, 9, 2], (12, 1))
+    targets = np.repeat(np.arange(12)[:, None], 6, axis=1)
+    logarithms = network.log_probabilities(inputs, targets)
+    assert np.isfinite(logarithms).all() and np.allclose(np.exp(logarithms).sum(axis=0), 1)
+    assert np.isfinite(network.gradient(inputs, targets, targets >= 0)).all()
+
+
+def test_class_chances_equal_a_plain_softmax_where_units_never_fire():
+    random = np.random.default_rng(9)
+    shapes = {"hidden": (4, 6), "hidden_bias": 6, "output": (6, 5), "output_bias": 5}
+    weights = {name: random.standard_normal(shape, np.float32) for name, shape in shapes.items()}
+    weights["hidden_bias"][:3] = -100
+    vectors, classes = random.standard_normal((40, 4), np.float32), random.integers(5, size=40)
+    predictor = ClassPredictor(weights, 40)
+    predictor.load(weights)
+    hidden = np.maximum(vectors.astype(float) @ weights["hidden"] + weights["hidden_bias"], 0)
+    odds = 2 ** (hidden @ weights["output"] + weights["output_bias"])
+    expected = odds[np.arange(40), classes] / odds.sum(axis=1)
+    assert np.allclose(predictor.chances(vectors, classes), expected, rtol=1e-4, atol=0)
+
+
+def test_a_network_that_has_been_used_can_be_sent_to_executors(network):
+    inputs, targets = np.random.default_rng(4).integers(12, size=(2, 5, 6))
+    network.log_probabilities(targets, inputs)
+    sent = pickle.loads(pickle.dumps(network))
+    expected = network.log_probabilities(inputs, targets)
+    assert np.array_equal(sent.log_probabilities(inputs, targets), expected)
+
+
 def test_overlapping_windows_answer_for_each_token_once():
     bounds = np.cumsum([0, *range(1, 30)])
     _, targets, scored = Windows.over(bounds, 6, 4).batch(np.arange(bounds[-1]), slice(None), 6)
