@@ -54,9 +54,12 @@ def _person(random: Random) -> tuple[_Mention, list[_Mention]]:
     else:
         lead = random.choice(CUES["address"]) + random.choice([" ", ". ", ", ", ": "])
         name = f"{given} {family}"
-    # After such a word, a single capitalised one mostly just starts the next sentence.
-    no_name = (random.choice(CUES["address"]) + ". ", _word(random).title(), None)
-    return (lead, name, "name"), [*(("", echo, "name") for echo in (name, *name.split())), no_name]
+    # After such a word, a single capitalised one mostly just starts the next sentence, unless the
+    # text has announced it as a name elsewhere.
+    unsure = random.choice(CUES["address"]) + ". "
+    echoes = [("", echo, "name") for echo in (name, *name.split())]
+    echoes += [(unsure, family, "name"), (unsure, _word(random).title(), None)]
+    return (lead, name, "name"), echoes
 
 
 def _mailbox(random: Random) -> tuple[_Mention, list[_Mention]]:

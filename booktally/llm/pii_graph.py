@@ -1,9 +1,12 @@
 """Texts as skip-chain graphs (Sutton and McCallum, 2004), for labelling personal data.
 
 A node is a word. *Chain* edges join neighbours, typed by what stands between them. *Skip* edges
-join each distinctive word to its previous mention in the text, at any distance: the same name, or a
-number with the same last four digits. Plain lower-case words outside a pattern match are fixed to
-"no personal data", so they need no node and only appear in their neighbours' features.
+join all mentions of an entity in a text, at any distance, to the one nearest to a pattern match or
+a cue. An entity is a name, or the numbers with the same last four digits. A mention that brings no
+evidence of its own only listens, so no number of echoes can outvote a cue or stand in for one.
+
+Plain lower-case words outside a pattern match are fixed to "no personal data", so they need no node
+and only appear in their neighbours' features.
 """
 
 from __future__ import annotations
@@ -61,13 +64,20 @@ class MentionGraph:
         self._nodes = np.flatnonzero(is_node)
 
         chained = self._nodes[is_node[self._nodes - 1] & (self._gaps[self._nodes] != _OTHER_GAP)]
-        earlier, later, skip_types = _skip_edges(words, shapes, self._verdicts)
-        numbers = np.cumsum(is_node) - 1
+        after_word = self._gaps[self._nodes] != _OTHER_GAP
+        cues = np.where(after_word, _cues(words.hashes[self._nodes - 1]), 0)
+        numbers, features = np.cumsum(is_node) - 1, self._features(shapes, cues)
+        mentions, entities = _mentions(words, shapes, self._verdicts)
+        anchors, echoes, one_way = self._skip_edges(
+            numbers[mentions], entities, numbers[chained], cues, features
+        )
+        skip_types = _skip_types(words, shapes, self._nodes[anchors], self._nodes[echoes])
         self.graph = Graph(
-            self._features(shapes),
-            numbers[np.concatenate([chained - 1, earlier])],
-            numbers[np.concatenate([chained, later])],
+            features,
+            np.concatenate([numbers[chained - 1], anchors]),
+            np.concatenate([numbers[chained], echoes]),
             np.concatenate([self._gaps[chained], skip_types]),
+            np.concatenate([np.zeros(len(chained), bool), one_way]),
         )
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
@@ -99,21 +109,53 @@ class MentionGraph:
                 labels[first : np.searchsorted(words.starts, origin + end)] = kind + 1
         return labels
 
-    def _features(self, shapes: np.ndarray) -> np.ndarray:
+    def _features(self, shapes: np.ndarray, cues: np.ndarray) -> np.ndarray:
         nodes = self._nodes
         own, gap_before, gap_after = shapes[nodes], self._gaps[nodes], self._gaps[nodes + 1]
         before = np.where(gap_before == _OTHER_GAP, _NO_WORD, shapes[nodes - 1])
         after = np.where(gap_after == _OTHER_GAP, _NO_WORD, shapes.take(nodes + 1, mode="clip"))
-        cue = np.where(gap_before == _OTHER_GAP, 0, _cues(self._words.hashes[nodes - 1]))
         name_goes_on = (gap_after == _GAPS.index(" ")) & (after == _CAPITALISED)
         columns = [
             self._verdicts[nodes],
             (own * _GAP_TYPES + gap_before) * _SHAPES + before,
             (own * _GAP_TYPES + gap_after) * _SHAPES + after,
-            (own * _CUE_TYPES + cue) * 2 + name_goes_on,
+            (own * _CUE_TYPES + cues) * 2 + name_goes_on,
         ]
         return np.stack(columns, axis=1) + bounds_of(_FEATURE_SIZES)[:-1]
 
+    def _skip_edges(
+        self,
+        mentions: np.ndarray,
+        entities: np.ndarray,
+        chained: np.ndarray,
+        cues: np.ndarray,
+        features: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """An edge to each mention from its entity's anchor: both nodes, and whether it is one-way.
+
+        The anchor is the mention nearest to evidence; of equally near cues, a title goes first. A
+        mention answers if it is near evidence too, and no nearer one has the same surroundings.
+        """
+        places = np.arange(len(features))
+        chain_starts = np.maximum.accumulate(np.where(np.isin(places, chained), 0, places))
+        last_cued = np.maximum.accumulate(np.where(cues > 0, places, -1))[mentions]
+        announced = last_cued >= chain_starts[mentions]
+        distances = np.where(announced, mentions - last_cued + 1, np.inf)
+        distances[self._verdicts[self._nodes[mentions]] > 0] = 0
+        distances = _through_echoes(distances, entities, chain_starts[mentions])
+
+        contexts = scramble(entities.astype(np.uint64))
+        for column in (*features[mentions].T, *(features[last_cued].T * announced)):
+            contexts = scramble(contexts + column.astype(np.uint64))
+        order = np.lexsort((cues[last_cued] * announced, distances, entities))
+        mentions, entities = mentions[order], entities[order]
+        answers = np.zeros(len(mentions), bool)
+        answers[np.unique(contexts[order], return_index=True)[1]] = True
+        answers &= np.isfinite(distances[order])
+        anchors = mentions[np.searchsorted(entities, entities)]
+        echoes = mentions != anchors
+        return anchors[echoes], mentions[echoes], ~answers[echoes]
+
 
 def _shapes(words: Words) -> np.ndarray:
     """Each word's shape, going by its first and its last character."""
@@ -148,8 +190,8 @@ def _cues(hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def _skip_edges(words: Words, shapes: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Successive mentions of a name or number within a text: earlier word, later word, type."""
+def _mentions(words: Words, shapes: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words that may be a name or a private number, and the entity of each within its text."""
     lengths = words.ends - words.starts
     of_text = scramble(words.owners.view(np.uint64))
     keys = words.hashes + of_text
@@ -166,9 +208,24 @@ def _skip_edges(words: Words, shapes: np.ndarray, verdicts: np.ndarray) -> tuple
     keys[numbers] = endings.view(np.uint64) + of_text[numbers]
 
     mentions = np.concatenate([names, numbers])
-    mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-    earlier, later = mentions[:-1], mentions[1:]
-    linked = keys[earlier] == keys[later]
-    earlier, later = earlier[linked], later[linked]
-    of_numbers = np.where(words.hashes[earlier] == words.hashes[later], _SAME_NUMBER, _SAME_ENDING)
-    return earlier, later, np.where(shapes[later] >= _FIRST_NUMBER, of_numbers, _SAME_NAME)
+    return mentions, np.unique(keys[mentions], return_inverse=True)[1]
+
+
+def _through_echoes(distances: np.ndarray, entities: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """The mentions' distances from evidence, with those that have it only at second hand.
+
+    After "Mr Roe", the mention "Jane Roe" is the one that can vouch for a bare "Jane".
+    """
+    while True:
+        reached = np.isin(entities, entities[np.isfinite(distances)])
+        beside = np.isin(chains, chains[reached]) & ~reached
+        if not beside.any():
+            return distances
+        distances = np.where(beside, 1, distances)
+
+
+def _skip_types(
+    words: Words, shapes: np.ndarray, anchors: np.ndarray, echoes: np.ndarray
+) -> np.ndarray:
+    of_numbers = np.where(words.hashes[anchors] == words.hashes[echoes], _SAME_NUMBER, _SAME_ENDING)
+    return np.where(shapes[echoes] >= _FIRST_NUMBER, of_numbers, _SAME_NAME)

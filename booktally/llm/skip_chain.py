@@ -8,17 +8,22 @@ import numpy as np
 
 from booktally.llm.training import parameter_count, views
 
-_MAX_SWEEPS = 30
 _SETTLED = 1e-3
+# A message takes shorter steps each time it turns back, so none swings around a loop for ever.
+_DAMPING = 0.9
 
 
 class Graph(NamedTuple):
-    """Nodes, each with a row of feature numbers, and typed edges from ``tails`` to ``heads``."""
+    """Nodes, each with a row of feature numbers, and typed edges from ``tails`` to ``heads``.
+
+    Along an edge that is ``one_way``, the head hears from the tail and sends nothing back.
+    """
 
     features: np.ndarray
     tails: np.ndarray
     heads: np.ndarray
     edge_types: np.ndarray
+    one_way: np.ndarray | bool = False
 
 
 class RandomField:
@@ -34,8 +39,9 @@ class RandomField:
     def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of each node's labels, and of each edge's pairs of labels.
 
-        They are exact where the graph has no loop. A message is sent again only when what it is
-        made from has changed, so no part of the graph affects a part that it isn't linked to.
+        They are exact where the graph has no loop and no one-way edge. Messages are passed until
+        all have settled. One is sent again only when it or what it is made from has changed, so no
+        part of the graph affects a part that it isn't linked to.
         """
         weights = views(self.parameters, self._shapes)
         beliefs = sum(weights["nodes"][column] for column in graph.features.T)
@@ -46,18 +52,26 @@ class RandomField:
         replies = np.roll(np.arange(len(senders)), len(forward))
 
         messages = np.zeros((len(senders), beliefs.shape[1]))
-        due = np.arange(len(senders))
-        for _ in range(_MAX_SWEEPS):
-            if not len(due):
-                break
+        steps, last_moves = np.ones_like(messages), np.zeros_like(messages)
+        silent = np.zeros(len(senders), bool)
+        silent[len(forward) :] = graph.one_way
+        due = np.flatnonzero(~silent)
+        while len(due):
             known = _softmax(beliefs[senders[due]] - messages[replies[due]])
             sent = np.log(np.einsum("ei,eij->ej", known, potentials[due]))
             changes = sent - sent[:, :1] - messages[due]
+            steps[due] *= np.where(changes * last_moves[due] < -(_SETTLED**2), _DAMPING, 1)
+            changes *= steps[due]
             messages[due] += changes
             np.add.at(beliefs, receivers[due], changes)
+            unsettled = np.abs(changes).max(axis=1) > _SETTLED
+            moved = due[unsettled]
+            last_moves[moved] = changes[unsettled]
             changed = np.zeros(len(beliefs), bool)
-            changed[receivers[due[np.abs(changes).max(axis=1) > _SETTLED]]] = True
-            due = np.flatnonzero(changed[senders])
+            changed[receivers[moved]] = True
+            is_due = changed[senders] & ~silent
+            is_due[moved] |= steps[moved].min(axis=1) < 1
+            due = np.flatnonzero(is_due)
 
         at_tails, at_heads = np.split(_softmax(beliefs[senders] - messages[replies]), 2)
         pairs = at_tails[:, :, None] * forward * at_heads[:, None, :]

@@ -138,6 +138,46 @@ def test_echoes_are_masked_only_where_the_text_gives_them_away(spark, model):
     assert masked == {text: wanted or text for text, wanted in expected.items()}
 
 
+@pytest.mark.parametrize("count", [200, 3000])
+def test_one_cue_reaches_every_echo(spark, model, count):
+    # Made-up mentions: one that gives the entity away, an echo, and the kind of both.
+    cases = [
+        ("Mr. Quillon", "Quillon", "name"),
+        ("Mr. Quillon", "Dr. Quillon", "name"),
+        ("Dear Ada Quillon", "Ada Quillon", "name"),
+        ("+1 (202) 555-0143", "555-0143", "phone"),
+        ("4111111111111111", "1111", "card"),
+    ]
+    expected = {}
+    for first, echo, kind in cases:
+        echoes = f" and then {echo} came up" * count
+        expected[f"ask {first} now{echoes}"] = [kind] * (count + 1)
+        expected[f"{echoes} so ask {first} now"] = [kind] * (count + 1)
+        expected[echoes] = []
+    found = find_personal_data(documents(spark, enumerate(expected)), model).orderBy("doc_id")
+    assert [kinds for (kinds,) in found.select("spans.kind").collect()] == list(expected.values())
+
+
+def test_a_name_beside_an_echo_is_the_anchor_of_its_own_echoes():
+    graph = MentionGraph(["so Ada met Mr Quillon and Ada Quillon and then Ada"], [[]]).graph
+    edges = set(zip(graph.tails.tolist(), graph.heads.tolist()))
+    assert edges == {(1, 2), (3, 4), (2, 4), (3, 0), (3, 5)}
+
+
+def test_messages_travel_the_whole_of_a_long_chain():
+    field, places = RandomField(2, 1, 2), np.arange(200)
+    field.parameters[:] = [0, 0, 0, 5, 10, 0, 0, 10]
+    graph = Graph((places == 0).astype(int)[:, None], places[:-1], places[1:], 0 * places[1:])
+    assert (field.marginals(graph)[0][:, 1] > 0.9).all()
+
+
+def test_messages_settle_on_loops_that_no_labelling_satisfies():
+    field, (tails, heads) = RandomField(1, 1, 2), np.triu_indices(5, 1)
+    field.parameters[:] = [0, 0.1, 0, 3, 3, 0]
+    graph = Graph(np.zeros((5, 1), int), tails, heads, 0 * tails)
+    assert np.allclose(field.marginals(graph)[0], 0.5, atol=0.05)
+
+
 def test_odd_rows_are_kept_and_clean(spark, model):
     given = with_clashing_columns(documents(spark, odd_rows()))
     found = find_personal_data(given, model)
