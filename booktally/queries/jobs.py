@@ -11,6 +11,7 @@ from booktally.operators.matrices import MATRIX_METRICS
 from booktally.operators.risk import RISK_METRICS
 from booktally.plans import analyze, combine, compare, full_run, insights, refresh, report
 from booktally.queries.comparison import year_of_period
+from booktally.reports.comparison_document import part_of_file
 from booktally.reports.comparison_facts import (
     ComparisonInsights,
     ComparisonResults,
@@ -117,7 +118,9 @@ def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
     results = ComparisonResults(*materialize_all(*results))
     found = ComparisonInsights(*materialize_all(*comparison_insights(results)))
     documents = insights.write_comparison_documents(results, found, output)
-    return documents.read().select("comparison_id", "period", format_of_file(), "document")
+    return documents.read().select(
+        "comparison_id", "period", format_of_file(), part_of_file(), "document"
+    )
 
 
 def _compared(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,24 +11,33 @@ from booktally.functions.text import decimal, money, percentage, plain, sentence
 from booktally.operators.comparison import SCOPE
 from booktally.operators.taxonomy import LEVELS
 from booktally.reports.comparison_facts import ComparisonInsights, ComparisonResults
-from booktally.reports.layout import Section, bullets, grid, render, statements, table
-from booktally.scaling.ranking import first_rows
+from booktally.reports.layout import Section, as_files, bullets, grid, render, statements, table
+from booktally.scaling.ranking import numbered
 from booktally.scope import ALL_TIME
 
-# A report ranks this many pairs, which is all of them up to 32 members. The stored tables of
-# differences and correlations have every pair.
-TOP_PAIRS = 500
+# Longer tables of pairs go on in numbered files, so that no one task has to write them whole.
+PAIRS_PER_FILE = 10_000
+_STEM = "comparison_report"
 
 
 def comparison_documents(results: ComparisonResults, insights: ComparisonInsights) -> DataFrame:
-    """The pieces of the report of every comparison and period, in Markdown and in HTML."""
+    """The pieces of the report files of every comparison and period, in Markdown and in HTML.
+
+    Every pair is listed. Up to 141 members, a report is one file; its further ``part``s hold the
+    pairs of the next ``PAIRS_PER_FILE`` ranks each.
+    """
+    differences = _ranked_pairs(insights.pairwise_differences, "difference")
+    correlations = _ranked_pairs(results.correlations, "correlation")
+    keys = [*SCOPE, "part"]
+    sequels = differences.select(keys).union(correlations.select(keys)).where("part > 1").distinct()
     sections = [
         _insights(insights),
         _recommendations(insights),
         _standings(results.standings),
         _risk_leaders(insights.risk_leaders),
-        _differences(insights.pairwise_differences),
-        _correlations(results.correlations),
+        _differences(differences),
+        _correlations(correlations),
+        _continuations(sequels),
     ]
     for level in LEVELS:
         at_level = F.col("group_level") == level
@@ -40,7 +51,25 @@ def comparison_documents(results: ComparisonResults, insights: ComparisonInsight
         ]
     period = F.when(F.col("period") == ALL_TIME, "whole history").otherwise(F.col("period"))
     title = sentence("Comparison %s, %s", "comparison_id", period)
-    return render(insights.strategy_selection.withColumn("title", title), SCOPE, sections)
+    title = F.concat_ws(", part ", title, F.when(F.col("part") > 1, plain("part")))
+    files = _with_part(insights.strategy_selection).select(keys).union(sequels)
+    sections = [replace(each, parts=list(map(_with_part, each.parts))) for each in sections]
+    return as_files(render(files.withColumn("title", title), keys, sections), _stem(F.col("part")))
+
+
+def part_of_file() -> Column:
+    """The ``part`` of its report, from 1, that a document's ``file_name`` stands for."""
+    number = F.regexp_extract("file_name", r"_(\d+)\.", 1).try_cast("int")
+    return F.coalesce(number, F.lit(1)).alias("part")
+
+
+def _stem(part: Column) -> Column:
+    return F.concat_ws("_", F.lit(_STEM), F.when(part > 1, plain(part)))
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    """Rows that name no ``part`` belong to the first."""
+    return rows if "part" in rows.columns else rows.withColumn("part", F.lit(1))
 
 
 def _insights(insights: ComparisonInsights) -> Section:
@@ -182,15 +211,26 @@ def _risk_leaders(leaders: DataFrame) -> Section:
     )
 
 
-def _top_pairs(pairs: DataFrame, figure: str) -> DataFrame:
+def _ranked_pairs(pairs: DataFrame, figure: str) -> DataFrame:
     order = [F.abs(figure).desc_nulls_last(), "list_order_a", "list_order_b"]
-    return first_rows(pairs, SCOPE, order, TOP_PAIRS, "pair_rank")
+    ranked = numbered(pairs, SCOPE, order, "pair_rank")
+    return ranked.withColumn("part", F.ceil(F.col("pair_rank") / PAIRS_PER_FILE))
+
+
+def _continuations(sequels: DataFrame) -> Section:
+    return bullets(
+        "More pairs",
+        statements(
+            sequels.withColumn("part", F.col("part") - 1),
+            sentence("The tables of pairs go on in %s.", _stem(F.col("part") + 1)),
+        ),
+    )
 
 
 def _differences(differences: DataFrame) -> Section:
     return table(
         "Largest differences in total P&L",
-        _top_pairs(differences, "difference"),
+        differences,
         {
             "Pair": plain("pair_label"),
             "Difference": money("difference"),
@@ -203,7 +243,7 @@ def _differences(differences: DataFrame) -> Section:
 def _correlations(correlations: DataFrame) -> Section:
     return table(
         "Strongest correlations of daily P&L",
-        _top_pairs(correlations, "correlation"),
+        correlations,
         {
             "Pair": plain("pair_label"),
             "Correlation": decimal("correlation", 3),

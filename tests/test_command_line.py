@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ import pytest
 from booktally import cli
 from booktally.queries import jobs
 from tests.comparing import rows
-from tests.datasets import EXAMPLE, HEADER, file_name
+from tests.datasets import EXAMPLE, HEADER, file_name, position, write_tables
 
 # A made-up name that would break a table or run as markup if it weren't escaped.
 NAMES = {"base": "base", "alt": "<b>alt|*&"}
@@ -152,6 +154,33 @@ def test_the_comparison_documents_show_members_side_by_side_and_advise_by_object
     assert "<tr><th>Sector</th><th>base</th><th>alt</th></tr>" in texts["2024", "html"]
 
 
+def test_a_long_comparison_lists_every_pair_in_numbered_files(spark, tmp_path):
+    names, dates = [f"s{n}" for n in range(143)], ["2024-01-02", "2024-01-03", "2024-01-04"]
+    tables = EXAMPLE | {
+        "positions": [
+            position(name, date, "AAA.N", pl=float(n * 7**turn % 151 + turn))
+            for n, name in enumerate(names)
+            for turn, date in enumerate(dates)
+        ],
+        "simulations": [(name, "pos", None) for name in names],
+        "comparisons": [(1, n, name) for n, name in enumerate(names, 1)],
+    }
+    found = jobs.comparison_report_documents(spark, write_tables(tmp_path, **tables))
+    found = rows(found.where("period = 'all'"), "format", "part", "document")
+    texts = {(kind, part): text for kind, part, text in found}
+    assert len(found) == len(texts) == 4
+    pairs = list(combinations(names, 2))
+    labels = [label for a, b in pairs for label in (f"{b} vs {a}", f"{a}_vs_{b}")]
+    for kind in ("markdown", "html"):
+        listed = re.findall(r"(?:\| |<td>)(s\d+.vs.s\d+)", texts[kind, 1] + texts[kind, 2])
+        assert Counter(listed) == Counter(labels)
+        assert "go on in comparison_report_2." in texts[kind, 1] and "go on" not in texts[kind, 2]
+    assert "Comparison 1, whole history, part 2" in Page(texts["html", 2]).texts
+    markdown = texts["markdown", 1] + texts["markdown", 2]
+    gaps = [float(gap) for gap in re.findall(r"vs s\d+ \| -?\$([\d.]+)", markdown)]
+    assert len(gaps) == len(pairs) and gaps == sorted(gaps, reverse=True)
+
+
 def test_a_single_step_can_be_run_on_stored_results(output, tmp_path, capsys):
     locations = [f"--output={output}", f"--comparison-output={tmp_path}"]
     cli.main(["compare", NAMES["alt"], "base", "--year=2023", *locations])
