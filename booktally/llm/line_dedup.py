@@ -10,6 +10,9 @@ Fingerprinting" (2003), with lines for symbols, and uses built-in functions only
    earliest position that extends alike. With the extension in the join key, no match is missed
    and a line that millions of documents hold makes no pairs.
 4. Matches that overlap or touch chain into whole runs, which are deleted.
+
+Boilerplate is often shorter than a window. It is told from chance repeats by the number of
+documents that hold a line, counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from booktally.scaling.execution import materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
+# Two documents may share a short line by chance; one that more of them hold is boilerplate.
+MIN_DOCUMENTS = 3
 _LAST_ID = 2**63 - 1
 
 
@@ -35,10 +40,13 @@ def remove_repeated_runs(
     min_lines: int = MIN_LINES,
     min_words: int = MIN_WORDS,
     *,
+    min_documents: int | None = None,
     count_as: str = "removed_lines",
 ) -> DataFrame:
     """Delete each run of ``min_lines`` lines, or of ``min_words`` words, that occurred before.
 
+    With ``min_documents``, the later copies of any line that so many documents hold go as well.
+
     Earlier means a lower ``doc_id`` (null is last), or higher up in the same text. Lines are equal
     if they are so without surrounding blanks. Blank lines neither count nor break a run; they go
     only from inside one.
@@ -49,10 +57,12 @@ def remove_repeated_runs(
     their hash. No rows give no rows.
     """
     holder = spare_name(documents, count_as)
+    matches = find_repeats(documents, min_lines, min_words)
+    if min_documents is not None:
+        matches = matches.unionByName(find_boilerplate(documents, min_documents))
     lines_of_match = F.sequence("first_line", "last_line")
     deletions = (
-        find_repeats(documents, min_lines, min_words)
-        .groupBy("document")
+        matches.groupBy("document")
         .agg(F.array_distinct(F.flatten(F.collect_list(lines_of_match))).alias("lines"))
         .select(F.struct("document", "lines").alias(holder))
     )
@@ -98,6 +108,46 @@ def find_repeats(
     )
 
 
+def find_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """The later copies of each line that ``min_documents`` hold, as ``find_repeats`` lists them."""
+    if min_documents < 1:
+        raise ValueError("min_documents must be at least 1.")
+
+    def describe(line: Column, place: Column) -> Column:
+        is_copy = line["hash"].eqNullSafe(F.get("lines", place - 1)["hash"])
+        return F.struct(
+            line["hash"].alias("content"),
+            line["number"].alias("first_line"),
+            (~is_copy).cast("int").alias("new_holder"),
+        )
+
+    by_hash = F.transform(
+        _hashed_lines(1),
+        lambda line: F.struct(line["hash"].alias("hash"), line["number"].alias("number")),
+    )
+    hashed = documents.select(_document().alias("document"), F.sort_array(by_hash).alias("lines"))
+    position = ["document", "first_line"]
+    common = with_group_values(
+        materialize(hashed.select("document", F.inline(F.transform("lines", describe)))),
+        ["content"],
+        {"rows": (F.sum, "new_holder")},
+        spread_by=position,
+        having=F.col("rows") >= min_documents,
+    )
+    # Repeated rows are one document. Merging them only now spares a shuffle of all lines.
+    return (
+        with_group_values(
+            materialize(common.drop("rows").distinct()),
+            ["content"],
+            {"holders": (F.sum, "new_holder"), "source": (F.min, F.struct(*position))},
+            spread_by=position,
+            having=F.col("holders") >= min_documents,
+        )
+        .where(F.struct(*position) > F.col("source"))
+        .select(*position, F.col("first_line").alias("last_line"), "source")
+    )
+
+
 def select_fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The lines that are the minimum of a window, each with the runs that it extends to."""
     # A match of two lines is what shows that the blank lines between them lie inside a run.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from booktally.llm.decontamination import find_leaks
 from booktally.llm.html_extraction import extract_main_text
-from booktally.llm.line_dedup import remove_repeated_runs
+from booktally.llm.line_dedup import MIN_DOCUMENTS, remove_repeated_runs
 from booktally.llm.lm_scoring import EncodedDocuments, score_documents, train_language_model
 from booktally.llm.neighbours import nearest_neighbours
 from booktally.llm.packing import cut_into_pieces, pack_pieces
@@ -53,8 +53,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that came earlier in the corpus."""
-    cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents"))
+    """Each document's text without the runs of lines and the boilerplate that came earlier."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_runs(documents, min_documents=MIN_DOCUMENTS)
     return cleaned.select("doc_id", "text", "removed_lines")
 
 

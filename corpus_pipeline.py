@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from booktally.llm.batches import spare_name
 from booktally.llm.decontamination import drop_contaminated
-from booktally.llm.line_dedup import remove_repeated_runs
+from booktally.llm.line_dedup import MIN_DOCUMENTS, remove_repeated_runs
 from booktally.llm.queries import packing_plan, read_table
 from booktally.llm.simhash import drop_near_duplicates
 from booktally.llm.toxicity import drop_toxic, train_toxicity_model
@@ -25,12 +25,13 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, and the documents of which that leaves nothing.
+    """Delete repeated runs of lines and boilerplate, and the documents of which that leaves nothing.
 
     ``n_chars`` follows a text that changes. A text that was null or empty before stays.
     """
     removed = spare_name(docs)
-    cleaned, changed = remove_repeated_runs(docs, count_as=removed), F.col(removed) > 0
+    cleaned = remove_repeated_runs(docs, min_documents=MIN_DOCUMENTS, count_as=removed)
+    changed = F.col(removed) > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

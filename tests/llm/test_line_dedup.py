@@ -8,6 +8,8 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
+from booktally.llm import queries
 from booktally.llm.line_dedup import find_repeats, remove_repeated_runs, select_fingerprints
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -47,6 +49,19 @@ def test_a_run_is_found_although_each_of_its_lines_came_earlier_elsewhere(spark)
     assert (match.source.document.id, match.source.first_line) == (2, 1)
 
 
+def test_a_short_line_that_many_documents_hold_stays_only_once(spark, tmp_path):
+    kept = [(1, "share this\none\nyes\nyes"), (2, "yes\ntwo"), (2, "yes\ntwo"), (3, None), (4, "")]
+    corpus = [*kept, (5, "five\n share this\n\nshare this"), (None, "share this\nlast")]
+    given = documents(spark, corpus)
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter([*kept, (5, "five\n"), (None, "last")])
+    for cleaned in (
+        queries.line_dedup(spark, str(tmp_path)),
+        corpus_pipeline.line_dedup(spark, with_clashing_columns(given), str(tmp_path)),
+    ):
+        assert Counter(rows(cleaned, "doc_id", "text")) == expected
+
+
 def test_winnowing_selects_few_lines_but_one_in_every_window(spark):
     text = "\n".join(map(str, range(3000)))
     selected = select_fingerprints(documents(spark, [(1, text)]), 4, 50)
