@@ -2,8 +2,8 @@
 
 Token and position embeddings pass through one masked attention layer with a residual connection and
 one rectified layer. The output is factored by frequency classes (Mikolov et al., 2011): the network
-predicts the next subword's class, and corpus counts the subword within it. So probabilities sum to
-1 over the whole vocabulary at a small fraction of the cost of a full softmax.
+predicts the next subword's class, and from the same hidden state the subword within it. So
+probabilities sum to 1 over the whole vocabulary at a small fraction of the cost of a full softmax.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 
 from booktally.llm.arrays import bounds_of, owners_of
 from booktally.llm.attention_layers import ClassPredictor, MaskedAttention
+from booktally.llm.subword_tree import SubwordTree, run_sums
 from booktally.llm.training import parameter_count, views
 
 # A batch passes through the layers in parts of about this size, which fit a core's cache.
@@ -26,8 +27,8 @@ class Architecture:
     """The size of the network.
 
     A window has ``context`` tokens. When scoring, the next window starts ``stride`` tokens on, so
-    each token sees at least ``context - stride`` earlier ones. The ``own_embeddings`` most frequent
-    subwords have an embedding each, and the rarer ones share that of their class.
+    each token sees at least ``context - stride`` earlier ones. Every subword of the corpus has an
+    embedding, or only the ``own_embeddings`` most frequent; the others share that of their class.
     """
 
     width: int = 16
@@ -35,7 +36,7 @@ class Architecture:
     context: int = 16
     stride: int = 12
     classes: int = 96
-    own_embeddings: int = 2048
+    own_embeddings: int | None = None
 
 
 class Windows(NamedTuple):
@@ -82,15 +83,15 @@ class AttentionNetwork:
         bands = (mass_before * architecture.classes).astype(int)
         class_of = np.unique(bands, return_inverse=True)[1]
         class_shares = np.bincount(class_of, shares)
-        self._log_share_in_class = np.log(shares / class_shares[class_of])
-        own = architecture.own_embeddings
+        seen = int(np.count_nonzero(counts))
+        self._tree = SubwordTree(by_frequency, shares[by_frequency], class_of[by_frequency], seen)
+        own = seen if architecture.own_embeddings is None else architecture.own_embeddings
         narrow = np.min_scalar_type(own + architecture.classes)
         self._classes = class_of.astype(narrow)
         self._embedding_rows = np.where(ranks < own, ranks, own + class_of).astype(narrow)
 
         width, hidden, classes = architecture.width, architecture.hidden, len(class_shares)
-        self._shapes = {
-            "tokens": (own + classes, width),
+        self._layer_shapes = {
             "positions": (architecture.context, width),
             # With one head of full width, only the product of the query and key matrices matters.
             "query_key": (width, width),
@@ -100,18 +101,26 @@ class AttentionNetwork:
             "output": (hidden, classes),
             "output_bias": (classes,),
         }
+        tables = {"tokens": (own + classes, width), "forks": (self._tree.weight_rows, hidden)}
+        self._shapes = self._layer_shapes | tables
         self._windows_at_once = max(_TOKENS_AT_ONCE // architecture.context, 1)
         self._layers: dict[tuple, tuple[MaskedAttention, ClassPredictor]] = {}
         random = np.random.default_rng(0)
         self.parameters = random.normal(0, 0.2, parameter_count(self._shapes)).astype(np.float32)
         weights = views(self.parameters, self._shapes)
-        weights["output"][:] = 0
+        weights["output"][:], weights["forks"][:] = 0, 0
         weights["output_bias"][:] = np.log2(class_shares * classes)
 
     def __getstate__(self) -> dict:
         """A copy makes its own layers, whose arrays overlap in ways that pickling would undo."""
         return vars(self) | {"_layers": {}}
 
+    def layers_and_tables(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Views of the parameters: those that every batch uses, and the tables it uses rows of."""
+        weights = views(self.parameters, self._shapes)
+        tables = {name: part for name, part in weights.items() if name not in self._layer_shapes}
+        return self.parameters[: parameter_count(self._layer_shapes)], tables
+
     def log_probabilities(
         self, inputs: np.ndarray, targets: np.ndarray, skipped: int = 0
     ) -> np.ndarray:
@@ -120,29 +129,46 @@ class AttentionNetwork:
         The first ``skipped`` places of each window are only context, and have no result.
         """
         (attention, predictor), targets = self._loaded_layers(skipped), targets[:, skipped:]
-        parts = [
-            predictor.chances(attention.forward(rows), classes.ravel())
-            for rows, classes in zip(*self._rows_and_classes(inputs, targets))
-        ]
-        chances = np.concatenate(parts)[: targets.size].reshape(targets.shape)
-        return np.log(chances) + self._log_share_in_class.take(targets)
+        forks, parts = views(self.parameters, self._shapes)["forks"], []
+        for rows, classes, ids in zip(*self._rows_classes_and_ids(inputs, targets)):
+            of_classes = np.log(predictor.chances(attention.forward(rows), classes.ravel()))
+            parts.append(of_classes + self._tree.log_chances(forks, predictor.hidden, ids.ravel()))
+        return np.concatenate(parts)[: targets.size].reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored targets."""
+        of_layers, of_tables = self.sparse_gradient(inputs, targets, scored)
+        gradient = np.pad(of_layers, (0, len(self.parameters) - len(of_layers)))
+        for name, (rows, values) in of_tables.items():
+            views(gradient, self._shapes)[name][rows] = values
+        return gradient
+
+    def sparse_gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """That gradient for the layers, and for each table as the rows in use and their values."""
         attention, predictor = self._loaded_layers(0)
-        gradient = np.zeros_like(self.parameters)
-        d = views(gradient, self._shapes)
-        rows, classes = self._rows_and_classes(inputs, targets)
+        layers, tables = self.layers_and_tables()
+        gradient, of_forks = np.zeros_like(layers), []
+        d = views(gradient, self._layer_shapes)
+        rows, classes, ids = self._rows_classes_and_ids(inputs, targets)
         shares = self._in_parts(scored, gradient.dtype) / int(np.count_nonzero(scored))
         d_x = np.empty((*rows.shape, self.architecture.width), gradient.dtype)
         for part in range(len(rows)):
-            vectors = attention.forward(rows[part])
-            predictor.backward(vectors, classes[part].ravel(), shares[part].ravel(), d)
+            vectors, own_shares = attention.forward(rows[part]), shares[part].ravel()
+            totals = predictor.forward(vectors)
+            d_within, *of_part = self._tree.backward(
+                tables["forks"], predictor.hidden, ids[part].ravel(), own_shares
+            )
+            of_forks.append(of_part)
+            predictor.backward(vectors, totals, classes[part].ravel(), own_shares, d_within, d)
             d_x[part] = attention.backward(d)
         predictor.finish(d)
         d["positions"][:] = d_x.sum(axis=(0, 1))
-        _add_rows(d["tokens"], rows.ravel(), d_x.reshape(rows.size, -1))
-        return gradient
+        return gradient, {
+            "tokens": _summed_by_row(rows.ravel(), d_x.reshape(rows.size, -1)),
+            "forks": _summed_by_row(*map(np.concatenate, zip(*of_forks))),
+        }
 
     def _loaded_layers(self, skipped: int) -> tuple[MaskedAttention, ClassPredictor]:
         weights, key = views(self.parameters, self._shapes), (skipped, self.parameters.dtype)
@@ -154,10 +180,10 @@ class AttentionNetwork:
             layer.load(weights)
         return self._layers[key]
 
-    def _rows_and_classes(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs' rows in the embedding table and the targets' classes, in parts."""
-        found = self._embedding_rows.take(inputs), self._classes.take(targets)
-        return tuple(self._in_parts(windows, np.intp) for windows in found)
+    def _rows_classes_and_ids(self, inputs: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+        """The inputs' rows in the embedding table and the targets' classes and ids, in parts."""
+        found = self._embedding_rows.take(inputs), self._classes.take(targets), targets
+        return [self._in_parts(windows, np.intp) for windows in found]
 
     def _in_parts(self, windows: np.ndarray, dtype) -> np.ndarray:
         """The windows in parts of the layers' size, the last one filled up with zeros."""
@@ -167,11 +193,8 @@ class AttentionNetwork:
         return filled.reshape(-1, self._windows_at_once, places)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values``, where a row may be named many times."""
-    if table.shape[1] % 2 == 0:
-        # As complex numbers, two columns are added in one step.
-        paired = np.result_type(table.dtype, np.complex64)
-        table, values = table.view(paired), values.view(paired)
-    for column, added in zip(table.T, values.T):
-        np.add.at(column, rows, added)
+def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order[firsts]], run_sums(values.take(order, axis=0), firsts)

@@ -124,24 +124,36 @@ class ClassPredictor:
         self._to_hidden[:], self._from_hidden[:] = weights["hidden"], weights["hidden"].T
         self._to_scores[:, real], self._from_scores[real] = output, (output * self._priors[real]).T
 
+    @property
+    def hidden(self) -> np.ndarray:
+        """The rectified layer's output for the latest vectors."""
+        return self._hidden
+
     def chances(self, vectors: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The probability that each vector gives to its class."""
-        totals = self._forward(vectors)
+        totals = self.forward(vectors)
         return self._odds.take(self._row_starts + classes) * self._priors.take(classes) / totals
 
     def backward(
-        self, vectors: np.ndarray, classes: np.ndarray, shares: np.ndarray, d: Weights
+        self,
+        vectors: np.ndarray,
+        totals: np.ndarray,
+        classes: np.ndarray,
+        shares: np.ndarray,
+        d_within: np.ndarray,
+        d: Weights,
     ) -> None:
         """Overwrite the vectors by their gradient; a token's loss is ``-share * ln(chance)``.
 
-        The gradients ``d`` are whole only after ``finish``.
+        This follows ``forward``. ``d_within`` is what the choice within the class adds to the
+        gradient of ``hidden``, and is used up. The gradients ``d`` are whole only after ``finish``.
         """
-        totals, hidden, gates = self._forward(vectors), self._hidden, self._gates
+        hidden, gates, firing = self._hidden, self._gates, self._hidden > 0
         # The scores' gradient is odds * priors * scales; the factors go to the narrower operands.
         self._odds.ravel()[self._row_starts + classes] -= totals / self._priors.take(classes)
         scales = shares * _NATS_PER_BIT / totals
         gates[:] = scales[:, None]
-        gates *= hidden > 0
+        gates *= firing
         hidden *= gates
         self._d_priors += scales @ self._odds
         self._d_scores += self._hidden_blocks.mT @ self._odds_blocks
@@ -149,6 +161,8 @@ class ClassPredictor:
         d_hidden = hidden
         np.matmul(self._odds_blocks, self._from_scores, out=self._hidden_blocks)
         d_hidden *= gates
+        d_within *= firing
+        d_hidden += d_within
         d["hidden"] += vectors.T @ d_hidden
         d["hidden_bias"] += self._ones @ d_hidden
         np.matmul(d_hidden, self._from_hidden, out=vectors)
@@ -159,7 +173,7 @@ class ClassPredictor:
         d["output_bias"] += (self._d_priors * self._priors)[: self._classes]
         self._d_scores[:], self._d_priors[:] = 0, 0
 
-    def _forward(self, vectors: np.ndarray) -> np.ndarray:
+    def forward(self, vectors: np.ndarray) -> np.ndarray:
         """Work out the hidden layer and the odds. Returns the totals."""
         np.matmul(vectors, self._to_hidden, out=self._hidden)
         self._hidden += self._biases

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from booktally.llm.attention import Architecture, AttentionNetwork, Windows
 from booktally.llm.batches import share, small_batches, with_text_results
 from booktally.llm.subwords import ENCODING_BYTES, SubwordEncoder, binary_array, values_of
-from booktally.llm.training import Adam, averaged_parameters
+from booktally.llm.training import Adam, RowRmsProp, averaged_parameters
 from booktally.scaling.execution import materialize
 
 _WAVE_GROWTH = 8
@@ -161,7 +161,9 @@ def _descend(
     """Stream through one shard, at a rate that falls towards its end."""
     network = copy.copy(start.value)
     network.parameters = network.parameters.copy()
-    optimiser, random = Adam(network.parameters), np.random.default_rng(0)
+    layers, tables = network.layers_and_tables()
+    optimiser, random = Adam(layers), np.random.default_rng(0)
+    by_rows = {name: RowRmsProp(table) for name, table in tables.items()}
     context, seen = network.architecture.context, 0
     for batch in small_batches(batches, "ids", ENCODING_BYTES):
         ids, bounds = values_of(batch["ids"], id_type)
@@ -171,7 +173,10 @@ def _descend(
             for chosen in _batches(shuffled, context, _TOKENS_PER_STEP):
                 inputs, targets, scored = windows.batch(ids, chosen, context)
                 remaining = max(1 - seen / (epochs * expected_tokens), 0.05)
-                optimiser.step(network.gradient(inputs, targets, scored), learning_rate * remaining)
+                of_layers, of_tables = network.sparse_gradient(inputs, targets, scored)
+                optimiser.step(of_layers, learning_rate * remaining)
+                for name, (rows, values) in of_tables.items():
+                    by_rows[name].step(rows, values, learning_rate * remaining)
                 seen += int(np.count_nonzero(scored))
     return network.parameters, seen
 

@@ -53,6 +53,21 @@ class Adam:
         self._parameters -= change
 
 
+class RowRmsProp:
+    """RMSProp with one scale per row, for a large ``table`` of which a step changes few rows."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._table = table
+        self._squares, self._visits = np.zeros((2, len(table)), table.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move the distinct ``rows`` against their gradient, by about ``rate`` per parameter."""
+        square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self._squares[rows] = squares = 0.99 * self._squares[rows] + square
+        self._visits[rows] = visits = 0.99 * self._visits[rows] + 1
+        self._table[rows] -= gradient * (rate / (np.sqrt(squares / visits) + 1e-6))[:, None]
+
+
 def averaged_parameters(
     partitions: DataFrame, descend: Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, int]]
 ) -> np.ndarray | None:

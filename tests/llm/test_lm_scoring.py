@@ -151,6 +151,21 @@ def test_attention_learns_what_lies_several_words_back(spark, model):
     assert scores[1] < guessing_the_food < 1.2 * scores[0]
 
 
+def test_the_context_decides_between_subwords_of_one_class(spark, training):
+    model = train_language_model(encoded(spark, training[:400]), Architecture(classes=1))
+    swapped = dict(zip(PAIRS, reversed(PAIRS.values())))
+    held_out = [(0, sentences(Random(7), 200)), (1, sentences(Random(7), 200, swapped))]
+    scores = dict(rows(score_documents(encoded(spark, held_out), model), "doc_id", "score"))
+    assert scores[1] < -200 * math.log10(4 * 5 * 4) < scores[0]
+
+
+def test_even_the_rarest_subwords_are_different_contexts():
+    network = AttentionNetwork(np.arange(5000, 0, -1), Architecture())
+    network.parameters = np.random.default_rng(5).normal(0, 0.5, len(network.parameters))
+    inputs = np.repeat([[4998], [4999]], 16, axis=1)
+    assert not np.allclose(*network.log_probabilities(inputs, inputs * 0))
+
+
 def test_training_does_not_depend_on_row_order_or_partitions(spark, training):
     frames = [documents(spark, training[:40]), documents(spark, training[39::-1]).coalesce(1)]
     one, other = (
