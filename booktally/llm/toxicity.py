@@ -35,7 +35,7 @@ _CONFIDENCE = 1.7
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the classifier is fitted. ``max_examples`` and ``max_terms`` bound its size.
+    """How the classifier is fitted. ``max_examples`` bounds its size.
 
     A term is selected if surely over ``min_toxic_share`` of the examples that hold it are toxic.
     Each word of a text adds ``word_weight`` to the term for all words.
@@ -43,7 +43,6 @@ class ToxicitySettings:
 
     neighbours: int = 7
     max_examples: int = 30_000
-    max_terms: int = 4096
     min_toxic_share: float = 0.5
     word_weight: float = 0.015
 
@@ -204,7 +203,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> HashLookup:
-    """The terms with the most toxic examples among those whose toxic share is surely high."""
+    """All terms whose toxic share among the examples is surely high."""
 
     def labelled_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, owners = _terms(Words(batch["text"].to_pylist()))
@@ -228,8 +227,6 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> HashLookup
         .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .where(wilson_bound > settings.min_toxic_share)
-        .orderBy(F.desc("toxic"), "term")
-        .limit(settings.max_terms)
     )
     return HashLookup(np.sort(selected.toArrow()["term"].to_numpy().view(np.uint64)))
 

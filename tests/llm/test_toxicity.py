@@ -96,6 +96,19 @@ def test_odd_rows_stay_and_a_long_text_is_read_to_its_end(spark, model):
     assert drop_toxic(given.limit(0), model).collect() == []
 
 
+def test_a_rare_toxic_term_counts_beside_thousands_of_commoner_ones(spark):
+    random = Random(8)
+    # Made-up insults: 1,500 that ten examples hold each, and "wozzle", which only six hold.
+    common = " ".join("".join(random.choices("chjqvxy", k=9)) for _ in range(1500))
+    toxic = [f"{common} {word}" for word in WORDS[:10]] + [f"wozzle {word}" for word in WORDS[:6]]
+    texts = toxic + [text(random, False) for _ in range(40)]
+    marked = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marked)
+    unseen = documents(spark, [(1, "what a wozzle"), (2, "what a day")])
+    assert rows(drop_toxic(unseen, model), "doc_id") == [(2,)]
+    assert len(model.vectorizer.vocabulary.keys) > 5000
+
+
 def test_without_examples_nothing_is_toxic(spark, corpus):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     scored = score_toxicity(documents(spark, [*corpus[:3], (7, None)]), model).collect()
