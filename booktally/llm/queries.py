@@ -16,6 +16,7 @@ from booktally.llm.lm_scoring import EncodedDocuments, score_documents, train_la
 from booktally.llm.neighbours import nearest_neighbours
 from booktally.llm.packing import cut_into_pieces, pack_pieces
 from booktally.llm.pii import find_personal_data, train_pii_model
+from booktally.llm.quality_rules import assess_quality
 from booktally.llm.sharding import shard_documents
 from booktally.llm.simhash import near_duplicate_groups
 from booktally.llm.skew import salted_lookup
@@ -152,6 +153,22 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, whether it is kept once its bad lines are gone, and else why not.
+
+    ``base_failed`` tells that the measures alone reject it, whatever its lines are like.
+    """
+    by_measures = F.col("rejection").isin("too_short", "repetitive")
+    return assess_quality(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        by_measures.eqNullSafe(True).alias("base_failed"),
+        "kept",
+        "rejection",
+        F.array_size("removed_lines").alias("n_removed_lines"),
+        "removed_chars",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
