@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from urllib.parse import quote
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+# Where output that is out of date waits for a retention job. Readers pass over such a name.
+SUPERSEDED = "_superseded"
+
+_THREADS = 16
+_ITEMS_AT_ONCE = 1024
+
+Item = TypeVar("Item")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -33,11 +46,16 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a whole URI, which means the same to libraries other than Spark."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is one of the operating system's, which Python can open as well."""
     system, location = _resolve(spark, path)
-    uri = system.makeQualified(location).toUri()
-    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+    return system.makeQualified(location).toUri().getScheme() == "file"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,6 +84,64 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+class Folder:
+    """Many operations on the paths below one folder. Threads may share it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._system, _ = _resolve(spark, path)
+        if is_mounted(spark, path):
+            # This one leaves the checksum files behind, which would refuse a file once it's edited.
+            self._system = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getRaw()
+        self._path, self._new_path = path, hadoop.Path
+        self._run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+
+    def exists(self, relative: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._at(relative))
+
+    def make(self, relative: str) -> None:
+        """Make a folder and those above it, unless they are there."""
+        if not self._system.mkdirs(self._at(relative)):
+            raise OSError(f"Could not make the folder {relative} in {self._path}.")
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder to a free name in a folder that exists."""
+        if not self._system.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {source} to {target} in {self._path}.")
+
+    def set_aside(self, relative: str) -> None:
+        """Keep what lies at the path, if anything, under ``_superseded/<time>`` from now on."""
+        if self.exists(relative):
+            kept = f"{SUPERSEDED}/{self._run}/{relative}"
+            self.make(posixpath.dirname(kept))
+            self.move(relative, kept)
+
+    def walk(self, relative: str, deep: bool) -> Iterator[tuple[str, int, int]]:
+        """The path, bytes and time in milliseconds of each file in a folder, or ``deep`` below."""
+        if not self.exists(relative):
+            return
+        entries = self._system.listStatusIterator(self._at(relative))
+        while entries.hasNext():
+            entry = entries.next()
+            path = f"{relative}/{entry.getPath().getName()}"
+            if not entry.isDirectory():
+                yield path, entry.getLen(), entry.getModificationTime()
+            elif deep:
+                yield from self.walk(path, deep)
+
+    def _at(self, relative: str):
+        return self._new_path(f"{self._path}/{relative}")
+
+
+def for_each(items: Iterable[Item], operation: Callable[[Item], object]) -> None:
+    """Apply an operation that waits for a file system to a stream of items, several at a time."""
+    items = iter(items)
+    with ThreadPoolExecutor(_THREADS) as pool:
+        while some := list(islice(items, _ITEMS_AT_ONCE)):
+            list(pool.map(operation, some))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,4 @@
-"""Expressions that check and split headed CSV held in a text column.
+"""Expressions that check, split and write headed CSV held in a text column.
 
 Spark's CSV reader binds columns by position and judges line by line. Delivered files differ in
 their column order and are accepted or refused whole, so they are taken apart here instead.
@@ -10,9 +10,13 @@ none is trimmed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from booktally.functions.numbers import as_column
+
 # Possessive quantifiers keep matching linear, and off the JVM's stack, on very long fields.
 _PREAMBLE = r"\A\x{FEFF}?(?:\r?\n)*+"
 _IN_QUOTES = r'(?:[^"\n]++|"")*+'
@@ -73,3 +77,14 @@ def field(line_fields: Column | str, index: Column | str) -> Column:
 def number(text: Column) -> Column:
     """A decimal literal as a double. Anything else, even ``NaN`` or ``1d``, is null."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
+def line(values: Sequence[Column | str], more: Column) -> Column:
+    """A record of the values and then of those in the array ``more``. Null is an empty field."""
+    return F.concat_ws(",", *map(_written, map(as_column, values)), F.transform(more, _written))
+
+
+def _written(value: Column) -> Column:
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A[^",\r\n]++\z'), text).otherwise(F.coalesce(quoted, F.lit("")))

@@ -1,12 +1,16 @@
-"""Reading position file names, and making folder names that any file system accepts."""
+"""Reading the names and paths of files, and making names that any file system accepts."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The name of a daily position file: ePos_<prefix>_<yyyyMMdd>_EOD.csv
 _PROPER_NAME = r"(?s)\AePos_(.+)_([0-9]{4})([0-9]{2})([0-9]{2})_EOD\.csv\z"
+# Where a file name's escapes differ from those of a URL's query string.
+_STEM_ESCAPES = {r"\+": "%20", "%2B": "+", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F"}
 
 
 def file_prefix(filename: Column) -> Column:
@@ -27,6 +31,39 @@ def folder_name(name: Column) -> Column:
     Short lower-case ASCII names stay as they are. Others get a readable stem and a hash, so that
     ``x_v2`` and ``x_V2`` stay apart where case is ignored, and no name is too long or exotic.
     """
+    return F.when(name.rlike(r"\A[a-z0-9_.-]{0,63}[a-z0-9]\z"), name).otherwise(_hashed(name))
+
+
+def bare_folder_name(name: Column) -> Column:
+    """The same for a folder with nothing before the name, which mustn't look hidden."""
+    visible = F.regexp_replace(_hashed(name), r"\A(?![A-Za-z0-9])", "x")
+    return F.when(name.rlike(r"\A[a-z0-9][a-z0-9_.+-]{0,127}(?<!\.)\z"), name).otherwise(visible)
+
+
+def file_stem(name: Column) -> Column:
+    """The name as the start of a file name, with anything unusual escaped as in a URL.
+
+    One that is empty, or would be too long, becomes its ``bare_folder_name``.
+    """
+    stem = F.url_encode(name)
+    for pattern, escape in _STEM_ESCAPES.items():
+        stem = F.regexp_replace(stem, pattern, escape)
+    # On its way into a draft's path, the name is escaped once more.
+    fits = F.length(F.url_encode(stem)).between(1, 200)
+    return F.when(fits, stem).otherwise(bare_folder_name(name))
+
+
+def path_below(base: str, uri: Column) -> Column:
+    """The path in a URI from the absolute folder ``base`` on, without escapes."""
+    path = unescaped(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
+    return F.regexp_replace(path, rf"\A{re.escape(base.rstrip('/'))}/", "")
+
+
+def unescaped(path: Column) -> Column:
+    """A path with its ``%`` escapes undone. Unlike in a query string, a plus is a plus."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _hashed(name: Column) -> Column:
     stem = F.left(F.regexp_replace(name, r"[^A-Za-z0-9_.-]", "_"), F.lit(64))
-    hashed = F.concat(stem, F.lit("~"), F.left(F.sha2(name, 256), F.lit(24)))
-    return F.when(name.rlike(r"\A[a-z0-9_.-]{0,63}[a-z0-9]\z"), name).otherwise(hashed)
+    return F.concat(stem, F.lit("~"), F.left(F.sha2(name, 256), F.lit(24)))

@@ -69,6 +69,14 @@ class Alignment:
             array_total("dropped.total_pnl").alias("dropped_pnl"),
         )
 
+    def series(self) -> DataFrame:
+        """A row per member: the number of ``common_days``, and its ``pnl`` on them in order."""
+        return (
+            self._split()
+            .select(*MEMBER, F.explode(F.array("kept.total_pnl")).alias("pnl"))
+            .withColumn("common_days", F.size("pnl").cast("long"))
+        )
+
     def standardised(self) -> DataFrame:
         """A row per member with two or more ``common_days``: its ``volatility`` and ``direction``.
 
@@ -81,9 +89,7 @@ class Alignment:
         mean = F.explode(F.array(array_total("pnl") / days))
         norm = F.when(varies, F.sqrt(dot_product("centred", "centred"))).otherwise(0.0)
         return (
-            self._split()
-            .select(*MEMBER, F.explode(F.array("kept.total_pnl")).alias("pnl"))
-            .withColumn("common_days", F.size("pnl").cast("long"))
+            self.series()
             .where(days >= 2)
             .withColumn("mean", mean)
             .withColumn("centred", F.transform("pnl", lambda pnl: pnl - F.col("mean")))

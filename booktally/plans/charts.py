@@ -1,17 +1,20 @@
-"""Store the series that charts are drawn from, where the result tables don't hold them already."""
+"""Store the series that charts are drawn from. Nothing is drawn here."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from booktally.operators import correlation, risk, timeseries
 from booktally.operators.alignment import Alignment, pnl_by_date
+from booktally.operators.attribution import GROUP
 from booktally.scaling.execution import concurrently, materialize
-from booktally.scope import Periods, Selection
+from booktally.scope import EVERY_PERIOD, Periods, Selection
 from booktally.storage.comparisons import ComparisonStore
-from booktally.storage.folders import PeriodTable
+from booktally.storage.folders import ComparisonTable, PeriodTable
 from booktally.storage.results import ResultStore
 from booktally.storage.simulations import store_report
 
@@ -22,21 +25,12 @@ def store_simulation_charts(
     """Write three tables per simulation under ``<results>/charts``, and return them by name.
 
     ``group_correlation`` and ``weekly_pnl`` are for heatmaps. ``drawdown`` has the gain and loss
-    days with the cumulative P&L, its peak and the drawdown.
+    days with the cumulative P&L, its peak and the drawdown. The result tables hold all the rest.
     """
     store = ResultStore(spark, results)
-    days = store.group_days(simulations)
-    totals = timeseries.gains_and_losses(store.daily_totals(simulations))
-    tables = {
-        "group_correlation": correlation.group_correlation(days),
-        "weekly_pnl": timeseries.weekly_grid_of_groups(days),
-        "drawdown": risk.drawdown_series(totals),
-    }
-    writes = (
-        partial(store_report, f"{results}/charts/{name}", rows, simulations, layout)
-        for name, rows in tables.items()
-    )
-    return dict(zip(tables, concurrently(spark, *writes)))
+    tables = _derived_series(store.group_days(simulations), store.daily_totals(simulations))
+    writes = _writes(tables, f"{results}/charts", simulations, layout)
+    return dict(zip(writes, concurrently(spark, *writes.values())))
 
 
 def store_comparison_charts(
@@ -51,3 +45,84 @@ def store_comparison_charts(
     table = PeriodTable(spark, location, curves.drop("period").schema.toDDL())
     table.replace(curves, periods)
     return table.read(periods)
+
+
+def export_chart_data(
+    spark: SparkSession,
+    results: str,
+    output: str,
+    simulations: Selection = None,
+    comparisons: DataFrame | None = None,
+    file_format: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Write all that a plotting tool needs under ``output``, and return the tables as stored.
+
+    Besides the tables of ``store_simulation_charts``, there are ``group_series`` with each group's
+    cumulative P&L and absolute net exposure, and ``group_totals``. With ``comparisons``,
+    ``overlay`` has the members' cumulative P&L on their common dates, overall and anew each year.
+    Only these simulations' and comparisons' folders are replaced.
+    """
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"Other tools can't read {file_format!r}; use 'parquet' or 'csv'.")
+    store = ResultStore(spark, results)
+    columns = [*GROUP, "trade_date", "total_pnl", "cumulative_pnl"]
+    exposure = F.abs("total_exposure").alias("abs_net_exposure")
+    days = materialize(store.group_days(simulations).select(*columns, exposure))
+    tables = {
+        **_derived_series(days, store.daily_totals(simulations)),
+        "group_series": days,
+        "group_totals": store.group_summary(simulations).select(*GROUP, "total_pnl"),
+    }
+
+    def write_overlay() -> DataFrame:
+        totals = store.daily_totals(comparisons.select("simulation").distinct())
+        curves = Alignment.of(comparisons, EVERY_PERIOD.split(totals)).cumulative_pnl()
+        schema = curves.drop("period").schema.toDDL()
+        table = ComparisonTable(spark, f"{output}/overlay", schema, file_format)
+        lists = comparisons.select("comparison_id").distinct()
+        table.replace(curves, lists)
+        return table.read(lists)
+
+    writes = _writes(tables, output, simulations, file_format)
+    if comparisons is not None:
+        writes["overlay"] = write_overlay
+    return dict(zip(writes, concurrently(spark, *writes.values())))
+
+
+def describe_series(exported: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``points`` each group has in each ``chart``, and the range for its axis."""
+    others = F.when(F.col("group_a") != F.col("group_b"), F.col("correlation"))
+    correlations = exported["group_correlation"].withColumn("group_label", F.col("group_a"))
+    series = {
+        "cumulative_pnl": (exported["group_series"], F.col("cumulative_pnl")),
+        "exposure": (exported["group_series"], F.col("abs_net_exposure")),
+        "weekly_pnl": (exported["weekly_pnl"], F.col("total_pnl")),
+        "correlation": (correlations, others),
+    }
+    values = (
+        rows.select(*GROUP, F.lit(chart).alias("chart"), value.alias("value"))
+        for chart, (rows, value) in series.items()
+    )
+    by_chart = reduce(DataFrame.union, values).groupBy(*GROUP, "chart")
+    return by_chart.agg(
+        F.count("value").alias("points"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def _derived_series(group_days: DataFrame, daily_totals: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "group_correlation": correlation.group_correlation(group_days),
+        "weekly_pnl": timeseries.weekly_grid_of_groups(group_days),
+        "drawdown": risk.drawdown_series(timeseries.gains_and_losses(daily_totals)),
+    }
+
+
+def _writes(
+    tables: Mapping[str, DataFrame], output: str, simulations: Selection, layout: str
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        name: partial(store_report, f"{output}/{name}", rows, simulations, layout)
+        for name, rows in tables.items()
+    }

@@ -51,23 +51,34 @@ def compare_periods(
     Simulations without results, and lists left with fewer than two members, are skipped and
     reported in ``<output>/skipped_entries``. Bizsector results are optional.
     """
+    spark, store = comparisons.sparkSession, ComparisonStore(comparisons.sparkSession, output)
+    entries, compared = compare_stored_results(comparisons, results, periods)
+    left_out = entries.dropna(subset="reason")
+    _, skipped = concurrently(
+        spark,
+        partial(store.replace, compared, periods),
+        partial(store_overview, f"{output}/skipped_entries", left_out, None, "csv"),
+    )
+    return ComparisonRun(store, skipped)
+
+
+def compare_stored_results(
+    comparisons: DataFrame, results: str, periods: Periods, wanted: DataFrame | None = None
+) -> tuple[DataFrame, ComparisonResults]:
+    """The lists' ``judged_entries``, and what comparing them yields. Nothing is stored.
+
+    ``wanted`` narrows the work to its pairs of ``comparison_id`` and ``period``.
+    """
     spark = comparisons.sparkSession
-    source, store = ResultStore(spark, results), ComparisonStore(spark, output)
-    listed = comparisons.select("simulation").distinct()
+    source = ResultStore(spark, results)
+    listed = materialize(comparisons.select("simulation").distinct())
     totals, performance = concurrently(
         spark,
-        partial(source.daily_totals, listed),
+        lambda: materialize(source.daily_totals(listed)),
         partial(_group_performance, source, listed, periods),
     )
     entries = materialize(comparison.judged_entries(comparisons, totals))
-    left_out = entries.dropna(subset="reason")
-    compared, skipped = concurrently(
-        spark,
-        partial(comparison_results, entries, totals, performance, periods),
-        partial(store_overview, f"{output}/skipped_entries", left_out, None, "csv"),
-    )
-    store.replace(compared, periods)
-    return ComparisonRun(store, skipped)
+    return entries, comparison_results(entries, totals, performance, periods, wanted)
 
 
 def export_matrices(cells: DataFrame, output: str) -> None:

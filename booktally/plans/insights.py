@@ -38,10 +38,12 @@ def report_comparisons(
     output: str,
     periods: Periods | None = None,
     documents: bool = True,
+    pairs_per_file: int | None = None,
 ) -> InsightsRun:
     """Write the insights as headed CSV, and the documents, for the given or all stored periods.
 
     A missing comparison table is reported, and the insights that don't need it are still written.
+    With ``pairs_per_file``, a report's longer tables of pairs go on in numbered files.
     """
     store = ComparisonStore(spark, comparison_results)
     missing = store.missing()
@@ -61,8 +63,8 @@ def report_comparisons(
     tables = {**insights._asdict(), "top_divergences": insights.top_divergences}
     writes = [partial(write, name, rows) for name, rows in tables.items()]
     if documents:
-        location = f"{output}/documents"
-        writes.append(partial(write_comparison_documents, results, insights, location, periods))
+        how = f"{output}/documents", periods, pairs_per_file
+        writes.append(partial(write_comparison_documents, results, insights, *how))
     concurrently(spark, *writes)
     return InsightsRun(insights, missing)
 
@@ -72,10 +74,11 @@ def write_comparison_documents(
     insights: ComparisonInsights,
     output: str,
     periods: Periods | None = None,
+    pairs_per_file: int | None = None,
 ) -> Documents:
     """Replace the periods' reports in ``<output>/period=../comparison_id=..``."""
     folders = "period string, comparison_id bigint"
     documents = Documents(results.standings.sparkSession, output, folders)
-    earlier = None if periods is None else documents.read().where(periods.covers(F.col("period")))
-    documents.replace(comparison_documents(results, insights), PIECE_ORDER, earlier)
+    earlier = None if periods is None else documents.stored().where(periods.covers(F.col("period")))
+    documents.replace(comparison_documents(results, insights, pairs_per_file), PIECE_ORDER, earlier)
     return documents

@@ -15,24 +15,40 @@ from booktally.reports.layout import Section, as_files, bullets, grid, render, s
 from booktally.scaling.ranking import numbered
 from booktally.scope import ALL_TIME
 
-# Longer tables of pairs go on in numbered files, so that no one task has to write them whole.
-PAIRS_PER_FILE = 10_000
-_STEM = "comparison_report"
-
-
-def comparison_documents(results: ComparisonResults, insights: ComparisonInsights) -> DataFrame:
+REPORT_STEM = "comparison_report"
+# The headings of the group tables, by level and metric.
+MATRIX_TITLES = {
+    (level, metric): f"{words} by {level} and simulation"
+    for level in LEVELS
+    for metric, words in {"total_pnl": "P&L", "sharpe_ratio": "Sharpe ratio"}.items()
+}
+# What a reader may be after, by the metric that decides it.
+OBJECTIVES = {
+    "sharpe_ratio": "Highest Sharpe ratio",
+    "total_pnl": "Highest P&L",
+    "win_rate": "Highest win rate",
+    "volatility": "Lowest volatility",
+    "max_drawdown": "Shallowest drawdown",
+    "composite_score": "Best composite score",
+}
+
+
+def comparison_documents(
+    results: ComparisonResults, insights: ComparisonInsights, pairs_per_file: int | None = None
+) -> DataFrame:
     """The pieces of the report files of every comparison and period, in Markdown and in HTML.
 
-    Every pair is listed. Up to 141 members, a report is one file; its further ``part``s hold the
-    pairs of the next ``PAIRS_PER_FILE`` ranks each.
+    A report is one file and lists every pair. With ``pairs_per_file``, longer tables of pairs go on
+    in numbered files, its further ``part``s, so that no one task has to write them whole.
     """
-    differences = _ranked_pairs(insights.pairwise_differences, "difference")
-    correlations = _ranked_pairs(results.correlations, "correlation")
+    differences = _ranked_pairs(insights.pairwise_differences, "difference", pairs_per_file)
+    correlations = _ranked_pairs(results.correlations, "correlation", pairs_per_file)
     keys = [*SCOPE, "part"]
     sequels = differences.select(keys).union(correlations.select(keys)).where("part > 1").distinct()
     sections = [
         _insights(insights),
         _recommendations(insights),
+        _objectives(insights),
         _standings(results.standings),
         _risk_leaders(insights.risk_leaders),
         _differences(differences),
@@ -44,10 +60,8 @@ def comparison_documents(results: ComparisonResults, insights: ComparisonInsight
         sections += [
             _divergences(insights.top_divergences.where(at_level), level),
             _best_ratios(insights.sharpe_extremes.where(at_level), level),
-            _matrix(results.cells.where(at_level), level, "P&L", money("total_pnl")),
-            _matrix(
-                results.cells.where(at_level), level, "Sharpe ratio", decimal("sharpe_ratio", 3)
-            ),
+            _matrix(results.cells, level, "total_pnl", money("total_pnl")),
+            _matrix(results.cells, level, "sharpe_ratio", decimal("sharpe_ratio", 3)),
         ]
     period = F.when(F.col("period") == ALL_TIME, "whole history").otherwise(F.col("period"))
     title = sentence("Comparison %s, %s", "comparison_id", period)
@@ -64,7 +78,7 @@ def part_of_file() -> Column:
 
 
 def _stem(part: Column) -> Column:
-    return F.concat_ws("_", F.lit(_STEM), F.when(part > 1, plain(part)))
+    return F.concat_ws("_", F.lit(REPORT_STEM), F.when(part > 1, plain(part)))
 
 
 def _with_part(rows: DataFrame) -> DataFrame:
@@ -190,31 +204,58 @@ def _standings(standings: DataFrame) -> Section:
     )
 
 
-def _risk_leaders(leaders: DataFrame) -> Section:
+def _objectives(insights: ComparisonInsights) -> Section:
+    by_risk = insights.risk_leaders.select(*SCOPE, "metric", "best_simulation", "best_value")
+    by_pnl = insights.strategy_selection.select(
+        *SCOPE, F.lit("total_pnl"), "best_simulation", "best_pnl"
+    )
+    by_score = insights.composite_scores.where("recommended").select(
+        *SCOPE, F.lit("composite_score"), "simulation", "composite_score"
+    )
+    number = F.array_position(F.lit(list(OBJECTIVES)), F.col("metric")).cast("int")
+    return table(
+        "Best member for each objective",
+        by_risk.union(by_pnl).union(by_score).withColumn("number", number).where("number > 0"),
+        {
+            "Objective": F.get(F.lit(list(OBJECTIVES.values())), F.col("number") - 1),
+            "Member": plain("best_simulation"),
+            "Value": _metric_text("best_value"),
+        },
+        ["number"],
+    )
+
+
+def _metric_text(value: str) -> Column:
+    """A value in the form that suits the row's ``metric``."""
     metric = F.col("metric")
+    return (
+        F.when(metric == "sharpe_ratio", decimal(value, 3))
+        .when(metric == "win_rate", percentage(value))
+        .when(metric == "composite_score", decimal(value))
+        .otherwise(money(value))
+    )
 
-    def shown(value: str) -> Column:
-        ratio = F.when(metric == "sharpe_ratio", decimal(value, 3))
-        return ratio.when(metric == "win_rate", percentage(value)).otherwise(money(value))
 
+def _risk_leaders(leaders: DataFrame) -> Section:
     return table(
         "Best and worst on each measure of risk",
         leaders,
         {
-            "Measure": F.replace(metric, F.lit("_"), F.lit(" ")),
+            "Measure": F.replace(F.col("metric"), F.lit("_"), F.lit(" ")),
             "Best": plain("best_simulation"),
-            "Best value": shown("best_value"),
+            "Best value": _metric_text("best_value"),
             "Worst": plain("worst_simulation"),
-            "Worst value": shown("worst_value"),
+            "Worst value": _metric_text("worst_value"),
         },
         ["metric"],
     )
 
 
-def _ranked_pairs(pairs: DataFrame, figure: str) -> DataFrame:
+def _ranked_pairs(pairs: DataFrame, figure: str, pairs_per_file: int | None) -> DataFrame:
     order = [F.abs(figure).desc_nulls_last(), "list_order_a", "list_order_b"]
     ranked = numbered(pairs, SCOPE, order, "pair_rank")
-    return ranked.withColumn("part", F.ceil(F.col("pair_rank") / PAIRS_PER_FILE))
+    part = F.ceil(F.col("pair_rank") / pairs_per_file) if pairs_per_file else F.lit(1)
+    return ranked.withColumn("part", part)
 
 
 def _continuations(sequels: DataFrame) -> Section:
@@ -286,11 +327,11 @@ def _best_ratios(extremes: DataFrame, level: str) -> Section:
 
 def _matrix(cells: DataFrame, level: str, metric: str, text: Column) -> Section:
     """A line per group, with the members side by side."""
-    laid_out = cells.select(
+    laid_out = cells.where(F.col("group_level") == level).select(
         *SCOPE,
         F.col("group_label").alias("row_name"),
         F.col("simulation").alias("column_name"),
         F.col("list_order").alias("column_order"),
         text.alias("text"),
     )
-    return grid(f"{metric} by {level} and simulation", laid_out, SCOPE, level.capitalize())
+    return grid(MATRIX_TITLES[level, metric], laid_out, SCOPE, level.capitalize())

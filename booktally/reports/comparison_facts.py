@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from booktally.operators import comparison, correlation, leaders, matrices
 from booktally.operators.alignment import Alignment, pnl_by_date
+from booktally.operators.comparison import SCOPE
 from booktally.operators.risk import risk_metrics
 from booktally.scaling.execution import concurrently, materialize
+from booktally.scaling.joins import lookup_join
 from booktally.scope import Periods
 
 
@@ -40,17 +42,25 @@ class ComparisonInsights(NamedTuple):
 
 
 def comparison_results(
-    entries: DataFrame, totals: DataFrame, performance: DataFrame, periods: Periods
+    entries: DataFrame,
+    totals: DataFrame,
+    performance: DataFrame,
+    periods: Periods,
+    wanted: DataFrame | None = None,
 ) -> ComparisonResults:
     """Compare the lists, given as their ``judged_entries``, over the periods.
 
     ``totals`` are the daily totals of the whole history, and ``performance`` is that of the groups
-    in each of the periods. Each is read once.
+    in each of the periods. Each is read once. ``wanted`` names the only comparisons and periods to
+    work out.
     """
     members = entries.where(F.col("reason").isNull()).drop("reason")
 
     def of_members(figures: DataFrame) -> DataFrame:
-        return materialize(comparison.with_figures(members, figures))
+        present = comparison.with_figures(members, figures)
+        if wanted is not None:
+            present = lookup_join(present, wanted, SCOPE, "left_semi", spread_by=["simulation"])
+        return materialize(present)
 
     def by_totals() -> tuple[DataFrame, DataFrame]:
         figures = materialize(risk_metrics(periods.split(totals), ["period"], [pnl_by_date()]))

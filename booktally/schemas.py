@@ -12,3 +12,6 @@ INDUSTRY_FILES = "file_id bigint, modified_at timestamp_ntz, csv_text string"
 INDUSTRY_LABELS = "code string, group_level string, group_label string"
 SIMULATIONS = "simulation string, folder string, fallback_prefix string"
 COMPARISONS = "comparison_id bigint, list_order int, simulation string"
+
+# What Spark's ``binaryFile`` source yields. Declaring it keeps partition columns as they are given.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"

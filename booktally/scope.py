@@ -80,3 +80,4 @@ class Periods:
 
 WHOLE_HISTORY = Periods.chosen()
 EACH_YEAR = Periods.chosen(all_years=True)
+EVERY_PERIOD = Periods(whole_history=True, all_years=True)

@@ -5,51 +5,50 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booktally import filesystem, schemas
 from booktally.frames import local_frame
+from booktally.functions.filenames import path_below
 from booktally.scaling.execution import materialize
-from booktally.sources.position_files import FILE_KEY, version_order
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+from booktally.sources.file_tree import (
+    FileTree,
+    file_time,
+    folder_and_filename,
+    is_hidden,
+    relative_path,
+)
+from booktally.sources.position_files import FILE_KEY
 
 
 def scan_files(
     spark: SparkSession, root: str, pattern: str = "*", except_for: Sequence[str] = ()
 ) -> DataFrame:
-    """Every file at or below ``root`` whose name matches the glob ``pattern``, a row each.
+    """Every file at or below ``root`` whose name matches ``pattern``, where ``*`` is any text.
 
     The columns are those of the ``position_files`` table. ``folder`` is relative to the root and
-    is ``.`` for the root itself. ``csv_text`` is null unless the file is valid UTF-8. A file of no
-    bytes has an empty text and no time. Whatever lies at or below a location in ``except_for`` is
-    not opened, unless that location holds the root.
+    is ``.`` for the root itself. ``csv_text`` is null unless the file is valid UTF-8. Hidden files
+    don't count, nor what lies at or below a location in ``except_for`` that doesn't hold the root.
     """
-    files = spark.read.load(
-        root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter=pattern
+    tree = FileTree.at(spark, root)
+    scan = spark.read.load(
+        root, "binaryFile", schemas.BINARY_FILE, recursiveFileLookup=True, pathGlobFilter=pattern
     )
-    base = filesystem.absolute(spark, root).rstrip("/")
-    located = files.select(
-        _plain_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_modification_time").alias("time"),
+    path = path_below(filesystem.absolute(spark, root), F.col("_metadata.file_path"))
+    files = scan.select(
+        *folder_and_filename(path),
+        file_time(F.unix_millis("_metadata.file_modification_time")),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-    # Spark lists the files of no bytes, but its scans pass over them.
-    empty = _listing(files).join(located, "path", "left_anti").withColumn("csv_text", F.lit(""))
-    found = located.unionByName(empty, allowMissingColumns=True)
-    for location in (filesystem.absolute(spark, location) for location in except_for):
-        if location.startswith(f"{base}/"):
-            found = found.where(~F.concat("path", F.lit("/")).startswith(f"{location}/"))
-    below_root = F.regexp_replace("path", rf"\A{re.escape(base)}/?", "")
-    folder = F.regexp_replace(below_root, r"/?[^/]*\z", "")
-    return found.select(
-        F.xxhash64("path", "time").alias("file_id"),
-        F.when(folder == "", ".").otherwise(folder).alias("folder"),
-        F.substring_index("path", "/", -1).alias("filename"),
-        F.col("time").cast("timestamp_ntz").alias("modified_at"),
-        "csv_text",
-    )
+    if filesystem.is_folder(spark, root):
+        # Spark's scans pass over the files of no bytes.
+        name = ".*".join(map(re.escape, pattern.split("*")))
+        counts = F.col("filename").rlike(rf"(?s)\A{name}\z") & ~is_hidden(relative_path())
+        empty = tree.manifest().where(counts & (F.col("bytes") == 0)).drop("bytes")
+        files = files.unionByName(empty.withColumn("csv_text", F.lit("")))
+    file_id = F.xxhash64(*FILE_KEY, "modified_at").alias("file_id")
+    return tree.without(files, *except_for).select(file_id, "*")
 
 
 def log_new_versions(files: DataFrame, log: str) -> None:
@@ -62,34 +61,13 @@ def log_new_versions(files: DataFrame, log: str) -> None:
     if not filesystem.exists(spark, log):
         local_frame(spark, [], schemas.POSITION_FILES).write.parquet(log)
     logged = spark.read.schema(schemas.POSITION_FILES).parquet(log)
-    latest = logged.groupBy(FILE_KEY).agg(F.max(version_order()).alias("latest"))
-    last_time = F.coalesce("latest.modified_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    # An emptied file has no time of its own; it comes right after the version before it.
-    time = F.coalesce("modified_at", last_time + F.expr("INTERVAL 1 MICROSECOND"))
+    latest = logged.groupBy(FILE_KEY).agg(F.max("modified_at").alias("latest"))
     new = materialize(
         files.join(latest, FILE_KEY, "left")
-        .where(~F.col("file_id").eqNullSafe(F.col("latest.file_id")))
-        .where(F.col("latest").isNull() | (time > last_time))
-        .select("file_id", F.col("modified_at").alias("own_time"), time.alias("time"))
+        .where(F.col("latest").isNull() | (F.col("modified_at") > F.col("latest")))
+        .select("file_id", "modified_at")
     )
-    count, oldest = new.agg(F.count("*"), F.min("own_time").cast("string")).first()
-    if count:
-        is_recent = F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz")
-        versions = files.where(is_recent | F.col("modified_at").isNull()).join(new, "file_id")
-        timed = versions.withColumn("modified_at", F.col("time")).select(files.columns)
-        timed.write.parquet(log, mode="append")
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    """The ``path`` of every file that a scan has listed. They don't pass through Python."""
-    spark = files.sparkSession
-    uris = spark._jvm.org.apache.spark.util.ArrayImplicits.SparkArrayOps(files._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = spark._jsparkSession.createDataset(uris.toImmutableArraySeq(), strings).toDF()
-    return DataFrame(listed, spark).select(_plain_path(F.col("value")).alias("path"))
-
-
-def _plain_path(uri: Column) -> Column:
-    """The path in a URI, without scheme, host or escapes."""
-    path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    oldest = new.agg(F.min("modified_at").cast("string")).first()[0]
+    if oldest is not None:
+        recent = files.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        recent.join(new, "file_id", "left_semi").write.parquet(log, mode="append")

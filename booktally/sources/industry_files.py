@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booktally.functions import csv_text
+from booktally.scaling.joins import lookup_join
 from booktally.sources.csv_records import records
 
 # The usual name of a mapping file, and its header names by the names of the loaded columns.
@@ -36,3 +37,10 @@ def latest_revisions(lines: DataFrame) -> DataFrame:
         .agg(last.alias("last"))
         .select("symbol", "last.*")
     )
+
+
+def revised(industry: DataFrame, lines: DataFrame) -> DataFrame:
+    """The mapping with each revised symbol's latest line in place of all its rows, or added."""
+    latest, codes = latest_revisions(lines), ["orig_industry", "new_industry"]
+    kept = lookup_join(industry, latest.select("symbol"), ["symbol"], "left_anti", spread_by=codes)
+    return kept.unionByName(latest)

@@ -39,25 +39,38 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     and the ``reason`` why it can't be loaded, which is null for a sound file. ``rejected_text``
     repeats the text of the others; a caller that needs only that has no sound text shuffled.
     """
-    filename, text = F.col("filename"), F.col("csv_text")
-    reason = (
-        F.when(F.col("prefix").isNull(), "bad_name")
-        .when(F.col("trade_date").isNull(), "bad_date")
-        .otherwise(csv_text.defect(text))
-    )
     newest = [
         F.max_by(name, version_order()).alias(name)
         for name in ("file_id", "modified_at", "csv_text", "reason", "rejected_text")
     ]
     return (
-        deliveries.withColumns({"prefix": file_prefix(filename), "trade_date": file_date(filename)})
-        .withColumn("reason", reason)
-        .withColumn("rejected_text", F.when(F.col("reason").isNotNull(), text))
+        judged(deliveries)
+        .withColumn("rejected_text", F.when(F.col("reason").isNotNull(), F.col("csv_text")))
         .groupBy(*FILE_KEY, "prefix", "trade_date")
         .agg(*newest, F.count("*").alias("versions"))
     )
 
 
+def judged(files: DataFrame) -> DataFrame:
+    """Add the ``prefix`` and ``trade_date`` in each name, and any ``reason`` to reject it."""
+    filename = F.col("filename")
+    reason = (
+        F.when(F.col("prefix").isNull(), "bad_name")
+        .when(F.col("trade_date").isNull(), "bad_date")
+        .otherwise(csv_text.defect(F.col("csv_text")))
+    )
+    named = files.withColumns({"prefix": file_prefix(filename), "trade_date": file_date(filename)})
+    return named.withColumn("reason", reason)
+
+
+def with_shape(files: DataFrame) -> DataFrame:
+    """Add each sound file's ``line_count`` of data lines, and its ``extra_columns`` by name."""
+    lines = csv_text.lines(F.col("csv_text"))
+    names = csv_text.column_names(csv_text.fields(F.get(lines, 0)))
+    extra = F.array_except(names, F.lit([*EXPECTED_HEADERS, *_OVERRULED_HEADERS]))
+    return files.withColumns({"line_count": F.array_size(lines) - 1, "extra_columns": extra})
+
+
 def sound(files: DataFrame) -> DataFrame:
     """The judged files that can be loaded."""
     return files.where(F.col("reason").isNull())

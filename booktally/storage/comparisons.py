@@ -7,14 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from booktally import filesystem
 from booktally.functions.numbers import finite
 from booktally.functions.statistics import correlation_strength
 from booktally.operators import comparison, matrices
-from booktally.operators.comparison import MEMBER
+from booktally.operators.comparison import MEMBER, SCOPE
 from booktally.reports.comparison_facts import ComparisonResults
 from booktally.scaling.execution import concurrently, materialize
 from booktally.scope import Periods
-from booktally.storage.folders import PeriodTable
+from booktally.storage.folders import ComparisonTable, PeriodTable
+from booktally.storage.keyed import KeyedTable
 
 _MEMBER = "comparison_id bigint, simulation string, list_order int"
 COMPARISON_SCHEMAS = {
@@ -33,14 +35,21 @@ COMPARISON_SCHEMAS = {
         "matrix map<string,map<string,double>>"
     ),
 }
+# A null ``fingerprint`` says that the folders are being replaced; the leader is still the old one.
+_LEDGER_SCHEMA = (
+    "comparison_id bigint, period string, fingerprint bigint, leader string, best_pnl double"
+)
 
 
 class ComparisonStore:
     """The comparison tables under one ``root``, each with a folder per period.
 
-    A period's folder holds all comparisons of a run, so give each set of lists its own root.
+    A period's folder holds all comparisons of a run, so give each set of lists its own root. This
+    class also reads what ``TrackedComparisons`` stores.
     """
 
+    _table_type = PeriodTable
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -48,14 +57,16 @@ class ComparisonStore:
     def table(self, name: str) -> PeriodTable:
         """One of the tables. ``matrices`` has a line of JSON per group of each matrix."""
         file_format = "json" if name == "matrices" else "csv"
-        return PeriodTable(self.spark, f"{self.root}/{name}", COMPARISON_SCHEMAS[name], file_format)
+        location, schema = f"{self.root}/{name}", COMPARISON_SCHEMAS[name]
+        return self._table_type(self.spark, location, schema, file_format)
 
     def missing(self) -> list[str]:
         """The tables that aren't there. They read as empty."""
         return [name for name in COMPARISON_SCHEMAS if not self.table(name).exists()]
 
-    def replace(self, results: ComparisonResults, periods: Periods) -> None:
-        """Store the results of the periods, and leave all other periods untouched."""
+    def replace(self, results: ComparisonResults, scope: Periods | DataFrame) -> None:
+        """Store the results of the scope, and leave everything outside it untouched."""
+        self._check_layout()
         differences = comparison.baseline_differences(results.standings)
         tables = {
             "totals": results.standings,
@@ -66,7 +77,7 @@ class ComparisonStore:
         }
         concurrently(
             self.spark,
-            *(partial(self.table(name).replace, rows, periods) for name, rows in tables.items()),
+            *(partial(self.table(name).replace, rows, scope) for name, rows in tables.items()),
         )
 
     def standings(self, periods: Periods | None = None) -> DataFrame:
@@ -95,3 +106,26 @@ class ComparisonStore:
 
         parsing = [partial(parse, read) for read in (self.standings, self.correlations, self.cells)]
         return ComparisonResults(*concurrently(self.spark, *parsing))
+
+    def _check_layout(self) -> None:
+        if filesystem.exists(self.spark, f"{self.root}/ledger"):
+            raise ValueError(f"The comparisons in {self.root} are tracked; update them instead.")
+
+
+class TrackedComparisons(ComparisonStore):
+    """The same tables with a folder per period and comparison, each replaced on its own.
+
+    A scope is a table of ``comparison_id`` and ``period``. For each of those, the ``ledger``
+    records a fingerprint of what it was made from, and the P&L leader in its stored totals.
+    """
+
+    _table_type = ComparisonTable
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.ledger = KeyedTable(spark, f"{root}/ledger", _LEDGER_SCHEMA, SCOPE)
+        self._check_layout()
+
+    def _check_layout(self) -> None:
+        if not self.ledger.exists() and len(self.missing()) < len(COMPARISON_SCHEMAS):
+            raise ValueError(f"The comparisons in {self.root} share folders; use a new location.")

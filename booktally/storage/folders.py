@@ -1,8 +1,8 @@
-"""Plain Parquet or CSV tables with one folder per simulation or per period.
+"""Plain Parquet or CSV tables with one folder per simulation, period or comparison.
 
 Writing uses Spark's dynamic partition overwrite: a run replaces the folders it has rows for and
 leaves all others alone. That alone would keep the old rows of a simulation or period that now has
-none, so such a folder is then overwritten with a file that has a header and no rows.
+none, so such folders are then set aside, all in one step.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from booktally import filesystem
 from booktally.frames import local_frame
-from booktally.scaling.execution import materialize
+from booktally.scaling.execution import materialize, spread
 from booktally.scope import Periods
 
 # CSV that may hold line breaks can't be split, so one file must stay a fair task for its reader.
@@ -31,14 +31,23 @@ READ_OPTIONS = {
     "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\0no value\0"}
 }
 
+# Up to this many folders are looked up by name. For more, it is quicker to list all.
+_FOLDERS_BY_NAME = 32
+
 Scope = TypeVar("Scope")
 
 
+def paths_to_list(root: str, folders: DataFrame) -> list[str]:
+    """Existing paths that hold all of the ``folders``, a column of names below the root."""
+    spark = folders.sparkSession
+    names = folders.take(_FOLDERS_BY_NAME + 1)
+    paths = [root] if len(names) > _FOLDERS_BY_NAME else {f"{root}/{name}" for (name,) in names}
+    return [path for path in paths if filesystem.exists(spark, path)]
+
+
 class FolderTable(ABC, Generic[Scope]):
     """A table whose folders are replaced one by one."""
 
-    partition_column: str
-
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str):
         self.spark = spark
         self.path = path
@@ -55,46 +64,55 @@ class FolderTable(ABC, Generic[Scope]):
 
         Pass ``grouped`` if each folder's rows lie together already, which saves a shuffle.
         """
-        rows = self._with_partition(rows).select(*self.fields.names, self.partition_column)
-        options = {"mode": "overwrite", **WRITE_OPTIONS.get(self.file_format, {})}
-        old_files = materialize(self._folders_in(self._files(), scope)) if self.exists() else None
+        partitions = self._partitions()
+        rows = rows.withColumns(partitions).select(*self.fields.names, *partitions)
+        paths = self._paths(scope)
+        old_files = materialize(self._folders_in(self._files(paths), scope)) if paths else None
         (rows if grouped else self._distribute(rows)).write.save(
             self.path,
             self.file_format,
-            partitionBy=self.partition_column,
+            mode="overwrite",
+            partitionBy=list(partitions),
             partitionOverwriteMode="dynamic",
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
-            **options,
+            **WRITE_OPTIONS.get(self.file_format, {}),
         )
-        if old_files is None:
-            return
-        not_replaced = old_files.join(self._files(), old_files.columns, "left_semi")
-        no_rows = local_frame(self.spark, [], self.schema)
-        for (folder,) in not_replaced.select(self.partition_column).distinct().toLocalIterator():
-            location = f"{self.path}/{self.partition_column}={folder}"
-            no_rows.write.save(location, self.file_format, **options)
-
-    def _files(self) -> DataFrame:
-        """The ``path`` and the partition of each stored file. No file is opened."""
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        folder = F.regexp_extract("path", rf"/{self.partition_column}=([^/]+)/[^/]+\z", 1)
-        return files.where(folder != "").select("path", folder.alias(self.partition_column))
-
-    def _stored(self) -> DataFrame:
-        """The rows with their partition column; none if the table was never written."""
-        schema = f"{self.schema}, {self.partition_column} string"
-        return self._scan(schema) if self.exists() else local_frame(self.spark, [], schema)
-
-    def _scan(self, schema: str | StructType) -> DataFrame:
+        if old_files is not None:
+            not_replaced = old_files.join(self._files(paths), "path", "left_semi")
+            emptied = materialize(not_replaced.select("folder").distinct()).toLocalIterator()
+            table = filesystem.Folder(self.spark, self.path)
+            filesystem.for_each((folder for (folder,) in emptied), table.set_aside)
+
+    def _files(self, paths: list[str]) -> DataFrame:
+        """The ``path``, the ``folder`` and the partition of each stored file. None is opened."""
+        names = list(self._partitions())
+        pattern = rf"/({'/'.join(f'{name}=([^/]+)' for name in names)})/[^/]+\z"
+        parts = (F.regexp_extract("path", pattern, group + 1) for group in range(len(names) + 1))
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", *parts).toDF("path", "folder", *names).where("folder != ''")
+
+    def _stored(self, scope: Scope) -> DataFrame:
+        """The scope's rows with their partition columns; none if they were never written."""
+        schema = ", ".join([self.schema, *(f"{name} string" for name in self._partitions())])
+        paths = self._paths(scope)
+        rows = self._scan(paths, schema) if paths else local_frame(self.spark, [], schema)
+        return self._folders_in(rows, scope)
+
+    def _scan(self, paths: list[str], schema: str | StructType) -> DataFrame:
         options = READ_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(self.path, self.file_format, schema, **options)
+        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **options)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _paths(self, scope: Scope) -> list[str]:
+        """What has to be listed to find all the folders of the scope."""
+        return [self.path] if self.exists() else []
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together; adaptive execution splits up the large folders."""
-        return rows.hint("rebalance", self.partition_column)
+        return rows.hint("rebalance", *self._partitions())
+
+    @abstractmethod
+    def _partitions(self) -> dict[str, Column]:
+        """The columns that name a row's folder, from the top down."""
 
     @abstractmethod
     def _folders_in(self, rows: DataFrame, scope: Scope) -> DataFrame:
@@ -104,24 +122,27 @@ class FolderTable(ABC, Generic[Scope]):
 class PeriodTable(FolderTable[Periods | None]):
     """A folder per period, ``period=all`` or ``period=<year>``, shared by all comparisons."""
 
-    partition_column = "period"
-
     def __init__(self, spark: SparkSession, location: str, schema: str, file_format: str = "csv"):
         super().__init__(spark, f"{location}.{file_format}", schema, file_format)
 
-    def read(self, periods: Periods | None = None) -> DataFrame:
+    def read(self, scope: Periods | None = None) -> DataFrame:
         """The stored rows and their ``period``. A value that doesn't fit its type is null."""
-        return self._folders_in(self._stored(), periods).dropna(subset=self.fields.names[0])
+        names = self.fields.names
+        return self._stored(scope).select(*names, "period").dropna(subset=names[0])
+
+    def _partitions(self) -> dict[str, Column]:
+        return {"period": F.col("period")}
 
     def _folders_in(self, rows: DataFrame, scope: Periods | None) -> DataFrame:
         return rows if scope is None else rows.where(scope.covers(F.col("period")))
 
-    def _scan(self, schema: str | StructType) -> DataFrame:
+    def _scan(self, paths: list[str], schema: str | StructType) -> DataFrame:
         """People edit these small CSV files, so their columns are bound by header, not by place."""
         if self.file_format != "csv" or not filesystem.has_partitions(self.spark, self.path):
-            return super()._scan(schema)
+            return super()._scan(paths, schema)
         header = self.spark.read.csv(self.path, header=True).columns
-        text = super()._scan(StructType([StructField(name, StringType()) for name in header]))
+        as_text = StructType([StructField(name, StringType()) for name in header])
+        text = super()._scan(paths, as_text)
         return text.select(
             [
                 (F.col(field.name) if field.name in header else F.lit(None))
@@ -130,3 +151,24 @@ class PeriodTable(FolderTable[Periods | None]):
                 for field in StructType.fromDDL(schema)
             ]
         )
+
+
+class ComparisonTable(PeriodTable):
+    """A folder ``period=<period>/list=<comparison id>``, so that each is replaced on its own.
+
+    A scope may also be a table of comparison ids, with or without a ``period`` column.
+    """
+
+    def _partitions(self) -> dict[str, Column]:
+        return {**super()._partitions(), "list": F.col("comparison_id").cast("string")}
+
+    def _folders_in(self, rows: DataFrame, scope: DataFrame | Periods | None) -> DataFrame:
+        if not isinstance(scope, DataFrame):
+            return super()._folders_in(rows, scope)
+        folders = scope.withColumn("list", self._partitions()["list"])
+        names = [name for name in self._partitions() if name in folders.columns]
+        return rows.join(folders.select(names), names, "left_semi")
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Most folders' files cost more to open than to fill, so all cores share them."""
+        return spread(rows, *self._partitions())

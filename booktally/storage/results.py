@@ -6,6 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from booktally.operators import attribution
 from booktally.operators.taxonomy import LEVELS
@@ -41,6 +42,20 @@ RESULT_SCHEMAS = {
 }
 
 
+def result_tables(days: DataFrame) -> dict[str, DataFrame]:
+    """The five result tables by name, from the groups' daily rows with their running totals."""
+    tables = {"daily_total_pnl": attribution.totals_of_groups(days)}
+    for level in LEVELS:
+        at_level = days.where(F.col("group_level") == level)
+        summary = attribution.group_summary(at_level)
+        tables[f"{level}_daily_pnl"] = at_level.withColumnRenamed("group_label", level)
+        tables[f"{level}_summary"] = summary.withColumnRenamed("group_label", level)
+    return {
+        name: rows.select(StructType.fromDDL(RESULT_SCHEMAS[name]).names)
+        for name, rows in tables.items()
+    }
+
+
 class ResultStore:
     """The combined positions and the five result tables under one ``root``.
 
@@ -88,15 +103,9 @@ class ResultStore:
         """
         # One shuffle by simulation serves the running totals and the writes of the daily tables.
         days = materialize(attribution.with_running_pnl(spread(group_days, "simulation")))
-        tables = {"daily_total_pnl": attribution.totals_of_groups(days)}
-        for level in LEVELS:
-            at_level = days.where(F.col("group_level") == level)
-            summary = attribution.group_summary(at_level)
-            tables[f"{level}_daily_pnl"] = at_level.withColumnRenamed("group_label", level)
-            tables[f"{level}_summary"] = summary.withColumnRenamed("group_label", level)
         writes = [
             partial(self.table(name).replace, rows, simulations, name.endswith("_daily_pnl"))
-            for name, rows in tables.items()
+            for name, rows in result_tables(days).items()
         ]
         self.mark(simulations, finished=False)
         concurrently(self.spark, *writes)

@@ -7,14 +7,14 @@ are cheaper to write and to list, but which only ``KeyedTable`` reads right.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booktally import filesystem
 from booktally.functions.filenames import folder_name
 from booktally.scaling.execution import materialize, spread
 from booktally.scope import Selection, as_table, names, only
-from booktally.storage.folders import READ_OPTIONS, WRITE_OPTIONS, FolderTable
+from booktally.storage.folders import READ_OPTIONS, WRITE_OPTIONS, FolderTable, paths_to_list
 from booktally.storage.keyed import KeyedTable
 
 LAYOUTS = ("parquet", "csv", "packed")
@@ -39,8 +39,6 @@ def simulation_table(
 class SimulationFolders(FolderTable[Selection]):
     """A folder ``book=<simulation>`` for each simulation."""
 
-    partition_column = "book"
-
     def __init__(
         self, spark: SparkSession, path: str, schema: str, file_format: str, bounded: bool
     ):
@@ -48,12 +46,18 @@ class SimulationFolders(FolderTable[Selection]):
         self.bounded = bounded
 
     def read(self, simulations: Selection = None) -> DataFrame:
-        """The stored rows with their declared types."""
-        narrow = only if isinstance(simulations, DataFrame) else self._folders_in
-        return narrow(self._stored(), simulations).select(self.fields.names)
+        """The stored rows with their declared types. Of a few simulations, only theirs are read."""
+        return self._stored(simulations).select(self.fields.names)
+
+    def _partitions(self) -> dict[str, Column]:
+        return {"book": folder_name(F.col("simulation"))}
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_column, folder_name(F.col("simulation")))
+    def _paths(self, scope: Selection) -> list[str]:
+        if scope is None or not self.exists():
+            return super()._paths(scope)
+        chosen = scope if isinstance(scope, DataFrame) else as_table(self.spark, scope)
+        folder = F.concat(F.lit("book="), self._partitions()["book"])
+        return paths_to_list(self.path, chosen.select(folder))
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return spread(rows, "simulation") if self.bounded else super()._distribute(rows)
@@ -61,10 +65,12 @@ class SimulationFolders(FolderTable[Selection]):
     def _folders_in(self, rows: DataFrame, scope: Selection) -> DataFrame:
         if scope is None:
             return rows
-        if isinstance(scope, DataFrame):
-            return rows.join(self._with_partition(scope), self.partition_column, "left_semi")
-        folders = F.transform(F.lit(names(scope)).cast("array<string>"), folder_name)
-        return rows.where(F.array_contains(folders, F.col(self.partition_column)))
+        if not isinstance(scope, DataFrame):
+            folders = F.transform(F.lit(names(scope)).cast("array<string>"), folder_name)
+            return rows.where(F.array_contains(folders, F.col("book")))
+        if "simulation" in rows.columns:
+            return only(rows, scope)
+        return rows.join(scope.withColumns(self._partitions()), "book", "left_semi")
 
 
 class PackedTable:
@@ -107,16 +113,23 @@ def store_overview(
 
     It is plain CSV in the ``csv`` layout and plain Parquet in the others, and is rewritten whole.
     """
-    spark, file_format = rows.sparkSession, "csv" if layout == "csv" else "parquet"
-    path = f"{location}.{file_format}"
+    keys = None if simulations is None else as_table(rows.sparkSession, simulations)
+    file_format = "csv" if layout == "csv" else "parquet"
+    return only(replace_in_overview(location, rows, keys, file_format), simulations)
+
+
+def replace_in_overview(
+    location: str, rows: DataFrame, keys: DataFrame | None, file_format: str
+) -> DataFrame:
+    """Put ``rows`` in place of those that match the ``keys``, or of all. Returns the table."""
+    spark, path = rows.sparkSession, f"{location}.{file_format}"
 
     def read() -> DataFrame:
         return spark.read.load(path, file_format, rows.schema, **READ_OPTIONS.get(file_format, {}))
 
-    if simulations is not None and filesystem.exists(spark, path):
-        others = read().join(as_table(spark, simulations), "simulation", "left_anti")
-        rows = materialize(rows.unionByName(others))
+    if keys is not None and filesystem.exists(spark, path):
+        rows = materialize(rows.unionByName(read().join(keys, keys.columns, "left_anti")))
     rows.hint("rebalance").write.save(
         path, file_format, "overwrite", **WRITE_OPTIONS.get(file_format, {})
     )
-    return only(read(), simulations)
+    return read()

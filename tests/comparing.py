@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from booktally.queries import with_terms
 from booktally.sources.inputs import TABLES
@@ -66,6 +68,27 @@ def data_files(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in found}
 
 
+def visible_files(folder: Path) -> dict[str, bytes]:
+    """The contents of the files below a folder that no reader passes over as hidden, by path."""
+    found = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    visible = (path for path in found if not any(part[0] in "._" for part in path.parts))
+    return {str(path): (folder / path).read_bytes() for path in visible}
+
+
+def csv_rows(file: Path) -> list[list[str]]:
+    """The header and the records of a file, as another tool reads them."""
+    with file.open(encoding="utf-8", newline="") as lines:
+        return list(csv.reader(lines))
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def select(data_dir: str, sql: str) -> pd.DataFrame:
     """The result of SQL that may use the shared terms, such as ``day_totals``."""
     with database(data_dir) as connection:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -54,6 +55,15 @@ def example_inputs(spark, example) -> Inputs:
     return Inputs(spark, example)
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> str:
+    """The test's temporary folder, by a path that only Hadoop can open."""
+    table = f"t{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

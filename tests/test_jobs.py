@@ -18,7 +18,7 @@ from booktally.plans.report import report_simulations
 from booktally.sources.inputs import Inputs, comparison_lists, simulation_list
 from booktally.storage.comparisons import ComparisonStore
 from booktally.storage.results import ResultStore
-from tests.comparing import assert_same_rows, data_files, rows
+from tests.comparing import assert_same_rows, csv_rows, data_files, rows, visible_files
 from tests.datasets import (
     EXAMPLE,
     HEADER,
@@ -105,9 +105,12 @@ def test_combining_reports_the_load_and_releases_repaired_files(spark, delivered
     lines = {line["rsymbol"]: line for line in csv.DictReader(content.decode().splitlines())}
     assert json.loads(lines["AAA.N"]["extras"]) == {"Note": "fixed"}
     assert lines["AAA.N"]["note"] == "fixed"
-    exported = combine.export_combined(spark, str(output), str(tmp_path / "wide"))
-    notes = dict(rows(exported, "rsymbol", "Note_"))
-    assert notes == {"AAA.N": "fixed", "CCC.O": None, "ZZZ.N": None}
+    for _ in range(2):
+        exported = combine.export_combined(spark, str(output), str(tmp_path / "wide"))
+    assert rows(exported) == [("base", 3, -17)]
+    [part] = tmp_path.glob("wide/base/*/*")
+    notes = {record[0]: record[-1] for record in csv_rows(part)}
+    assert notes == {"RSymbol": "Note", "AAA.N": "fixed", "CCC.O": "", "ZZZ.N": ""}
     assert lines["AAA.N"]["bizsector"] == "Oil, Gas & Consumable Fuels"
 
     repaired = deliveries(("pos", FILES[3][2], f"{HEADER}\nAAA.N,1,1,1,1"))
@@ -286,10 +289,12 @@ def test_matrices_are_nested_json_with_members_in_list_order(compared):
     )
 
 
-def test_each_exported_matrix_is_a_json_file_of_its_own_name(spark, compared, tmp_path):
-    compare.export_matrices(ComparisonStore(spark, str(compared)).cells(), str(tmp_path))
+def test_each_exported_matrix_is_a_json_file_of_its_own_name(
+    spark, compared, tmp_path, hadoop_only
+):
+    compare.export_matrices(ComparisonStore(spark, str(compared)).cells(), hadoop_only)
     folder = tmp_path / "period=all" / "comparison_id=1"
-    assert len(list(folder.iterdir())) == 4
+    assert len(visible_files(folder)) == 4
     assert json.loads((folder / "sector_total_pnl.json").read_text()) == {
         "Energy": {"base": -10.0, "alt": 40.0},
         "Information Technology": {"base": 30.0, "alt": 0.0},

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
 from booktally.scope import EACH_YEAR, Periods
-from booktally.storage.documents import WITHDRAWN, Documents
+from booktally.storage.documents import Documents
 from booktally.storage.folders import PeriodTable
 from booktally.storage.keyed import KeyedTable
 from booktally.storage.simulations import LAYOUTS, simulation_table, store_overview
-from tests.comparing import assert_same_rows, data_files, rows
+from tests.comparing import assert_same_rows, data_files, jobs_of, rows, visible_files
 from tests.datasets import AWKWARD_NAMES, BOM
 
 NOTES = "simulation string, note string, amount double"
@@ -58,6 +58,17 @@ def test_a_run_replaces_its_own_simulations_even_by_nothing(spark, tmp_path, lay
         assert spark.read.load(table.path, layout, header=True).count() == 3
 
 
+def test_emptying_more_folders_takes_no_more_jobs_and_leaves_none_behind(spark, tmp_path):
+    table = simulation_table(spark, str(tmp_path / "notes"), NOTES, "csv")
+    names, nothing = [f"s{number}" for number in range(30)], local_frame(spark, [], NOTES)
+    table.replace(local_frame(spark, [(name, "old", 1.0) for name in names], NOTES), None)
+    for_one = jobs_of(spark, lambda: table.replace(nothing, names[:1]))
+    assert jobs_of(spark, lambda: table.replace(nothing, names[:-1])) <= for_one
+    assert [path.name for path in (tmp_path / "notes.csv").glob("book=*")] == ["book=s29"]
+    table.replace(nothing, None)
+    assert rows(table.read()) == []
+
+
 def test_an_overview_is_one_plain_table_that_keeps_other_simulations(spark, tmp_path):
     location = str(tmp_path / "status")
     old = local_frame(spark, [(name, "old", 1.0) for name in "abc"], NOTES)
@@ -77,7 +88,8 @@ def test_reading_named_simulations_opens_only_their_folders(spark, tmp_path):
 
     assert len(set(folders)) == len(AWKWARD_NAMES)
     others = AWKWARD_NAMES[1:]
-    assert_same_rows(rows(table.read(others), "simulation"), list(zip(others)))
+    for chosen in (others, local_frame(spark, zip(others), "simulation string")):
+        assert_same_rows(rows(table.read(chosen), "simulation"), list(zip(others)))
 
 
 def test_a_run_replaces_its_own_periods(spark, tmp_path):
@@ -99,14 +111,10 @@ def test_documents_keep_their_order_and_stale_ones_are_withdrawn(spark, tmp_path
     pieces = spark.range(3000).selectExpr("id % 3 AS name", "-id AS place", "string(id) AS text")
     pieces = pieces.withColumn("file_name", F.lit("list.md"))
     documents.replace(pieces, ["place"])
-    documents.replace(pieces.where("text = '0'"), earlier=documents.read().where("name < 2"))
+    documents.replace(pieces.where("text = '0'"), earlier=documents.stored().where("name < 2"))
     kept = "".join(f"{number}\n" for number in range(2999, 0, -3))
     assert dict(rows(documents.read(), "name", "document")) == {0: "0\n", 2: kept}
-    stored = {path: path.read_text() for path in folder.rglob("*") if path.is_file()}
-    assert stored == {
-        folder / f"name={name}" / "list.md": text
-        for name, text in enumerate(["0\n", f"{WITHDRAWN}\n", kept])
-    }
+    assert visible_files(folder) == {"name=0/list.md": b"0\n", "name=2/list.md": kept.encode()}
 
 
 class TestKeyedTable:
