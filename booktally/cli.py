@@ -12,12 +12,18 @@ from booktally.plans import (
     charts,
     combine,
     compare,
+    folder_tree,
     full_run,
     history,
     insights,
+    ledger,
     mapping_updates,
+    publish,
     refresh,
+    repair,
     report,
+    restate,
+    stale_comparisons,
 )
 from booktally.scope import Periods, only
 from booktally.session import build_session
@@ -88,7 +94,7 @@ class Commands:
 
     def export(self) -> DataFrame:
         """write the combined positions as CSV, with a column for each extra one in the files"""
-        location = self._options.export_to or f"{self._output}/exported_positions"
+        location = self._target("exported_positions")
         return combine.export_combined(self._spark, self._output, location, self._names)
 
     def compare(self) -> DataFrame:
@@ -100,10 +106,65 @@ class Commands:
     def insights(self) -> DataFrame:
         """write the insights and documents of stored comparisons"""
         run = insights.report_comparisons(
-            self._spark, self._comparison, f"{self._comparison}/report", self._periods()
+            self._spark,
+            self._comparison,
+            f"{self._comparison}/report",
+            self._periods(),
+            pairs_per_file=self._options.pairs_per_file,
         )
         return run.insights.strategy_selection
 
+    def publish(self) -> DataFrame:
+        """publish a folder of plain files per simulation, from the results or from --positions"""
+        location = self._target("published")
+        if self._options.positions:
+            return publish.publish_positions(self._inputs, location, self._names)
+        return publish.publish_results(self._spark, self._output, location, self._names)
+
+    def publish_comparisons(self) -> DataFrame:
+        """publish a folder of reports per comparison, overall and for each year"""
+        location = self._target("published_comparisons")
+        pairs_per_file = self._options.pairs_per_file
+        return publish.publish_comparisons(self._lists(), self._output, location, pairs_per_file)
+
+    def export_charts(self) -> DataFrame:
+        """write all chart data for plotting tools; with --compare, that of the comparisons too"""
+        lists = self._lists() if self._options.compare else None
+        location = self._target("chart_data")
+        tables = charts.export_chart_data(
+            self._spark, self._output, location, self._names, lists, self._options.layout
+        )
+        return charts.describe_series(tables)
+
+    def combine_tree(self) -> DataFrame:
+        """combine the real files below --position-files into a wide CSV table per simulation"""
+        load = folder_tree.combine_folder_tree(self._inputs, self._simulations(), self._output)
+        return load.report
+
+    def scan(self) -> DataFrame:
+        """record every file below --position-files in the manifest at --output"""
+        root = self._inputs.location("position_files")
+        changes = folder_tree.track_folder_changes(self._spark, root, self._output)
+        return changes.groupBy("change_type").count()
+
+    def repair(self) -> DataFrame:
+        """store the positions with superseded loads set aside, and symbols and marks mended"""
+        return repair.repair_history(self._inputs, self._output).groupBy("status").count()
+
+    def ledger(self) -> DataFrame:
+        """store the trades and lots behind the positions, with realised and unrealised P&L"""
+        stored = ledger.store_ledger(self._inputs, self._output, self._names, self._options.layout)
+        return stored.realised_pnl
+
+    def restate(self) -> DataFrame:
+        """apply mapping revisions to the stored results of the simulations that they touch"""
+        return restate.restate_results(self._inputs, self._output).simulations
+
+    def update_comparisons(self) -> DataFrame:
+        """store the comparisons, overall and by year, and from then on redo only the stale ones"""
+        locations = self._output, self._comparison
+        return stale_comparisons.update_comparisons(self._lists(), *locations).where("redone")
+
     def refresh(self) -> DataFrame:
         """apply new, late and corrected files to the stored results"""
         changes = refresh.refresh_results(self._inputs, self._simulations(), self._output)
@@ -130,6 +191,9 @@ class Commands:
             return comparison_lists(self._spark, self._names)
         return self._inputs.comparisons
 
+    def _target(self, default: str) -> str:
+        return self._options.export_to or f"{self._output}/{default}"
+
     def _periods(self) -> Periods:
         return Periods.chosen(self._options.year, self._options.all_years)
 
@@ -143,7 +207,7 @@ def parser() -> argparse.ArgumentParser:
     }
     arguments = argparse.ArgumentParser(
         prog="booktally",
-        epilog="commands:\n" + "\n".join(f"  {name:15}{text}" for name, text in commands.items()),
+        epilog="commands:\n" + "\n".join(f"  {name:21}{text}" for name, text in commands.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = arguments.add_argument
@@ -151,7 +215,8 @@ def parser() -> argparse.ArgumentParser:
     add("names", nargs="*", help="simulations, split by spaces or commas; default: all")
     add("--output", required=True, help="where the results are stored")
     add("--comparison-output", help="default: <output>/comparison")
-    add("--export-to", help="export: a new location; default: <output>/exported_positions")
+    add("--export-to", help="where to export or publish; default: a folder in <output>")
+    add("--pairs-per-file", type=int, help="continue a report's longer tables in numbered files")
     add("--layout", choices=LAYOUTS, default="parquet", help="of new per-simulation tables")
     add("--tables", help="a folder that holds the input tables as <table>.parquet")
     for table in TABLES:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from booktally.operators import attribution, baseline, comparison, correlation, leaders, matrices
 from booktally.operators.alignment import Alignment
+from booktally.operators.effects import gap_effects, sector_books
+from booktally.operators.overfitting import overfit_risk
 from booktally.operators.symbols import yearly_sector_pnl
 from booktally.plans import compare
 from booktally.scaling.execution import materialize, work_folder
@@ -168,6 +170,17 @@ def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.holdings_overlap(inputs.positions, inputs.comparisons)
 
 
+def allocation_selection_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's gap to the baseline by sector: from holding more or less, or from its picks."""
+    inputs = Inputs(spark, data_dir)
+    return gap_effects(sector_books(inputs.positions, inputs.mapping), inputs.comparisons)
+
+
+def leader_overfit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the Sharpe leader on half the history falls into the worse half on the rest."""
+    return overfit_risk(_alignment(spark, data_dir)).drop("period")
+
+
 def year_of_period() -> Column:
     """The ``period`` of a yearly result as the number ``trade_year``."""
     return F.col("period").cast("int").alias("trade_year")

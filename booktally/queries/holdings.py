@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from booktally.functions.dates import trade_month
-from booktally.operators import holdings, quality, symbols
+from booktally.operators import holdings, quality, scenarios, symbols
 from booktally.operators.mapping import match_symbols
 from booktally.sources.inputs import Inputs
 
@@ -55,3 +55,13 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that were marked at different prices on the same day."""
     return quality.mark_disagreements(Inputs(spark, data_dir).positions)
+
+
+def latest_book_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each simulation's latest book would lose if past days' price moves came again."""
+    return scenarios.stress_test(Inputs(spark, data_dir).positions)
+
+
+def execution_delay_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each simulation would earn from price moves if it took its positions days late."""
+    return scenarios.delay_decay(Inputs(spark, data_dir).positions)

@@ -9,7 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from booktally.operators import attribution, comparison
 from booktally.operators.matrices import MATRIX_METRICS
 from booktally.operators.risk import RISK_METRICS
-from booktally.plans import analyze, combine, compare, full_run, insights, refresh, report
+from booktally.plans import (
+    analyze,
+    charts,
+    combine,
+    compare,
+    full_run,
+    insights,
+    ledger,
+    publish,
+    refresh,
+    repair,
+    report,
+    restate,
+)
+from booktally.plans.stale_comparisons import update_comparisons
 from booktally.queries.comparison import year_of_period
 from booktally.reports.comparison_document import part_of_file
 from booktally.reports.comparison_facts import (
@@ -85,8 +99,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_after_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse the history, apply the delivered files to those results, and show what changed."""
-    inputs, results = Inputs(spark, data_dir), work_folder(spark, "refresh")
-    analyze.analyze_positions(inputs, results)
+    inputs, results = _analysed(spark, data_dir)
     return refresh.refresh_results(inputs, inputs.simulations, results)
 
 
@@ -104,7 +117,9 @@ def simulation_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return report.read_simulation_documents(facts.executive_summary, output)
 
 
-def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_report_documents(
+    spark: SparkSession, data_dir: str, pairs_per_file: int | None = None
+) -> DataFrame:
     """Write both reports per comparison, overall and for each year, and return them as stored."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "documents")
     periods = Periods(whole_history=True, all_years=True)
@@ -117,17 +132,69 @@ def comparison_report_documents(spark: SparkSession, data_dir: str) -> DataFrame
     )
     results = ComparisonResults(*materialize_all(*results))
     found = ComparisonInsights(*materialize_all(*comparison_insights(results)))
-    documents = insights.write_comparison_documents(results, found, output)
+    documents = insights.write_comparison_documents(results, found, output, None, pairs_per_file)
     return documents.read().select(
         "comparison_id", "period", format_of_file(), part_of_file(), "document"
     )
 
 
+def publish_simulation_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every simulation's folder, and return the rows and the P&L that its files hold."""
+    return publish.publish_positions(Inputs(spark, data_dir), work_folder(spark, "published"))
+
+
+def publish_comparison_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every list's overall and yearly reports, and return their printed group tables."""
+    inputs, results = _analysed(spark, data_dir)
+    return publish.publish_comparisons(inputs.comparisons, results, f"{results}/published")
+
+
+def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the data behind all charts, and describe each group's stored series."""
+    inputs, results = _analysed(spark, data_dir)
+    output = f"{results}/chart_data"
+    tables = charts.export_chart_data(spark, results, output, comparisons=inputs.comparisons)
+    return charts.describe_series(tables)
+
+
+def restate_after_mapping_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the history, apply the mapping revisions, and show each group before and after."""
+    return restate.restate_results(*_analysed(spark, data_dir)).groups
+
+
+def refresh_stale_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the history, apply the delivered files, and show where the P&L leader changed."""
+    inputs, results = _analysed(spark, data_dir)
+    update = partial(update_comparisons, inputs.comparisons, results, f"{results}/comparison")
+    update()
+    refresh.refresh_results(inputs, inputs.simulations, results)
+    return update().withColumnRenamed("period", "report_period").drop("redone")
+
+
+def repair_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a mended history, and return every row with its status, clean symbol and clean mark."""
+    return repair.repair_history(Inputs(spark, data_dir), work_folder(spark, "repaired")).select(
+        *("simulation", "trade_date", "received_at", "rsymbol", "quantity", "mark", "pl"),
+        *("status", "clean_symbol", "clean_mark"),
+    )
+
+
+def trade_lot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every simulation's trades and lots, and return the lots as stored."""
+    return ledger.store_ledger(Inputs(spark, data_dir), work_folder(spark, "ledger")).lots
+
+
+def _analysed(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:
+    """The inputs, and a new folder with the stored results of all their positions."""
+    inputs, results = Inputs(spark, data_dir), work_folder(spark, "results")
+    analyze.analyze_positions(inputs, results)
+    return inputs, results
+
+
 def _compared(
     spark: SparkSession, data_dir: str, year: int | None = None, all_years: bool = False
 ) -> ComparisonStore:
     """Analyse all positions into stored results, and compare the lists from those."""
-    inputs, results = Inputs(spark, data_dir), work_folder(spark, "comparison")
-    analyze.analyze_positions(inputs, results)
+    inputs, results = _analysed(spark, data_dir)
     output = f"{results}/comparison"
     return compare.compare_simulations(inputs.comparisons, results, output, year, all_years).store

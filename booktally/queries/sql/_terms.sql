@@ -42,6 +42,16 @@ holdings AS (
     SELECT simulation, trade_date, rsymbol, sum(quantity) AS net, coalesce(sum(pl), 0) AS pnl
     FROM clean WHERE rsymbol IS NOT NULL GROUP BY ALL HAVING net <> 0
 ),
+symbol_exposures AS (
+    SELECT simulation, trade_date, rsymbol,
+        coalesce(sum(mark * quantity) FILTER (rsymbol IS NOT NULL), 0) AS exposure
+    FROM clean GROUP BY ALL
+),
+symbol_moves AS (
+    SELECT rsymbol, trade_date,
+        greatest(-0.2, least(0.2, quantile_disc(mark / cmark - 1, 0.5))) AS move
+    FROM clean WHERE rsymbol IS NOT NULL AND mark > 0 AND cmark > 0 GROUP BY ALL
+),
 
 -- Daily series. A period is 'all' or a calendar year.
 group_days AS (

@@ -165,7 +165,7 @@ def test_a_long_comparison_lists_every_pair_in_numbered_files(spark, tmp_path):
         "simulations": [(name, "pos", None) for name in names],
         "comparisons": [(1, n, name) for n, name in enumerate(names, 1)],
     }
-    found = jobs.comparison_report_documents(spark, write_tables(tmp_path, **tables))
+    found = jobs.comparison_report_documents(spark, write_tables(tmp_path, **tables), 10_000)
     found = rows(found.where("period = 'all'"), "format", "part", "document")
     texts = {(kind, part): text for kind, part, text in found}
     assert len(found) == len(texts) == 4

@@ -55,6 +55,8 @@ class TestOnAwkwardRows:
         "resolve_simulation_files",
         "simulation_correlation",
         "baseline_gap_drivers",
+        "latest_book_stress_test",
+        "repair_position_history",
     ],
 )
 def test_salted_joins_give_the_same_result(spark, awkward, name):
@@ -72,6 +74,9 @@ def test_the_session_time_zone_does_not_matter(spark, awkward, configure, name):
     [
         "comparison_report",
         "group_matrix_json",
+        "publish_simulation_folders",
+        "refresh_stale_comparisons",
+        "latest_book_stress_test",
         "stream_deduplicate_positions",
         "diversified_shortlist",
         "sector_factor_betas",
