@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 CACHE_LINE = 64
+_BLOCK_ROWS = 16
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -51,6 +52,43 @@ def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     return np.ndarray(shape, dtype, memory, -memory.ctypes.data % CACHE_LINE)
 
 
+class RunSums:
+    """Sums runs of a table's rows, each row times a factor. Threads can't share one.
+
+    ``add.reduceat`` pays a call for every run and column. Here a triangular matrix of the factors
+    makes the running sums of a block of rows at once, and a run's sum is the difference of two.
+    """
+
+    def __init__(self, width: int, dtype: np.dtype) -> None:
+        self._width, self._dtype, self._rows = width, dtype, ()
+        triangles = np.eye(_BLOCK_ROWS)[:, None] * np.tri(_BLOCK_ROWS)
+        self._to_triangle = triangles.reshape(_BLOCK_ROWS, -1).astype(dtype)
+
+    def of(
+        self, table: np.ndarray, rows: np.ndarray, factors: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """A sum for each run of ``rows`` between two ``bounds``."""
+        blocks, filled = len(rows) // _BLOCK_ROWS + 1, slice(1, len(rows) + 1)
+        if blocks > len(self._rows):
+            self._make_room(blocks + blocks // 4)
+        self._rows.ravel()[filled], self._factors.ravel()[filled] = rows, factors
+        values, running = self._values[:, :blocks]
+        table.take(self._rows[:blocks], axis=0, out=values, mode="clip")
+        triangles = np.matmul(self._factors[:blocks], self._to_triangle, self._triangles[:blocks])
+        np.matmul(triangles.reshape(blocks, _BLOCK_ROWS, -1), values, out=running)
+        np.add.accumulate(running[:-1, -1], out=self._before[1:blocks])
+        sums = running.reshape(-1, self._width).take(bounds, axis=0)
+        sums += self._before.take(bounds // _BLOCK_ROWS, axis=0)
+        return sums[1:] - sums[:-1]
+
+    def _make_room(self, blocks: int) -> None:
+        self._rows = np.zeros((blocks, _BLOCK_ROWS), np.intp)
+        self._factors = aligned_zeros((blocks, _BLOCK_ROWS), self._dtype)
+        self._triangles = aligned_zeros((blocks, _BLOCK_ROWS**2), self._dtype)
+        self._values = aligned_zeros((2, blocks, _BLOCK_ROWS, self._width), self._dtype)
+        self._before = aligned_zeros((blocks, self._width), self._dtype)
+
+
 class HashLookup:
     """Finds 64-bit hashes among sorted, distinct ``keys``, quickly when most are absent."""
 

@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from booktally.llm.arrays import bounds_of, owners_of
+from booktally.llm.arrays import RunSums, bounds_of, owners_of
 from booktally.llm.attention_layers import ClassPredictor, MaskedAttention
-from booktally.llm.subword_tree import SubwordTree, run_sums
+from booktally.llm.subword_tree import SubwordTree
 from booktally.llm.training import parameter_count, views
 
 # A batch passes through the layers in parts of about this size, which fit a core's cache.
@@ -105,6 +105,7 @@ class AttentionNetwork:
         self._shapes = self._layer_shapes | tables
         self._windows_at_once = max(_TOKENS_AT_ONCE // architecture.context, 1)
         self._layers: dict[tuple, tuple[MaskedAttention, ClassPredictor]] = {}
+        self._sums: dict[tuple, RunSums] = {}
         random = np.random.default_rng(0)
         self.parameters = random.normal(0, 0.2, parameter_count(self._shapes)).astype(np.float32)
         weights = views(self.parameters, self._shapes)
@@ -113,7 +114,7 @@ class AttentionNetwork:
 
     def __getstate__(self) -> dict:
         """A copy makes its own layers, whose arrays overlap in ways that pickling would undo."""
-        return vars(self) | {"_layers": {}}
+        return vars(self) | {"_layers": {}, "_sums": {}}
 
     def layers_and_tables(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Views of the parameters: those that every batch uses, and the tables it uses rows of."""
@@ -129,11 +130,13 @@ class AttentionNetwork:
         The first ``skipped`` places of each window are only context, and have no result.
         """
         (attention, predictor), targets = self._loaded_layers(skipped), targets[:, skipped:]
-        forks, parts = views(self.parameters, self._shapes)["forks"], []
-        for rows, classes, ids in zip(*self._rows_classes_and_ids(inputs, targets)):
-            of_classes = np.log(predictor.chances(attention.forward(rows), classes.ravel()))
-            parts.append(of_classes + self._tree.log_chances(forks, predictor.hidden, ids.ravel()))
-        return np.concatenate(parts)[: targets.size].reshape(targets.shape)
+        forks, of_classes, logits = views(self.parameters, self._shapes)["forks"], [], []
+        rows, classes, paths = self._rows_classes_and_paths(inputs, targets)
+        for part, own_classes in enumerate(classes):
+            of_classes.append(predictor.chances(attention.forward(rows[part]), own_classes.ravel()))
+            logits.append(paths.part(part, own_classes.size).logits(forks, predictor.hidden))
+        logarithms = np.log(np.concatenate(of_classes)) + paths.log_chances(np.concatenate(logits))
+        return logarithms[: targets.size].reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the scored targets."""
@@ -149,27 +152,36 @@ class AttentionNetwork:
         """That gradient for the layers, and for each table as the rows in use and their values."""
         attention, predictor = self._loaded_layers(0)
         layers, tables = self.layers_and_tables()
-        gradient, of_forks = np.zeros_like(layers), []
+        sums = {name: self._run_sums(table) for name, table in tables.items()}
+        gradient, d_logits = np.zeros_like(layers), []
         d = views(gradient, self._layer_shapes)
-        rows, classes, ids = self._rows_classes_and_ids(inputs, targets)
+        rows, classes, paths = self._rows_classes_and_paths(inputs, targets)
         shares = self._in_parts(scored, gradient.dtype) / int(np.count_nonzero(scored))
         d_x = np.empty((*rows.shape, self.architecture.width), gradient.dtype)
+        hidden = np.empty((len(rows), rows[0].size, self.architecture.hidden), gradient.dtype)
         for part in range(len(rows)):
             vectors, own_shares = attention.forward(rows[part]), shares[part].ravel()
             totals = predictor.forward(vectors)
-            d_within, *of_part = self._tree.backward(
-                tables["forks"], predictor.hidden, ids[part].ravel(), own_shares
-            )
-            of_forks.append(of_part)
+            hidden[part], own = predictor.hidden, paths.part(part, len(vectors))
+            d_logits.append(own.gradient(own.logits(tables["forks"], hidden[part]), own_shares))
+            d_within = sums["forks"].of(tables["forks"], own.rows, d_logits[-1], own.bounds)
             predictor.backward(vectors, totals, classes[part].ravel(), own_shares, d_within, d)
             d_x[part] = attention.backward(d)
         predictor.finish(d)
         d["positions"][:] = d_x.sum(axis=(0, 1))
+        of_tokens = rows.ravel(), d_x, np.arange(rows.size), np.ones(rows.size, d_x.dtype)
+        of_forks = paths.rows, hidden, paths.owners, np.concatenate(d_logits)
         return gradient, {
-            "tokens": _summed_by_row(rows.ravel(), d_x.reshape(rows.size, -1)),
-            "forks": _summed_by_row(*map(np.concatenate, zip(*of_forks))),
+            "tokens": _summed_by_row(sums["tokens"], *of_tokens),
+            "forks": _summed_by_row(sums["forks"], *of_forks),
         }
 
+    def _run_sums(self, table: np.ndarray) -> RunSums:
+        key = table.shape[1], table.dtype
+        if key not in self._sums:
+            self._sums[key] = RunSums(*key)
+        return self._sums[key]
+
     def _loaded_layers(self, skipped: int) -> tuple[MaskedAttention, ClassPredictor]:
         weights, key = views(self.parameters, self._shapes), (skipped, self.parameters.dtype)
         if key not in self._layers:
@@ -180,10 +192,11 @@ class AttentionNetwork:
             layer.load(weights)
         return self._layers[key]
 
-    def _rows_classes_and_ids(self, inputs: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """The inputs' rows in the embedding table and the targets' classes and ids, in parts."""
+    def _rows_classes_and_paths(self, inputs: np.ndarray, targets: np.ndarray) -> tuple:
+        """The inputs' rows in the embedding table and the targets' classes, in parts, and paths."""
         found = self._embedding_rows.take(inputs), self._classes.take(targets), targets
-        return [self._in_parts(windows, np.intp) for windows in found]
+        rows, classes, ids = (self._in_parts(windows, np.intp) for windows in found)
+        return rows, classes, self._tree.paths(ids.ravel())
 
     def _in_parts(self, windows: np.ndarray, dtype) -> np.ndarray:
         """The windows in parts of the layers' size, the last one filled up with zeros."""
@@ -193,8 +206,13 @@ class AttentionNetwork:
         return filled.reshape(-1, self._windows_at_once, places)
 
 
-def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the values of each."""
+def _summed_by_row(
+    sums: RunSums, rows: np.ndarray, vectors: np.ndarray, tokens: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each the sum of its tokens' vectors times their factors."""
     order = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    return rows[order[firsts]], run_sums(values.take(order, axis=0), firsts)
+    framed = np.concatenate([[-1], rows.take(order), [-2]])
+    bounds = np.flatnonzero(framed[1:] != framed[:-1])
+    by_token = vectors.reshape(-1, vectors.shape[-1])
+    totals = sums.of(by_token, tokens.take(order), factors.take(order), bounds)
+    return framed.take(bounds[1:]), totals

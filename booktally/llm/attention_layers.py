@@ -146,14 +146,13 @@ class ClassPredictor:
         """Overwrite the vectors by their gradient; a token's loss is ``-share * ln(chance)``.
 
         This follows ``forward``. ``d_within`` is what the choice within the class adds to the
-        gradient of ``hidden``, and is used up. The gradients ``d`` are whole only after ``finish``.
+        gradient of ``hidden``. The gradients ``d`` are whole only after ``finish``.
         """
         hidden, gates, firing = self._hidden, self._gates, self._hidden > 0
         # The scores' gradient is odds * priors * scales; the factors go to the narrower operands.
         self._odds.ravel()[self._row_starts + classes] -= totals / self._priors.take(classes)
         scales = shares * _NATS_PER_BIT / totals
         gates[:] = scales[:, None]
-        gates *= firing
         hidden *= gates
         self._d_priors += scales @ self._odds
         self._d_scores += self._hidden_blocks.mT @ self._odds_blocks
@@ -161,8 +160,8 @@ class ClassPredictor:
         d_hidden = hidden
         np.matmul(self._odds_blocks, self._from_scores, out=self._hidden_blocks)
         d_hidden *= gates
-        d_within *= firing
         d_hidden += d_within
+        d_hidden *= firing
         d["hidden"] += vectors.T @ d_hidden
         d["hidden_bias"] += self._ones @ d_hidden
         np.matmul(d_hidden, self._from_hidden, out=vectors)

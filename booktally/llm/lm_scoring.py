@@ -28,9 +28,8 @@ from booktally.scaling.execution import materialize
 
 _WAVE_GROWTH = 8
 _MAX_SHARDS = _WAVE_GROWTH**6
-# The first shard is passed over until the network has seen this many tokens, or this often.
-_SETTLING_TOKENS, _MAX_EPOCHS = 3_000_000, 16
-_TOKENS_PER_STEP = 2048
+# Once the network has settled, larger steps calm it as a lower rate would (Smith et al., 2018).
+_TOKENS_PER_FIRST_STEP, _TOKENS_PER_LATER_STEP = 2048, 8192
 _TOKENS_SCORED_AT_ONCE = 2**15
 
 
@@ -68,12 +67,14 @@ def train_language_model(
     architecture: Architecture = Architecture(),
     *,
     shard_tokens: int = 4_000_000,
+    first_shard_passes: int = 2,
     learning_rate: float = 0.02,
 ) -> AttentionNetwork:
-    """Learn from all of every text, in one pass, with about ``shard_tokens`` tokens to a task.
+    """Learn from all of every text, with about ``shard_tokens`` tokens to a task.
 
-    The result depends on the rows, not on their order or partitioning. Repeated rows count each
-    time, and no rows give a model with uniform odds.
+    At any size, the network settles in ``first_shard_passes`` over one shard and then passes once
+    over each other. The result depends on the rows, not on their order or partitioning. Repeated
+    rows count each time, and no rows give a model with uniform odds.
     """
     spark, id_type = documents.rows.sparkSession, np.min_scalar_type(documents.end_id)
     # The draw decides a document's shard and its turn there.
@@ -92,9 +93,10 @@ def train_language_model(
             _descend,
             start=share(spark, network),
             id_type=id_type,
-            epochs=1 if first else min(math.ceil(_SETTLING_TOKENS * shards / tokens), _MAX_EPOCHS),
+            epochs=1 if first else first_shard_passes,
+            step_tokens=_TOKENS_PER_LATER_STEP if first else _TOKENS_PER_FIRST_STEP,
             expected_tokens=tokens / shards,
-            learning_rate=learning_rate / (2 if first else 1),
+            learning_rate=learning_rate,
         )
         averaged = averaged_parameters(wave.sortWithinPartitions("draw"), descend)
         if averaged is not None:
@@ -106,8 +108,9 @@ def train_language_model(
 def score_documents(documents: EncodedDocuments, network: AttentionNetwork) -> DataFrame:
     """Replace the subwords by their number, ``n_subwords``, and their log10 probability, ``score``.
 
-    Both include the end of the text. Every row and all other columns are kept, and nothing is
-    shuffled.
+    Both include the end of the text, which is all that a null or empty one has. A text of any
+    length is scored whole. Every row, repeated or without an id, is kept, and so are all columns
+    but those of the results' names. Nothing is shuffled, and no rows give no rows.
     """
     shared = share(documents.rows.sparkSession, network)
     id_type = np.min_scalar_type(documents.end_id)
@@ -155,6 +158,7 @@ def _descend(
     start: Broadcast,
     id_type: np.dtype,
     epochs: int,
+    step_tokens: int,
     expected_tokens: float,
     learning_rate: float,
 ) -> tuple[np.ndarray, int]:
@@ -170,7 +174,7 @@ def _descend(
         windows = Windows.over(bounds, context, context)
         for _ in range(epochs):
             shuffled = random.permutation(len(windows.starts))
-            for chosen in _batches(shuffled, context, _TOKENS_PER_STEP):
+            for chosen in _batches(shuffled, context, step_tokens):
                 inputs, targets, scored = windows.batch(ids, chosen, context)
                 remaining = max(1 - seen / (epochs * expected_tokens), 0.05)
                 of_layers, of_tables = network.sparse_gradient(inputs, targets, scored)

@@ -7,11 +7,48 @@ common subword costs few products, and the probabilities within a class sum to 1
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from booktally.llm.arrays import bounds_of, owners_of, ranges
 
 
+class Paths(NamedTuple):
+    """The turns on the way to a batch of targets. Those of target ``i`` start at ``bounds[i]``.
+
+    A turn has its target, its fork's weight row and prior log odds, and -1 or 1 for its side.
+    """
+
+    bounds: np.ndarray
+    owners: np.ndarray
+    rows: np.ndarray
+    priors: np.ndarray
+    signs: np.ndarray
+
+    def part(self, number: int, size: int) -> Paths:
+        """The paths of one of the batch's parts of ``size`` targets."""
+        first = number * size
+        bounds = self.bounds[first : first + size + 1]
+        owners, *turns = (values[bounds[0] : bounds[-1]] for values in self[1:])
+        return Paths(bounds - bounds[0], owners - first, *turns)
+
+    def logits(self, table: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """The log odds of going right at each turn."""
+        states, weights = hidden.take(self.owners, axis=0), table.take(self.rows, axis=0)
+        return np.vecdot(states, weights) + self.priors
+
+    def log_chances(self, logits: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of each target within its class."""
+        margins = self.signs * logits
+        logarithms = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        return np.bincount(self.owners, logarithms, len(self.bounds) - 1)
+
+    def gradient(self, logits: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The gradient of each target's ``-share * ln(chance)`` by the logits."""
+        return (np.tanh(logits / 2) - self.signs) * shares.take(self.owners) / 2
+
+
 class SubwordTree:
     """The forks on the way to each id, given the ids, shares and classes by falling frequency.
 
@@ -24,56 +61,32 @@ class SubwordTree:
         starts = np.flatnonzero(np.diff(classes, prepend=-1))
         ends = np.append(starts[1:], len(ids))
         # A fork is named by the rank at which it cuts, and a turn by twice that, plus 1 if right.
-        self._priors, learns = np.zeros(len(ids), np.float32), np.zeros(len(ids), bool)
+        priors, learns = np.zeros(len(ids), np.float32), np.zeros(len(ids), bool)
         travellers, turns = [], []
         while len(starts):
             starts, ends = starts[ends - starts > 1], ends[ends - starts > 1]
             halves = (mass_from[starts] + mass_from[ends]) / 2
             cuts = np.searchsorted(-mass_from, -halves).clip(starts + 1, ends - 1)
             left, right = mass_from[starts] - mass_from[cuts], mass_from[cuts] - mass_from[ends]
-            self._priors[cuts], learns[cuts] = np.log(right / left), starts < seen
+            priors[cuts], learns[cuts] = np.log(right / left), starts < seen
             ranks, forks = ranges(starts, ends), np.repeat(cuts, ends - starts)
             travellers.append(ids[ranks])
             turns.append(2 * forks + (ranks >= forks))
             starts, ends = np.append(starts, cuts), np.append(cuts, ends)
         owners = np.concatenate(travellers)
-        self._turns = np.concatenate(turns)[np.argsort(owners, kind="stable")].astype(np.int32)
-        self._bounds = bounds_of(np.bincount(owners, minlength=len(ids)))
+        turns = np.concatenate(turns)[np.argsort(owners, kind="stable")]
+        self._lengths = np.bincount(owners, minlength=len(ids))
+        self._starts = bounds_of(self._lengths)
         self.weight_rows = int(learns.sum()) + 1
-        self._rows = np.where(learns, np.cumsum(learns), self.weight_rows) - 1
+        rows = np.where(learns, np.cumsum(learns), self.weight_rows) - 1
+        # All that is known of a turn lies together, so that a path costs a cache line or two.
+        self._turns = np.zeros((len(turns), 4), np.float32)
+        self._turns.T[:3] = rows[turns >> 1], priors[turns >> 1], 2 * (turns & 1) - 1
 
-    def log_chances(self, table: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each target within its class."""
-        owners, forks, signs = self._paths(targets)
-        states, weights = hidden.take(owners, axis=0), table.take(self._rows.take(forks), axis=0)
-        margins = signs * (np.einsum("ij,ij->i", states, weights) + self._priors.take(forks))
-        logarithms = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-        return np.bincount(owners, logarithms, len(targets))
-
-    def backward(
-        self, table: np.ndarray, hidden: np.ndarray, targets: np.ndarray, shares: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gradient of ``-share * ln(chance)``: by ``hidden``, then table rows and by those."""
-        owners, forks, signs = self._paths(targets)
-        rows = self._rows.take(forks)
-        states, weights = hidden.take(owners, axis=0), table.take(rows, axis=0)
-        logits = np.einsum("ij,ij->i", states, weights) + self._priors.take(forks)
-        d_logits = ((np.tanh(logits / 2) - signs) / 2 * shares.take(owners))[:, None]
-        weights *= d_logits
-        states *= d_logits
-        d_hidden, firsts = np.zeros_like(hidden), np.flatnonzero(np.diff(owners, prepend=-1))
-        d_hidden[owners[firsts]] = run_sums(weights, firsts)
-        return d_hidden, rows, states
-
-    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each turn on the way to the targets: whose it is, its fork, and -1 or 1 for its side."""
-        starts, ends = self._bounds.take(targets), self._bounds.take(targets + 1)
-        turns = self._turns.take(ranges(starts, ends))
-        return owners_of(ends - starts), turns >> 1, (2 * (turns & 1) - 1).astype(np.float32)
-
-
-def run_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The sums of the runs of rows that start at ``firsts``."""
-    # As complex numbers, two columns are added in one step.
-    paired = values.dtype if values.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
-    return np.add.reduceat(values.view(paired), firsts).view(values.dtype)
+    def paths(self, targets: np.ndarray) -> Paths:
+        """The turns that lead to each of the targets."""
+        lengths = self._lengths.take(targets)
+        bounds, owners = bounds_of(lengths), owners_of(lengths)
+        places = (self._starts.take(targets) - bounds[:-1]).take(owners) + np.arange(len(owners))
+        rows, priors, signs, _ = self._turns.take(places, axis=0).T
+        return Paths(bounds, owners, rows.astype(np.intp), priors, signs)

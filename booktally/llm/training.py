@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate
 from math import prod
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 Shapes = Mapping[str, tuple[int, ...]]
 
+_PARAMETERS_PER_BLOCK = 2**13
+
 
 def parameter_count(shapes: Shapes) -> int:
     """The length of a flat vector that holds arrays of these shapes."""
@@ -59,13 +62,17 @@ class RowRmsProp:
     def __init__(self, table: np.ndarray) -> None:
         self._table = table
         self._squares, self._visits = np.zeros((2, len(table)), table.dtype)
+        self._mean = np.full(table.shape[1], 1 / table.shape[1], table.dtype)
+        self._whole_rows = table.view(f"V{table[0].nbytes}")
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        """Move the distinct ``rows`` against their gradient, by about ``rate`` per parameter."""
-        square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        self._squares[rows] = squares = 0.99 * self._squares[rows] + square
-        self._visits[rows] = visits = 0.99 * self._visits[rows] + 1
-        self._table[rows] -= gradient * (rate / (np.sqrt(squares / visits) + 1e-6))[:, None]
+        """Move the distinct ``rows`` by about ``rate`` per parameter. The gradient is used up."""
+        square = np.square(gradient) @ self._mean
+        self._squares[rows] = squares = 0.99 * self._squares.take(rows) + square
+        self._visits[rows] = visits = 0.99 * self._visits.take(rows) + 1
+        gradient *= (-rate / (np.sqrt(squares / visits) + 1e-6))[:, None]
+        gradient += self._table.take(rows, axis=0)
+        self._whole_rows.put(rows, gradient.view(self._whole_rows.dtype))
 
 
 def averaged_parameters(
@@ -73,25 +80,27 @@ def averaged_parameters(
 ) -> np.ndarray | None:
     """The mean of the parameters that ``descend`` reaches on each partition.
 
-    It returns them with the number of examples it saw, which is their weight in the mean. Spark
-    takes the mean, so one vector is collected. The result is None if there were no examples.
+    It returns them with the number of examples it saw, which is their weight in the mean. Tasks
+    take the mean block by block, so one vector is collected. It is None if there were no examples.
     """
 
-    def parameter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, examples = descend(batches)
-        if examples:
-            yield pa.record_batch(
-                {
-                    "place": np.arange(len(parameters)),
-                    "value": parameters.astype(np.float64),
-                    "examples": np.full(len(parameters), examples),
-                }
-            )
-
-    means = (
-        partitions.mapInArrow(parameter_rows, "place long, value double, examples long")
-        .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("examples")) / F.sum("examples")).alias("mean"))
-        .toArrow()
-    )
-    return means.sort_by("place")["mean"].to_numpy().astype(np.float32) if len(means) else None
+        for first in range(0, len(parameters) if examples else 0, _PARAMETERS_PER_BLOCK):
+            values = parameters[first : first + _PARAMETERS_PER_BLOCK].astype(np.float32).tobytes()
+            yield pa.record_batch({"first": [first], "values": [values], "examples": [examples]})
+
+    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, weights = defaultdict(float), Counter()
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            values = np.frombuffer(block["values"], np.float32).astype(np.float64)
+            sums[block["first"]] += values * block["examples"]
+            weights[block["first"]] += block["examples"]
+        for first, total in sums.items():
+            values = (total / weights[first]).astype(np.float32).tobytes()
+            yield pa.record_batch({"first": [first], "values": [values]})
+
+    reached = partitions.mapInArrow(blocks, "first long, values binary, examples long")
+    means = reached.repartition("first").mapInArrow(mean, "first long, values binary").toArrow()
+    packed = bytearray().join(means.sort_by("first")["values"].to_pylist())
+    return np.frombuffer(packed, np.float32) if packed else None

@@ -55,7 +55,9 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_language_model(encoded(spark, training), shard_tokens=200_000)
+    return train_language_model(
+        encoded(spark, training), shard_tokens=200_000, first_shard_passes=16
+    )
 
 
 def test_gradients_equal_finite_differences(network):
@@ -152,7 +154,8 @@ def test_attention_learns_what_lies_several_words_back(spark, model):
 
 
 def test_the_context_decides_between_subwords_of_one_class(spark, training):
-    model = train_language_model(encoded(spark, training[:400]), Architecture(classes=1))
+    few = encoded(spark, training[:400])
+    model = train_language_model(few, Architecture(classes=1), first_shard_passes=16)
     swapped = dict(zip(PAIRS, reversed(PAIRS.values())))
     held_out = [(0, sentences(Random(7), 200)), (1, sentences(Random(7), 200, swapped))]
     scores = dict(rows(score_documents(encoded(spark, held_out), model), "doc_id", "score"))
