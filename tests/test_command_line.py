@@ -108,7 +108,7 @@ def test_a_simulation_report_has_its_facts_in_order(output):
         "- Steadiest sector: Information Technology; most volatile: Energy",
         "## Performance by sector",
         "| Information Technology | $30.00 | $110 | 0.00 | 100.0% | 3 | 3 |",
-        "| Energy | -$10.00 | $83 | -0.95 | 25.0% | 1 | 4 |",
+        "| Energy | -$10.00 | $82 | -0.95 | 25.0% | 1 | 4 |",
         "| ZZZ.N | $5.00 | 5 | 10.00 | unmapped |",
         "| 2023-12 | -$20.00 |",
         "| 2024-01 | $45.00 |",

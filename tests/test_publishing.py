@@ -26,7 +26,12 @@ LABEL = "Énergie | Öl & Gas &amp; <b>_x_"
 
 
 def files_of_unmapped(stem: str) -> set[str]:
-    return {f"{POSITIONS}/part-00001.csv", *(f"{stem}_analysis_report.{x}" for x in ("md", "html"))}
+    """The files that a simulation has even if none of its symbols is mapped."""
+    return {
+        f"{POSITIONS}/part-00001.csv",
+        *(f"{stem}_analysis_report.{suffix}" for suffix in ("md", "html")),
+        *(f"report_tables/{name}.csv" for name in REPORT_TABLES[:2]),
+    }
 
 
 class TestEditions:
