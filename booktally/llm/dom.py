@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 # Tag names from the HTML standard, by how they behave.
@@ -18,6 +18,8 @@ BLOCKS = _HEADINGS | set(
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Names for any tag of a set, which no real tag can have.
+_FAMILIES = dict.fromkeys(BLOCKS, "#block") | dict.fromkeys(_NOT_TEXT, "#not text")
 # For tags whose end may be left out: the open tags that each one closes, unless they lie beyond
 # one of the second set.
 _IMPLIED_ENDS = {
@@ -27,7 +29,7 @@ _IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, BLOCKS),
+    "a": ({"a"}, {"#block"}),
 }
 _FRAME = {"html", "head", "body"}
 
@@ -84,45 +86,41 @@ def parse(html: str) -> Element:
 
 
 class _TreeBuilder(HTMLParser):
+    """Knows how deep the open elements of each tag lie, so no end tag has to search for its own."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.body = self._current = Element("body", {}, None)
-        self._open: Counter[str] = Counter()
+        self.body = Element("body", {}, None)
+        self._open = [self.body]
+        self._depths: dict[str | None, list[int]] = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
             return
-        if tag in BLOCKS and self._open["p"]:
-            self._close({"p"}, _NOT_TEXT)
+        if tag in BLOCKS:
+            self._close({"p"}, {"#not text"})
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        element = Element(tag, dict(attrs), self._current)
+        element = Element(tag, dict(attrs), self._open[-1])
         if tag not in _NOT_TEXT:
-            self._current.content.append(element)
+            element.parent.content.append(element)
         if tag not in _VOID:
-            self._current = element
-            self._open[tag] += 1
+            self._depths[tag].append(len(self._open))
+            self._depths[_FAMILIES.get(tag)].append(len(self._open))
+            self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS:
-            self._close(_HEADINGS, set())
-        else:
-            self._close({tag}, set() if tag in BLOCKS or tag in _NOT_TEXT else BLOCKS)
+        barriers = () if tag in _FAMILIES else {"#block"}
+        self._close(_HEADINGS if tag in _HEADINGS else {tag}, barriers)
 
     def handle_data(self, data: str) -> None:
-        self._current.content.append(data)
+        self._open[-1].content.append(data)
 
-    def _close(self, tags: set[str], barriers: set[str]) -> None:
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
         """End the innermost open element with one of the tags, and all that are open inside it."""
-        if not any(map(self._open.get, tags)):
-            return
-        passed = []
-        for element in self._current.ancestors():
-            passed.append(element.tag)
-            if element.tag in tags:
-                self._current = element.parent
-                for tag in passed:
-                    self._open[tag] -= 1
-                return
-            if element.tag in barriers:
-                return
+        depth = max([self._depths[tag][-1] for tag in tags])
+        if depth and not any([self._depths[tag][-1] > depth for tag in barriers]):
+            while len(self._open) > depth:
+                tag = self._open.pop().tag
+                self._depths[tag].pop()
+                self._depths[_FAMILIES.get(tag)].pop()

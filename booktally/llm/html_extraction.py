@@ -5,14 +5,15 @@ Every element gets a density, its characters per tag, which links lower. The ele
 children's densities have the largest sum is the heart of the article. The lowest density on its
 path to the body is the threshold that the article's other parts must reach.
 
-Density can't tell an article from a long comment or cookie notice, so parts that the page itself
-declares to be such furniture are emptied first.
+Characters and tags alone can't tell an article from a long comment or cookie notice. So in a block
+that the page declares to be such furniture and nothing else, all text counts as that of links.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,12 +30,21 @@ _FURNITURE_WORDS = set(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# Words that only say where or in what form something stands. Any other word in a name, as in
+# "related-work" or "with-sidebar", shows that the name isn't just that of furniture.
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box buttons column container content entry form "
+    "global inner item left links list main page panel post posts primary right secondary section "
+    "site slot text thread top unit user wrap wrapper".split()
+)
 _ARTICLE_WORDS = {"article", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Blocks that can hold a whole article; the others only structure the text inside one.
 _CONTAINERS = {"article", "body", "center", "div", "form", "main", "section", "td"}
 _TEXT_BLOCKS = BLOCKS - _CONTAINERS
+# The name of a heading or of a word in code says what it is about, not what it is.
+_NAMED_BLOCKS = _CONTAINERS | {"dl", "figure", "header", "li", "ol", "p", "table", "ul"}
 # A dense part far from the heart belongs to the article if it has this share of the heart's sum.
 _DISTANT_SHARE = 0.5
 
@@ -61,8 +71,7 @@ def main_text(html: str) -> str:
     body = parse(html)
     counts = _count(body)
     link_share = counts[body].link_characters / max(counts[body].characters, 1)
-    _empty_furniture(body, counts)
-    densities = Densities(body, link_share)
+    densities = Densities(body, link_share, _furniture(body, counts))
     return "\n\n".join(block for part in densities.article_parts() for block in part.blocks())
 
 
@@ -84,8 +93,8 @@ class _Counts:
         return self.links > 1 and self.link_characters > 0.7 * self.characters
 
 
-def _count(body: Element) -> dict[Element, _Counts]:
-    """The counts of all elements, parents before their children."""
+def _count(body: Element, furniture: Set[Element] = frozenset()) -> dict[Element, _Counts]:
+    """The counts of all elements, parents first. Furniture is all links, and stands by itself."""
     counts = {element: _Counts() for element in body.descendants()}
     for element, own in reversed(counts.items()):
         for part in element.content:
@@ -95,7 +104,11 @@ def _count(body: Element) -> dict[Element, _Counts]:
         own.has_title |= element.tag in ("h1", "main")
         if element.tag == "a" and "href" in element.attributes:
             own.link_characters, own.links = own.characters, own.links + 1
-        if element.parent:
+        if element in furniture:
+            own.link_characters, own.links = own.characters, own.tags
+        if element in furniture and element.parent not in furniture:
+            counts[element.parent].tags += 1
+        elif element.parent:
             above = counts[element.parent]
             above.characters += own.characters
             above.link_characters += own.link_characters
@@ -105,40 +118,55 @@ def _count(body: Element) -> dict[Element, _Counts]:
     return counts
 
 
-def _empty_furniture(body: Element, counts: dict[Element, _Counts]) -> None:
-    """Empty what is hidden or declared as furniture, unless it is a wrapper of the article."""
-    waiting = [(child, False) for child in body.children()]
+def _furniture(body: Element, counts: dict[Element, _Counts]) -> set[Element]:
+    """All elements in what is hidden or declared as furniture, unless that wraps the article."""
+    found: set[Element] = set()
+    waiting = [(child, False, None) for child in body.children()]
     while waiting:
-        element, in_article = waiting.pop()
-        attributes, own = element.attributes, counts[element]
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
-        words = {element.tag}.union(*by_name)
-        # "post has-comments" names an article, and "post-comments" doesn't.
-        named_article = any(
-            name & _ARTICLE_WORDS and not name & _FURNITURE_WORDS for name in by_name
-        )
-        inside = in_article or element.tag in ("article", "main")
-        inside |= named_article and "main" not in words
-        hidden = (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _HIDING_STYLE.search(attributes.get("style") or "")
-        )
+        element, inside, outer_article = waiting.pop()
+        own, names = counts[element], _names(element)
+        is_header = element.tag == "header" or any(_says_only(name, {"header"}) for name in names)
+        # By the HTML standard, an article within another one is a comment on it.
+        is_comment = element.tag == "article" and outer_article is not None
         declared = (
             element.tag == "form"
-            or words & _FURNITURE_WORDS
-            or ("header" in words and not inside)
+            or any(_says_only(name, _FURNITURE_WORDS) for name in names)
+            or (is_header and not inside)
+            or (is_comment and own.characters < counts[outer_article].characters)
         )
+        # "post sponsored" names an article, and "post-comments" doesn't.
+        named_article = any(name & _ARTICLE_WORDS and not name & _FURNITURE_WORDS for name in names)
         wraps_article = (
-            (own.has_title or (named_article and "comment" not in words))
-            and "header" not in words
+            (own.has_title or (named_article and not is_comment and {"comment"} not in names))
+            and not is_header
             and 3 * own.plain_characters() > counts[body].plain_characters()
         )
-        if hidden or element.tag in _FURNITURE_TAGS or (declared and not wraps_article):
-            element.content = []
-        else:
-            waiting += [(child, inside) for child in element.children()]
+        beyond_doubt = _is_hidden(element) or element.tag in _FURNITURE_TAGS
+        if beyond_doubt or (declared and not wraps_article):
+            found.update(element.descendants())
+            continue
+        inside |= element.tag in ("article", "main") or (named_article and {"main"} not in names)
+        outer_article = element if element.tag == "article" else outer_article
+        waiting += [(child, inside, outer_article) for child in element.children()]
+    return found
+
+
+def _names(element: Element) -> list[set[str]]:
+    """The words of each class, id and role of a block."""
+    if not element.attributes or element.tag not in _NAMED_BLOCKS:
+        return []
+    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
+
+
+def _says_only(name: set[str], words: set[str]) -> bool:
+    return bool(name & words) and name - words <= _LAYOUT_WORDS
+
+
+def _is_hidden(element: Element) -> bool:
+    attributes = element.attributes
+    by_style = _HIDING_STYLE.search(attributes.get("style") or "")
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(by_style)
 
 
 class Densities:
@@ -147,9 +175,11 @@ class Densities:
     ``link_share`` is the part of the whole page's characters that lie in links.
     """
 
-    def __init__(self, body: Element, link_share: float) -> None:
-        self._body, self._link_share = body, link_share
-        self._counts = _count(body)
+    def __init__(
+        self, body: Element, link_share: float, furniture: Set[Element] = frozenset()
+    ) -> None:
+        self._body, self._link_share, self._furniture = body, link_share, furniture
+        self._counts = _count(body, furniture)
         self.density = {element: self._density(own) for element, own in self._counts.items()}
         # Text directly inside an element counts as one more child.
         self.density_sum = {
@@ -158,13 +188,17 @@ class Densities:
             for element, own in self._counts.items()
         }
 
-    def article_parts(self) -> list[Element]:
-        """The subtrees that make up the article, in page order."""
+    def heart_and_threshold(self) -> tuple[Element, float]:
+        """The container with the largest density sum, and the lowest density on its way up."""
         candidates = filter(self._holds_text, self._counts)
         heart = max(candidates, key=self.density_sum.get, default=self._body)
-        threshold = min(self.density[element] for element in heart.ancestors())
+        return heart, min(self.density[element] for element in heart.ancestors())
+
+    def article_parts(self) -> list[Element]:
+        """The subtrees that make up the article, in page order."""
+        heart, threshold = self.heart_and_threshold()
         article = self._widened(heart, threshold)
-        if self._counts[article].is_link_list():
+        if not self.density_sum[heart] or self._counts[article].is_link_list():
             return []
         around = set(article.ancestors())
         parts, waiting = [], [self._body]
@@ -174,13 +208,13 @@ class Densities:
                 parts.append(element)
             elif element in around:
                 waiting += reversed(element.children())
-            elif self.density[element] >= threshold:
+            elif self._is_dense(element, threshold):
                 if self._continues(article, heart, element):
                     parts.append(element)
                 else:
                     waiting += reversed(element.children())
         for part in parts:
-            self._empty_link_lists(part, threshold)
+            self._empty_thin_parts(part, threshold)
         return parts
 
     def _density(self, own: _Counts) -> float:
@@ -204,22 +238,33 @@ class Densities:
         )
         return 2 * of_regions < self.density_sum[element]
 
+    def _is_dense(self, element: Element, threshold: float) -> bool:
+        return self.density[element] >= threshold and self.density[element] > 0
+
     def _widened(self, heart: Element, threshold: float) -> Element:
-        """The heart with the title, sections and paragraphs that stand right beside it."""
-        for element in heart.ancestors():
-            if element.tag == "article":
-                return element
+        """The heart with the title, sections and paragraphs that stand right beside it.
+
+        Within an ``article`` tag the bar is lower: a part needs only to be dense or free of links,
+        and one that isn't is left out without ending the article.
+        """
+        path = list(heart.ancestors())
+        tagged = next((depth for depth, step in enumerate(path) if step.tag == "article"), 0)
         article = heart
-        for element in heart.ancestors():
-            if element.parent is None or element.tag == "main":
+        for depth, element in enumerate(path[:-1]):
+            if element.tag == "main":
                 break
             beside = [
                 sibling
                 for sibling in element.parent.children()
                 if sibling is not element and self._counts[sibling].characters
+                if sibling not in self._furniture
             ]
-            if not all(self._reads_on(element, sibling, threshold) for sibling in beside):
+            foreign = [each for each in beside if not self._reads_on(element, each, threshold)]
+            if foreign and depth >= tagged:
                 break
+            for sibling in foreign:
+                if self._counts[sibling].links and not self._is_dense(sibling, threshold):
+                    sibling.content = []
             if beside:
                 article = element.parent
         return article
@@ -229,7 +274,7 @@ class Densities:
         own = self._counts[sibling]
         if 2 * own.link_characters > own.characters:
             return False
-        if part.parent.tag == "body" and self._counts[part].has_title:
+        if part.tag == "article" or (part.parent.tag == "body" and self._counts[part].has_title):
             return False
         is_title = own.has_title and not self._counts[part].has_title
         is_alike = _style(sibling) == _style(part) and (
@@ -246,11 +291,12 @@ class Densities:
         large = self.density_sum[element] >= _DISTANT_SHARE * self.density_sum[heart]
         return bool(is_named_alike or large)
 
-    def _empty_link_lists(self, part: Element, threshold: float) -> None:
+    def _empty_thin_parts(self, part: Element, threshold: float) -> None:
+        """Empty what falls below the threshold by its links, and not just by being short."""
         for element in part.descendants()[1:]:
             is_list = element.tag in ("div", "ol", "section", "ul")
-            is_thin = self.density[element] < threshold
-            if is_list and is_thin and self._counts[element].is_link_list():
+            by_links = is_list and self._counts[element].is_link_list()
+            if (by_links or element in self._furniture) and not self._is_dense(element, threshold):
                 element.content = []
 
 

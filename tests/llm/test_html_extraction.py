@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from random import Random
 
 import pytest
@@ -78,6 +79,71 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text
 
 
+TEXT, OTHER = prose(Random(1), 50), prose(Random(2), 30)
+MENU = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+
+
+@pytest.mark.parametrize(
+    ("inside", "kept"),
+    [
+        (f'<section id="related-work"><p>{OTHER}</section>', [OTHER]),
+        (f'<section id="social-impact"><h2>Impact</h2><p>{OTHER}</section>', ["Impact", OTHER]),
+        ('<h2 id="Advertising">Advertising</h2>', ["Advertising"]),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', ["x = 1 # one"]),
+        (f"<article><p>{OTHER}</article><article><p>{OTHER} {TEXT}</article>", []),
+        (f'<div class="related-posts"><p>{OTHER}</div><div>{MENU}</div>', []),
+    ],
+)
+def test_names_that_only_mention_furniture_lose_no_text(inside, kept):
+    article = f"<article><h2>Title</h2><p>{TEXT}</p>{inside}</article>"
+    page = f'{MENU}<div class="layout with-sidebar">{article}<div>{MENU}</div></div>'
+    assert main_text(page) == "\n\n".join(["Title", TEXT, *kept])
+
+
+def test_it_is_density_that_decides(monkeypatch):
+    article = f"<article><h1>Title</h1><p>{TEXT}</article>"
+    declared = f'<nav>{MENU}</nav><div class="ad">Buy</div>{article}<footer>Legal</footer>'
+    teaser = f"<article><p>Next<p>week<p>more</article><div><h1>Title</h1><p>{TEXT}</div>"
+    assert main_text(declared) == main_text(teaser) == f"Title\n\n{TEXT}"
+    monkeypatch.setattr(Densities, "_density", lambda *_: 1.0)
+    assert "Legal" in main_text(declared) and TEXT not in main_text(teaser)
+
+
+def plain_density(element, link_share: float) -> float:
+    """Counted afresh for each element, as the formula is written."""
+    inside = element.descendants()
+    links = [each for each in inside if each.tag == "a"]
+    characters, tags = len("".join(element.blocks())), max(len(inside) - 1, 1)
+    linked = sum(len(link.content[0]) for link in links)
+    weight = characters / max(characters - linked, 1) * linked + link_share * characters
+    purity = characters / max(linked, 1) * tags / max(len(links), 1)
+    return characters / tags * math.log(max(purity, 1), math.log(max(weight, 1) + math.e))
+
+
+def test_the_heart_and_its_threshold_equal_a_plain_search():
+    def region(random: Random, depth: int) -> str:
+        leaves = ["<p>{}</p>", "<p>{}<a href=x>link</a></p>", "<a href=x>{}</a>"]
+        parts = [
+            region(random, depth - 1) if depth else leaf.format("x" * random.randint(1, 900))
+            for leaf in random.choices(leaves, k=random.randint(1, 4))
+        ]
+        return f"<div>{''.join(parts)}{'' if depth else '<p>end</p>'}</div>"
+
+    for seed in range(100):
+        body = parse(region(Random(seed), 2))
+        density = {element: plain_density(element, 0.2) for element in body.descendants()}
+        holders = {element.parent for element in density if element.tag == "p"}
+        heart = max(holders, key=lambda holder: sum(map(density.get, holder.children())))
+        threshold = pytest.approx(min(map(density.get, heart.ancestors())))
+        assert Densities(body, 0.2).heart_and_threshold() == (heart, threshold)
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text("<b><div>" + "<i>" * 30_000 + "</b>" * 30_000 + "end") == "end"
+    assert time.process_time() - start < 10
+
+
 def test_density_follows_its_formula():
     body = parse(f"<div><p>{'x' * 90}</p><a href=y>{'y' * 10}</a></div>")
     [block] = body.children()
