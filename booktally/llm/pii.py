@@ -89,7 +89,7 @@ def _find(column: pa.Array, model: Broadcast) -> dict:
     texts = column.to_pylist()
     matched = [pattern_spans(text) for text in texts]
     mentions = MentionGraph(texts, matched)
-    labels = model.value.marginals(mentions.graph)[0].argmax(axis=1)
+    labels = model.value.marginals(mentions.graph).argmax(axis=1)
     spans = []
     for sure, added in zip(matched, mentions.new_spans(labels)):
         both = sorted([(*span, True) for span in sure] + [(*span, False) for span in added])

@@ -57,7 +57,7 @@ def _person(random: Random) -> tuple[_Mention, list[_Mention]]:
     # After such a word, a single capitalised one mostly just starts the next sentence, unless the
     # text has announced it as a name elsewhere.
     unsure = random.choice(CUES["address"]) + ". "
-    echoes = [("", echo, "name") for echo in (name, *name.split())]
+    echoes = [("", echo, "name") for echo in (name, *name.split(), family.upper())]
     echoes += [(unsure, family, "name"), (unsure, _word(random).title(), None)]
     return (lead, name, "name"), echoes
 

@@ -2,8 +2,9 @@
 
 A node is a word. *Chain* edges join neighbours, typed by what stands between them. *Skip* edges
 join all mentions of an entity in a text, at any distance, to the one nearest to a pattern match or
-a cue. An entity is a name, or the numbers with the same last four digits. A mention that brings no
-evidence of its own only listens, so no number of echoes can outvote a cue or stand in for one.
+a cue. An entity is the names that are equal but for case and doubled letters, or the numbers with
+the same last four digits. A mention that brings no evidence of its own only listens, so no number
+of echoes can outvote a cue or stand in for one.
 
 Plain lower-case words outside a pattern match are fixed to "no personal data", so they need no node
 and only appear in their neighbours' features.
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from booktally.llm.arrays import HashLookup, bounds_of, scramble
+from booktally.llm.arrays import HashLookup, bounds_of, hash_ranges, ranges, scramble
 from booktally.llm.pii_patterns import KINDS, Span
 from booktally.llm.skip_chain import Graph, RandomField
 from booktally.llm.words import Words
@@ -27,6 +28,7 @@ CUES = {
     "phone": ("call", "phone", "telephone", "mobile", "fax"),
     "card": ("ending", "card"),
 }
+_TITLE = list(CUES).index("title") + 1
 _LOWER, _CAPITALISED, _UPPER, _MIXED, _FIRST_NUMBER = range(5)
 # Numbers are told apart by these least counts of digits.
 _NUMBER_LENGTHS = (1, 3, 4, 5, 7, 12, 20)
@@ -67,7 +69,7 @@ class MentionGraph:
         after_word = self._gaps[self._nodes] != _OTHER_GAP
         cues = np.where(after_word, _cues(words.hashes[self._nodes - 1]), 0)
         numbers, features = np.cumsum(is_node) - 1, self._features(shapes, cues)
-        mentions, entities = _mentions(words, shapes, self._verdicts)
+        mentions, entities = _mentions(words, shapes, self._gaps, self._verdicts)
         anchors, echoes, one_way = self._skip_edges(
             numbers[mentions], entities, numbers[chained], cues, features
         )
@@ -190,27 +192,46 @@ def _cues(hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def _mentions(words: Words, shapes: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _mentions(
+    words: Words, shapes: np.ndarray, gaps: np.ndarray, verdicts: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The words that may be a name or a private number, and the entity of each within its text."""
-    lengths = words.ends - words.starts
     of_text = scramble(words.owners.view(np.uint64))
     keys = words.hashes + of_text
 
     in_email = (verdicts == KINDS.index("email") + 1) & (shapes == _LOWER)
-    names = np.flatnonzero(((shapes == _CAPITALISED) | in_email) & (lengths >= 3))
-    # A word that the text also has in lower case is an ordinary one at the start of a sentence.
+    names = np.flatnonzero((shapes == _CAPITALISED) | (shapes == _UPPER) | in_email)
+    # A word that the text also has in lower case is an ordinary one, unless it has its capital in
+    # the middle of a sentence, or comes after a title somewhere.
     distinct, which = np.unique(keys[names], return_inverse=True)
-    ordinary = HashLookup(distinct).find(keys[(shapes == _LOWER) & ~in_email])[1]
-    names = names[~np.isin(which, ordinary) & (_cues(words.hashes[names]) == 0)]
-
-    numbers = np.flatnonzero((shapes >= _FIRST_NUMBER) & (lengths >= 4))
-    endings = sum(words.points[words.ends[numbers] - 1 - back] << 15 * back for back in range(4))
-    keys[numbers] = endings.view(np.uint64) + of_text[numbers]
+    in_lower_case = HashLookup(distinct).find(keys[(shapes == _LOWER) & ~in_email])[1]
+    after_title = (_cues(words.hashes[names - 1]) == _TITLE) & (gaps[names] != _OTHER_GAP)
+    stands_out = (gaps[names] == _GAPS.index(" ")) | np.isin(which, which[after_title])
+    is_ordinary = np.isin(which, in_lower_case) & (in_email[names] | ~stands_out)
+    names = names[~is_ordinary & (_cues(words.hashes[names]) == 0)]
+    keys[names] = _spellings(words, names) + of_text[names]
+
+    numbers = np.flatnonzero((shapes >= _FIRST_NUMBER) & (words.ends - words.starts >= 4))
+    last_digits = (words.points[words.ends[numbers] - 1 - back] for back in range(4))
+    endings = sum(digit.astype(np.uint64) << 15 * back for back, digit in enumerate(last_digits))
+    keys[numbers] = endings + of_text[numbers]
 
     mentions = np.concatenate([names, numbers])
     return mentions, np.unique(keys[mentions], return_inverse=True)[1]
 
 
+def _spellings(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """A hash of each chosen word in lower case, with its doubled letters single."""
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    # The character before each word keeps its first letter from doubling another word's last.
+    places, bounds = ranges(starts - 1, ends), bounds_of(ends - starts + 1)
+    letters = words.map_characters(lambda character: ord(character.lower()[0]), np.uint32)[places]
+    is_new = np.diff(letters, prepend=0) != 0
+    is_new[bounds[:-1]] = False
+    bounds = letters.itemsize * bounds_of(is_new)[bounds]
+    return hash_ranges(letters[is_new].view(np.uint8), bounds[:-1], bounds[1:]).view(np.uint64)
+
+
 def _through_echoes(distances: np.ndarray, entities: np.ndarray, chains: np.ndarray) -> np.ndarray:
     """The mentions' distances from evidence, with those that have it only at second hand.
 

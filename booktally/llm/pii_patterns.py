@@ -47,6 +47,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 def is_card(number: str) -> bool:
     """Whether the digits are as many as a payment card's and pass the Luhn check."""
+    if len(number) > 2 * 19:
+        return False
     digits = [int(digit) for digit in reversed(_DIGIT.findall(number))]
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 12 <= len(digits) <= 19 and (sum(digits[0::2]) + sum(doubled)) % 10 == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from booktally.llm.training import parameter_count, views
 _SETTLED = 1e-3
 # A message takes shorter steps each time it turns back, so none swings around a loop for ever.
 _DAMPING = 0.9
+_MESSAGES_AT_ONCE = 2**15
 
 
 class Graph(NamedTuple):
@@ -36,60 +38,88 @@ class RandomField:
         self._shapes = {"nodes": (features, labels), "edges": (edge_types, labels, labels)}
         self.parameters = np.zeros(parameter_count(self._shapes))
 
-    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of each node's labels, and of each edge's pairs of labels.
-
-        They are exact where the graph has no loop and no one-way edge. Messages are passed until
-        all have settled. One is sent again only when it or what it is made from has changed, so no
-        part of the graph affects a part that it isn't linked to.
-        """
-        weights = views(self.parameters, self._shapes)
-        beliefs = sum(weights["nodes"][column] for column in graph.features.T)
-        forward = np.exp(weights["edges"])[graph.edge_types]
-        potentials = np.concatenate([forward, forward.mT])
-        senders = np.concatenate([graph.tails, graph.heads])
-        receivers = np.concatenate([graph.heads, graph.tails])
-        replies = np.roll(np.arange(len(senders)), len(forward))
-
-        messages = np.zeros((len(senders), beliefs.shape[1]))
-        steps, last_moves = np.ones_like(messages), np.zeros_like(messages)
-        silent = np.zeros(len(senders), bool)
-        silent[len(forward) :] = graph.one_way
-        due = np.flatnonzero(~silent)
-        while len(due):
-            known = _softmax(beliefs[senders[due]] - messages[replies[due]])
-            sent = np.log(np.einsum("ei,eij->ej", known, potentials[due]))
-            changes = sent - sent[:, :1] - messages[due]
-            steps[due] *= np.where(changes * last_moves[due] < -(_SETTLED**2), _DAMPING, 1)
-            changes *= steps[due]
-            messages[due] += changes
-            np.add.at(beliefs, receivers[due], changes)
-            unsettled = np.abs(changes).max(axis=1) > _SETTLED
-            moved = due[unsettled]
-            last_moves[moved] = changes[unsettled]
-            changed = np.zeros(len(beliefs), bool)
-            changed[receivers[moved]] = True
-            is_due = changed[senders] & ~silent
-            is_due[moved] |= steps[moved].min(axis=1) < 1
-            due = np.flatnonzero(is_due)
-
-        at_tails, at_heads = np.split(_softmax(beliefs[senders] - messages[replies]), 2)
-        pairs = at_tails[:, :, None] * forward * at_heads[:, None, :]
-        return _softmax(beliefs), pairs / pairs.sum(axis=(1, 2), keepdims=True)
+    def marginals(self, graph: Graph) -> np.ndarray:
+        """The probabilities of each node's labels; exact without loops and one-way edges."""
+        return _softmax(_Messages(graph, views(self.parameters, self._shapes)).beliefs)
 
     def gradient(self, graph: Graph, labels: np.ndarray) -> np.ndarray:
         """The gradient of the labels' negative log likelihood: expected minus observed counts."""
-        of_nodes, of_edges = self.marginals(graph)
-        of_nodes[np.arange(len(labels)), labels] -= 1
-        of_edges[np.arange(len(of_edges)), labels[graph.tails], labels[graph.heads]] -= 1
-        gradient = np.zeros_like(self.parameters)
+        messages = _Messages(graph, views(self.parameters, self._shapes))
+        gradient, of_nodes = np.zeros_like(self.parameters), _softmax(messages.beliefs)
         parts = views(gradient, self._shapes)
+        of_nodes[np.arange(len(labels)), labels] -= 1
         for column in graph.features.T:
             np.add.at(parts["nodes"], column, of_nodes)
-        np.add.at(parts["edges"], graph.edge_types, of_edges)
+        for edges in _chunks(np.arange(len(graph.tails))):
+            np.add.at(parts["edges"], graph.edge_types[edges], messages.pair_marginals(edges))
+        np.add.at(parts["edges"], (graph.edge_types, labels[graph.tails], labels[graph.heads]), -1)
         return gradient
 
 
+class _Messages:
+    """The settled messages of a graph, and the nodes' ``beliefs`` as logarithms.
+
+    A message is sent again only when it or what it is made from has changed, so no part of the
+    graph affects a part that it isn't linked to. It takes a few numbers per label to keep one.
+    Tables of label pairs are made only for a bounded number at a time.
+    """
+
+    def __init__(self, graph: Graph, weights: dict[str, np.ndarray]) -> None:
+        self.beliefs = sum(weights["nodes"][column] for column in graph.features.T)
+        self._tables = np.exp(np.concatenate([weights["edges"], weights["edges"].mT]))
+        # Each edge's message comes first, then the answers, and last a silent one for all others.
+        edges = len(graph.tails)
+        answered = np.flatnonzero(~np.broadcast_to(graph.one_way, edges))
+        back_types = graph.edge_types[answered] + len(weights["edges"])
+        self._senders = np.concatenate([graph.tails, graph.heads[answered]], dtype=np.int32)
+        self._receivers = np.concatenate([graph.heads, graph.tails[answered]], dtype=np.int32)
+        self._types = np.concatenate([graph.edge_types, back_types], dtype=np.int16)
+        self._replies = np.concatenate([np.full(edges, -1), answered], dtype=np.int32)
+        self._replies[answered] = edges + np.arange(len(answered))
+        self._values = np.zeros((len(self._senders) + 1, self.beliefs.shape[1]), np.float32)
+        self._settle()
+
+    def pair_marginals(self, edges: np.ndarray) -> np.ndarray:
+        """The probabilities of these edges' pairs of labels."""
+        at_heads = _softmax(self.beliefs[self._receivers[edges]] - self._values[edges])
+        tables = self._tables[self._types[edges]]
+        pairs = self._known(edges)[:, :, None] * tables * at_heads[:, None]
+        return pairs / pairs.sum(axis=(1, 2), keepdims=True)
+
+    def _settle(self) -> None:
+        steps, last_moves = np.ones_like(self._values), np.zeros_like(self._values)
+        due = np.arange(len(self._senders))
+        while len(due):
+            wanted = [self._change(some) for some in _chunks(due)]
+            changed, is_due = np.zeros(len(self.beliefs), bool), np.zeros(len(self._senders), bool)
+            for some, changes in zip(_chunks(due), wanted):
+                steps[some] *= np.where(changes * last_moves[some] < -(_SETTLED**2), _DAMPING, 1)
+                changes *= steps[some]
+                self._values[some] += changes
+                np.add.at(self.beliefs, self._receivers[some], changes.astype(float))
+                unsettled = np.abs(changes).max(axis=1) > _SETTLED
+                moved = some[unsettled]
+                last_moves[moved] = changes[unsettled]
+                changed[self._receivers[moved]] = True
+                is_due[moved] = steps[moved].min(axis=1) < 1
+            due = np.flatnonzero(is_due | changed[self._senders])
+
+    def _change(self, messages: np.ndarray) -> np.ndarray:
+        tables = self._tables[self._types[messages]]
+        sent = np.log(np.einsum("ei,eij->ej", self._known(messages), tables))
+        return (sent - sent[:, :1] - self._values[messages]).astype(np.float32)
+
+    def _known(self, messages: np.ndarray) -> np.ndarray:
+        """What each sender believes, but for what the receiver has told it."""
+        told = self._values[self._replies[messages]]
+        return _softmax(self.beliefs[self._senders[messages]] - told)
+
+
+def _chunks(messages: np.ndarray) -> Iterator[np.ndarray]:
+    firsts = range(0, len(messages), _MESSAGES_AT_ONCE)
+    return (messages[first : first + _MESSAGES_AT_ONCE] for first in firsts)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

@@ -23,7 +23,7 @@ class Words:
 
     def __init__(self, texts: Sequence[str]) -> None:
         joined = "\n".join(["", *texts, ""])
-        self.points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        self.points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         self.origins = bounds_of([len(text) + 1 for text in texts]) + 1
         self._alphabet = np.flatnonzero(np.bincount(self.points))
 
@@ -34,7 +34,8 @@ class Words:
         self.owners = owners_of(np.diff(self.bounds))
 
         # A polynomial hash of every prefix of the joined text gives that of any part in one step.
-        self._prefix_sums = np.cumsum(letters * _powers(_BASE, len(letters)))
+        letters *= _powers(_BASE, len(letters))
+        self._prefix_sums = np.cumsum(letters, out=letters)
         self._start_factors = _powers(_INVERSE_BASE, len(letters))[self.starts]
         self.hashes = self.hashes_up_to(self.ends)
 
@@ -65,4 +66,5 @@ def _letter_value(character: str) -> int:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    powers = np.full(count, base, np.uint64)
+    return np.cumprod(powers, out=powers)

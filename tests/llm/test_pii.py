@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -86,7 +87,7 @@ TREE = [(0, 1, 0), (1, 2, 0), (3, 4, 0), (1, 4, 1)]
 def test_beliefs_equal_enumerated_marginals(field, edges, tolerance):
     every, probabilities = by_enumeration(field, graph_with(edges))
     exact = [np.bincount(labels, probabilities) for labels in every.T]
-    assert np.allclose(field.marginals(graph_with(edges))[0], exact, atol=tolerance)
+    assert np.allclose(field.marginals(graph_with(edges)), exact, atol=tolerance)
 
 
 def test_the_gradient_equals_finite_differences(field):
@@ -111,7 +112,7 @@ def test_skip_edges_find_held_out_mentions_that_the_chain_alone_cannot(model):
     adjacent = whole.heads - whole.tails == 1
 
     def f_score(graph: Graph) -> float:
-        found, true = model.marginals(graph)[0].argmax(axis=1)[unmatched], truth[unmatched]
+        found, true = model.marginals(graph).argmax(axis=1)[unmatched], truth[unmatched]
         return 2 * np.sum((found == true) & (true > 0)) / (np.sum(found > 0) + np.sum(true > 0))
 
     chain = Graph(whole.features, *(part[adjacent] for part in whole[1:]))
@@ -131,6 +132,14 @@ def test_echoes_are_masked_only_where_the_text_gives_them_away(spark, model):
         ),
         "from 192.0.2.1 not 192.0.2.256": "from [IP] not 192.0.2.256",
         "call +4222222222222 now": "call [PHONE] now",
+        "ask Mr. Li now and then Li left": "ask Mr. [NAME] now and then [NAME] left",
+        "ask Mr. Brown of the brown hat that Brown wore": (
+            "ask Mr. [NAME] of the brown hat that [NAME] wore"
+        ),
+        "ask Mr. Quillon now and QUILLON or Quilon later": (
+            "ask Mr. [NAME] now and [NAME] or [NAME] later"
+        ),
+        "ask someone now and QUILLON or Quilon later": None,
         "we went to Varnholm again and " * 60: None,
     }
     found = find_personal_data(documents(spark, enumerate(expected)), model)
@@ -168,14 +177,24 @@ def test_messages_travel_the_whole_of_a_long_chain():
     field, places = RandomField(2, 1, 2), np.arange(200)
     field.parameters[:] = [0, 0, 0, 5, 10, 0, 0, 10]
     graph = Graph((places == 0).astype(int)[:, None], places[:-1], places[1:], 0 * places[1:])
-    assert (field.marginals(graph)[0][:, 1] > 0.9).all()
+    assert (field.marginals(graph)[:, 1] > 0.9).all()
 
 
 def test_messages_settle_on_loops_that_no_labelling_satisfies():
     field, (tails, heads) = RandomField(1, 1, 2), np.triu_indices(5, 1)
     field.parameters[:] = [0, 0.1, 0, 3, 3, 0]
     graph = Graph(np.zeros((5, 1), int), tails, heads, 0 * tails)
-    assert np.allclose(field.marginals(graph)[0], 0.5, atol=0.05)
+    assert np.allclose(field.marginals(graph), 0.5, atol=0.05)
+
+
+def test_a_long_text_of_numbers_takes_bounded_memory_per_byte(model):
+    random = Random(6)
+    text = " ".join(str(random.randrange(10**5)) for _ in range(150_000))
+    tracemalloc.start()
+    labels = model.marginals(MentionGraph([text], [pattern_spans(text)]).graph)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(labels) == 150_000 and peak < 180 * len(text)
 
 
 def test_odd_rows_are_kept_and_clean(spark, model):
