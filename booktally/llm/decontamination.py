@@ -17,9 +17,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +35,23 @@ from booktally.scaling.execution import materialize
 _LEAKS = "array<struct<item_id: long, first_word: long, distance: int, similarity: double>>"
 _BLOCKS, _BLOCK_BITS = 4, 16
 _WINDOWS_AT_ONCE = 64
+# Scripts that are written without spaces between the words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as a copy of an item.
 
-    Texts of similarity 0.8 differ in about 10 of 64 bits, and in over 19 once in a thousand.
+    Texts of similarity 0.8 differ in about 10 of 64 bits, and in over 19 once in a thousand. Any
+    text may hold a word or two by chance, so an item of fewer than ``telling_words`` is copied only
+    by a text that has no other words.
     """
 
     shingle_words: int = 5
     radius: int = 19
     min_similarity: float = 0.8
+    telling_words: int = 3
 
 
 def find_leaks(
@@ -64,8 +71,9 @@ def find_leaks(
 
     All rows and columns are kept, repeated rows too, but an earlier ``leaks`` is replaced. Texts
     are searched whole; null and empty ones have no leaks, nor has any text if the benchmark is
-    empty. Items with the same words count once, under their smallest id, and those shorter than a
-    shingle match nothing. The corpus is read once per ``block_shingles`` shingles of the benchmark.
+    empty. Items with the same words count once, under their smallest id. One shorter than a shingle
+    is a single narrower one, and in scripts without spaces each character is a word. The corpus is
+    read once per ``block_shingles`` shingles of the benchmark.
     """
     items = with_total_before(
         _weighted_items(benchmark, matching.shingle_words), ["item_id", "key"], "size", "before"
@@ -79,10 +87,12 @@ def find_leaks(
         if block != blocks[0]:
             # Executors hold one block at a time.
             found = materialize(found)
-        index = ItemIndex(items.where(F.col("block") == block).toArrow(), matching)
-        search = partial(_search, index=share(documents.sparkSession, index), name=new)
+        own = items.where(F.col("block") == block).toArrow()
+        widths = own["width"].unique()
+        indexes = [ItemIndex(own.filter(pc.field("width") == width), matching) for width in widths]
+        search = partial(_search, indexes=share(documents.sparkSession, indexes), name=new)
         found = with_text_results(found, search, f"{new} {_LEAKS}")
-        found = found.withColumn("leaks", F.concat("leaks", new)).drop(new)
+        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", new))).drop(new)
     return found
 
 
@@ -95,25 +105,31 @@ def drop_contaminated(
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's ``size`` in shingles, and its ``shingles`` with their weights."""
+    """Each distinct item's ``size`` in shingles, their ``width``, and the weighted ``shingles``."""
 
     def shingle_lists(texts: pa.Array) -> dict:
-        shingles, bounds = _shingles(texts, shingle_words)
-        return {"hashes": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
-
+        words = _words(texts)
+        widths = np.diff(words.bounds).clip(1, shingle_words).tolist()
+        by_width = {}
+        for width in set(widths):
+            shingles, bounds = words.shingles(width)
+            by_width[width] = np.split(shingles.view(np.int64), bounds[1:])
+        return {"width": widths, "hashes": [by_width[width][n] for n, width in enumerate(widths)]}
+
+    items = benchmark.select("item_id", "text")
     occurrences = materialize(
-        with_text_results(benchmark.select("item_id", "text"), shingle_lists, "hashes array<long>")
-        .groupBy("hashes")
+        with_text_results(items, shingle_lists, "width int, hashes array<long>")
+        .groupBy("width", "hashes")
         .agg(F.min("item_id").cast("long").alias("item_id"))
-        .select("item_id", F.xxhash64("hashes").alias("key"), "hashes")
-        .select("item_id", "key", F.explode("hashes").alias("hash"))
-        .groupBy("item_id", "key", "hash")
+        .withColumn("key", F.xxhash64("hashes"))
+        .withColumn("hash", F.explode("hashes"))
+        .groupBy("item_id", "key", "width", "hash")
         .agg(F.count("*").alias("times"))
     )
     weight = (1 / (1 + F.ln("items"))).alias("weight")
     return (
         with_group_values(occurrences, ["hash"], {"items": (F.sum, F.lit(1))}, spread_by=["key"])
-        .groupBy("item_id", "key")
+        .groupBy("item_id", "key", "width")
         .agg(
             F.sum("times").alias("size"),
             F.sort_array(F.collect_list(F.struct("hash", "times", weight))).alias("shingles"),
@@ -121,12 +137,15 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return Words([text.casefold() for text in texts.to_pylist()]).shingles(width)
+def _words(texts: pa.Array) -> Words:
+    spaced = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return Words([text.casefold() for text in spaced.to_pylist()])
 
 
-def _search(texts: pa.Array, index: Broadcast, name: str) -> dict:
-    return {name: index.value.leaks(texts)}
+def _search(texts: pa.Array, indexes: Broadcast, name: str) -> dict:
+    words = _words(texts)
+    by_index = (index.leaks(words) for index in indexes.value)
+    return {name: [list(chain(*of_text)) for of_text in zip(*by_index)]}
 
 
 def window_fingerprints(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -173,11 +192,11 @@ class HammingIndex:
 
 
 class ItemIndex:
-    """One block of the benchmark, ready to be searched for in texts."""
+    """The items of one block and one shingle width, ready to be searched for in texts."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         items = items.sort_by("before")
-        self._matching = matching
+        self._matching, self._width = matching, items["width"][0].as_py()
         self._ids = items["item_id"].to_pylist()
         self._sizes = items["size"].to_numpy()
         shingles = items["shingles"].combine_chunks()
@@ -197,13 +216,16 @@ class ItemIndex:
         self._known = HashLookup(known)
         self._use_sizes, self._use_bounds = uses & 0xFFFFFFFF, bounds_of(np.bincount(uses >> 32))
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+    def leaks(self, words: Words) -> list[list[tuple]]:
         """For each text, its best window for every item that it holds."""
-        shingles, bounds = _shingles(texts, self._matching.shingle_words)
+        shingles, bounds = words.shingles(self._width)
         places, known = self._known.find(shingles)
         hit_bounds = np.searchsorted(places, bounds)
-        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text in np.flatnonzero(np.diff(hit_bounds) >= self._hits_needed(self._sizes.min())):
+        may_leak = np.diff(hit_bounds) >= self._hits_needed(self._sizes.min())
+        if self._width < min(self._matching.telling_words, self._matching.shingle_words):
+            may_leak &= np.diff(words.bounds) == self._width
+        leaks: list[list[tuple]] = [[] for _ in may_leak]
+        for text in np.flatnonzero(may_leak):
             hits = slice(*hit_bounds[text : text + 2])
             own = shingles[bounds[text] : bounds[text + 1]]
             leaks[text] = self._leaks_in(own, places[hits] - bounds[text], known[hits])

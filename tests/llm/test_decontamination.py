@@ -86,7 +86,7 @@ def test_leaks_are_those_that_brute_force_finds(spark, block_shingles):
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     random = Random(8)
     item = prose(random, 20)
-    items = [(1, item), (2, item), (None, prose(random, 9)), (3, None), (4, ""), (5, "x")]
+    items = [(1, item), (2, item), (None, prose(random, 9)), (3, None), (4, ""), (5, "?")]
     corpus = [*odd_rows(), (1, f"{prose(random, 60_000)} {item}"), (None, items[2][1])]
     given = with_clashing_columns(documents(spark, corpus))
     kept = drop_contaminated(given, with_clashing_columns(benchmark(spark, items)))
@@ -96,6 +96,20 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     )
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    random, question = Random(9), "中国最长的河流是哪一条？"
+    items = [(1, question), (2, "Who wrote Moby Dick?"), (3, "Yes"), (4, "長江")]
+    expected = {
+        f"{prose(random, 9)} who wrote MOBY DICK {prose(random, 9)}": [2],
+        f"Who wrote Moby Dick? 老师问：{question}我不知道。": [1, 2],
+        "Who wrote Moby? Yes, 长江, 長江.": [],
+        "YES!": [3],
+        "長江": [4],
+    }
+    found = find_leaks(documents(spark, enumerate(expected)), benchmark(spark, items))
+    assert dict(rows(found, "text", "leaks.item_id")) == expected
+
+
 def test_empty_tables(spark):
     corpus, items = [(1, TEMPLATE)], [(1, TEMPLATE)]
     assert rows(find_leaks(documents(spark, corpus), benchmark(spark, []))) == [(1, TEMPLATE, [])]
