@@ -10,7 +10,8 @@ Nodes without links come last and level the shards.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
+from math import inf
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def shard_documents(
     links: DataFrame | None = None,
     carry: Sequence[str] = (),
     slack: float = 0.005,
-    max_sweeps: int = 6,
+    min_gain: float = 0.001,
 ) -> DataFrame:
     """Give each row a ``shard`` and a ``slot`` in it, gapless from 0.
 
@@ -42,8 +43,9 @@ def shard_documents(
 
     Equal texts share a shard and stand side by side, unless they outweigh one; then they fill as
     few as they can. No move takes a shard over the mean size by more than the share ``slack``.
-    Ties go to the lower shard. A null text is an empty one, every row is placed even if it is
-    repeated or its id is null, and no rows give no rows.
+    Sweeps go on until two in a row lower the cut by no more than the share ``min_gain``. Ties go to
+    the lower shard. A null text is an empty one, every row is placed even if it is repeated or its
+    id is null, and no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows, links = materialize_all(
@@ -57,7 +59,7 @@ def shard_documents(
     )
     mean = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     rows = _split_oversized(rows, mean)
-    homes = _place_nodes(rows, materialize(_edges(rows, links)), shards, mean, slack, max_sweeps)
+    homes = _place_nodes(rows, materialize(_edges(rows, links)), shards, mean, slack, min_gain)
     placed = salted_lookup(rows, homes, ["node"], spread_by=["doc_id"])
     results = {
         "doc_id": F.col("doc_id"),
@@ -136,7 +138,7 @@ def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _place_nodes(
-    rows: DataFrame, edges: DataFrame, shards: int, mean: float, slack: float, max_sweeps: int
+    rows: DataFrame, edges: DataFrame, shards: int, mean: float, slack: float, min_gain: float
 ) -> DataFrame:
     """Each ``node`` and its ``shard``."""
     standings = edges.groupBy("node").agg(
@@ -157,7 +159,7 @@ def _place_nodes(
     loads = [dealt_bytes.get(shard, 0) for shard in range(shards)]
     # The nodes without links will make up for this much unevenness.
     margin = slack * mean + free_bytes / shards / 2
-    linked, loads = _propagate(dealt.where(is_linked), edges, loads, margin, max_sweeps)
+    linked, loads = _propagate(dealt.where(is_linked), edges, loads, margin, min_gain)
     free = _fill(light.where(~is_linked), free_bytes, loads)
     return dealt.where(~is_linked).unionByName(linked).unionByName(free).select("node", "shard")
 
@@ -175,7 +177,7 @@ def _deal_heavy(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
 def _fill(nodes: DataFrame, amount: int, loads: list[int]) -> DataFrame:
     """Pour nodes of ``amount`` bytes, in hash order, into the shards so as to level their loads."""
     lowest_first = enumerate(accumulate(sorted(loads)), 1)
-    level = min((amount + held) / count for count, held in lowest_first)
+    level = min((amount + held) / shards for shards, held in lowest_first)
     ends = list(accumulate(max(level - load, 0.0) for load in loads))
     middle = F.col("before") + F.col("bytes") / 2
     shard = F.size(F.filter(F.lit(ends[:-1]).cast("array<double>"), lambda end: end <= middle))
@@ -184,19 +186,23 @@ def _fill(nodes: DataFrame, amount: int, loads: list[int]) -> DataFrame:
 
 
 def _propagate(
-    linked: DataFrame, edges: DataFrame, loads: list[int], margin: float, max_sweeps: int
+    linked: DataFrame, edges: DataFrame, loads: list[int], margin: float, min_gain: float
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes, keeping the loads within ``margin`` of their mean, until none can move."""
+    """Move nodes, within ``margin`` of the mean load, while the cut falls. Returns the best."""
     mean, lots = sum(loads) / len(loads), max(_MAX_REQUEST_ROWS // len(loads) ** 2, 1)
-    idle_sweeps = 0
-    for sweep in range(max_sweeps):
-        wishes = materialize(_wishes(linked, edges, lots, sweep))
-        requests = wishes.where(F.col("target").isNotNull()).groupBy(*_REQUEST)
-        requests = requests.agg(F.sum("bytes").alias("bytes"), F.sum("gain").alias("gain"))
-        granted, loads = grant_moves(requests.collect(), loads, mean - margin, mean + margin)
-        idle_sweeps = 0 if granted else idle_sweeps + 1
-        if idle_sweeps == 2:
-            break
+    lowest_cuts = [inf, inf]
+    for sweep in count():
+        wishes = materialize(wishes_of(linked, edges, lots, sweep))
+        sums = (F.sum(name).alias(name) for name in ("bytes", "gain", "cut"))
+        groups = wishes.groupBy(_REQUEST).agg(*sums).collect()
+        cut = sum(group.cut for group in groups)
+        if cut < lowest_cuts[-1]:
+            best = wishes.select(linked.columns), loads
+        lowest_cuts.append(min(cut, lowest_cuts[-1]))
+        if not cut or lowest_cuts[-1] >= (1 - min_gain) * lowest_cuts[-3]:
+            return best
+        requests = [group for group in groups if group.target is not None]
+        granted, loads = grant_moves(requests, loads, mean - margin, mean + margin)
         quotas = local_frame(
             linked.sparkSession,
             [(*request[: len(_REQUEST)], request.target) for request in granted],
@@ -205,11 +211,10 @@ def _propagate(
         linked = wishes.join(F.broadcast(quotas), _REQUEST, "left").select(
             "node", "bytes", F.coalesce("new_shard", "shard").alias("shard"), "standing"
         )
-    return linked, loads
 
 
-def _wishes(nodes: DataFrame, edges: DataFrame, lots: int, sweep: int) -> DataFrame:
-    """Each node with the ``target`` shard that would cut fewer of its links, if there is one.
+def wishes_of(nodes: DataFrame, edges: DataFrame, lots: int, sweep: int) -> DataFrame:
+    """Each node with the weight of its ``cut`` links, and a ``target`` shard that would cut less.
 
     Neighbours that followed each other would swap shards for ever, so they take turns: in even
     sweeps a node may only go where it has a neighbour of higher standing (more links, then a higher
@@ -230,10 +235,12 @@ def _wishes(nodes: DataFrame, edges: DataFrame, lots: int, sweep: int) -> DataFr
         .groupBy(*nodes.columns)
         .agg(
             F.sum(F.when(at_home, F.col("pull")).otherwise(0)).alias("held"),
+            F.sum(F.when(~at_home, F.col("pull")).otherwise(0)).alias("cut"),
             F.max(F.when(inviting, F.struct("pull", -F.col("home"), "home"))).alias("best"),
         )
         .select(
             *nodes.columns,
+            "cut",
             F.when(gain > 0, F.col("best.home")).alias("target"),
             gain.alias("gain"),
             F.least(F.floor(F.log(4.0, gain + 1)), F.lit(3)).cast("int").alias("gain_level"),

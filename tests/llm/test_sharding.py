@@ -8,7 +8,13 @@ from random import Random
 from pyspark.sql import Row
 
 from booktally.frames import local_frame
-from booktally.llm.sharding import grant_moves, shard_documents, shared_line_links, write_shards
+from booktally.llm.sharding import (
+    grant_moves,
+    shard_documents,
+    shared_line_links,
+    wishes_of,
+    write_shards,
+)
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -42,6 +48,29 @@ def test_moves_are_granted_only_as_far_as_the_loads_allow():
         assert 90 <= after[2] <= 130 and 70 <= after[3] <= 110
 
 
+def test_a_sweep_equals_trying_every_shard_for_every_node(spark):
+    random = Random(3)
+    home = {node: random.randrange(4) for node in range(60)}
+    pairs = {tuple(sorted(random.sample(range(60), 2))): random.randint(1, 3) for _ in range(200)}
+    edges = [(*ends, float(pairs[pair])) for pair in pairs for ends in (pair, pair[::-1])]
+    nodes = [(node, 1, shard, float(node)) for node, shard in home.items()]
+    nodes = local_frame(spark, nodes, "node long, bytes long, shard int, standing double")
+    links = local_frame(spark, edges, "node long, neighbour long, weight double")
+
+    def cut_in(node: int, shard: int) -> float:
+        return sum(weight for one, other, weight in edges if one == node and home[other] != shard)
+
+    for sweep in (0, 1):
+        expected = {}
+        for node in {one for one, _, _ in edges}:
+            hosts = {home[other] for one, other, _ in edges if one == node and other > node}
+            allowed = [shard for shard in range(4) if (shard in hosts) == (sweep == 0)]
+            best = min([home[node], *allowed], key=lambda shard: cut_in(node, shard))
+            expected[node] = [cut_in(node, home[node]), None if best == home[node] else best]
+        found = rows(wishes_of(nodes, links, 1, sweep), "node", "cut", "target")
+        assert {node: rest for node, *rest in found} == expected
+
+
 def test_propagation_cuts_few_links_and_keeps_the_bytes_even(spark):
     random = Random(1)
     corpus = [(n, prose(random, random.randint(5, 40))) for n in range(4000)]
