@@ -6,8 +6,10 @@ number of bins that are filled that way. Its size depends on the capacity, not o
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,19 +43,26 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Packing:
     return [(filling, bins) for group in by_room.values() for filling, bins in group if filling]
 
 
-def complete_bins(counts: Mapping[int, int], capacity: int, max_steps: int) -> Packing:
-    """The packing with the fewest bins that ``max_steps`` steps of branch and bound find.
+class Outcome(NamedTuple):
+    """The best packing found, and a number of bins that no packing can undercut."""
+
+    packing: Packing
+    lower_bound: int
+
+
+def complete_bins(counts: Mapping[int, int], capacity: int, max_steps: int | None) -> Outcome:
+    """The packing with the fewest bins that branch and bound finds, within ``max_steps`` if given.
 
     All items are always packed, in no more bins than best fit needs. If the search ends before
-    its steps run out, no packing has fewer.
+    its steps run out, the packing meets the bound: none has fewer bins.
     """
-    return _Search(counts, capacity, max_steps).run()
+    return _Search(counts, capacity, math.inf if max_steps is None else max_steps).run()
 
 
 class _Search:
     """Depth-first search that fills, at each level, bins around the longest item left."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int, max_steps: int) -> None:
+    def __init__(self, counts: Mapping[int, int], capacity: int, max_steps: float) -> None:
         self.capacity = capacity
         self.left = [counts.get(length, 0) for length in range(capacity + 1)]
         self.volume = sum(length * count for length, count in counts.items())
@@ -63,7 +72,8 @@ class _Search:
         self.path: Packing = []
         self.waste = 0
 
-    def run(self) -> Packing:
+    def run(self) -> Outcome:
+        least_bins = -(-(self.volume + self._least_waste()) // self.capacity)
         levels = [self._branches()]
         while levels and self.steps_left > 0:
             branch = next(levels[-1], None)
@@ -78,7 +88,7 @@ class _Search:
             if not any(self.left) or len(self.path) % 64 == 0:
                 self._finish_by_best_fit()
             levels.append(self._branches())
-        return self.incumbent
+        return Outcome(self.incumbent, self.incumbent_bins if self.steps_left > 0 else least_bins)
 
     def _spend(self, lengths_visited: int) -> None:
         """Charge work by its size, so that the steps bound the time at any depth of the search."""

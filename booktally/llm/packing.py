@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from booktally.frames import local_frame
 from booktally.llm.arrays import bounds_of, owners_of
 from booktally.llm.batches import share, small_batches, whole_text
-from booktally.llm.bin_completion import Packing, complete_bins
+from booktally.llm.bin_completion import Packing, bin_count, complete_bins
 from booktally.llm.subwords import ENCODING_BYTES, SubwordEncoder, binary_array
 from booktally.scaling.execution import materialize
 from booktally.scaling.ranking import numbered
@@ -71,26 +71,29 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, *, search_steps: int = 200_000
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, *, search_steps: int | None = 200_000
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; all columns are kept, so leave out the ids
     to plan without moving them. ``search_steps`` bounds the search for a packing better than best
-    fit, never the pieces packed. Equal lengths take their places by ``doc_id`` and ``piece``, and
-    repeated rows each get their own. No pieces give no rows; a length that is null or outside 1
-    to ``sequence_length`` is an error.
+    fit, never the pieces packed. With None the search is exact, and may take exponential time.
+    ``optimality_gap`` tells how many sequences a better packing could save at most, which is 0 if
+    the search finished.
+
+    Equal lengths take their places by ``doc_id`` and ``piece``, and repeated rows each get their
+    own. No pieces give no rows; a length that is null or not 1 to ``sequence_length`` is an error.
     """
     stored = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces don't have a length of 1 to {sequence_length}.")
-    packing = complete_bins(counts, sequence_length, search_steps)
+    packing, lower_bound = complete_bins(counts, sequence_length, search_steps)
     plan = local_frame(pieces.sparkSession, _plan_rows(packing), _PLAN_SCHEMA)
 
     turn = F.col("rank") - F.col("first_rank")
-    kept = pieces.drop("sequence_id", "offset").columns
+    kept = pieces.drop("sequence_id", "offset", "optimality_gap").columns
     return (
         numbered(stored, ["length"], ["doc_id", "piece"], "rank")
         .join(F.broadcast(plan), "length")
@@ -99,6 +102,7 @@ def pack_pieces(
             *(F.col("row")[name].alias(name) for name in kept),
             F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
             (F.col("first_offset") + turn % F.col("each") * F.col("length")).alias("offset"),
+            F.lit(bin_count(packing) - lower_bound).cast("long").alias("optimality_gap"),
         )
     )
 

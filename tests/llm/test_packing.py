@@ -82,10 +82,11 @@ def test_the_search_finds_the_optimum_where_best_fit_does_not():
         low, high = random.choice([(1, 30), (6, 15), (4, 18)])
         lengths = sorted((random.randint(low, high) for _ in range(10)), reverse=True)
         counts = Counter(lengths)
-        packing, greedy = complete_bins(counts, 30, 10**6), best_fit_decreasing(counts, 30)
+        (packing, bound), greedy = complete_bins(counts, 30, None), best_fit_decreasing(counts, 30)
         assert_packs_everything(packing, counts, 30)
         assert_packs_everything(greedy, counts, 30)
-        assert bin_count(packing) == fewest_bins(lengths, 30), lengths
+        assert bin_count(packing) == fewest_bins(lengths, 30) == bound, lengths
+        assert complete_bins(counts, 30, 0).lower_bound <= bound
         improved += bin_count(packing) < bin_count(greedy)
     assert improved >= 10
 
@@ -94,9 +95,9 @@ def test_the_search_finds_the_optimum_where_best_fit_does_not():
 def test_billions_of_items_are_all_packed_however_early_the_search_ends(steps):
     random = Random(3)
     counts = Counter({length: random.randint(0, 10**9) for length in range(20, 129)})
-    packing = complete_bins(counts, 128, steps)
+    packing, bound = complete_bins(counts, 128, steps)
     assert_packs_everything(packing, counts, 128)
-    assert bin_count(packing) <= bin_count(best_fit_decreasing(counts, 128))
+    assert bound <= bin_count(packing) <= bin_count(best_fit_decreasing(counts, 128))
 
 
 def test_sequences_give_back_every_document(spark, encode):
