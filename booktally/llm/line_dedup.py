@@ -11,8 +11,8 @@ Fingerprinting" (2003), with lines for symbols, and uses built-in functions only
    and a line that millions of documents hold makes no pairs.
 4. Matches that overlap or touch chain into whole runs, which are deleted.
 
-Boilerplate is often shorter than a window. It is told from chance repeats by the number of
-documents that hold a line, counted over the whole corpus.
+Boilerplate is often shorter than that. To find it in the same pass, each line with a letter or a
+digit is a window too, whose match counts only if enough documents hold it.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete each run of ``min_lines`` lines, or of ``min_words`` words, that occurred before.
 
-    With ``min_documents``, the later copies of any line that so many documents hold go as well.
+    With ``min_documents``, the later copies of a line that so many documents hold go as well,
+    unless it has no letter or digit, like a closing brace.
 
     Earlier means a lower ``doc_id`` (null is last), or higher up in the same text. Lines are equal
     if they are so without surrounding blanks. Blank lines neither count nor break a run; they go
@@ -57,9 +58,7 @@ def remove_repeated_runs(
     their hash. No rows give no rows.
     """
     holder = spare_name(documents, count_as)
-    matches = find_repeats(documents, min_lines, min_words)
-    if min_documents is not None:
-        matches = matches.unionByName(find_boilerplate(documents, min_documents))
+    matches = find_repeats(documents, min_lines, min_words, min_documents)
     lines_of_match = F.sequence("first_line", "last_line")
     deletions = (
         matches.groupBy("document")
@@ -80,75 +79,50 @@ def remove_repeated_runs(
 
 
 def find_repeats(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int | None = None,
 ) -> DataFrame:
     """Short matches that together cover all later copies of runs.
 
     Returns the ``document`` (its ``id`` and ``text_hash``), the match's ``first_line`` and
     ``last_line`` (from 0), and as ``source`` the document and line where it first occurred.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be at least 1.")
-    position = ["document", "first_line"]
+    if any(limit is not None and limit < 1 for limit in (min_lines, min_words, min_documents)):
+        raise ValueError("min_lines, min_words and min_documents must be at least 1.")
+    selected = select_fingerprints(documents, min_lines, min_words, min_documents is not None)
+    # A row per document and content, so that holders are counted once however often they repeat.
     extended = materialize(
         with_group_values(
-            materialize(select_fingerprints(documents, min_lines, min_words)),
+            materialize(selected),
             ["fingerprint"],
             {"positions": (F.sum, F.lit(1))},
             spread_by=["document", "line"],
             having=F.col("positions") > 1,
-        ).select("document", F.inline("extensions"))
-    )
-    return (
-        with_group_values(
-            extended, ["content"], {"source": (F.min, F.struct(*position))}, spread_by=position
-        )
-        .where(F.struct(*position) > F.col("source"))
-        .select("document", "first_line", "last_line", "source")
-    )
-
-
-def find_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The later copies of each line that ``min_documents`` hold, as ``find_repeats`` lists them."""
-    if min_documents < 1:
-        raise ValueError("min_documents must be at least 1.")
-
-    def describe(line: Column, place: Column) -> Column:
-        is_copy = line["hash"].eqNullSafe(F.get("lines", place - 1)["hash"])
-        return F.struct(
-            line["hash"].alias("content"),
-            line["number"].alias("first_line"),
-            (~is_copy).cast("int").alias("new_holder"),
         )
-
-    by_hash = F.transform(
-        _hashed_lines(1),
-        lambda line: F.struct(line["hash"].alias("hash"), line["number"].alias("number")),
+        .select("document", F.inline("extensions"))
+        .groupBy("document", "content", "is_long")
+        .agg(F.collect_set(F.struct("first_line", "last_line")).alias("matches"))
     )
-    hashed = documents.select(_document().alias("document"), F.sort_array(by_hash).alias("lines"))
-    position = ["document", "first_line"]
-    common = with_group_values(
-        materialize(hashed.select("document", F.inline(F.transform("lines", describe)))),
-        ["content"],
-        {"rows": (F.sum, "new_holder")},
-        spread_by=position,
-        having=F.col("rows") >= min_documents,
-    )
-    # Repeated rows are one document. Merging them only now spares a shuffle of all lines.
+    earliest = F.struct("document", F.array_min("matches.first_line").alias("first_line"))
+    enough_holders = F.col("holders") >= F.lit(min_documents).cast("long")
     return (
         with_group_values(
-            materialize(common.drop("rows").distinct()),
+            extended,
             ["content"],
-            {"holders": (F.sum, "new_holder"), "source": (F.min, F.struct(*position))},
-            spread_by=position,
-            having=F.col("holders") >= min_documents,
+            {"source": (F.min, earliest), "holders": (F.sum, F.lit(1))},
+            spread_by=["document"],
         )
-        .where(F.struct(*position) > F.col("source"))
-        .select(*position, F.col("first_line").alias("last_line"), "source")
+        .where(F.col("is_long") | enough_holders)
+        .select("document", F.inline("matches"), "source")
+        .where(F.struct("document", "first_line") > F.col("source"))
     )
 
 
-def select_fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def select_fingerprints(
+    documents: DataFrame, min_lines: int, min_words: int, single_lines: bool = False
+) -> DataFrame:
     """The lines that are the minimum of a window, each with the runs that it extends to."""
     # A match of two lines is what shows that the blank lines between them lie inside a run.
     reach = max(min_lines - 1, 1)
@@ -161,17 +135,22 @@ def select_fingerprints(documents: DataFrame, min_lines: int, min_words: int) ->
     def surroundings(_: Column, place: Column) -> Column:
         return F.array(*(F.get("lines", place + step) for step in range(-reach, reach + 1)))
 
+    alone = _Run(0, 0, reach, min_lines, min_words)
+    own = alone.line(0)
+    extensions = [F.when(F.col("is_minimum") & run.is_long(), run.description()) for run in runs]
+    is_short_window = F.lit(single_lines) & own["has_letter"] & ~alone.is_long()
+    extensions.append(F.when(is_short_window, alone.description()))
+    is_minimum = reduce(or_, (run.is_window() & run.has_minimum_here() for run in runs))
     return (
         documents.select(_document().alias("document"), _hashed_lines(min_words).alias("lines"))
         .select("document", F.explode(F.transform("lines", surroundings)).alias("around"))
-        .where(reduce(or_, (run.is_window() & run.has_minimum_here() for run in runs)))
+        .withColumn("is_minimum", is_minimum)
+        .where(is_short_window | F.col("is_minimum"))
         .select(
             "document",
-            runs[0].line(0)["number"].alias("line"),
-            runs[0].line(0)["hash"].alias("fingerprint"),
-            F.array_compact(
-                F.array(*(F.when(run.is_long(), run.description()) for run in runs))
-            ).alias("extensions"),
+            own["number"].alias("line"),
+            own["hash"].alias("fingerprint"),
+            F.array_compact(F.array(*extensions)).alias("extensions"),
         )
     )
 
@@ -212,6 +191,7 @@ class _Run:
         hashes = [self.line(step)["hash"] for step in range(self.first, self.last + 1)]
         return F.struct(
             F.xxhash64(*hashes).alias("content"),
+            self.is_long().alias("is_long"),
             self.line(self.first)["number"].alias("first_line"),
             self.line(self.last)["number"].alias("last_line"),
         )
@@ -233,7 +213,10 @@ def _hashed_lines(min_words: int) -> Column:
     def describe(line: Column, number: Column) -> Column:
         words = F.size(F.split(line, r"\s+", min_words))
         facts = F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
+            number.alias("number"),
+            F.xxhash64(line).alias("hash"),
+            words.alias("words"),
+            line.rlike(r"[\p{L}\p{N}]").alias("has_letter"),
         )
         return F.when(line != "", facts)
 

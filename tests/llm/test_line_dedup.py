@@ -15,7 +15,12 @@ from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
-def by_brute_force(corpus: list[tuple], min_lines: int, min_words: int) -> dict[int, str]:
+def by_brute_force(
+    corpus: list[tuple], min_lines: int, min_words: int, min_documents: float = float("inf")
+) -> dict[int, str]:
+    holders = Counter(line for _, text in corpus for line in set(map(str.strip, text.split("\n"))))
+    wordy = (line for line in holders if any(map(str.isalnum, line)))
+    common = {(line,) for line in wordy if holders[line] >= min_documents}
     seen, cleaned = set(), {}
     for doc_id, text in sorted(corpus):
         lines, deleted = text.split("\n"), set()
@@ -23,7 +28,8 @@ def by_brute_force(corpus: list[tuple], min_lines: int, min_words: int) -> dict[
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 numbers, run = zip(*filled[start:end])
-                if len(run) >= min_lines or len(" ".join(run).split()) >= min_words:
+                is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if is_long or run in common:
                     if run in seen:
                         deleted.update(range(numbers[0], numbers[-1] + 1))
                     seen.add(run)
@@ -42,6 +48,19 @@ def test_exactly_the_later_runs_are_deleted(spark, min_lines, min_words):
     assert dict(rows(cleaned, "doc_id", "text")) == expected != dict(corpus)
 
 
+def test_the_query_equals_the_search_and_spares_closing_braces(spark, tmp_path):
+    random = Random(9)
+    lines = ["", "}", *(prose(random, random.choice([1, 3, 26, 49, 50])) for _ in range(400))]
+    weights = [1 / rank for rank in range(1, len(lines) + 1)]
+    texts = ["\n".join(random.choices(lines, weights, k=random.randint(1, 12))) for _ in range(150)]
+    functions = [f"int f{n}() {{\nreturn {n};\n}}" for n in range(3)]
+    corpus = list(enumerate(texts + functions))
+    documents(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = dict(rows(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text"))
+    assert cleaned == by_brute_force(corpus, 3, 50, 3) != by_brute_force(corpus, 3, 50)
+    assert set(functions) < set(cleaned.values())
+
+
 def test_a_run_is_found_although_each_of_its_lines_came_earlier_elsewhere(spark):
     corpus = [(1, "c\nx\nb\ny\na"), (2, "one\na\nb\nc"), (3, "two\nthree\na\n\nb\nc\nfour")]
     [match] = set(find_repeats(documents(spark, corpus)).collect())
