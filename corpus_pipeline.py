@@ -20,12 +20,15 @@ from booktally.scaling.execution import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, going by the ``labels`` table."""
+    """Drop the documents that are more likely toxic than not, going by the ``labels`` table.
+
+    Each row is judged by its whole text alone. A null or empty text stays.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and boilerplate, and the documents of which that leaves nothing.
+    """Delete repeated runs of lines and boilerplate, and the documents that this leaves empty.
 
     ``n_chars`` follows a text that changes. A text that was null or empty before stays.
     """
@@ -39,17 +42,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are one group, and one of a repeated row's copies stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Each row is judged by its whole text alone. A null or empty text stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens."""
+    """Place every piece of every document in a sequence of 1,024 tokens.
+
+    A null or empty text is one token, a long one is cut, and a repeated row is placed each time.
+    """
     return packing_plan(docs)
 
 
