@@ -55,14 +55,28 @@ def drop_near_duplicates(
     """
     holder = spare_name(documents)
     identity = [F.col("doc_id").isNull().alias("unnamed"), "doc_id"]
-    keepers = (
-        _members(documents, shingle_words, max_distance, PAGE_SIZE)
-        .groupBy("group")
-        .agg(F.min(F.struct(*identity, "text_hash")).alias(holder))
+    members = _members(documents, shingle_words, max_distance, PAGE_SIZE)
+    copies = members.groupBy("group", F.struct(*identity, "text_hash").alias(holder)).count()
+    contested = materialize(
+        with_group_values(
+            copies,
+            ["group"],
+            {"keeper": (F.min, holder), "rows": (F.sum, "count")},
+            spread_by=[holder],
+            having=F.col("rows") > 1,
+        )
+        .withColumn("stays", F.col(holder) == F.col("keeper"))
+        .where(~F.col("stays") | (F.col("count") > 1))
+        .select(holder, "stays")
     )
+    # While the contested rows are few enough for Spark to broadcast them, no text is shuffled.
     keyed = documents.withColumn(holder, F.struct(*identity, F.xxhash64("text").alias("text_hash")))
-    kept = keyed.join(keepers.select(holder), holder, "left_semi")
-    return first_rows(kept, [holder], [holder], 1, f"{holder}_").drop(holder, f"{holder}_")
+    kept = keyed.join(contested, holder, "left_anti")
+    if not contested.where("stays").isEmpty():
+        repeated = keyed.join(contested.where("stays"), holder, "left_semi")
+        place = spare_name(repeated)
+        kept = kept.union(first_rows(repeated, [holder], [holder], 1, place).drop(place))
+    return kept.drop(holder)
 
 
 def with_fingerprint(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
