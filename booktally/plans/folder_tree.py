@@ -35,7 +35,8 @@ def combine_folder_tree(
     """Combine each simulation's files into one CSV table with all the columns that they have.
 
     ``inputs`` gives the root folder, as the location of ``position_files``, and the mapping. Only
-    the folders that ``simulations`` names are listed, and a misnamed file isn't opened.
+    the folders that ``simulations`` names count. In a tree that the executors have mounted, no
+    other folder is listed and no misnamed file is opened.
 
     The tables go to ``<output>/simulations/<simulation>``. ``<output>/load_report.csv`` has the
     figures read back from them, and ``<output>/rejected_files.csv`` each file of those folders that
