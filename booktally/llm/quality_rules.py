@@ -36,7 +36,9 @@ REPEAT_WINDOW = 5
 _SYMBOL = "[#*$%&|<>]"
 _SYMBOL_OR_SHOUT = rf"{_SYMBOL}|[!?]{{2,}}"
 _MENU_SEPARATOR = r"\s[|>»›·•/]\s"
-_SENTENCE_END = r"""[.!?…。！？।؟]["'\p{Pe}\p{Pf}\p{Pi}\s]*+\z"""
+_SENTENCE_END = r"""(?s)\A.*[.!?…。！？।؟]["'\p{Pe}\p{Pf}\p{Pi}\s]*+\z"""
+# Steps from word to word, each followed by one space, and captures the window that starts there.
+_NEXT_WINDOW = rf"\G(?=({'[^ ]+ ' * REPEAT_WINDOW}))[^ ]+ "
 
 
 @dataclass(frozen=True)
@@ -163,9 +165,6 @@ def _measures(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that recurs. Sorting brings equal windows together."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)))
-
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
             return own["text"].isin(*(F.get(ordered, place + step)["text"] for step in (-1, 1)))
@@ -186,8 +185,8 @@ def _repeated_words(words: Column) -> Column:
         starts = _once(F.sort_array(placed), starts_of_repeats)
         return F.when(any_recurs, _once(starts, covered)).otherwise(0).cast("long")
 
-    last_words = F.slice(words, REPEAT_WINDOW, F.array_size(words))
-    return _once(F.transform(last_words, window), count)
+    spaced = F.concat(F.concat_ws(" ", words), F.lit(" "))
+    return _once(F.regexp_extract_all(spaced, F.lit(_NEXT_WINDOW)), count)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -103,7 +103,8 @@ def test_the_measures_equal_plain_counting_on_odd_rows(spark):
     random = Random(2)
     pieces = ["a ", "a ", "b ", "A\t", "\n", "\r\n", "\x0b", "#<", "é😀\xa0", "a b a b a\n"]
     texts = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(300)]
-    given = [*enumerate([*texts, "la " * 200_000, "x\n" * 50_000]), *odd_rows(long_words=200_000)]
+    texts += ["la " * 200_000, "x\n" * 50_000, f"a b {'c' * 500_000} d"]
+    given = [*enumerate(texts), *odd_rows(long_words=200_000)]
     table = with_clashing_columns(documents(spark, given)).withColumn("n_words", F.lit("mine"))
     found = assess_quality(table).where("kept OR NOT kept")
     expected = [(doc_id, *plain_measures(text)) for doc_id, text in given]
