@@ -10,7 +10,6 @@ from math import prod
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Shapes = Mapping[str, tuple[int, ...]]
 
