@@ -44,7 +44,9 @@ def run_analysis(
     """
     spark = inputs.spark
     location = comparison_output or f"{output}/comparison"
-    load = combine_position_files(inputs, simulations, output, layout, [location])
+    load = combine_position_files(
+        inputs, simulations, output, layout, [location], wide_tables=False
+    )
     store = analyze_combined(spark, output, simulations, layout=layout)
 
     def compare_and_count() -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from booktally import schemas
-from booktally.functions import csv_text
 from booktally.functions.filenames import file_prefix
 from booktally.operators.attribution import DAY
 from booktally.scaling.execution import materialize
@@ -31,11 +30,8 @@ class Intake:
         relevant = lookup_join(deliveries, wanted, ["file_id"], "left", spread_by=FILE_KEY).where(
             F.col("is_owned") | file_prefix(F.col("filename")).isNull()
         )
-        data_lines = F.array_size(csv_text.lines(F.col("csv_text"))) - 1
-        self.files = materialize(
-            position_files.current_files(relevant).withColumn("line_count", data_lines)
-        )
-        verdicts = self.files.select(*FILE_KEY, "reason", "line_count")
+        self.files = materialize(position_files.with_shape(position_files.current_files(relevant)))
+        verdicts = self.files.select(*FILE_KEY, "reason", "line_count", "extra_columns")
         self.owners = lookup_join(owned, verdicts, FILE_KEY, spread_by=["simulation"])
         self._claims = owned.select("simulation", *FILE_KEY)
 

@@ -35,9 +35,9 @@ def file_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every simulation's files into combined CSV, and return the rows as stored."""
+    """Load every simulation's files into a CSV table of its own, and return the stored rows."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "combine")
-    stored = combine.combine_position_files(inputs, inputs.simulations, output).combined
+    stored = combine.combine_position_files(inputs, inputs.simulations, output, "packed").combined
     extras = F.transform(
         F.map_entries("extras"), lambda extra: F.concat_ws("=", extra["key"], extra["value"])
     )

@@ -107,15 +107,15 @@ class ResultStore:
             partial(self.table(name).replace, rows, simulations, name.endswith("_daily_pnl"))
             for name, rows in result_tables(days).items()
         ]
+        # A new store has no other marks to keep, and a snapshot is read without a join.
+        record = self.progress.upsert if self.progress.exists() else self.progress.replace
         self.mark(simulations, finished=False)
         concurrently(self.spark, *writes)
-        self.mark(simulations, finished=True)
+        record(_marks(simulations, finished=True))
 
     def mark(self, simulations: DataFrame, finished: bool) -> None:
-        """Record that the simulations' results are whole, or are about to change."""
-        marks = simulations.withColumn("finished", F.lit(finished))
-        others = self.progress.read().join(marks, "simulation", "left_anti")
-        self.progress.replace(others.unionByName(marks, allowMissingColumns=True))
+        """Record that these results are whole, or are about to change. No other mark is written."""
+        self.progress.upsert(_marks(simulations, finished))
 
     def finished(self) -> DataFrame:
         """The simulations whose stored results are whole, with their ``files_applied``."""
@@ -181,3 +181,10 @@ class ResultStore:
 
         levels = concurrently(self.spark, *(partial(at_level, level) for level in LEVELS))
         return reduce(DataFrame.unionByName, levels)
+
+
+def _marks(simulations: DataFrame, finished: bool) -> DataFrame:
+    applied = F.col("files_applied") if "files_applied" in simulations.columns else F.lit(None)
+    return simulations.withColumns(
+        {"finished": F.lit(finished), "files_applied": applied.cast("long")}
+    )

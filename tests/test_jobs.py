@@ -15,9 +15,11 @@ from booktally.operators.quality import IDENTITY
 from booktally.plans import analyze, combine, compare, history, insights, mapping_updates
 from booktally.plans.refresh import refresh_results
 from booktally.plans.report import report_simulations
+from booktally.scope import as_table
 from booktally.sources.inputs import Inputs, comparison_lists, simulation_list
 from booktally.storage.comparisons import ComparisonStore
 from booktally.storage.results import ResultStore
+from booktally.storage.wide import HEADERS
 from tests.comparing import assert_same_rows, csv_rows, data_files, rows, visible_files
 from tests.datasets import (
     EXAMPLE,
@@ -121,6 +123,42 @@ def test_combining_reports_the_load_and_releases_repaired_files(spark, delivered
     assert ResultStore(spark, str(output)).combined().count() == 4
 
 
+def test_combining_gives_every_extra_column_its_own_name(spark, tmp_path):
+    def combine_files(batch: str, *files: tuple) -> dict[str, list[list[str]]]:
+        folder = write_tables(tmp_path / batch, **EXAMPLE, position_files=deliveries(*files))
+        inputs = Inputs(spark, folder)
+        combine.combine_position_files(inputs, inputs.simulations, str(tmp_path / "out"), "packed")
+        return {
+            part.parts[-3]: [[line[0], *line[len(HEADERS) :]] for line in csv_rows(part)]
+            for part in tmp_path.glob("out/simulations/*/*/part-*.csv")
+        }
+
+    assert combine_files(
+        "first",
+        ("pos", file_name("base", "2024-01-03"), f"note,{HEADER},sector\nx,BBB.N,1,1,1,1,mine\n"),
+        ("pos", file_name("base", "2024-01-02"), f'{HEADER},Note,idle\nAAA.N,1,1,1,1,"a,b",\n'),
+        ("pos", file_name("alt", "2024-01-02"), f"{HEADER}\nAAA.N,1,1,1,1\n"),
+    ) == {
+        "alt": [["RSymbol"], ["AAA.N"]],
+        "base": [
+            ["RSymbol", "Note", "idle", "note", "sector"],
+            ["AAA.N", "a,b", "", "", ""],
+            ["BBB.N", "", "", "x", "mine"],
+        ],
+    }
+    assert combine_files(
+        "second", ("pos", file_name("alt", "2024-01-02"), f"{HEADER},desk\nAAA.N,1,1,1,1,7\n")
+    ) == {"alt": [["RSymbol", "desk"], ["AAA.N", "7"]]}
+
+
+def test_marking_a_simulation_writes_no_other_mark(spark, analysed, tmp_path):
+    store = ResultStore(spark, copy(analysed, tmp_path))
+    store.mark(as_table(spark, ["alt"]), finished=False)
+    added = [str(tmp_path / path) for path in data_files(tmp_path).keys() - data_files(analysed)]
+    assert set(rows(spark.read.parquet(*added), "simulation")) == {("alt",)}
+    assert rows(store.finished(), "simulation") == [("base",)]
+
+
 def test_a_stopped_analysis_resumes_without_redoing_or_doubling(
     spark, example_inputs, analysed, tmp_path, monkeypatch
 ):
