@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from booktally.functions.numbers import total
 from booktally.plans.intake import quarantine_files
 from booktally.scaling.execution import cached, concurrently
+from booktally.scaling.joins import lookup_join
 from booktally.sources import position_files
 from booktally.sources.folders import log_new_versions
 from booktally.sources.inputs import Inputs
 from booktally.sources.position_files import FILE_KEY, version_order
+from booktally.storage.dated import DatedTable
 from booktally.storage.keyed import KeyedTable
 from booktally.streaming.job import StreamJob, delivery_stream
 
@@ -22,6 +24,7 @@ class FileIngest(StreamJob):
     """Keeps the typed rows of each file's newest version, whatever order the versions come in.
 
     A rejected version goes to ``<folder>/rejected_files`` and withdraws the rows of an older one.
+    A file's name fixes its date, so a batch rewrites only the partitions of its own files' dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,14 +36,18 @@ class FileIngest(StreamJob):
             "trade_date date, reason string",
             key=FILE_KEY,
         )
-        self.rows = KeyedTable(
+        self._lines = DatedTable(
             spark,
             f"{folder}/file_rows",
             "folder string, filename string, trade_date date, line_no int, rsymbol string, "
             "quantity double, mark double, cmark double, pl double, extras map<string,string>",
-            key=FILE_KEY,
+            self.partitions,
         )
 
+    def rows(self) -> DataFrame:
+        """The data lines of all files whose current version is sound."""
+        return self._lines.read().dropna(subset="line_no")
+
     def catch_up_with_folders(self, inputs: Inputs) -> DataFrame:
         """Load the raw files that are new or have changed, even in place, since the last call.
 
@@ -57,17 +64,16 @@ class FileIngest(StreamJob):
         is_newer = F.coalesce(version_order() > F.col("stored_version"), F.lit(True))
         newer = position_files.current_files(batch).join(stored, FILE_KEY, "left").where(is_newer)
         with cached(newer) as files:
-            lines = position_files.position_lines(position_files.sound(files))
             concurrently(
                 self.spark,
                 partial(self.versions.upsert, files, batch_id),
-                partial(self.rows.upsert, lines, batch_id, keys=files),
+                partial(self._replace_lines, files, batch_id),
                 partial(quarantine_files, files, f"{self.folder}/rejected_files", batch_id),
             )
 
     def result(self) -> DataFrame:
         """A row per file: its current version, whether that loaded, and its rows and P&L if so."""
-        contents = self.rows.read().groupBy(FILE_KEY)
+        contents = self.rows().groupBy(FILE_KEY)
         figures = contents.agg(F.count("*").alias("position_rows"), total("pl").alias("total_pnl"))
         loaded = F.col("reason").isNull()
         return (
@@ -84,3 +90,15 @@ class FileIngest(StreamJob):
                 ),
             )
         )
+
+    def _replace_lines(self, files: DataFrame, batch_id: int) -> None:
+        dated = files.select(*FILE_KEY, "trade_date").dropna()
+
+        def in_place_of_older(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = lookup_join(stored, dated, FILE_KEY, "left_anti", spread_by=["line_no"])
+            return kept.unionByName(new)
+
+        # Every file also has a row that is no line, so withdrawing lines empties no partition.
+        lines = position_files.position_lines(position_files.sound(files))
+        changes = lines.unionByName(dated, allowMissingColumns=True)
+        self._lines.merge(dated, batch_id, changes, in_place_of_older)

@@ -107,7 +107,7 @@ def test_the_newest_version_of_a_file_counts_whenever_it_arrives(spark, tmp_path
         pq.write_table(arrow_table("position_files", [delivery]), path)
         job.catch_up(delivery_stream(spark, str(path.parent)))
         quarantine = KeyedTable.open(spark, f"{job.folder}/rejected_files")
-        return rows(job.rows.read(), "pl"), rows(quarantine.read(), "reason")
+        return rows(job.rows(), "pl"), rows(quarantine.read(), "reason")
 
     assert deliver(good) == ([(2,)], [])
     assert deliver(unreadable) == ([], [("unreadable",)])
@@ -153,3 +153,22 @@ def test_a_batch_touches_only_its_own_months_and_old_versions_make_way(
     assert len(data_files(tmp_path)) == 3
     sectors = job.result().where("group_level = 'sector'").orderBy("trade_date")
     assert rows(sectors, "total_pnl") == [(1,), (11,), (12,), (11,)]
+
+
+def test_loading_files_never_opens_the_months_of_other_files(spark, tmp_path):
+    job, stored = FileIngest(spark, str(tmp_path)), tmp_path / "file_rows"
+    versions = deliveries(
+        ("pos", file_name("a", "2023-06-01"), f"{HEADER}\nX,1,1,1,1"),
+        ("pos", file_name("a", "2024-01-02"), f"{HEADER}\nX,1,1,1,2\nY,1,1,1,3"),
+        ("pos", file_name("b", "2024-01-02"), f"{HEADER}\nX,1,1,1,4"),
+        ("pos", file_name("a", "2024-01-02"), f"{HEADER}\nX,1,1,1,5"),
+        ("pos", "notes.txt", "misnamed"),
+    )
+    job.apply(local_frame(spark, versions[:1], schemas.POSITION_FILES), 0)
+    [(old_month, content)] = data_files(stored).items()
+    # Made-up damage: a batch that opened the old month would fail.
+    (stored / old_month).write_text("not Parquet")
+    job.apply(local_frame(spark, versions[1:3], schemas.POSITION_FILES), 1)
+    job.apply(local_frame(spark, versions[3:], schemas.POSITION_FILES), 2)
+    (stored / old_month).write_bytes(content)
+    assert sorted(rows(job.rows(), "pl")) == [(1,), (4,), (5,)]
