@@ -2,70 +2,128 @@
 
 Each term's postings are cut where the entries' numbers pass a multiple of the block size, and every
 piece keeps its largest weight (Ding and Suel, 2011). Summed over a query's terms, those bound the
-score of any entry in the block. Blocks are scored from the highest bound down, and the search ends
-when no bound reaches the k-th best score (Mallia, Suel and Tonellotto, 2024).
+score of any entry in the block. The block with the highest bound is scored first, and then only
+those whose bound reaches its k-th best score (Mallia, Suel and Tonellotto, 2024).
+
+Queries are as long as documents, and nearly all their work lies in the lists of the commonest
+terms. Such a list is stored without entry numbers, so that one matrix product scores a block for
+many queries.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from booktally.llm.arrays import bounds_of, ranges
+from booktally.llm.arrays import bounds_of, owners_of, ranges
 
 # Scores are compared at this precision, so that the order of a sum breaks no tie.
 _DECIMALS = 12
+_TOLERANCE = 2 * 10.0**-_DECIMALS
+# A term is common if over this share of the entries hold it.
+_COMMON_SHARE = 1 / 16
+_SCORES_AT_ONCE = 2**19
+
+
+class SparseVectors(NamedTuple):
+    """Vector ``i`` has the distinct terms, and positive weights, at ``bounds[i]:bounds[i + 1]``."""
+
+    bounds: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of vectors."""
+        return len(self.bounds) - 1
+
+    def owners(self) -> np.ndarray:
+        """The vector that each term and weight belongs to."""
+        return owners_of(np.diff(self.bounds))
+
+    def part(self, first: int, count: int) -> SparseVectors:
+        """Up to ``count`` consecutive vectors."""
+        bounds = self.bounds[first : first + count + 1]
+        own = slice(bounds[0], bounds[-1])
+        return SparseVectors(bounds - bounds[0], self.terms[own], self.weights[own])
 
 
 class BlockMaxIndex:
-    """Indexes postings given as three arrays: entry number, term number and positive weight."""
-
-    def __init__(
-        self,
-        entries: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        term_count: int,
-        block_size: int = 32,
-    ) -> None:
-        order = np.lexsort((entries, terms))
-        self._entries, self._weights, terms = entries[order], weights[order], terms[order]
-        blocks = self._entries // block_size
+    """Indexes vectors whose terms are numbered below ``term_count``. Put similar ones together."""
+
+    def __init__(self, vectors: SparseVectors, term_count: int, block_size: int = 256) -> None:
+        entries, terms, weights = vectors.owners(), vectors.terms, vectors.weights
+        self._shape = max(-(-vectors.size // block_size), 1), block_size
+        is_common = np.bincount(terms, minlength=term_count) > _COMMON_SHARE * np.prod(self._shape)
+        self._common_rows = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
+        common = is_common[terms]
+        blocks, places = np.divmod(entries[common], block_size)
+        self._common = np.zeros((self._shape[0], is_common.sum(), block_size))
+        self._common[blocks, self._common_rows[terms[common]], places] = weights[common]
+        self._common_maxima = self._common.max(axis=2).T
+
+        order = np.flatnonzero(~common)[np.argsort(terms[~common], kind="stable")]
+        self._entries, self._weights = entries[order].astype(np.int32), weights[order]
+        terms, blocks = terms[order], self._entries // block_size
         firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         self._piece_bounds = np.append(firsts, len(terms))
         self._piece_blocks = blocks[firsts]
         self._piece_maxima = np.maximum.reduceat(self._weights, firsts)
         self._term_pieces = bounds_of(np.bincount(terms[firsts], minlength=term_count))
 
-    def search(
-        self, terms: np.ndarray, weights: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` entries with the largest positive inner product, and those products.
+    def search(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row per query: the ``count`` entries with the largest inner product, and the products.
 
-        They come best first; ties go to the lower entry.
+        They come best first; ties go to the lower entry. Where fewer entries share a term with the
+        query, the rows are filled up with entry -1 and product 0.
         """
-        starts, ends = self._term_pieces[terms], self._term_pieces[terms + 1]
-        pieces, factors = ranges(starts, ends), np.repeat(weights, ends - starts)
-        blocks = self._piece_blocks[pieces]
-        bounds = np.bincount(blocks, factors * self._piece_maxima[pieces]).round(_DECIMALS)
-        by_bound = np.argsort(-bounds, kind="stable")
-        turns = np.argsort(by_bound)[blocks]
-
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        done, open_blocks = 0, np.count_nonzero(bounds)
-        while done < open_blocks:
-            until = min(4 * done + count, open_blocks)
-            now = (turns >= done) & (turns < until)
-            entries, products = self._score(pieces[now], factors[now])
-            best, scores = np.append(best, entries), np.append(scores, products)
-            kept = np.lexsort((best, -scores))[:count]
-            best, scores, done = best[kept], scores[kept], until
-            if len(best) == count:
-                open_blocks = np.count_nonzero(bounds >= scores[-1])
-        return best, scores
-
-    def _score(self, pieces: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends = self._piece_bounds[pieces], self._piece_bounds[pieces + 1]
-        postings = ranges(starts, ends)
-        entries, places = np.unique(self._entries[postings], return_inverse=True)
-        products = self._weights[postings] * np.repeat(factors, ends - starts)
-        return entries, np.bincount(places, products).round(_DECIMALS)
+        entries, products = np.full((queries.size, count), -1), np.zeros((queries.size, count))
+        step = max(_SCORES_AT_ONCE // max(np.prod(self._shape), len(self._common_maxima)), 1)
+        for first in range(0, queries.size, step):
+            scores = self._contending_scores(queries.part(first, step), count)
+            askers, found = np.nonzero(scores > _floors(scores, count))
+            rounded = scores[askers, found].round(_DECIMALS)
+            order = np.lexsort((-rounded, askers))
+            ranks = np.arange(len(order)) - np.searchsorted(askers, askers)
+            kept = ranks < count
+            cells = first + askers[kept], ranks[kept]
+            entries[cells], products[cells] = found[order[kept]], rounded[order[kept]]
+        return entries, products
+
+    def _contending_scores(self, queries: SparseVectors, count: int) -> np.ndarray:
+        """Each query's product with each entry, but 0 in the blocks that their bounds rule out."""
+        owners, rows = queries.owners(), self._common_rows[queries.terms]
+        common = np.zeros((queries.size, len(self._common_maxima)))
+        common[owners[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
+        starts, ends = self._term_pieces[queries.terms], self._term_pieces[queries.terms + 1]
+        pieces = ranges(starts, ends)
+        askers, factors = (np.repeat(values, ends - starts) for values in (owners, queries.weights))
+        visits = askers * self._shape[0] + self._piece_blocks[pieces]
+        bounds = common @ self._common_maxima
+        np.add.at(bounds.reshape(-1), visits, factors * self._piece_maxima[pieces])
+        scores = np.zeros((queries.size, *self._shape))
+
+        def score(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                asking = np.flatnonzero(wanted[:, block])
+                scores[asking, block] = common[asking] @ self._common[block]
+            now = np.flatnonzero(wanted.reshape(-1)[visits])
+            firsts, lasts = self._piece_bounds[pieces[now]], self._piece_bounds[pieces[now] + 1]
+            postings = ranges(firsts, lasts)
+            cells = np.repeat(askers[now] * scores[0].size, lasts - firsts)
+            products = self._weights[postings] * np.repeat(factors[now], lasts - firsts)
+            np.add.at(scores.reshape(-1), cells + self._entries[postings], products)
+
+        best_blocks = bounds.argmax(axis=1)
+        is_best = best_blocks[:, None] == np.arange(self._shape[0])
+        score(is_best)
+        score(~is_best & (bounds > _floors(scores[is_best], count)))
+        return scores.reshape(queries.size, -1)
+
+
+def _floors(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row, what a score must exceed to be positive and among the ``count`` best."""
+    if scores.shape[1] < count:
+        return np.zeros((len(scores), 1))
+    return (np.partition(scores, -count)[:, -count, None] - _TOLERANCE).clip(min=0)

@@ -1,16 +1,17 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A toxic text is mostly ordinary words, so over the full vocabulary its neighbours would be texts on
-the same topic. The vocabulary is therefore selected by the labels: the words and word stems that
-mostly occur in toxic examples. All words together form one more term of low weight, so the angle
-of a text tells how dense its telling terms are, and a text without any lies among the clean ones.
+Every word of a text is a term of its vector. But a toxic text is mostly ordinary words, so with
+plain weights its neighbours would be texts on the same topic. The labels therefore scale the
+weights: the *telling* words and word stems, which mostly occur in toxic examples, count in full and
+all other words for a fraction. A text with telling terms then lies near the examples that share
+them, and a text without any near the clean examples that are worded most like it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,112 +19,146 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booktally.frames import local_frame
 from booktally.llm.arrays import HashLookup, bounds_of, owners_of, scramble
 from booktally.llm.batches import SLICE_BYTES, share, small_batches, whole_text, with_text_results
-from booktally.llm.block_max import BlockMaxIndex
+from booktally.llm.block_max import BlockMaxIndex, SparseVectors
 from booktally.llm.skew import bounded_sample
 from booktally.llm.words import Words
-from booktally.scaling.execution import materialize, spread
+from booktally.scaling.execution import materialize
 
-_EVIDENCE = "array<struct<example_id: long, similarity: double, toxic_share: double>>"
+_EVIDENCE = "array<struct<example_id: long, similarity: double, toxic: boolean>>"
 _STEM_LENGTHS = (3, 4, 5, 6)
 # Keeps the vote of an identical example finite.
 _LEAST_DISTANCE = 0.1
+# The weight of a vote for "clean" that every text gets, so that remote examples decide nothing.
+_BENEFIT_OF_DOUBT = 1.0
 # Standard deviations by which a term's toxic share must be shown to exceed the minimum.
 _CONFIDENCE = 1.7
+# Witnesses may take this many times as much of the index as the clean examples.
+_WITNESS_PRIORITY = 4
+_BAGS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the classifier is fitted. ``max_examples`` bounds its size.
+    """How the classifier is fitted.
 
-    A term is selected if surely over ``min_toxic_share`` of the examples that hold it are toxic.
-    Each word of a text adds ``word_weight`` to the term for all words.
+    Up to ``max_examples`` labelled texts pick the telling terms and calibrate the scores. A term is
+    telling if surely over ``min_toxic_share`` of the examples that hold it are toxic, and any other
+    word has ``ordinary_weight`` times its TF-IDF weight. The examples in the index hold at most
+    ``max_postings`` terms together, which bounds the model's bytes however long the texts are. Up
+    to four fifths of that go to giving every telling term an example, and the rest to a sample.
     """
 
     neighbours: int = 7
     max_examples: int = 30_000
+    max_postings: int = 500_000
     min_toxic_share: float = 0.5
-    word_weight: float = 0.015
+    ordinary_weight: float = 0.1
+
+
+class Bags(NamedTuple):
+    """The distinct terms of some texts, and their counts; text ``i`` has those from ``bounds[i]``.
+
+    A term is given by its place among the sorted, distinct ``hashes``.
+    """
+
+    bounds: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str], telling: HashLookup) -> Bags:
+        """All words of the texts, and those of their stems that are telling."""
+        words = Words(texts)
+        stems, stem_owners = _stems(words)
+        found, _ = telling.find(stems)
+        hashes, places = np.unique(np.append(words.hashes, stems[found]), return_inverse=True)
+        cells = np.append(words.owners, stem_owners[found]) << 32 | places
+        cells, counts = np.unique(cells, return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
+        return cls(bounds, cells & 0xFFFFFFFF, counts, hashes)
+
+    @classmethod
+    def from_columns(cls, terms: pa.ListArray, counts: pa.ListArray) -> Bags:
+        """The bags that ``columns`` stand for."""
+        hashes, places = np.unique(terms.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        bounds = bounds_of(terms.value_lengths().to_numpy())
+        return cls(bounds, places, counts.flatten().to_numpy(), hashes)
+
+    def columns(self) -> dict[str, pa.ListArray]:
+        """Each text's ``terms``, as hashes, and their ``counts``."""
+        lists = {"terms": self.hashes[self.places].view(np.int64), "counts": self.counts}
+        return {name: pa.ListArray.from_arrays(self.bounds, flat) for name, flat in lists.items()}
+
+    def numbers_in(self, vocabulary: HashLookup) -> np.ndarray:
+        """Each term's number in the vocabulary, or the next number if it isn't there."""
+        numbers = np.full(len(self.hashes), len(vocabulary.keys))
+        known, found = vocabulary.find(self.hashes)
+        numbers[known] = found
+        return numbers[self.places]
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Turns texts into unit vectors. ``weights`` ends with that of the term for all words."""
+    """Turns bags into unit vectors over the ``vocabulary`` of the indexed examples.
+
+    A term that no indexed example holds matches nothing, but adds to its text's length like an
+    ordinary word that is the only one of its kind. That weight is the last of the ``weights``.
+    """
 
+    telling: HashLookup
     vocabulary: HashLookup
     weights: np.ndarray
 
-    def counts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's terms and how often it holds them: text, term and count, in that order."""
-        words = Words(texts)
-        hashes, owners = _terms(words)
-        places, terms = self.vocabulary.find(hashes)
-        size = len(self.weights)
-        cells = np.concatenate([owners[places] * size + terms, words.owners * size + size - 1])
-        cells, counts = np.unique(cells, return_counts=True)
-        return cells // size, cells % size, counts
-
-    def vectors(self, texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's terms and their weights; none for a text without words."""
-        owners, terms, counts = self.counts(texts)
-        weights = counts * self.weights[terms]
+    def vectors(self, bags: Bags) -> SparseVectors:
+        """The known terms of each text and their weights; none for a text without words."""
+        terms, owners = bags.numbers_in(self.vocabulary), owners_of(np.diff(bags.bounds))
+        weights = bags.counts * self.weights[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        bounds = bounds_of(np.bincount(owners, minlength=len(texts))).tolist()
-        return [(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
+        known = terms < len(self.vocabulary.keys)
+        return SparseVectors(bounds_of(known)[bags.bounds], terms[known], weights[known])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples, and the logistic curve that turns their votes into probabilities.
-
-    Examples with the same vector are one entry, with their smallest id and two counts.
-    """
+    """Indexed examples, and the logistic curve that turns their votes into probabilities."""
 
     vectorizer: Vectorizer
     index: BlockMaxIndex
     example_ids: np.ndarray
-    examples: np.ndarray
     toxic: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def vote(
-        self, entries: np.ndarray, similarities: np.ndarray, without: tuple[int, int] = (-1, 0)
-    ) -> tuple[float, list[tuple]]:
-        """The toxic share of the nearest examples, each weighted by 1 / distance, and who voted.
-
-        ``without`` leaves out one example, given as its entry and its label.
-        """
-        own = entries == without[0]
-        examples, toxic = self.examples[entries] - own, self.toxic[entries] - own * without[1]
-        seats = np.diff(bounds_of(examples).clip(max=self.neighbours))
-        if not seats.any():
-            return 0.0, []
-        weights = seats / (1 - similarities + _LEAST_DISTANCE)
-        shares = toxic / examples.clip(min=1)
-        voters = (self.example_ids[entries], similarities, shares)
-        evidence = list(zip(*(column[seats > 0].tolist() for column in voters)))
-        return float(weights @ shares / weights.sum()), evidence
+    def votes(self, entries: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+        """The toxic share of each row of examples, each weighted by similarity over distance."""
+        weights = similarities / (1 - similarities + _LEAST_DISTANCE)
+        is_toxic = np.append(self.toxic, False)[entries]
+        return (weights * is_toxic).sum(axis=1) / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT)
 
     def score(self, texts: pa.Array) -> dict:
         """Each text's probability of being toxic, and the examples behind it."""
-        answered, votes = {}, []
-        for terms, weights in self.vectorizer.vectors(texts.to_pylist()):
-            key = terms.tobytes() + weights.tobytes()
-            if key not in answered:
-                answered[key] = self.vote(*self.index.search(terms, weights, self.neighbours))
-            votes.append(answered[key])
-        shares, evidence = zip(*votes)
-        scores = _logistic(self.slope * np.array(shares) + self.intercept)
-        return {"score": scores, "evidence": evidence}
+        vectors = self.vectorizer.vectors(Bags.of(texts.to_pylist(), self.vectorizer.telling))
+        entries, similarities = self.index.search(vectors, self.neighbours)
+        voted = entries >= 0
+        voters = pa.StructArray.from_arrays(
+            [self.example_ids[entries[voted]], similarities[voted], self.toxic[entries[voted]]],
+            ["example_id", "similarity", "toxic"],
+        )
+        return {
+            "score": _logistic(self.slope * self.votes(entries, similarities) + self.intercept),
+            "evidence": pa.ListArray.from_arrays(bounds_of(voted.sum(axis=1)), voters),
+        }
 
 
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Index up to ``max_examples`` labelled texts; document frequencies cover all documents.
+    """Learn from up to ``max_examples`` labelled texts; document frequencies cover all documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels that are null or match no document
     are ignored. Equal texts are one example, which is toxic if any of their labels says so. Without
@@ -131,19 +166,15 @@ def train_toxicity_model(
     """
     spark = documents.sparkSession
     examples = materialize(_examples(documents, labels, settings.max_examples))
-    vectorizer = _fit_vectorizer(documents, _select_terms(examples, settings), settings.word_weight)
-    entries = materialize(_entries(examples, share(spark, vectorizer)))
-    table = entries.toArrow().sort_by([(name, "ascending") for name in ("lead", "lean", "key")])
-    terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
-    index = BlockMaxIndex(
-        owners_of(terms.value_lengths().to_numpy()),
-        terms.flatten().to_numpy(),
-        weights.flatten().to_numpy(),
-        len(vectorizer.weights),
-    )
-    counts = (table[name].to_numpy() for name in ("example_id", "examples", "toxic"))
-    model = ToxicityModel(vectorizer, index, *counts, settings.neighbours)
-    slope, intercept = _calibrate(entries, share(spark, (model, table["key"].to_numpy())))
+    telling, witnesses = _telling_terms(examples, settings)
+    bagged = materialize(_with_bags(examples, share(spark, telling)))
+    indexed = _indexed_examples(bagged, witnesses, settings.max_postings)
+    bags = Bags.from_columns(*(indexed[name].combine_chunks() for name in ("terms", "counts")))
+    vectorizer = _fit_vectorizer(documents, telling, HashLookup(bags.hashes), settings)
+    index = BlockMaxIndex(vectorizer.vectors(bags), len(bags.hashes))
+    ids, toxic, keys = (indexed[name].to_numpy() for name in ("example_id", "toxic", "key"))
+    model = ToxicityModel(vectorizer, index, ids, toxic > 0, settings.neighbours)
+    slope, intercept = _calibrate(bagged, share(spark, (model, keys)))
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -151,9 +182,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and the ``evidence`` for it.
 
     The evidence lists the voting examples, nearest first: ``example_id``, cosine ``similarity``
-    and the ``toxic_share`` among the examples with that vector. Ties go by the order of the index.
-    Only the text decides; one that is null or has no words gets the lowest score and no evidence.
-    Every row and column is kept, repeated rows too, and nothing is shuffled.
+    and whether it is ``toxic``. A similarity of 1 means the same words in the same proportions, and
+    ties go by the order of the index. Only the whole text decides; one that is null or shares no
+    word with an example gets the lowest score and no evidence. Every row and column is kept,
+    repeated rows too, and nothing is shuffled.
     """
     shared = share(documents.sparkSession, model)
     return with_text_results(
@@ -167,9 +199,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(wrapped, model).where(F.col("score") < threshold).select("row.*")
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their stems, and the text that each is from."""
-    hashes, owners = [words.hashes], [words.owners]
+def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words' first few letters, and the text that each is from."""
+    hashes, owners = [], []
     for length in _STEM_LENGTHS:
         long_enough = words.ends - words.starts >= length
         stems = words.hashes_up_to(np.minimum(words.starts + length, words.ends))
@@ -202,45 +234,102 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> HashLookup:
-    """All terms whose toxic share among the examples is surely high."""
+def _telling_terms(
+    examples: DataFrame, settings: ToxicitySettings
+) -> tuple[HashLookup, np.ndarray]:
+    """The terms whose toxic share is surely high, and for each a *witness*: a toxic holder's key.
+
+    Of more terms than the index has postings, those with the most toxic holders are taken.
+    """
 
-    def labelled_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        hashes, owners = _terms(Words(batch["text"].to_pylist()))
+    def held_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = Words(batch["text"].to_pylist())
+        hashes, owners = map(np.append, (words.hashes, words.owners), _stems(words))
         once = np.unique(hashes + scramble(owners.view(np.uint64)), return_index=True)[1]
-        return hashes[once], batch["toxic"].to_numpy()[owners[once]]
+        return hashes[once], *(batch[name].to_numpy()[owners[once]] for name in ("toxic", "key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 8 * SLICE_BYTES):
-            hashes, labels = zip(*map(labelled_terms, small_batches([batch], "text", SLICE_BYTES)))
-            terms, places = np.unique(np.concatenate(hashes), return_inverse=True)
-            toxic = np.bincount(places, np.concatenate(labels)).astype(np.int64)
+            parts = map(held_terms, small_batches([batch], "text", SLICE_BYTES))
+            hashes, labels, keys = map(np.concatenate, zip(*parts))
+            terms, places = np.unique(hashes, return_inverse=True)
+            witnesses = np.full(len(terms), np.iinfo(np.int64).max)
+            np.minimum.at(witnesses, places[labels > 0], keys[labels > 0])
             yield pa.record_batch(
-                {"term": terms.view(np.int64), "holders": np.bincount(places), "toxic": toxic}
+                {
+                    "term": terms.view(np.int64),
+                    "holders": np.bincount(places),
+                    "toxic": np.bincount(places, labels).astype(np.int64),
+                    "witness": witnesses,
+                }
             )
 
     holders, toxic, z = F.col("holders"), F.col("toxic"), _CONFIDENCE
     margin = z * F.sqrt(toxic * (holders - toxic) / holders + z**2 / 4)
     wilson_bound = (toxic + z**2 / 2 - margin) / (holders + z**2)
     selected = (
-        examples.mapInArrow(count, "term long, holders long, toxic long")
+        examples.mapInArrow(count, "term long, holders long, toxic long, witness long")
         .groupBy("term")
-        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("holders"), F.sum("toxic"), F.min("witness"))
+        .toDF("term", "holders", "toxic", "witness")
         .where(wilson_bound > settings.min_toxic_share)
+        .orderBy(toxic.desc(), "term")
+        .limit(settings.max_postings)
+        .toArrow()
     )
-    return HashLookup(np.sort(selected.toArrow()["term"].to_numpy().view(np.uint64)))
+    terms = np.sort(selected["term"].to_numpy().view(np.uint64))
+    return HashLookup(terms), selected["witness"].to_numpy()
+
+
+def _with_bags(examples: DataFrame, telling: Broadcast) -> DataFrame:
+    """The examples that have words, with their ``terms`` and ``counts`` in place of the text."""
+
+    def bags(texts: pa.Array) -> dict:
+        return Bags.of(texts.to_pylist(), telling.value).columns()
+
+    bagged = with_text_results(examples, bags, "terms array<long>, counts array<long>")
+    return bagged.drop("text").where(F.size("terms") > 0)
+
+
+def _indexed_examples(bagged: DataFrame, witnesses: np.ndarray, max_postings: int) -> pa.Table:
+    """The examples that fit the index. Sorted by label and commonest term, alike ones adjoin."""
+    sizes = bagged.select("key", "toxic", F.size("terms")).toArrow().sort_by("key")
+    keys, toxic, postings = (column.to_numpy() for column in sizes.columns)
+    chosen = keys[_fill(postings, toxic, np.isin(keys, witnesses), max_postings)]
+    wanted = local_frame(bagged.sparkSession, zip(chosen.tolist()), "key long")
+    lead = F.array_max(F.arrays_zip("counts", "terms"))["terms"]
+    table = bagged.join(F.broadcast(wanted), "key").withColumn("lead", lead).toArrow()
+    return table.sort_by([(name, "ascending") for name in ("toxic", "lead", "key")])
 
 
-def _fit_vectorizer(documents: DataFrame, vocabulary: HashLookup, word_weight: float) -> Vectorizer:
-    """Weigh the selected terms by their inverse frequency among all documents."""
-    size = len(vocabulary.keys) + 1
-    counter = share(documents.sparkSession, Vectorizer(vocabulary, np.ones(size)))
+def _fill(sizes: np.ndarray, labels: np.ndarray, is_witness: np.ndarray, room: int) -> list[int]:
+    """Whole examples for the room. The labels take turns, and the witnesses come first."""
+    order, turns = np.argsort(~is_witness, kind="stable"), np.zeros(len(sizes))
+    charges = sizes * (sizes <= room) / np.where(is_witness, _WITNESS_PRIORITY, 1)
+    for label in (0, 1):
+        own = order[labels[order] == label]
+        turns[own] = np.cumsum(charges[own])
+    chosen = []
+    for example in np.argsort(turns, kind="stable").tolist():
+        if sizes[example] <= room:
+            chosen.append(example)
+            room -= int(sizes[example])
+    return chosen
+
+
+def _fit_vectorizer(
+    documents: DataFrame, telling: HashLookup, vocabulary: HashLookup, settings: ToxicitySettings
+) -> Vectorizer:
+    """Weigh the terms by their inverse frequency among all documents, and by the labels."""
+    size, lookups = len(vocabulary.keys) + 1, share(documents.sparkSession, (telling, vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(size, np.int64)
+        """The holders of each term, and last the texts that have any word."""
+        holders, (telling_terms, known_terms) = np.zeros(size, np.int64), lookups.value
         for batch in small_batches(batches, "text", SLICE_BYTES):
-            _, terms, _ = counter.value.counts(batch["text"].to_pylist())
-            holders += np.bincount(terms, minlength=size)
+            bags = Bags.of(batch["text"].to_pylist(), telling_terms)
+            holders[:-1] += np.bincount(bags.numbers_in(known_terms), minlength=size)[:-1]
+            holders[-1] += np.count_nonzero(np.diff(bags.bounds))
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     totals = (
@@ -251,62 +340,44 @@ def _fit_vectorizer(documents: DataFrame, vocabulary: HashLookup, word_weight: f
         .toArrow()
     )
     holders = np.bincount(totals["term"].to_numpy(), totals["holders"].to_numpy(), size)
-    inverse_frequencies = 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
-    return Vectorizer(vocabulary, np.append(inverse_frequencies, word_weight))
-
+    inverse_frequencies = 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 1)))
+    scales = np.full(size, settings.ordinary_weight)
+    scales[telling.find(vocabulary.keys)[0]] = 1
+    return Vectorizer(telling, vocabulary, inverse_frequencies * scales)
 
-def _entries(examples: DataFrame, vectorizer: Broadcast) -> DataFrame:
-    """The distinct vectors. Sorted by their ``lead`` term, similar ones share blocks."""
 
-    def vectors(texts: pa.Array) -> dict:
-        terms, weights = zip(*vectorizer.value.vectors(texts.to_pylist()))
-        return {"terms": terms, "weights": weights}
+def _calibrate(bagged: DataFrame, indexed: Broadcast) -> tuple[float, float]:
+    """Fit the logistic curve to the votes that each example, indexed or not, gets from others.
 
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))
-    return (
-        with_text_results(examples, vectors, "terms array<long>, weights array<double>")
-        .where(F.size("terms") > 0)
-        .groupBy("terms", "weights")
-        .agg(
-            F.min("key").alias("key"),
-            F.min("example_id").alias("example_id"),
-            F.count("*").alias("examples"),
-            F.sum("toxic").alias("toxic"),
-        )
-        .withColumns({"lead": heaviest["terms"], "lean": heaviest["weights"]})
-    )
-
-
-def _calibrate(entries: DataFrame, indexed: Broadcast) -> tuple[float, float]:
-    """Fit the logistic curve to the votes that each example gets from the others."""
+    So the scores reflect how rare toxic texts are, although they fill half the index or more.
+    """
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys = indexed.value
-        numbers = {key: number for number, key in enumerate(keys.tolist())}
         for batch in batches:
-            rows = []
-            for entry in batch.to_pylist():
-                terms, weights = np.array(entry["terms"]), np.array(entry["weights"])
-                nearest = model.index.search(terms, weights, model.neighbours + 1)
-                for label, count in enumerate([entry["examples"] - entry["toxic"], entry["toxic"]]):
-                    if count:
-                        vote, _ = model.vote(*nearest, without=(numbers[entry["key"]], label))
-                        rows.append({"vote": vote, "label": label, "count": count})
-            yield pa.RecordBatch.from_pylist(rows)
+            for first in range(0, len(batch), _BAGS_AT_ONCE):
+                part = batch.slice(first, _BAGS_AT_ONCE)
+                vectors = model.vectorizer.vectors(Bags.from_columns(part["terms"], part["counts"]))
+                entries, similarities = model.index.search(vectors, model.neighbours + 1)
+                is_other = np.append(keys, 0)[entries] != part["key"].to_numpy()[:, None]
+                seated = is_other & (is_other.cumsum(axis=1) <= model.neighbours)
+                shares = model.votes(entries, similarities * seated)
+                yield pa.record_batch({"vote": shares, "label": part["toxic"]})
 
-    cases = spread(entries, "key").mapInArrow(votes, "vote double, label long, count long")
-    return _fit_logistic(*np.array(sorted(cases.collect())).reshape(-1, 3).T)
+    cases = bagged.mapInArrow(votes, "vote double, label long").toArrow()
+    cases = cases.sort_by([("vote", "ascending"), ("label", "ascending")])
+    return _fit_logistic(cases["vote"].to_numpy(), cases["label"].to_numpy())
 
 
-def _fit_logistic(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt scaling: the slope and intercept, drawn weakly towards a plain majority vote."""
     inputs = np.stack([votes, np.ones_like(votes)], axis=1)
     prior, strength = np.array([8.0, -4.0]), 0.1
     # Steps under this fixed bound on the curvature can't overshoot (Böhning and Lindsay, 1988).
-    step = np.linalg.inv(inputs.T * counts @ inputs / 4 + strength * np.eye(2))
+    step = np.linalg.inv(inputs.T @ inputs / 4 + strength * np.eye(2))
     weights = prior.copy()
     for _ in range(2000):
-        errors = counts * (_logistic(inputs @ weights) - labels)
+        errors = _logistic(inputs @ weights) - labels
         weights -= step @ (errors @ inputs + strength * (weights - prior))
     return max(float(weights[0]), 0.0), float(weights[1])
 

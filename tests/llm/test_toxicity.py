@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from random import Random
 
@@ -9,8 +10,10 @@ import numpy as np
 import pytest
 
 from booktally.frames import local_frame
-from booktally.llm.block_max import BlockMaxIndex
+from booktally.llm.arrays import bounds_of
+from booktally.llm.block_max import BlockMaxIndex, SparseVectors
 from booktally.llm.toxicity import (
+    Bags,
     ToxicitySettings,
     drop_toxic,
     score_toxicity,
@@ -34,6 +37,10 @@ def labels(spark, marked):
     return local_frame(spark, marked, "doc_id long, toxic int")
 
 
+def sparse(dense: np.ndarray) -> SparseVectors:
+    return SparseVectors(bounds_of((dense > 0).sum(axis=1)), np.nonzero(dense)[1], dense[dense > 0])
+
+
 @pytest.fixture(scope="module")
 def corpus():
     random = Random(3)
@@ -51,34 +58,74 @@ def model(spark, corpus):
 @pytest.mark.parametrize("block_size", [1, 8, 1000])
 def test_the_index_returns_exactly_the_best_entries(block_size):
     random = np.random.default_rng(block_size)
-    dense = random.integers(1, 4, (400, 30)) * (random.random((400, 30)) < 0.1) / 4
-    entries, terms = np.nonzero(dense)
-    index = BlockMaxIndex(entries, terms, dense[entries, terms], 30, block_size)
-    for query in dense[:100]:
+    shares = np.geomspace(0.002, 0.5, 30)
+    dense = random.integers(1, 4, (400, 30)) * (random.random((400, 30)) < shares) / 4
+    queries = np.vstack([dense, np.eye(30), np.zeros((1, 30)), dense])
+    found = BlockMaxIndex(sparse(dense), 30, block_size).search(sparse(queries), 7)
+    for query, entries, products in zip(queries, *found):
         scores = dense @ query
         best = [entry for entry in np.argsort(-scores, kind="stable")[:7] if scores[entry] > 0]
-        found, products = index.search(np.flatnonzero(query), query[query > 0], 7)
-        assert found.tolist() == best and products.tolist() == scores[best].tolist()
+        assert entries.tolist() == best + [-1] * (7 - len(best))
+        assert products.tolist() == scores[best].tolist() + [0] * (7 - len(best))
 
 
 def test_held_out_texts_are_scored_well_and_the_evidence_is_the_nearest(spark, corpus, model):
     scored = score_toxicity(documents(spark, corpus[600:]), model).collect()
     errors = np.array([row.score - (row.doc_id % 6 == 0) for row in scored])
     assert np.mean(abs(errors) >= 0.5) <= 0.01 and np.mean(errors**2) < 0.01
-    assert abs(errors.mean()) < 0.02 and 490 <= model.examples.sum() <= 500
+    assert abs(errors.mean()) < 0.02 and 490 <= len(model.example_ids) <= 500
 
+    vectors = model.vectorizer.vectors(Bags.of([t for _, t in corpus], model.vectorizer.telling))
     dense = np.zeros((len(corpus), len(model.vectorizer.weights)))
-    for place, (terms, weights) in enumerate(model.vectorizer.vectors([t for _, t in corpus])):
-        dense[place, terms] = weights
-    # Texts without a selected term are all alike, whichever of them names their entry.
-    examples = [n if 0 <= n < 600 else 1 for n in model.example_ids]
+    dense[vectors.owners(), vectors.terms] = vectors.weights
+    # The id of the odd examples stands for two texts, so they are left out on both sides.
+    products = dense @ dense[model.example_ids[model.example_ids >= 0]].T
     for row in scored:
-        nearest = np.sort(dense[examples] @ dense[row.doc_id])[::-1][: len(row.evidence)]
-        assert [example.similarity for example in row.evidence] == pytest.approx(nearest)
+        found = [example.similarity for example in row.evidence if example.example_id >= 0]
+        assert found == pytest.approx(np.sort(products[row.doc_id])[::-1][: len(found)])
+        assert len(row.evidence) == 7 and found[0] < 0.999
+
+
+def test_clean_texts_are_compared_by_the_plain_cosine_of_all_their_words(spark):
+    random = Random(5)
+    texts = [" ".join(random.choices(WORDS[:60], k=25)) for _ in range(60)]
+    texts += [" ".join(reversed(texts[0].split())), f"{texts[0]} unheard"]
+    given = documents(spark, enumerate(texts))
+    model = train_toxicity_model(given, labels(spark, [(n, 0) for n in range(40)]))
+    holders = Counter(word for own in texts for word in set(own.split()))
+
+    def unit_vector(own: str) -> Counter:
+        weights = {
+            word: count * (1 + math.log((1 + len(texts)) / (1 + holders[word])))
+            for word, count in Counter(own.split()).items()
+        }
+        length = math.hypot(*weights.values())
+        return Counter({word: weight / length for word, weight in weights.items()})
+
+    vectors = list(map(unit_vector, texts))
+    for row in score_toxicity(given, model).collect():
+        own = vectors[row.doc_id]
+        cosines = [sum(own[word] * other[word] for word in own) for other in vectors[:40]]
+        assert [each.example_id for each in row.evidence] == np.argsort(cosines)[:-8:-1].tolist()
+        assert [each.similarity for each in row.evidence] == pytest.approx(sorted(cosines)[:-8:-1])
+        assert (row.evidence[0].similarity == 1) == (row.doc_id < 40 or row.doc_id == 60)
+
+
+def test_a_small_index_keeps_both_labels_and_every_telling_term(spark, corpus):
+    too_long = (2000, " ".join(f"word{number}" for number in range(20_000)))
+    marked = labels(spark, [(2000, 0), *((n, int(n % 6 == 0)) for n in range(600))])
+    given = documents(spark, [*corpus, too_long])
+    model = train_toxicity_model(given, marked, ToxicitySettings(max_postings=15_000))
+    telling = model.vectorizer.telling
+    bags = Bags.of([corpus[n][1] for n in model.example_ids], telling)
+    assert 14_900 < len(bags.counts) <= 15_000 and 0.3 < model.toxic.mean() < 0.8
+    assert np.isin(telling.keys, bags.hashes).all()
+    kept = {n for (n,) in rows(drop_toxic(documents(spark, corpus[600:]), model), "doc_id")}
+    assert len(kept ^ {n for n in range(600, 900) if n % 6}) <= 3
 
 
 def test_document_frequencies_cover_the_unlabelled_texts_too(corpus, model):
-    _, terms, _ = model.vectorizer.counts(["wozzle"])
+    terms = Bags.of(["wozzle"], model.vectorizer.telling).numbers_in(model.vectorizer.vocabulary)
     holders = sum("wozzle" in text for _, text in corpus)
     with_words = len(corpus) + sum(bool(text and text.strip()) for _, text in odd_rows())
     expected = 1 + np.log((1 + with_words) / (1 + holders))
