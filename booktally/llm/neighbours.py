@@ -4,10 +4,15 @@ The tree is fitted on a bounded sample, and then every vector is filed under its
 leaves form *cells* of bounded size, and an overfull leaf is split over several. A query travels
 only to the cells of the leaves it visits. How many it visits is calibrated: a sample of the queries
 is answered exactly, and the visits widen until they reach the wanted recall on those.
+
+A task works on a *tile*: one cell, and one block of the queries that visit it. A query is shuffled
+once per cell and a vector once per block. So both are made as large as memory allows, but small
+enough to leave a tile for every partition.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booktally.frames import local_frame
@@ -29,7 +34,8 @@ from booktally.scaling.ranking import first_rows
 
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 _FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64", "leaf": "int32"})
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 256, 8192
+_LEAST_BLOCK_QUERIES = 32
 
 
 @dataclass(frozen=True)
@@ -37,15 +43,20 @@ class IndexSettings:
     """The shape of the index, and the bounds on what is fitted and gathered.
 
     The tree is fitted on ``sample_size`` vectors and has up to ``leaf_size`` of them in a leaf.
-    ``calibration_queries`` are answered exactly. A task meets about ``cell_size`` vectors and as
-    many queries at a time.
+    ``calibration_queries`` are answered exactly. A cell, and a block of queries, holds about
+    ``cell_size`` vectors at most, and fewer if they would have over ``cell_components`` together.
     """
 
     branching: int = 32
     leaf_size: int = 64
     sample_size: int = 32_768
     calibration_queries: int = 256
-    cell_size: int = 8192
+    cell_size: int = 65_536
+    cell_components: int = 2**23
+
+    def capacity(self, width: int) -> int:
+        """The most vectors of this width in a cell or in a block of queries."""
+        return max(min(self.cell_size, self.cell_components // width), 1)
 
 
 def nearest_neighbours(
@@ -115,7 +126,9 @@ class _Index:
 
         filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")))
         sizes = dict(sorted(filed.groupBy("leaf").count().collect()))
-        cells = _cells(sizes, settings.cell_size)
+        # Queries are fewer than vectors, so the grid has four times as many cells as blocks.
+        even_share = math.ceil(sum(sizes.values()) / math.sqrt(4 * _partitions(spark)))
+        cells = _cells(sizes, min(even_share, settings.capacity(width)))
         places = local_frame(
             spark,
             [(leaf, own.start, len(own)) for leaf, own in cells.items()],
@@ -148,16 +161,17 @@ class _Index:
         """The best vectors in each query's first ``visits`` leaves, with ``rank`` and ``leaf``."""
         spark, width = queries.sparkSession, self.width
         routing = share(spark, (self.tree, self.leaf_sizes, self.leaf_cells))
+        vector_type = queries.schema["embedding"].dataType.simpleString()
         probes = materialize(
             spread(queries, "vec_id").mapInArrow(
                 lambda batches: _probes(batches, routing, width, count, visits),
-                "cell long, query_id long, query array<double>, leaves array<int>",
+                f"cell long, query_id long, query {vector_type}, leaves array<int>",
             )
         )
-        # A cell that many queries visit is copied, and each copy serves a share of them.
-        copies = probes.groupBy("cell").agg(
-            F.ceil(F.count("*") / self.settings.cell_size).alias("copies")
-        )
+        # A cell that many queries visit is copied, and each copy serves a block of them.
+        even_share = max(probes.count() // _partitions(spark), _LEAST_BLOCK_QUERIES)
+        blocks = F.ceil(F.count("*") / min(even_share, self.settings.capacity(width)))
+        copies = materialize(probes.groupBy("cell").agg(blocks.alias("copies")))
         asking = lookup_join(probes, copies, ["cell"], spread_by=["query_id"]).withColumn(
             "copy", F.pmod(F.xxhash64("query_id"), "copies")
         )
@@ -174,6 +188,10 @@ class _Index:
         return first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _cells(leaf_sizes: dict[int, int], cell_size: int) -> dict[int, range]:
     """The cells of each leaf: one that it shares with adjacent leaves, or several of its own."""
     cells, next_cell, room = {}, 0, 0
@@ -192,30 +210,48 @@ def _probes(
 ) -> Iterator[pa.RecordBatch]:
     """A row per query and cell, with the leaves to visit there; more if they hold too few."""
     tree, leaf_sizes, leaf_cells = routing.value
+
+    def leaves_by_cell(query: np.ndarray) -> dict[int, list[int]]:
+        by_cell, candidates = defaultdict(list), 0
+        for visited, leaf in enumerate(tree.best_bins_first(query), 1):
+            for cell in leaf_cells.get(leaf, ()):
+                by_cell[cell].append(leaf)
+            candidates += leaf_sizes.get(leaf, 0)
+            if visited >= visits and candidates > count:
+                break
+        return by_cell
+
     for batch in batches:
-        for query_id, query in zip(batch["vec_id"], _matrix(batch["embedding"], width)):
-            by_cell, candidates = defaultdict(list), 0
-            for visited, leaf in enumerate(tree.best_bins_first(query), 1):
-                for cell in leaf_cells.get(leaf, ()):
-                    by_cell[cell].append(leaf)
-                candidates += leaf_sizes.get(leaf, 0)
-                if visited >= visits and candidates > count:
-                    break
+        for first in range(0, len(batch), _QUERIES_AT_ONCE):
+            queries = batch.slice(first, _QUERIES_AT_ONCE)
+            routes = list(map(leaves_by_cell, _matrix(queries["embedding"], width)))
+            askers = queries.take(owners_of(list(map(len, routes))))
+            leaves = [own for route in routes for own in route.values()]
             yield pa.record_batch(
                 {
-                    "cell": list(by_cell),
-                    "query_id": pa.repeat(query_id, len(by_cell)),
-                    "query": [query] * len(by_cell),
-                    "leaves": pa.array(by_cell.values(), pa.list_(pa.int32())),
+                    "cell": [cell for route in routes for cell in route],
+                    "query_id": askers["vec_id"],
+                    "query": askers["embedding"],
+                    "leaves": pa.array(leaves, pa.list_(pa.int32())),
                 }
             )
 
 
 def _scan_cell(probes: pa.Table, rows: pa.Table, width: int, count: int) -> pa.Table:
     """Each query's best ``count`` vectors in the leaves that it visits in one cell."""
-    if not len(probes) or not len(rows):
-        return _FOUND.empty_table()
-    rows = rows.sort_by("leaf")
+    best, rows = _FOUND.empty_table(), rows.sort_by("leaf")
+    for first in range(0, len(rows) if len(probes) else 0, _VECTORS_AT_ONCE):
+        found = _scan_leaves(probes, rows.slice(first, _VECTORS_AT_ONCE), width, count)
+        merged = pa.concat_tables([best, found]).sort_by(
+            [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+        )
+        askers = merged["query_id"].to_numpy()
+        best = merged.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < count)
+    return best
+
+
+def _scan_leaves(probes: pa.Table, rows: pa.Table, width: int, count: int) -> pa.Table:
+    """The same for as many vectors, sorted by leaf, as one matrix of scores has room for."""
     ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     vectors = _matrix(rows["embedding"].combine_chunks(), width)
     rounding = 4 * width * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()

@@ -59,6 +59,18 @@ def test_recall_is_reached_with_exact_scores_and_a_third_of_the_rows_alike(spark
     assert np.mean(recalls) >= 0.9
 
 
+def test_the_size_of_the_tiles_changes_no_result(spark, configure):
+    vectors = np.random.default_rng(2).normal(size=(20_000, 4)).round(1)
+    frame = local_frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+
+    def found(partitions: int) -> list[tuple]:
+        configure({"spark.sql.shuffle.partitions": partitions})
+        return sorted(rows(nearest_neighbours(frame, frame.where("vec_id % 200 = 0"))))
+
+    in_large_cells = found(partitions=1)
+    assert len(in_large_cells) == 100 * 20 and found(partitions=16) == in_large_cells
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (4, [-1.0, 0.0, 7.0])]
