@@ -61,7 +61,7 @@ class ToxicitySettings:
 class Bags(NamedTuple):
     """The distinct terms of some texts, and their counts; text ``i`` has those from ``bounds[i]``.
 
-    A term is given by its place among the sorted, distinct ``hashes``.
+    A term is given by its place among the distinct ``hashes``.
     """
 
     bounds: np.ndarray
@@ -73,17 +73,22 @@ class Bags(NamedTuple):
     def of(cls, texts: Sequence[str], telling: HashLookup) -> Bags:
         """All words of the texts, and those of their stems that are telling."""
         words = Words(texts)
-        stems, stem_owners = _stems(words)
-        found, _ = telling.find(stems)
-        hashes, places = np.unique(np.append(words.hashes, stems[found]), return_inverse=True)
-        cells = np.append(words.owners, stem_owners[found]) << 32 | places
+        hashes, places = np.unique(words.hashes, return_inverse=True)
+        # One occurrence of each word tells whether it is worth taking the stems of all.
+        specimens, tells = np.zeros(len(hashes), np.intp), np.zeros(len(hashes), bool)
+        specimens[places] = np.arange(len(places))
+        tells[places[_telling_stems(words, specimens, telling)[1]]] = True
+        stems, sources = _telling_stems(words, np.flatnonzero(tells[places]), telling)
+        stems, stem_places = np.unique(stems, return_inverse=True)
+        places, hashes = np.append(places, len(hashes) + stem_places), np.append(hashes, stems)
+        cells = np.append(words.owners, words.owners[sources]) << 32 | places
         cells, counts = np.unique(cells, return_counts=True)
         bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
         return cls(bounds, cells & 0xFFFFFFFF, counts, hashes)
 
     @classmethod
     def from_columns(cls, terms: pa.ListArray, counts: pa.ListArray) -> Bags:
-        """The bags that ``columns`` stand for."""
+        """The bags that ``columns`` stand for, with their hashes sorted."""
         hashes, places = np.unique(terms.flatten().to_numpy().view(np.uint64), return_inverse=True)
         bounds = bounds_of(terms.value_lengths().to_numpy())
         return cls(bounds, places, counts.flatten().to_numpy(), hashes)
@@ -199,15 +204,22 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(wrapped, model).where(F.col("score") < threshold).select("row.*")
 
 
-def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' first few letters, and the text that each is from."""
-    hashes, owners = [], []
+def _stems(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of some words' first few letters, and the word that each is from."""
+    hashes, sources, lengths = [], [], words.ends[which] - words.starts[which]
     for length in _STEM_LENGTHS:
-        long_enough = words.ends - words.starts >= length
-        stems = words.hashes_up_to(np.minimum(words.starts + length, words.ends))
-        hashes.append(~stems[long_enough])
-        owners.append(words.owners[long_enough])
-    return np.concatenate(hashes), np.concatenate(owners)
+        long_enough = which[lengths >= length]
+        hashes.append(~words.hashes_up_to(words.starts[long_enough] + length, long_enough))
+        sources.append(long_enough)
+    return np.concatenate(hashes), np.concatenate(sources)
+
+
+def _telling_stems(
+    words: Words, which: np.ndarray, telling: HashLookup
+) -> tuple[np.ndarray, np.ndarray]:
+    stems, sources = _stems(words, np.sort(which))
+    found, _ = telling.find(stems)
+    return stems[found], sources[found]
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -244,7 +256,9 @@ def _telling_terms(
 
     def held_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         words = Words(batch["text"].to_pylist())
-        hashes, owners = map(np.append, (words.hashes, words.owners), _stems(words))
+        stems, sources = _stems(words, np.arange(len(words.hashes)))
+        hashes = np.append(words.hashes, stems)
+        owners = np.append(words.owners, words.owners[sources])
         once = np.unique(hashes + scramble(owners.view(np.uint64)), return_index=True)[1]
         return hashes[once], *(batch[name].to_numpy()[owners[once]] for name in ("toxic", "key"))
 

@@ -39,10 +39,10 @@ class Words:
         self._start_factors = _powers(_INVERSE_BASE, len(letters))[self.starts]
         self.hashes = self.hashes_up_to(self.ends)
 
-    def hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
-        """The hash of each word's beginning, up to the given position."""
-        sums = self._prefix_sums[ends - 1] - self._prefix_sums[self.starts - 1]
-        return scramble(sums * self._start_factors)
+    def hashes_up_to(self, ends: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The hash of the beginning of each word, or of some, up to the given position."""
+        sums = self._prefix_sums[ends - 1] - self._prefix_sums[self.starts[which] - 1]
+        return scramble(sums * self._start_factors[which])
 
     def map_characters(self, function, dtype) -> np.ndarray:
         """``function`` of each character of ``points``; it is called once per distinct one."""
