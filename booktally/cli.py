@@ -28,6 +28,7 @@ from booktally.plans import (
 from booktally.scope import Periods, only
 from booktally.session import build_session
 from booktally.sources.inputs import TABLES, Inputs, comparison_lists, simulation_list
+from booktally.storage.results import ResultStore
 from booktally.storage.simulations import LAYOUTS
 
 
@@ -157,8 +158,13 @@ class Commands:
         return stored.realised_pnl
 
     def restate(self) -> DataFrame:
-        """apply mapping revisions to the stored results of the simulations that they touch"""
-        return restate.restate_results(self._inputs, self._output).simulations
+        """apply mapping revisions to what is stored for the simulations that they touch"""
+        if self._options.positions or not ResultStore(self._spark, self._output).has_combined():
+            return restate.restate_results(self._inputs, self._output).simulations
+        layout, simulations = self._options.layout, self._simulations()
+        return restate.restate_load(
+            self._inputs, simulations, self._output, layout, [self._comparison]
+        )
 
     def update_comparisons(self) -> DataFrame:
         """store the comparisons, overall and by year, and from then on redo only the stale ones"""

@@ -1,17 +1,22 @@
-"""Restate stored P&L results after the industry mapping was revised."""
+"""Restate stored positions and P&L results after the industry mapping was revised."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from booktally import filesystem
 from booktally.operators import attribution, symbols
-from booktally.operators.attribution import GROUP
+from booktally.operators.attribution import DAY, GROUP
 from booktally.operators.mapping import IndustryMapping, weighted
 from booktally.operators.taxonomy import LEVELS
+from booktally.plans.analyze import analyze_combined
+from booktally.plans.combine import combine_position_files
+from booktally.plans.intake import Intake
 from booktally.scaling.execution import materialize, materialize_all
 from booktally.scaling.joins import lookup_join
 from booktally.scope import only
@@ -19,6 +24,8 @@ from booktally.sources import industry_files
 from booktally.sources.inputs import Inputs
 from booktally.storage.results import ResultStore
 
+_CODES = ("orig_industry", "new_industry")
+
 
 class Restatement(NamedTuple):
     """The simulations that were redone, and every group's rows and P&L before and after."""
@@ -35,7 +42,7 @@ def restate_results(inputs: Inputs, results: str) -> Restatement:
     those are analysed again and replaced whole, so groups and days left without rows are gone.
 
     Nothing but the inputs decides what is redone, so repeating this, also after a stop, leaves the
-    same results. Stored combined positions keep their old labels until they are combined again.
+    same results. Stored combined positions are left alone; for those, see ``restate_load``.
     """
     store = ResultStore(inputs.spark, results)
     if not store.progress.exists():
@@ -61,13 +68,63 @@ def restate_results(inputs: Inputs, results: str) -> Restatement:
     return Restatement(redone, groups.select(*GROUP, "old_rows", "new_rows", old_pnl, "new_pnl"))
 
 
-def moved_symbols(old: IndustryMapping, new: IndustryMapping, revisions: DataFrame) -> DataFrame:
-    """Each ``rsymbol`` that the two mappings put in other groups, or not equally often.
+def restate_load(
+    inputs: Inputs,
+    simulations: DataFrame,
+    results: str,
+    layout: str = "csv",
+    other_outputs: Sequence[str] = (),
+) -> DataFrame:
+    """Apply the delivered revisions to what was loaded from position files into ``results``.
+
+    The arguments are those of that load. A simulation is redone if its stored positions hold a
+    symbol whose codes change, even within their groups: it gets new combined positions, wide tables
+    and load report rows, and new results if it was analysed. Returns the redone simulations.
+
+    Stored rows can't just be tagged again, as a position of a symbol that was mapped twice looks
+    like two positions. So the files are read again, and if a stored day no longer has a sound one,
+    this fails before it changes anything. Repeating it, also after a stop, leaves the same tables.
+    """
+    spark, store = inputs.spark, ResultStore(inputs.spark, results, layout)
+    stored = store.combined(simulations)
+    revisions = materialize(industry_files.mapping_lines(inputs.industry_files))
+    revised = inputs.with_industry(materialize(industry_files.revised(inputs.industry, revisions)))
+    recoded = materialize(moved_symbols(inputs.mapping, revised.mapping, revisions, _CODES))
+    held = lookup_join(stored, recoded, ["rsymbol"], "left_semi", spread_by=DAY)
+    # A stop may have come between the removal of a holder's positions and their replacement.
+    unfinished = store.progress.read().where("NOT finished").select("simulation")
+    holders = materialize(held.select("simulation").union(unfinished).distinct())
+    redone = materialize(only(simulations, holders))
+    if redone.isEmpty():
+        return redone.select("simulation")
+
+    delivered = Intake(inputs.deliveries(results, *other_outputs), redone).days()
+    lost = store.combined(redone).select(DAY).distinct().join(delivered, DAY, "left_anti").first()
+    if lost:
+        raise FileNotFoundError(f"{lost.simulation} has no sound file for {lost.trade_date} now.")
+    analysed = materialize(only(store.progress.read(), redone).select("simulation"))
+    has_results = not analysed.isEmpty()
+    if has_results:
+        store.mark(analysed, finished=False)
+    wide_tables = filesystem.exists(spark, f"{results}/simulations")
+    combine_position_files(revised, redone, results, layout, other_outputs, wide_tables)
+    if has_results:
+        analyze_combined(spark, results, analysed, layout=layout)
+    return redone.select("simulation")
+
+
+def moved_symbols(
+    old: IndustryMapping,
+    new: IndustryMapping,
+    revisions: DataFrame,
+    columns: Sequence[str] = LEVELS,
+) -> DataFrame:
+    """Each ``rsymbol`` to which the two mappings give other ``columns``, or not equally often.
 
     A symbol whose ``revisions`` disagree counts as well: an earlier restatement may have followed
     one that the latest takes back.
     """
-    placement = ["symbol", *LEVELS]
+    placement = ["symbol", *columns]
     before, after = (mapping.classified().select(placement) for mapping in (old, new))
     differing = (
         before.withColumn("sign", F.lit(-1))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from booktally.operators import attribution, comparison
+from booktally.operators.mapping import by_level
 from booktally.operators.matrices import MATRIX_METRICS
 from booktally.operators.risk import RISK_METRICS
 from booktally.plans import (
@@ -38,6 +39,7 @@ from booktally.scaling.execution import concurrently, materialize, materialize_a
 from booktally.scope import Periods
 from booktally.sources.inputs import Inputs
 from booktally.storage.comparisons import ComparisonStore
+from booktally.storage.results import ResultStore
 
 _STANDING = ["simulation", "total_pnl", *RISK_METRICS, "baseline", "pnl_diff", "pnl_pct_diff"]
 
@@ -162,6 +164,24 @@ def restate_after_mapping_change(spark: SparkSession, data_dir: str) -> DataFram
     return restate.restate_results(*_analysed(spark, data_dir)).groups
 
 
+def restate_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and analyse the files, apply the mapping revisions, and show each group as stored.
+
+    The rows are counted in the combined positions, and the P&L comes from the results.
+    """
+    inputs, results = Inputs(spark, data_dir), work_folder(spark, "results")
+    simulations = inputs.simulations
+    combine.combine_position_files(inputs, simulations, results, "packed", wide_tables=False)
+    analyze.analyze_combined(spark, results, layout="packed")
+    restate.restate_load(inputs, simulations, results, "packed")
+    store = ResultStore(spark, results)
+    matched = by_level(store.combined().where("symbol IS NOT NULL"))
+    counts = matched.groupBy(attribution.GROUP).count().withColumnRenamed("count", "stored_rows")
+    return counts.join(store.group_summary(), attribution.GROUP, "full").select(
+        *attribution.GROUP, "stored_rows", "total_pnl"
+    )
+
+
 def refresh_stale_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the history, apply the delivered files, and show where the P&L leader changed."""
     inputs, results = _analysed(spark, data_dir)

@@ -121,6 +121,12 @@ class Inputs:
         """The mapping from symbols to labelled groups."""
         return IndustryMapping(self.industry, self.taxonomy)
 
+    def with_industry(self, industry: DataFrame) -> Inputs:
+        """The same inputs under another mapping from symbols to industry codes."""
+        changed = Inputs(self.spark, **self.locations)
+        changed.industry, changed.taxonomy = industry, self.taxonomy
+        return changed
+
     def _is_parquet(self, table: str) -> bool:
         return self.location(table).endswith(".parquet")
 
