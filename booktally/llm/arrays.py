@@ -99,6 +99,10 @@ class HashLookup:
         self._occupied = np.zeros(2**bits, bool)
         self._occupied[keys >> self._shift] = True
 
+    def __reduce__(self):
+        """Only the keys travel. The filter is up to 16 times their size, and quickly made again."""
+        return type(self), (self.keys,)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the hashes that are keys, and which keys they are."""
         places = np.flatnonzero(self._occupied[(hashes >> self._shift).view(np.int64)])

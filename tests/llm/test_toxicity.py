@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 from random import Random
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from booktally.frames import local_frame
-from booktally.llm.arrays import bounds_of
+from booktally.llm.arrays import HashLookup, bounds_of, scramble
 from booktally.llm.block_max import BlockMaxIndex, SparseVectors
 from booktally.llm.toxicity import (
     Bags,
@@ -160,3 +161,13 @@ def test_without_examples_nothing_is_toxic(spark, corpus):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     scored = score_toxicity(documents(spark, [*corpus[:3], (7, None)]), model).collect()
     assert all(0 < row.score < 0.5 and row.evidence == [] for row in scored)
+
+
+def test_a_vocabulary_travels_as_its_keys_alone():
+    hashes = scramble(np.arange(200_000, dtype=np.uint64))
+    vocabulary = HashLookup(np.sort(hashes[::2]))
+    sent = pickle.dumps(vocabulary)
+    assert len(sent) < 1.01 * vocabulary.keys.nbytes
+    places, numbers = pickle.loads(sent).find(hashes)
+    assert places.tolist() == list(range(0, len(hashes), 2))
+    assert (vocabulary.keys[numbers] == hashes[::2]).all()
