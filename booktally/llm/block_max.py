@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from booktally.llm.arrays import bounds_of, owners_of, ranges
+from booktally.llm.arrays import bounds_of, owners_of
 
 # Scores are compared at this precision, so that the order of a sum breaks no tie.
 _DECIMALS = 12
@@ -24,6 +24,8 @@ _TOLERANCE = 2 * 10.0**-_DECIMALS
 # A term is common if over this share of the entries hold it.
 _COMMON_SHARE = 1 / 16
 _SCORES_AT_ONCE = 2**19
+# Postings are walked in portions that stay in a core's cache, however long the queries are.
+_PIECES_AT_ONCE = 2**12
 
 
 class SparseVectors(NamedTuple):
@@ -93,27 +95,29 @@ class BlockMaxIndex:
 
     def _contending_scores(self, queries: SparseVectors, count: int) -> np.ndarray:
         """Each query's product with each entry, but 0 in the blocks that their bounds rule out."""
-        owners, rows = queries.owners(), self._common_rows[queries.terms]
+        owners, rows = queries.owners(), self._common_rows.take(queries.terms)
         common = np.zeros((queries.size, len(self._common_maxima)))
         common[owners[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
-        starts, ends = self._term_pieces[queries.terms], self._term_pieces[queries.terms + 1]
-        pieces = ranges(starts, ends)
-        askers, factors = (np.repeat(values, ends - starts) for values in (owners, queries.weights))
-        visits = askers * self._shape[0] + self._piece_blocks[pieces]
+        pieces, sources = _members(self._term_pieces, queries.terms)
+        askers, factors = owners.take(sources), queries.weights.take(sources)
+        visits = askers * self._shape[0] + self._piece_blocks.take(pieces)
         bounds = common @ self._common_maxima
-        np.add.at(bounds.reshape(-1), visits, factors * self._piece_maxima[pieces])
+        np.add.at(bounds.reshape(-1), visits, factors * self._piece_maxima.take(pieces))
         scores = np.zeros((queries.size, *self._shape))
 
         def score(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(axis=0)):
                 asking = np.flatnonzero(wanted[:, block])
                 scores[asking, block] = common[asking] @ self._common[block]
-            now = np.flatnonzero(wanted.reshape(-1)[visits])
-            firsts, lasts = self._piece_bounds[pieces[now]], self._piece_bounds[pieces[now] + 1]
-            postings = ranges(firsts, lasts)
-            cells = np.repeat(askers[now] * scores[0].size, lasts - firsts)
-            products = self._weights[postings] * np.repeat(factors[now], lasts - firsts)
-            np.add.at(scores.reshape(-1), cells + self._entries[postings], products)
+            due = np.flatnonzero(wanted.take(visits))
+            for first in range(0, len(due), _PIECES_AT_ONCE):
+                now = due[first : first + _PIECES_AT_ONCE]
+                postings, of_piece = _members(self._piece_bounds, pieces.take(now))
+                cells = (askers.take(now) * scores[0].size).take(of_piece)
+                cells += self._entries.take(postings)
+                products = factors.take(now).take(of_piece)
+                products *= self._weights.take(postings)
+                np.add.at(scores.reshape(-1), cells, products)
 
         best_blocks = bounds.argmax(axis=1)
         is_best = best_blocks[:, None] == np.arange(self._shape[0])
@@ -122,6 +126,16 @@ class BlockMaxIndex:
         return scores.reshape(queries.size, -1)
 
 
+def _members(bounds: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places within each of the ``runs``, and for each place which of those runs it is in."""
+    starts = bounds.take(runs)
+    lengths = bounds[1:].take(runs) - starts
+    owners = owners_of(lengths)
+    places = (starts - bounds_of(lengths)[:-1]).take(owners)
+    places += np.arange(len(places))
+    return places, owners
+
+
 def _floors(scores: np.ndarray, count: int) -> np.ndarray:
     """For each row, what a score must exceed to be positive and among the ``count`` best."""
     if scores.shape[1] < count:
