@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from booktally.functions.dates import so_far
 from booktally.operators.attribution import DAY
 from booktally.scaling.execution import materialize
-from booktally.scaling.joins import lookup_join
+from booktally.scaling.joins import dimension_join
+from booktally.scaling.sizes import never_broadcast, roomy_partitions
 
 # A mark that is further than this factor from the day's price is a slip.
 ABSURD_FACTOR = 10
@@ -20,13 +21,18 @@ _SYMBOL_DAY = ["clean_symbol", "trade_date"]
 
 def with_status(positions: DataFrame) -> DataFrame:
     """Add ``status``: ``superseded`` by a later load of its day, ``no_symbol``, or ``kept``."""
-    last_loads = materialize(positions.groupBy(DAY).agg(F.max("received_at").alias("last_load")))
+    reloaded = materialize(
+        positions.groupBy(DAY)
+        .agg(F.min("received_at").alias("first_load"), F.max("received_at").alias("last_load"))
+        .where(F.col("first_load") < F.col("last_load"))
+        .drop("first_load")
+    )
     status = (
         F.when(F.col("received_at") < F.col("last_load"), "superseded")
         .when(F.col("rsymbol").isNull(), "no_symbol")
         .otherwise("kept")
     )
-    dated = lookup_join(positions, last_loads, DAY, spread_by=["rsymbol"])
+    dated = dimension_join(positions, reloaded, DAY, "left", spread_by=["rsymbol"])
     return dated.select(*positions.columns, status.alias("status"))
 
 
@@ -39,30 +45,55 @@ def with_clean_symbol(rows: DataFrame, industry: DataFrame) -> DataFrame:
         .drop("other")
     )
     spelt = rows.select("*", _spelling("rsymbol"))
-    found = lookup_join(spelt, spellings, ["spelling"], "left", spread_by=DAY)
+    found = dimension_join(spelt, spellings, ["spelling"], "left", spread_by=DAY)
     return found.select(*rows.columns, F.coalesce("mapped", "rsymbol").alias("clean_symbol"))
 
 
 def with_clean_mark(rows: DataFrame) -> DataFrame:
-    """Add ``clean_mark``: the symbol's price if the mark is missing, not positive or absurd."""
+    """Add ``clean_mark``: the symbol's price if the mark is missing, not positive or absurd.
+
+    A mark that suits its symbol's price on every day with a bad mark is good whatever its date.
+    Only the other rows are shuffled, to meet the price of their own day.
+    """
     mark, price = F.col("mark"), F.col("price")
-    is_good = (mark > 0) & mark.between(price / ABSURD_FACTOR, price * ABSURD_FACTOR)
-    priced = rows.join(consensus_prices(rows), _SYMBOL_DAY)
-    return priced.select(*rows.columns, F.when(is_good, mark).otherwise(price).alias("clean_mark"))
+    lowest, highest = price / ABSURD_FACTOR, price * ABSURD_FACTOR
+    all_good = F.col("all_positive") & (F.col("low") >= lowest) & (F.col("high") <= highest)
+    prices = materialize(consensus_prices(rows).where(~all_good).select(*_SYMBOL_DAY, "price"))
+    ranges = materialize(
+        prices.groupBy("clean_symbol").agg(F.max(lowest).alias("low"), F.min(highest).alias("high"))
+    )
+
+    def is_within(low: Column, high: Column) -> Column:
+        return F.coalesce((mark > 0) & mark.between(low, high), mark > 0, F.lit(False))
+
+    ranged = dimension_join(rows, ranges, ["clean_symbol"], "left", spread_by=DAY)
+    is_sure = is_within(F.col("low"), F.col("high"))
+    sure, doubtful = (ranged.where(test).select(rows.columns) for test in (is_sure, ~is_sure))
+    checked = doubtful.join(never_broadcast(prices), _SYMBOL_DAY, "left").select(
+        *rows.columns, F.when(is_within(lowest, highest), mark).otherwise(price).alias("clean_mark")
+    )
+    return sure.withColumn("clean_mark", mark).unionByName(checked)
 
 
 def consensus_prices(rows: DataFrame) -> DataFrame:
     """Each symbol's ``price`` on each date with rows; the latest earlier one on a day without.
 
-    It is the most frequent positive mark over all simulations, and the lowest on a tie.
+    It is the most frequent positive mark over all simulations, and the lowest on a tie. ``low`` and
+    ``high`` are the day's extreme positive marks, and ``all_positive`` says that it has no others.
     """
     positive = F.when(F.col("mark") > 0, F.col("mark")).alias("mark")
     order = F.when(F.col("mark").isNotNull(), F.struct(-F.col("count"), "mark"))
     return (
         rows.groupBy(*_SYMBOL_DAY, positive)
         .count()
+        .repartition(roomy_partitions(rows), "clean_symbol")
         .groupBy(_SYMBOL_DAY)
-        .agg(F.min_by("mark", order).alias("price"))
+        .agg(
+            F.min_by("mark", order).alias("price"),
+            F.min("mark").alias("low"),
+            F.max("mark").alias("high"),
+            F.every(F.col("mark").isNotNull()).alias("all_positive"),
+        )
         .withColumn("price", F.last("price", ignorenulls=True).over(so_far("clean_symbol")))
     )
 
@@ -81,4 +112,7 @@ def change_log(repaired: DataFrame) -> DataFrame:
 
 
 def _spelling(symbol: str) -> Column:
-    return F.translate(F.trim(symbol), ascii_uppercase, ascii_lowercase).alias("spelling")
+    text = F.trim(symbol)
+    # ``lower`` is much quicker, but would fold other alphabets too.
+    if_ascii = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return if_ascii.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)).alias("spelling")
