@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from booktally import filesystem
 from booktally.operators import attribution, symbols
 from booktally.operators.attribution import DAY, GROUP
+from booktally.operators.histories import group_histories
 from booktally.operators.mapping import IndustryMapping, weighted
 from booktally.operators.taxonomy import LEVELS
 from booktally.plans.analyze import analyze_combined
 from booktally.plans.combine import combine_position_files
 from booktally.plans.intake import Intake
 from booktally.scaling.execution import materialize, materialize_all
-from booktally.scaling.joins import lookup_join
+from booktally.scaling.joins import dimension_join
 from booktally.scope import only
 from booktally.sources import industry_files
 from booktally.sources.inputs import Inputs
@@ -54,10 +56,12 @@ def restate_results(inputs: Inputs, results: str) -> Restatement:
     old = inputs.mapping
     new = replace(old, industry=materialize(industry_files.revised(old.industry, revisions)))
     moved = materialize(moved_symbols(old, new, revisions))
-    affected = lookup_join(holders, moved, ["rsymbol"], "left_semi", spread_by=["simulation"])
+    affected = dimension_join(holders, moved, ["rsymbol"], "left_semi", spread_by=["simulation"])
     redone = materialize(affected.select("simulation").distinct())
     if not redone.isEmpty():
-        store.replace_results(attribution.group_days(only(inputs.positions, redone), new), redone)
+        to_group_days = partial(attribution.group_days, mapping=new)
+        histories = group_histories(only(inputs.positions, redone), to_group_days)
+        store.replace_histories(histories, redone)
 
     rows = F.sum(weighted("rows"))
     before = old.aggregate_by_group(holders, [], [rows.alias("old_rows"), attribution.total_pnl()])
@@ -90,7 +94,7 @@ def restate_load(
     revisions = materialize(industry_files.mapping_lines(inputs.industry_files))
     revised = inputs.with_industry(materialize(industry_files.revised(inputs.industry, revisions)))
     recoded = materialize(moved_symbols(inputs.mapping, revised.mapping, revisions, _CODES))
-    held = lookup_join(stored, recoded, ["rsymbol"], "left_semi", spread_by=DAY)
+    held = dimension_join(stored, recoded, ["rsymbol"], "left_semi", spread_by=DAY)
     # A stop may have come between the removal of a holder's positions and their replacement.
     unfinished = store.progress.read().where("NOT finished").select("simulation")
     holders = materialize(held.select("simulation").union(unfinished).distinct())
