@@ -12,7 +12,7 @@ from booktally.operators import attribution
 from booktally.operators.attribution import DAY
 from booktally.plans.intake import Intake
 from booktally.scaling.execution import concurrently, materialize, materialize_all
-from booktally.scaling.joins import lookup_join
+from booktally.scaling.joins import dimension_join
 from booktally.scope import only
 from booktally.sources.inputs import Inputs
 from booktally.storage.keyed import KeyedTable
@@ -50,8 +50,10 @@ def refresh_results(inputs: Inputs, simulations: DataFrame, results: str) -> Dat
     if touched.isEmpty():
         return daily_changes(old_totals, old_totals)
 
+    delivered_days = materialize(intake.days())
+
     def with_new_days(old: DataFrame, new: DataFrame, spread_by: str) -> DataFrame:
-        kept = lookup_join(old, intake.days(), DAY, "left_anti", spread_by=[spread_by])
+        kept = dimension_join(old, delivered_days, DAY, "left_anti", spread_by=[spread_by])
         return kept.unionByName(new, allowMissingColumns=True)
 
     old_days = only(stored, touched).unionByName(days_of_stopped)
