@@ -96,6 +96,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "run"),
         compare=inputs.comparisons,
         all_years=True,
+        layout="packed",
     )
 
 
