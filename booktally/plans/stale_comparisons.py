@@ -23,18 +23,23 @@ from booktally.storage.results import ResultStore
 
 
 def update_comparisons(
-    comparisons: DataFrame, results: str, output: str, periods: Periods = EVERY_PERIOD
+    comparisons: DataFrame,
+    results: str,
+    output: str,
+    periods: Periods = EVERY_PERIOD,
+    packed: bool = False,
 ) -> DataFrame:
     """Make the lists' tables under ``output`` what comparing the stored results anew would give.
 
     The first run stores everything. Later ones add, replace or withdraw just the folders that are
     stale, and leave all others, and all lists that aren't given, untouched. A run that stops is
-    finished by the next, which still reports the change in full.
+    finished by the next, which still reports the change in full. With ``packed``, new tables keep
+    all lists and periods in a few large files, not in a folder each.
 
     Returns each list's and period's P&L leader before and after, and whether it was ``redone``.
     """
     spark = comparisons.sparkSession
-    store = TrackedComparisons(spark, output)
+    store = TrackedComparisons(spark, output, packed)
     days = ResultStore(spark, results).group_days(comparisons.select("simulation").distinct())
     recorded = store.ledger.read().where(periods.covers(F.col("period")))
     state = materialize(

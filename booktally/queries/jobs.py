@@ -186,7 +186,8 @@ def restate_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_stale_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the history, apply the delivered files, and show where the P&L leader changed."""
     inputs, results = _analysed(spark, data_dir)
-    update = partial(update_comparisons, inputs.comparisons, results, f"{results}/comparison")
+    output = f"{results}/comparison"
+    update = partial(update_comparisons, inputs.comparisons, results, output, packed=True)
     update()
     refresh.refresh_results(inputs, inputs.simulations, results)
     return update().withColumnRenamed("period", "report_period").drop("redone")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from booktally import filesystem
 from booktally.functions.numbers import finite
@@ -41,6 +42,30 @@ _LEDGER_SCHEMA = (
 )
 
 
+class PackedComparisons:
+    """All comparisons and periods in one keyed table, in which each is replaced on its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.path = path
+        self.keyed = KeyedTable(spark, path, f"{schema}, period string", SCOPE)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self.keyed.exists()
+
+    def read(self, scope: DataFrame | Periods | None = None) -> DataFrame:
+        """The stored rows and their ``period``."""
+        rows = self.keyed.read()
+        if isinstance(scope, DataFrame):
+            names = [name for name in SCOPE if name in scope.columns]
+            return rows.join(scope.select(names), names, "left_semi").select(rows.columns)
+        return rows if scope is None else rows.where(scope.covers(F.col("period")))
+
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Make ``rows`` all that is stored for ``scope``; no stored file changes."""
+        self.keyed.upsert(rows, keys=scope)
+
+
 class ComparisonStore:
     """The comparison tables under one ``root``, each with a folder per period.
 
@@ -54,10 +79,12 @@ class ComparisonStore:
         self.spark = spark
         self.root = root
 
-    def table(self, name: str) -> PeriodTable:
+    def table(self, name: str) -> PeriodTable | PackedComparisons:
         """One of the tables. ``matrices`` has a line of JSON per group of each matrix."""
         file_format = "json" if name == "matrices" else "csv"
         location, schema = f"{self.root}/{name}", COMPARISON_SCHEMAS[name]
+        if self._is_packed():
+            return PackedComparisons(self.spark, f"{location}.packed", schema)
         return self._table_type(self.spark, location, schema, file_format)
 
     def missing(self) -> list[str]:
@@ -107,6 +134,13 @@ class ComparisonStore:
         parsing = [partial(parse, read) for read in (self.standings, self.correlations, self.cells)]
         return ComparisonResults(*concurrently(self.spark, *parsing))
 
+    def _is_packed(self) -> bool:
+        return self._holds("packed")
+
+    def _holds(self, *endings: str) -> bool:
+        tables = {f"{name}.{ending}" for name in COMPARISON_SCHEMAS for ending in endings}
+        return not tables.isdisjoint(filesystem.children(self.spark, self.root))
+
     def _check_layout(self) -> None:
         if filesystem.exists(self.spark, f"{self.root}/ledger"):
             raise ValueError(f"The comparisons in {self.root} are tracked; update them instead.")
@@ -117,15 +151,22 @@ class TrackedComparisons(ComparisonStore):
 
     A scope is a table of ``comparison_id`` and ``period``. For each of those, the ``ledger``
     records a fingerprint of what it was made from, and the P&L leader in its stored totals.
+
+    That is five files for each. ``packed`` keeps all in a few large ones instead, which only
+    ``KeyedTable`` reads right. Tables that exist keep their layout, whichever is asked.
     """
 
     _table_type = ComparisonTable
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, packed: bool = False):
         super().__init__(spark, root)
+        self._packed = self._holds("packed") or (packed and not self._holds("csv", "json"))
         self.ledger = KeyedTable(spark, f"{root}/ledger", _LEDGER_SCHEMA, SCOPE)
         self._check_layout()
 
+    def _is_packed(self) -> bool:
+        return self._packed
+
     def _check_layout(self) -> None:
         if not self.ledger.exists() and len(self.missing()) < len(COMPARISON_SCHEMAS):
             raise ValueError(f"The comparisons in {self.root} share folders; use a new location.")
