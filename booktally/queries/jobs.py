@@ -207,9 +207,12 @@ def trade_lot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analysed(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:
-    """The inputs, and a new folder with the stored results of all their positions."""
+    """The inputs, and a new folder with the stored results of all their positions.
+
+    Only later steps read these, so they are packed: the files don't multiply with the simulations.
+    """
     inputs, results = Inputs(spark, data_dir), work_folder(spark, "results")
-    analyze.analyze_positions(inputs, results)
+    analyze.analyze_positions(inputs, results, layout="packed")
     return inputs, results
 
 

@@ -79,6 +79,7 @@ class PackedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.path = path
         self.keyed = KeyedTable(spark, path, schema, ["simulation"], sort_by=["simulation"])
+        self._as_they_lie = KeyedTable(spark, path, schema, ["simulation"])
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -89,14 +90,15 @@ class PackedTable:
         return only(self.keyed.read(), simulations)
 
     def replace(self, rows: DataFrame, scope: Selection, grouped: bool = False) -> None:
-        """Make ``rows`` all that is stored for ``scope``. They are written as they lie."""
+        """Make ``rows`` all that is stored for ``scope``. ``grouped`` rows aren't sorted again."""
+        table = self._as_they_lie if grouped else self.keyed
         if scope is not None and self.exists():
             keys = as_table(self.keyed.spark, scope)
             stored = self.keyed.read().select("simulation").distinct()
             if not stored.join(keys, "simulation", "left_anti").isEmpty():
-                self.keyed.upsert(rows, keys=keys)
+                table.upsert(rows, keys=keys)
                 return
-        self.keyed.replace(rows)
+        table.replace(rows)
 
 
 def store_report(location: str, rows: DataFrame, simulations: Selection, layout: str) -> DataFrame:
