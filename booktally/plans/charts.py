@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booktally.operators import correlation, risk, timeseries
 from booktally.operators.alignment import Alignment, pnl_by_date
 from booktally.operators.attribution import GROUP
-from booktally.scaling.execution import concurrently, materialize
+from booktally.scaling.execution import concurrently, materialize, spread
 from booktally.scope import EVERY_PERIOD, Periods, Selection
 from booktally.storage.comparisons import ComparisonStore
 from booktally.storage.folders import ComparisonTable, PeriodTable
@@ -67,7 +67,9 @@ def export_chart_data(
     store = ResultStore(spark, results)
     columns = [*GROUP, "trade_date", "total_pnl", "cumulative_pnl"]
     exposure = F.abs("total_exposure").alias("abs_net_exposure")
-    days = materialize(store.group_days(simulations).select(*columns, exposure))
+    days = store.group_days(simulations).select(*columns, exposure)
+    # Three tables are made from these rows, and a folder per simulation is slow to read again.
+    days = days if store.is_packed() else materialize(days)
     tables = {
         **_derived_series(days, store.daily_totals(simulations)),
         "group_series": days,
@@ -93,17 +95,21 @@ def describe_series(exported: Mapping[str, DataFrame]) -> DataFrame:
     """How many ``points`` each group has in each ``chart``, and the range for its axis."""
     others = F.when(F.col("group_a") != F.col("group_b"), F.col("correlation"))
     correlations = exported["group_correlation"].withColumn("group_label", F.col("group_a"))
-    series = {
-        "cumulative_pnl": (exported["group_series"], F.col("cumulative_pnl")),
-        "exposure": (exported["group_series"], F.col("abs_net_exposure")),
-        "weekly_pnl": (exported["weekly_pnl"], F.col("total_pnl")),
-        "correlation": (correlations, others),
-    }
-    values = (
-        rows.select(*GROUP, F.lit(chart).alias("chart"), value.alias("value"))
-        for chart, (rows, value) in series.items()
-    )
-    by_chart = reduce(DataFrame.union, values).groupBy(*GROUP, "chart")
+
+    def values(rows: DataFrame, **charts: Column) -> DataFrame:
+        points = (
+            F.struct(F.lit(chart).alias("chart"), value.alias("value"))
+            for chart, value in charts.items()
+        )
+        return rows.select(*GROUP, F.inline(F.array(*points)))
+
+    daily = {"cumulative_pnl": F.col("cumulative_pnl"), "exposure": F.col("abs_net_exposure")}
+    series = [
+        values(exported["group_series"], **daily),
+        values(exported["weekly_pnl"], weekly_pnl=F.col("total_pnl")),
+        values(correlations, correlation=others),
+    ]
+    by_chart = reduce(DataFrame.union, series).groupBy(*GROUP, "chart")
     return by_chart.agg(
         F.count("value").alias("points"),
         F.min("value").alias("min_value"),
@@ -114,11 +120,16 @@ def describe_series(exported: Mapping[str, DataFrame]) -> DataFrame:
 def _derived_series(group_days: DataFrame, daily_totals: DataFrame) -> dict[str, DataFrame]:
     return {
         "group_correlation": correlation.group_correlation(group_days),
-        "weekly_pnl": timeseries.weekly_grid_of_groups(group_days),
-        "drawdown": risk.drawdown_series(timeseries.gains_and_losses(daily_totals)),
+        "weekly_pnl": timeseries.weekly_grid_of_groups(_gathered(group_days)),
+        "drawdown": risk.drawdown_series(timeseries.gains_and_losses(_gathered(daily_totals))),
     }
 
 
+def _gathered(days: DataFrame) -> DataFrame:
+    """Daily rows by simulation: one shuffle serves their sums, their windows and their folders."""
+    return spread(days, "simulation")
+
+
 def _writes(
     tables: Mapping[str, DataFrame], output: str, simulations: Selection, layout: str
 ) -> dict[str, Callable[[], DataFrame]]:

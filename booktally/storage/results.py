@@ -76,8 +76,12 @@ class ResultStore:
         location, schema = f"{self.root}/{name}", RESULT_SCHEMAS[name]
         return simulation_table(self.spark, location, schema, self.layout, bounded=True)
 
+    def is_packed(self) -> bool:
+        """Whether the results lie in a few large files."""
+        return isinstance(self.table("daily_total_pnl"), PackedTable)
+
     def replace_combined(
-        self, enriched: DataFrame, simulations: DataFrame, grouped: bool = False
+        self, enriched: DataFrame, simulations: DataFrame, grouped: bool = False, gzip: bool = False
     ) -> None:
         """Store positions with their mapping columns, from files or from the history.
 
