@@ -116,7 +116,8 @@ class ResultStore:
 
     def replace_histories(self, histories: DataFrame, simulations: DataFrame) -> None:
         """The same from ``group_histories``, which have their running totals and lie together."""
-        days = materialize(histories)
+        # The ratio compresses worst of all columns, and follows from two others.
+        days = materialize(histories.drop("pnl_pct")).withColumn("pnl_pct", attribution.pnl_pct())
         writes = [
             partial(self.table(name).replace, rows, simulations, name.endswith("_daily_pnl"))
             for name, rows in result_tables(days).items()
