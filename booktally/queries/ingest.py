@@ -55,12 +55,13 @@ def combine_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position history with codes, labels and exposure, by way of per-simulation CSV.
+    """The position history with codes, labels and exposure, by way of compressed CSV files.
 
-    Empty text is returned as null, which is what most other readers of CSV make of it.
+    Each simulation has its own. Empty text is returned as null, which is what most other readers of
+    CSV make of it.
     """
-    store = combine.combine_position_history(Inputs(spark, data_dir), work_folder(spark, "enrich"))
-    stored = store.combined().drop("extras")
+    inputs, output = Inputs(spark, data_dir), work_folder(spark, "enrich")
+    stored = combine.combine_position_history(inputs, output, gzip=True).combined().drop("extras")
     texts = [name for name, kind in stored.dtypes if kind == "string"]
     return stored.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
