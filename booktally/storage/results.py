@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from booktally.operators import attribution
 from booktally.operators.taxonomy import LEVELS
-from booktally.scaling.execution import concurrently, materialize, spread
+from booktally.scaling.execution import concurrently, materialize, plain_amounts, spread
 from booktally.scope import Selection
 from booktally.sources.position_files import note_among_extras
 from booktally.storage.keyed import KeyedTable
@@ -74,7 +74,7 @@ class ResultStore:
     def table(self, name: str) -> SimulationFolders | PackedTable:
         """One of the result tables, finished or not."""
         location, schema = f"{self.root}/{name}", RESULT_SCHEMAS[name]
-        return simulation_table(self.spark, location, schema, self.layout, bounded=True)
+        return simulation_table(self.spark, location, schema, self.layout, bounded=True, sums=True)
 
     def is_packed(self) -> bool:
         """Whether the results lie in a few large files."""
@@ -118,7 +118,8 @@ class ResultStore:
     def replace_histories(self, histories: DataFrame, simulations: DataFrame) -> None:
         """The same from ``group_histories``, which have their running totals and lie together."""
         # The ratio compresses worst of all columns, and follows from two others.
-        days = materialize(histories.drop("pnl_pct")).withColumn("pnl_pct", attribution.pnl_pct())
+        saved = materialize(histories.drop("pnl_pct"), plain_amounts(histories.schema))
+        days = saved.withColumn("pnl_pct", attribution.pnl_pct())
         writes = [
             partial(self.table(name).replace, rows, simulations, name.endswith("_daily_pnl"))
             for name, rows in result_tables(days).items()

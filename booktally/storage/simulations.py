@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from booktally import filesystem
 from booktally.functions.filenames import folder_name
-from booktally.scaling.execution import materialize, spread
+from booktally.scaling.execution import materialize, plain_amounts, spread
 from booktally.scope import Selection, as_table, names, only
 from booktally.storage.folders import (
     GZIP_OPTIONS,
@@ -33,21 +34,25 @@ def simulation_table(
     layout: str = "parquet",
     bounded: bool = False,
     gzip: bool = False,
+    sums: bool = False,
 ) -> SimulationFolders | PackedTable:
     """The table at ``<location>.<layout>``. One that exists keeps its layout, whichever is asked.
 
-    Pass ``bounded`` if the calendar and the taxonomy limit a simulation's rows, and ``gzip`` to
-    compress new CSV files.
+    Pass ``bounded`` if the calendar and the taxonomy limit a simulation's rows, ``gzip`` to
+    compress new CSV files, and ``sums`` if the doubles are sums and means, which seldom repeat.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; use one of {LAYOUTS}.")
     existing = (each for each in LAYOUTS if filesystem.exists(spark, f"{location}.{each}"))
     layout = next(existing, layout)
+    encoding = plain_amounts(StructType.fromDDL(schema)) if sums else {}
     if layout == "packed":
-        return PackedTable(spark, f"{location}.packed", schema)
+        return PackedTable(spark, f"{location}.packed", schema, encoding)
     table = SimulationFolders(spark, f"{location}.{layout}", schema, layout, bounded)
     if gzip and layout == "csv":
         table.write_options = table.write_options | GZIP_OPTIONS
+    if layout == "parquet":
+        table.write_options = table.write_options | encoding
     return table
 
 
@@ -91,10 +96,13 @@ class SimulationFolders(FolderTable[Selection]):
 class PackedTable:
     """All simulations in one keyed table, sorted so that reading a few skips the rest."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, options: dict[str, str] | None = None
+    ):
         self.path = path
-        self.keyed = KeyedTable(spark, path, schema, ["simulation"], sort_by=["simulation"])
-        self._as_they_lie = KeyedTable(spark, path, schema, ["simulation"])
+        key = ["simulation"]
+        self.keyed = KeyedTable(spark, path, schema, key, sort_by=key, write_options=options)
+        self._as_they_lie = KeyedTable(spark, path, schema, key, write_options=options)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
