@@ -74,7 +74,7 @@ def compare_stored_results(
     listed = materialize(comparisons.select("simulation").distinct())
     totals, performance = concurrently(
         spark,
-        lambda: materialize(source.daily_totals(listed)),
+        partial(_daily_totals, source, listed),
         partial(_group_performance, source, listed, periods),
     )
     entries = materialize(comparison.judged_entries(comparisons, totals))
@@ -110,6 +110,12 @@ def read_exported_matrices(spark: SparkSession, location: str) -> DataFrame:
     return matrices.flattened(lines.withColumns(columns))
 
 
+def _daily_totals(source: ResultStore, listed: DataFrame) -> DataFrame:
+    """The totals are read twice, so those in a folder per simulation are gathered first."""
+    totals = source.daily_totals(listed)
+    return totals if source.is_packed() else materialize(totals)
+
+
 def _group_performance(source: ResultStore, listed: DataFrame, periods: Periods) -> DataFrame:
     """Group summaries by period: stored for the whole history, recomputed for a year."""
     parts = []
