@@ -40,6 +40,8 @@ RESULT_SCHEMAS = {
     **{f"{level}_summary": _SUMMARY_SCHEMA.format(level=level) for level in LEVELS},
     "daily_total_pnl": "simulation string, trade_date date, total_pnl double",
 }
+# Parquet writers that run side by side share their encoding settings, so all tables get the same.
+_SUMS = ", ".join(RESULT_SCHEMAS.values())
 
 
 def result_tables(days: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +76,7 @@ class ResultStore:
     def table(self, name: str) -> SimulationFolders | PackedTable:
         """One of the result tables, finished or not."""
         location, schema = f"{self.root}/{name}", RESULT_SCHEMAS[name]
-        return simulation_table(self.spark, location, schema, self.layout, bounded=True, sums=True)
+        return simulation_table(self.spark, location, schema, self.layout, bounded=True, sums=_SUMS)
 
     def is_packed(self) -> bool:
         """Whether the results lie in a few large files."""

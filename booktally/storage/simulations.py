@@ -34,18 +34,18 @@ def simulation_table(
     layout: str = "parquet",
     bounded: bool = False,
     gzip: bool = False,
-    sums: bool = False,
+    sums: str | None = None,
 ) -> SimulationFolders | PackedTable:
     """The table at ``<location>.<layout>``. One that exists keeps its layout, whichever is asked.
 
     Pass ``bounded`` if the calendar and the taxonomy limit a simulation's rows, ``gzip`` to
-    compress new CSV files, and ``sums`` if the doubles are sums and means, which seldom repeat.
+    compress new CSV files, and as ``sums`` a schema of the columns to store as ``plain_amounts``.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; use one of {LAYOUTS}.")
     existing = (each for each in LAYOUTS if filesystem.exists(spark, f"{location}.{each}"))
     layout = next(existing, layout)
-    encoding = plain_amounts(StructType.fromDDL(schema)) if sums else {}
+    encoding = plain_amounts(StructType.fromDDL(sums)) if sums else {}
     if layout == "packed":
         return PackedTable(spark, f"{location}.packed", schema, encoding)
     table = SimulationFolders(spark, f"{location}.{layout}", schema, layout, bounded)
