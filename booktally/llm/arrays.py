@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
 CACHE_LINE = 64
-_BLOCK_ROWS = 16
+_BLOCK_ROWS, _BLOCKS_AT_ONCE = 16, 48
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -57,36 +58,75 @@ class RunSums:
 
     ``add.reduceat`` pays a call for every run and column. Here a triangular matrix of the factors
     makes the running sums of a block of rows at once, and a run's sum is the difference of two.
+    Blocks pass through arrays that fit a core's cache, however many rows there are.
     """
 
     def __init__(self, width: int, dtype: np.dtype) -> None:
-        self._width, self._dtype, self._rows = width, dtype, ()
-        triangles = np.eye(_BLOCK_ROWS)[:, None] * np.tri(_BLOCK_ROWS)
-        self._to_triangle = triangles.reshape(_BLOCK_ROWS, -1).astype(dtype)
+        self._width, self._dtype = width, dtype
+        self._triangle = np.tri(_BLOCK_ROWS, dtype=dtype)
+        triangles = np.eye(_BLOCK_ROWS, dtype=dtype)[:, None] * self._triangle
+        self._to_triangle = triangles.reshape(_BLOCK_ROWS, -1)
+        self._triangles = aligned_zeros((_BLOCKS_AT_ONCE, _BLOCK_ROWS**2), dtype)
+        self._running = aligned_zeros((_BLOCKS_AT_ONCE, _BLOCK_ROWS, width), dtype)
+        self._values = aligned_zeros(self._running.shape, dtype)
 
     def of(
-        self, table: np.ndarray, rows: np.ndarray, factors: np.ndarray, bounds: np.ndarray
+        self, table: np.ndarray, rows: np.ndarray, factors: np.ndarray | None, bounds: np.ndarray
     ) -> np.ndarray:
-        """A sum for each run of ``rows`` between two ``bounds``."""
-        blocks, filled = len(rows) // _BLOCK_ROWS + 1, slice(1, len(rows) + 1)
-        if blocks > len(self._rows):
-            self._make_room(blocks + blocks // 4)
-        self._rows.ravel()[filled], self._factors.ravel()[filled] = rows, factors
-        values, running = self._values[:, :blocks]
-        table.take(self._rows[:blocks], axis=0, out=values, mode="clip")
-        triangles = np.matmul(self._factors[:blocks], self._to_triangle, self._triangles[:blocks])
-        np.matmul(triangles.reshape(blocks, _BLOCK_ROWS, -1), values, out=running)
-        np.add.accumulate(running[:-1, -1], out=self._before[1:blocks])
-        sums = running.reshape(-1, self._width).take(bounds, axis=0)
-        sums += self._before.take(bounds // _BLOCK_ROWS, axis=0)
+        """A sum for each run of ``rows`` between two ``bounds``. No ``factors`` are all 1."""
+        rows = _in_blocks(rows)
+
+        def values(blocks: slice) -> np.ndarray:
+            found = self._values[: len(rows[blocks])]
+            table.take(rows[blocks], axis=0, out=found, mode="clip")
+            if not blocks.start:
+                found[0, 0] = 0
+            return found
+
+        return self._sums(values, len(rows), factors, bounds)
+
+    def gather(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The table's ``rows``, for use both before and in ``of_gathered``."""
+        blocks = _in_blocks(rows)
+        if len(blocks) > len(self._values):
+            room = (len(blocks) + len(blocks) // 4, _BLOCK_ROWS, self._width)
+            self._values = aligned_zeros(room, self._dtype)
+        values = table.take(blocks, axis=0, out=self._values[: len(blocks)], mode="clip")
+        return values.reshape(-1, self._width)[1 : len(rows) + 1]
+
+    def of_gathered(self, factors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """``of`` the rows that were just gathered."""
+        count = len(factors) // _BLOCK_ROWS + 1
+        return self._sums(self._values[:count].__getitem__, count, factors, bounds)
+
+    def _sums(
+        self, values_in: Callable, count: int, factors: np.ndarray | None, bounds: np.ndarray
+    ) -> np.ndarray:
+        factors = None if factors is None else _in_blocks(factors)
+        sums = np.empty((len(bounds), self._width), self._dtype)
+        before = np.zeros((count + 1, self._width), self._dtype)
+        firsts = range(0, count + _BLOCKS_AT_ONCE, _BLOCKS_AT_ONCE)
+        cuts = bounds.searchsorted(np.multiply(firsts, _BLOCK_ROWS)).tolist()
+        for first, low, high in zip(firsts, cuts, cuts[1:]):
+            blocks = slice(first, first + _BLOCKS_AT_ONCE)
+            values, triangles = values_in(blocks), self._triangle
+            if factors is not None:
+                flat = np.matmul(factors[blocks], self._to_triangle, self._triangles[: len(values)])
+                triangles = flat.reshape(len(values), _BLOCK_ROWS, -1)
+            running = np.matmul(triangles, values, out=self._running[: len(values)])
+            before[1:][blocks] = running[:, -1]
+            places = bounds[low:high] - first * _BLOCK_ROWS
+            running.reshape(-1, self._width).take(places, axis=0, out=sums[low:high], mode="clip")
+        np.add.accumulate(before, out=before)
+        sums += before.take(bounds // _BLOCK_ROWS, axis=0)
         return sums[1:] - sums[:-1]
 
-    def _make_room(self, blocks: int) -> None:
-        self._rows = np.zeros((blocks, _BLOCK_ROWS), np.intp)
-        self._factors = aligned_zeros((blocks, _BLOCK_ROWS), self._dtype)
-        self._triangles = aligned_zeros((blocks, _BLOCK_ROWS**2), self._dtype)
-        self._values = aligned_zeros((2, blocks, _BLOCK_ROWS, self._width), self._dtype)
-        self._before = aligned_zeros((blocks, self._width), self._dtype)
+
+def _in_blocks(values: np.ndarray) -> np.ndarray:
+    """The values after one zero, the sum before the first run, filled up to whole blocks."""
+    blocks = np.zeros((len(values) // _BLOCK_ROWS + 1, _BLOCK_ROWS), values.dtype)
+    blocks.ravel()[1 : len(values) + 1] = values
+    return blocks
 
 
 class HashLookup:

@@ -134,7 +134,8 @@ class AttentionNetwork:
         rows, classes, paths = self._rows_classes_and_paths(inputs, targets)
         for part, own_classes in enumerate(classes):
             of_classes.append(predictor.chances(attention.forward(rows[part]), own_classes.ravel()))
-            logits.append(paths.part(part, own_classes.size).logits(forks, predictor.hidden))
+            own = paths.part(part, own_classes.size)
+            logits.append(own.logits(forks.take(own.rows, axis=0, mode="clip"), predictor.hidden))
         logarithms = np.log(np.concatenate(of_classes)) + paths.log_chances(np.concatenate(logits))
         return logarithms[: targets.size].reshape(targets.shape)
 
@@ -163,16 +164,16 @@ class AttentionNetwork:
             vectors, own_shares = attention.forward(rows[part]), shares[part].ravel()
             totals = predictor.forward(vectors)
             hidden[part], own = predictor.hidden, paths.part(part, len(vectors))
-            d_logits.append(own.gradient(own.logits(tables["forks"], hidden[part]), own_shares))
-            d_within = sums["forks"].of(tables["forks"], own.rows, d_logits[-1], own.bounds)
+            logits = own.logits(sums["forks"].gather(tables["forks"], own.rows), predictor.hidden)
+            d_logits.append(own.gradient(logits, own_shares))
+            d_within = sums["forks"].of_gathered(d_logits[-1], own.bounds)
             predictor.backward(vectors, totals, classes[part].ravel(), own_shares, d_within, d)
             d_x[part] = attention.backward(d)
         predictor.finish(d)
         d["positions"][:] = d_x.sum(axis=(0, 1))
-        of_tokens = rows.ravel(), d_x, np.arange(rows.size), np.ones(rows.size, d_x.dtype)
         of_forks = paths.rows, hidden, paths.owners, np.concatenate(d_logits)
         return gradient, {
-            "tokens": _summed_by_row(sums["tokens"], *of_tokens),
+            "tokens": _summed_by_row(sums["tokens"], rows.ravel(), d_x),
             "forks": _summed_by_row(sums["forks"], *of_forks),
         }
 
@@ -207,12 +208,20 @@ class AttentionNetwork:
 
 
 def _summed_by_row(
-    sums: RunSums, rows: np.ndarray, vectors: np.ndarray, tokens: np.ndarray, factors: np.ndarray
+    sums: RunSums,
+    rows: np.ndarray,
+    vectors: np.ndarray,
+    tokens: np.ndarray | None = None,
+    factors: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and for each the sum of its tokens' vectors times their factors."""
+    """The distinct rows, and for each the sum of its tokens' vectors times their factors.
+
+    Without ``tokens`` and ``factors``, there is one of the ``rows`` for each vector.
+    """
     order = np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0))), kind="stable")
     framed = np.concatenate([[-1], rows.take(order), [-2]])
     bounds = np.flatnonzero(framed[1:] != framed[:-1])
     by_token = vectors.reshape(-1, vectors.shape[-1])
-    totals = sums.of(by_token, tokens.take(order), factors.take(order), bounds)
+    terms = (order, None) if tokens is None else (tokens.take(order), factors.take(order))
+    totals = sums.of(by_token, *terms, bounds)
     return framed.take(bounds[1:]), totals

@@ -182,7 +182,10 @@ class ClassPredictor:
 
 
 def _powers(scores: np.ndarray) -> np.ndarray:
-    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+    # Scores seldom pass the limit, and finding their extremes is much quicker than clipping them.
+    if scores.min() < -_SCORE_LIMIT or scores.max() > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return np.exp2(scores, out=scores)
 
 
 def _by_token(values: np.ndarray) -> np.ndarray:

@@ -30,13 +30,13 @@ class Paths(NamedTuple):
         """The paths of one of the batch's parts of ``size`` targets."""
         first = number * size
         bounds = self.bounds[first : first + size + 1]
-        owners, *turns = (values[bounds[0] : bounds[-1]] for values in self[1:])
-        return Paths(bounds - bounds[0], owners - first, *turns)
+        own = slice(int(bounds[0]), int(bounds[-1]))
+        turns = self.rows[own], self.priors[own], self.signs[own]
+        return Paths(bounds - own.start, self.owners[own] - first, *turns)
 
-    def logits(self, table: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-        """The log odds of going right at each turn."""
-        states, weights = hidden.take(self.owners, axis=0), table.take(self.rows, axis=0)
-        return np.vecdot(states, weights) + self.priors
+    def logits(self, weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """The log odds of going right at each turn, given the weights in its row."""
+        return np.vecdot(hidden.take(self.owners, axis=0, mode="clip"), weights) + self.priors
 
     def log_chances(self, logits: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each target within its class."""
